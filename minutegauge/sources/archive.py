@@ -1,0 +1,59 @@
+"""An archive is a folder with one Parquet table per feed. The named queries run on one.
+
+Jobs that take files as their input get them by exporting an archived table unchanged.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from minutegauge import schemas
+from minutegauge.operators.cleaning import valid_events
+from minutegauge.sources.tables import read_table, write_table
+from minutegauge.sources.workspace import new_folder, scratch_folder
+
+TABLES = {
+    "raw_events": schemas.RAW_EVENTS,
+    "backfill_events": schemas.RAW_EVENTS,
+    "event_lines": schemas.LINES,
+    "versioned_lines": schemas.LINES,
+    "stored_metrics": schemas.STORED_METRICS,
+    "lookup_requests": schemas.LOOKUP_REQUESTS,
+    "incidents": schemas.INCIDENTS,
+}
+
+
+def archived(spark: SparkSession, archive: str, table: str = "raw_events") -> DataFrame:
+    """One table of an archive; by default its raw events."""
+    return read_table(spark, f"{archive}/{table}.parquet", TABLES[table])
+
+
+def archived_events(spark: SparkSession, archive: str) -> DataFrame:
+    """The valid, cleaned events of an archive."""
+    return valid_events(archived(spark, archive))
+
+
+def write_lines(lines: DataFrame, folder: str) -> str:
+    """Add the text of `lines` to `folder` as JSON Lines files, and return the folder."""
+    lines.select("line_text").write.mode("append").text(folder)
+    return folder
+
+
+def export_lines(lines: DataFrame) -> str:
+    """The path of JSON Lines files that hold `lines`, for a result that reads them lazily."""
+    return write_lines(lines, new_folder(lines.sparkSession, "lines"))
+
+
+@contextmanager
+def exported_lines(lines: DataFrame) -> Iterator[str]:
+    """Like `export_lines`, for a job that is done with the files when the block ends."""
+    with scratch_folder(lines.sparkSession) as folder:
+        yield write_lines(lines, folder)
+
+
+def export_metrics_csv(spark: SparkSession, archive: str) -> str:
+    """The path of a CSV table that holds the archive's stored metrics."""
+    path = new_folder(spark, "stored-metrics")
+    write_table(archived(spark, archive, "stored_metrics"), path, "csv")
+    return path
