@@ -80,10 +80,13 @@ def traffic_clusters(events: DataFrame, clusters: int = 4, min_requests: int = 2
     )
     assigned = _assign_clusters(profiles, clusters)
     centre = F.array(*[F.avg(F.col("profile")[hour]) for hour in hours])
-    centres = assigned.groupBy("cluster").agg(centre.alias("centre"))
+    centres = (
+        assigned.groupBy("cluster")
+        .agg(centre.alias("centre"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("cluster", "centre"))))
+    )
     squares = F.zip_with("profile", "centre", lambda own, mean: F.pow(own - mean, 2))
-    # There is one centre per cluster, so they can always be broadcast.
-    return assigned.join(F.broadcast(centres), "cluster").select(
+    return assigned.withColumn("centre", centres.scalar()[F.col("cluster")]).select(
         "service",
         "request_count",
         (F.array_position("profile", F.array_max("profile")) - 1).cast("int").alias("peak_hour"),

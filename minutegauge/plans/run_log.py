@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from minutegauge.plans.refresh import Outputs, RunSummary, refresh_from_raw
 from minutegauge.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, columns
-from minutegauge.sources.tables import one_row, read_table
+from minutegauge.sources.files import exists
+from minutegauge.sources.tables import empty_table, one_row, read_table
 
 RUN_LOG = columns(
     batch_date=DATE,
@@ -46,7 +47,9 @@ def logged_refresh(raw: DataFrame, batch_date: date, outputs: Outputs, log_path:
 
 
 def read_run_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """One row for every logged run."""
+    """One row for every logged run; none before the first."""
+    if not exists(spark, log_path):
+        return empty_table(spark, RUN_LOG)
     return read_table(spark, log_path, RUN_LOG)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from minutegauge.schemas import EVENT_FIELDS, LINES, MALFORMED_COLUMN, text_columns
 from minutegauge.session import configure
+from minutegauge.sources.tables import as_flat_text, column_named
 
 MalformedPolicy = Literal["keep", "skip", "fail"]
 
@@ -45,10 +46,24 @@ def read_events_inferred(
     malformed: MalformedPolicy = "keep",
     malformed_column: str = MALFORMED_COLUMN,
 ) -> DataFrame:
-    """Like `read_events`, with a typed column for every field found. This takes an extra pass."""
+    """Like `read_events`, with a typed column for every field found. This takes an extra pass.
+
+    Field names that differ only in case need a session with `spark.sql.caseSensitive`.
+    """
     return configure(spark).read.options(**_json_options(malformed, malformed_column)).json(path)
 
 
+def gather_undeclared(inferred: DataFrame) -> DataFrame:
+    """Inferred records in the columns of `read_events`, and the rest as JSON in `other_fields`."""
+    declared = [*EVENT_FIELDS, MALFORMED_COLUMN]
+    others = F.struct(*[column_named(name) for name in inferred.columns if name not in declared])
+    flat = as_flat_text(inferred.withColumn("other_fields", others))
+    texts = [F.col(name) if name in flat.columns else F.lit(None) for name in declared]
+    return flat.select(*[text.cast("string") for text in texts], "other_fields").toDF(
+        *declared, "other_fields"
+    )
+
+
 def watch_events(spark: SparkSession, folder: str, **source_options: str | int) -> DataFrame:
     """`read_events` as a stream over the files that arrive in `folder`, keeping malformed lines."""
     reader = configure(spark).readStream.schema(text_columns(*EVENT_FIELDS, MALFORMED_COLUMN))

@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutegauge.session import overridden
 from minutegauge.sources.archive import archived, export_lines, export_metrics_csv, exported_lines
-from minutegauge.sources.jsonl import read_events, read_events_inferred
-from minutegauge.sources.tables import as_flat_text, read_stored_metrics, store_table
+from minutegauge.sources.jsonl import gather_undeclared, read_events, read_events_inferred
+from minutegauge.sources.tables import read_stored_metrics, store_table
 from minutegauge.sources.workspace import new_folder
 
 
 def jsonl_scan(spark: SparkSession, archive: str) -> DataFrame:
-    """Every record with a column for each field found, nested values as JSON text."""
-    files = export_lines(archived(spark, archive, "event_lines"))
-    return as_flat_text(read_events_inferred(spark, files))
+    """Every record under an inferred schema, its undeclared fields gathered in `other_fields`."""
+    with (
+        exported_lines(archived(spark, archive, "event_lines")) as files,
+        overridden(spark, {"spark.sql.caseSensitive": "true"}),
+    ):
+        records = gather_undeclared(read_events_inferred(spark, files))
+        return store_table(records, new_folder(spark, "raw-events"))
 
 
 def jsonl_declared_schema(spark: SparkSession, archive: str) -> DataFrame:

@@ -93,8 +93,13 @@ def as_flat_text(rows: DataFrame) -> DataFrame:
     return rows.select(*[_flat_value(field).alias(field.name) for field in rows.schema])
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, dots and backticks included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _flat_value(field: StructField) -> Column:
-    value = F.col("`" + field.name.replace("`", "``") + "`")
+    value = column_named(field.name)
     if isinstance(field.dataType, TimestampType):
         return value.cast("string")
     if isinstance(field.dataType, (ArrayType, StructType)):

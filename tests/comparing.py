@@ -1,7 +1,9 @@
 """Comparing results as bags of rows, and running the SQL statements on an archive."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -24,6 +26,18 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def records_of(result: DataFrame) -> list[dict]:
+    """A result's rows by column name."""
+    return as_table(result).to_pylist()
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of a result, with the details of its scans."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def run_statement(name: str, archive: str) -> pa.Table:
     """What DuckDB returns for a named statement."""
     with duckdb.connect() as database:
