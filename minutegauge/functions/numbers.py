@@ -1,27 +1,18 @@
 """Numbers read from untrusted text, and arithmetic whose ties have to be exact."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_LIMIT = 2**31
-
-# Letters that a cast to double accepts beyond decimal notation, as in 5d, 5f, inf and 0x1p3.
-_NON_DECIMAL_LETTERS = "dDfFxX"
+# What decimal text is made of. A cast to double alone would also take NaN, 5d, 5f and 0x1p3.
+_DECIMAL_CHARACTERS = "0123456789.+-eE \t\n\f\r"
 
 # From here on neighbouring doubles are more than 0.01 apart, so rounding changes nothing.
 _NO_HUNDREDTHS_FROM = 2.0**46
 
 
 def decimal_number(text: Column) -> Column:
-    """Decimal text as a double (padding, fraction and exponent allowed); otherwise null.
-
-    This runs on every event, and a few substring tests cost far less than a regular expression.
-    """
-    other_notation = reduce(or_, (text.contains(letter) for letter in _NON_DECIMAL_LETTERS))
-    return F.nanvl(F.when(~other_notation, text.try_cast("double")), F.lit(None).cast("double"))
+    """Decimal text as a double (padding, fraction and exponent allowed); otherwise null."""
+    return F.when(_has_only_decimal_characters(text), text.try_cast("double"))
 
 
 def whole_number(text: Column) -> Column:
@@ -30,10 +21,9 @@ def whole_number(text: Column) -> Column:
 
 
 def int_at_least(text: Column, minimum: int) -> Column:
-    """Decimal text cut toward zero; null unless that fits 32 bits and reaches `minimum` >= 0."""
-    number = decimal_number(text)
-    large_enough = number >= minimum if minimum > 0 else number > -1
-    return F.when(large_enough & (number < INT_LIMIT), number.cast("int"))
+    """Decimal text cut toward zero; null unless that fits 32 bits and reaches `minimum`."""
+    number = text.try_cast("double").try_cast("int")
+    return F.when(_has_only_decimal_characters(text) & (number >= minimum), number)
 
 
 def round_hundredths(value: Column) -> Column:
@@ -59,3 +49,8 @@ def ordered_fraction(numerator: Column, denominator: Column) -> Column:
 def floor_to_multiple(value: Column, step: int) -> Column:
     """The greatest multiple of `step` that does not exceed an integer, negative ones included."""
     return value - F.pmod(value, F.lit(step))
+
+
+def _has_only_decimal_characters(text: Column) -> Column:
+    """This runs on every event, where trimming costs far less than a regular expression."""
+    return F.ltrim(text, F.lit(_DECIMAL_CHARACTERS)) == ""

@@ -13,14 +13,29 @@ T = TypeVar("T")
 _TIME_ZONE = "spark.sql.session.timeZone"
 _NAMES_OF_UTC = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00"}
 
+# Parquet keeps statistics for this type of timestamp, which lets scans skip by time.
+_REQUIRED = {_TIME_ZONE: "UTC", "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+_DEFAULTS = {
+    # The JVM does not compile longer methods, and a stage fused into one runs many times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A megabyte of compressed events takes long enough to parse to deserve a task of its own.
+    "spark.sql.files.openCostInBytes": "1MB",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Work in UTC, and store timestamps in the Parquet type whose statistics let scans skip."""
-    spark.conf.set(_TIME_ZONE, "UTC")
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    """Make the session work in UTC, and tune what its owner has not. Every reader calls this."""
+    for key, value in {**_REQUIRED, **not_yet_set(spark, _DEFAULTS)}.items():
+        spark.conf.set(key, value)
     return spark
 
 
+def not_yet_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of `defaults` for which the session has made no choice of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def require_utc(spark: SparkSession) -> None:
     """Refuse a session in which zoneless times and dates would silently mean local time."""
     zone = spark.conf.get(_TIME_ZONE)

@@ -78,8 +78,8 @@ def read_stored_metrics(
 
 
 def one_row(spark: SparkSession, *values: Column) -> DataFrame:
-    """A single row of constants, made without starting a Python worker."""
-    return spark.range(1, numPartitions=1).select(*values)
+    """A single row of constants, which the optimizer evaluates without running a job."""
+    return spark.sql("VALUES (0)").select(*values)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
