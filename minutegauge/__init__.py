@@ -6,7 +6,8 @@ from minutegauge.operators.metrics import minute_metrics
 from minutegauge.plans.refresh import Outputs, RunSummary, refresh
 from minutegauge.session import configure
 from minutegauge.sources.jsonl import read_events, read_lines
-from minutegauge.sources.tables import read_stored_metrics
+from minutegauge.sources.stored_metrics import read_stored_metrics
+from minutegauge.sources.workspace import tidy_workspace
 
 __all__ = [
     "InvalidLookup",
@@ -22,5 +23,6 @@ __all__ = [
     "read_stored_metrics",
     "refresh",
     "rejected_events",
+    "tidy_workspace",
     "valid_events",
 ]

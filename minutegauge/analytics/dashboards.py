@@ -65,7 +65,8 @@ def worst_services(events: DataFrame, places: int = 5, min_statuses: int = 5) ->
         .where((statuses >= min_statuses) & (errors > 0))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .select("hour_start", "place", "service", errors, statuses, error_rate().alias("error_rate"))
+        .select("hour_start", "place", "service", errors, statuses)
+        .withColumn("error_rate", error_rate())
     )
 
 

@@ -1,20 +1,14 @@
-"""What reported incidents cost, and how failures spread from one service to others."""
+"""Reported incidents beside the events: what each cost, and how soon the metrics showed it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutegauge.functions.measures import error_rate, event_totals, is_error, measures
+from minutegauge.functions.measures import event_totals, is_error, measures
 from minutegauge.functions.text import normalized_key
-from minutegauge.functions.times import floor_time
-from minutegauge.monitoring.alerts import outage_traffic
-from minutegauge.scaling.components import connected_components
+from minutegauge.functions.times import MICROS_PER_SECOND, add_minutes, floor_time, micros_between
+from minutegauge.monitoring.alerts import is_failing
+from minutegauge.operators.metrics import minute_totals
 from minutegauge.scaling.intervals import join_intervals
-from minutegauge.scaling.windows import with_run_start
-from minutegauge.schemas import METRIC_KEY
-from minutegauge.sources.workspace import materialize
-
-# A correlation this close to zero is rounding noise.
-_NO_CORRELATION = 1e-9
 
 
 def usable_tickets(incidents: DataFrame) -> DataFrame:
@@ -41,86 +35,34 @@ def incident_impact(incidents: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def error_correlation(
-    events: DataFrame, leads: int = 10, period_minutes: int = 15, min_periods: int = 5
-) -> DataFrame:
-    """How closely each service's error rate follows that of each of the busiest `leads`.
-
-    A service's period meets at most `leads` rows, so the work is linear in the services.
-    """
-    periods = materialize(
-        events.groupBy(floor_time("event_ts", period_minutes).alias("period"), "service")
-        .agg(*event_totals())
-        .select("period", "service", "request_count", error_rate().alias("rate"))
-    )
-    busiest = (
-        periods.groupBy("service")
-        .agg(F.sum("request_count").alias("requests"))
-        .orderBy(F.desc("requests"), "service")
-        .limit(leads)
-    )
-    rates = periods.where(F.col("rate").isNotNull()).select("service", "period", "rate")
-    lead_rates = rates.join(busiest, "service", "left_semi").toDF(
-        "lead_service", "period", "lead_rate"
-    )
-    both_vary = (F.min("rate") < F.max("rate")) & (F.min("lead_rate") < F.max("lead_rate"))
-    pearson = F.try_divide(
-        F.covar_pop("rate", "lead_rate"), F.stddev_pop("rate") * F.stddev_pop("lead_rate")
-    )
-    correlation = F.when(F.abs(pearson) <= _NO_CORRELATION, 0.0).otherwise(pearson)
-    return (
-        rates.join(lead_rates, "period")
-        .where(F.col("service") != F.col("lead_service"))
-        .groupBy("lead_service", "service")
-        .agg(
-            F.count("*").alias("shared_periods"), F.when(both_vary, correlation).alias("correlation")
-        )
-        .where(F.col("shared_periods") >= min_periods)
-    )
+def ticketed_minutes(minutes: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Pair each minute (`event_ts`) of a service with every usable ticket that overlaps it."""
+    tickets = tickets.withColumn("first_minute", floor_time("started_at"))
+    touching = join_intervals(minutes, tickets, "service", "event_ts", "first_minute", "ended_at")
+    return touching.where(F.col("event_ts") < F.col("ended_at")).drop("first_minute")
 
 
-def error_cascades(events: DataFrame, max_gap_minutes: int = 5) -> DataFrame:
-    """Each failing minute with the start and size of the cascade to which it belongs.
+def detection_delays(incidents: DataFrame, events: DataFrame) -> DataFrame:
+    """For each usable ticket, whether the outage rule would have noticed it, and how soon.
 
-    Failing minutes at most `max_gap_minutes` apart are linked if they share a service or a user
-    with an error. The first kind of link makes outages, so these are the nodes of the graph.
+    A failing minute is known once it has ended, so `detected_at` is the end of the first one that
+    overlaps the ticket. Tickets without any, such as those for mere slowness, have null there.
     """
-    traffic = materialize(
-        outage_traffic(events, max_gap_minutes).select(
-            *METRIC_KEY, "hit_user", F.struct("first_minute", "service").alias("node")
+    tickets = usable_tickets(incidents)
+    detections = (
+        ticketed_minutes(minute_totals(events).where(is_failing()), tickets)
+        .groupBy("incident_id")
+        .agg(
+            F.count("*").alias("failing_minutes"),
+            add_minutes(F.min("event_ts"), 1).alias("detected_at"),
         )
     )
-    members = materialize(
-        traffic.drop("hit_user")
-        .distinct()
-        .join(connected_components(_user_links(traffic, max_gap_minutes)), "node", "left")
-        .select(*METRIC_KEY, F.coalesce("component", "node").alias("cascade"))
-    )
-    earliest = F.min(F.struct(*METRIC_KEY))
-    cascades = members.groupBy("cascade").agg(
-        earliest["event_ts"].alias("first_minute"),
-        earliest["service"].alias("first_service"),
-        F.count("*").alias("cascade_minutes"),
-        F.count_distinct("service").alias("cascade_services"),
-    )
-    # Both sides are stored tables, which lets Spark split a giant cascade across tasks.
-    return members.join(materialize(cascades), "cascade").drop("cascade")
-
-
-def _user_links(traffic: DataFrame, max_gap_minutes: int) -> DataFrame:
-    """Edges between the outages that one user's run of errors connects.
-
-    Each outage of a run is linked to the run's earliest outage. That star connects the same
-    outages as all pairs would, with no more edges than there are rows.
-    """
-    slot_key = ["hit_user", "slot"]
-    hits = traffic.where(F.col("hit_user").isNotNull()).withColumn(
-        "slot", floor_time("event_ts", max_gap_minutes)
-    )
-    slots = hits.groupBy(*slot_key).agg(
-        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.min("node").alias("hub")
+    delay = micros_between("started_at", "detected_at") / MICROS_PER_SECOND
+    return tickets.join(detections, "incident_id", "left").select(
+        "incident_id",
+        "service",
+        "started_at",
+        F.zeroifnull("failing_minutes").alias("failing_minutes"),
+        "detected_at",
+        delay.alias("delay_seconds"),
     )
-    runs = with_run_start(slots, "hit_user", "first", "last", max_gap_minutes)
-    hub = F.min("hub").over(Window.partitionBy("hit_user", "run_start"))
-    linked = hits.join(runs.select(*slot_key, hub.alias("b")), slot_key)
-    return linked.select(F.col("node").alias("a"), "b")

@@ -71,9 +71,8 @@ def clipped_baseline(events: DataFrame, deviations: int = 3) -> DataFrame:
     descending = Window.partitionBy("service").orderBy(latency.desc())
     whole = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     weight = F.col("weight").cast("decimal(15, 0)")
-    moments = F.array(
-        *[F.sum(term).over(whole) for term in (weight, weight * latency, weight * latency * latency)]
-    )
+    terms = weight, weight * latency, weight * latency * latency
+    moments = F.array(*[F.sum(term).over(whole) for term in terms])
     steps = (
         histogram(events, ["service"], "latency_ms")
         .where(F.col("weight") > 0)

@@ -9,6 +9,7 @@ from minutegauge.analytics import (
     latency,
     series,
     sketches,
+    spread,
     users,
 )
 from minutegauge.monitoring.ingestion import latest_ingestion
@@ -100,14 +101,20 @@ def incident_impact(spark: SparkSession, archive: str) -> DataFrame:
     return incidents.incident_impact(tickets, archived_events(spark, archive))
 
 
+def incident_detection_delay(spark: SparkSession, archive: str) -> DataFrame:
+    """How soon after its reported start each incident showed as a failing minute, if at all."""
+    tickets = archived(spark, archive, "incidents")
+    return incidents.detection_delays(tickets, archived_events(spark, archive))
+
+
 def service_error_correlation(spark: SparkSession, archive: str) -> DataFrame:
     """Which services fail in step with the ten busiest."""
-    return incidents.error_correlation(archived_events(spark, archive))
+    return spread.error_correlation(archived_events(spark, archive))
 
 
 def error_cascades(spark: SparkSession, archive: str) -> DataFrame:
     """Failing minutes grouped into cascades that spread through the users they hit."""
-    return incidents.error_cascades(archived_events(spark, archive))
+    return spread.error_cascades(archived_events(spark, archive))
 
 
 def approx_latency_percentiles(spark: SparkSession, archive: str) -> DataFrame:

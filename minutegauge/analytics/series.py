@@ -31,12 +31,13 @@ def dense_minutes(events: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("service").orderBy(active)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     midnight = floor_to_multiple(active, DAY)
+    has_earlier_today = F.lag(active).over(in_order) >= midnight
     stretches = (
         minute_metrics(events)
         .withColumn("active", minute_number("event_ts"))
         .withColumns(
             {
-                "first": F.when(F.lag(active).over(in_order) >= midnight, active).otherwise(midnight),
+                "first": F.when(has_earlier_today, active).otherwise(midnight),
                 "last": F.least(F.lead(active).over(in_order), midnight + DAY) - 1,
                 "earlier_latency": F.last("avg_latency_ms", ignorenulls=True).over(earlier),
             }

@@ -31,6 +31,11 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def parameters_of(query: Query) -> dict[str, str]:
+    """The keyword parameters of a named query, with their defaults."""
+    return dict(query.__kwdefaults__ or {})
+
+
 @cache
 def statement_files() -> dict[str, Traversable]:
     """The SQL files of all packages, by name."""

@@ -1,111 +1,218 @@
 """Starts a job from the command line, for a scheduler or for `spark-submit`."""
 
-import argparse
+import inspect
 import json
 import sys
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date, datetime
 from typing import get_args
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from minutegauge.catalog import named_queries
+from minutegauge.catalog import named_queries, parameters_of
 from minutegauge.operators.lookup import InvalidLookup, health, lookup
 from minutegauge.operators.metrics import sort_metrics
-from minutegauge.plans.refresh import refresh
-from minutegauge.sources.jsonl import PARSE_MODES, watch_events
-from minutegauge.sources.tables import TableFormat, read_stored_metrics, write_table
+from minutegauge.plans import ingest, landing
+from minutegauge.plans.backfill import CorrectableMetrics
+from minutegauge.plans.history import migrate_metrics
+from minutegauge.plans.incremental import DailyLoads
+from minutegauge.plans.refresh import Outputs, RunSummary, raw_layer, refresh
+from minutegauge.plans.run_log import logged_run
+from minutegauge.sources.jsonl import PARSE_MODES, read_lines, watch_events
+from minutegauge.sources.stored_metrics import MetricsFormat, read_stored_metrics
+from minutegauge.sources.tables import TableFormat, write_table
+from minutegauge.sources.workspace import tidy_workspace
 from minutegauge.streaming.layers import ContinuousRefresh
 
-_BAD_REQUEST = 2
+BAD_REQUEST = 2
 
-Command = Callable[[SparkSession, argparse.Namespace], None]
+Command = Callable[[SparkSession, Namespace], None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status. A missing input or a bad bound gives 2."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command is None:
+        _print_queries()
+        return 0
+    if arguments.command is _query:
+        unknown = dict(arguments.set).keys() - parameters_of(named_queries()[arguments.name])
+        if unknown:
+            parser.error(f"{arguments.name} has no parameter {', '.join(sorted(unknown))}")
+
     spark = SparkSession.builder.appName("minutegauge").getOrCreate()
     try:
-        arguments.command(spark, arguments)
+        with tidy_workspace(spark):
+            arguments.command(spark, arguments)
     except InvalidLookup as error:
         print(error, file=sys.stderr)
-        return _BAD_REQUEST
+        return BAD_REQUEST
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         print(f"no input at {error.getMessageParameters()['path']}", file=sys.stderr)
-        return _BAD_REQUEST
+        return BAD_REQUEST
     return 0
 
 
-def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    summary = refresh(spark, arguments.input, arguments.output, arguments.format, arguments.malformed)
+def _refresh(spark: SparkSession, arguments: Namespace) -> None:
+    """Replace the raw events, cleaned events, drop report and metrics from JSON Lines."""
+
+    def run() -> RunSummary:
+        return refresh(spark, arguments.input, arguments.root, arguments.format, arguments.policy)
+
+    summary = logged_run(spark, arguments.run_log, run) if arguments.run_log else run()
     print(json.dumps(asdict(summary)))
 
 
-def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = ContinuousRefresh(spark, arguments.output)
+def _append(spark: SparkSession, arguments: Namespace) -> None:
+    """Add one date's load, and revise the minutes that its events touch."""
+    DailyLoads(spark, arguments.root).append(raw_layer(spark, arguments.input), arguments.date)
+
+
+def _stream(spark: SparkSession, arguments: Namespace) -> None:
+    """Add the files that have arrived in a folder since the last run to all four tables."""
+    job = ContinuousRefresh(spark, arguments.root)
     job.start(watch_events(spark, arguments.input), arguments.every).awaitTermination()
 
 
-def _lookup(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, arguments: Namespace) -> None:
+    """Correct stored events by id, and restate the metrics that this changes."""
+    table, raw = CorrectableMetrics(spark, arguments.root), raw_layer(spark, arguments.input)
+    if arguments.initial:
+        table.load(raw)
+    else:
+        batch = table.merge(raw)
+        restated = table.restatements.read([batch]).count()
+        print(json.dumps({"batch": batch, "restated_minutes": restated}))
+
+
+def _load(spark: SparkSession, arguments: Namespace) -> None:
+    """Load JSON Lines strictly, with enforced types, without a schema, or across versions."""
+    from_lines = {"strict": ingest.load_strict, "typed": ingest.load_typed}
+    from_files = {"open": ingest.load_open, "versions": ingest.load_versions}
+    if arguments.policy in from_lines:
+        from_lines[arguments.policy](read_lines(spark, arguments.input), arguments.root)
+    else:
+        from_files[arguments.policy](spark, arguments.input, arguments.root)
+
+
+def _land(spark: SparkSession, arguments: Namespace) -> None:
+    """Add input files to the raw store, under the hour in which they arrived."""
+    landing.land_lines(read_lines(spark, arguments.input), arguments.root)
+
+
+def _replay(spark: SparkSession, arguments: Namespace) -> None:
+    """Clean and aggregate a range of ingestion time from the raw store anew."""
+    outputs = Outputs(arguments.root, arguments.format)
+    summary = landing.replay(spark, arguments.input, arguments.start, arguments.end, outputs)
+    print(json.dumps(asdict(summary)))
+
+
+def _migrate(spark: SparkSession, arguments: Namespace) -> None:
+    """Turn a metrics CSV into typed Parquet, and quarantine its unsound rows."""
+    migrate_metrics(spark, arguments.input, arguments.root)
+
+
+def _lookup(spark: SparkSession, arguments: Namespace) -> None:
+    """Look stored metrics up by service and time range."""
     stored = read_stored_metrics(spark, arguments.metrics, arguments.format)
     answer = lookup(stored, arguments.service, arguments.from_ts, arguments.to_ts)
     _deliver(sort_metrics(answer), arguments)
 
 
-def _health(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _health(spark: SparkSession, arguments: Namespace) -> None:
+    """Report how many metric rows are stored."""
     stored = read_stored_metrics(spark, arguments.metrics, arguments.format)
     print(json.dumps(health(stored).first().asDict()))
 
 
-def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _deliver(named_queries()[arguments.name](spark, arguments.archive), arguments)
+def _query(spark: SparkSession, arguments: Namespace) -> None:
+    """Run a named query on an archive of Parquet tables."""
+    query = named_queries()[arguments.name]
+    _deliver(query(spark, arguments.archive, **dict(arguments.set)), arguments)
 
 
-def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
+def _deliver(rows: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
-        write_table(rows, arguments.output, arguments.format, overwrite=False)
+        write_table(rows, arguments.output, arguments.output_format, overwrite=False)
     else:
         rows.show(arguments.show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="minutegauge", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+def _print_queries() -> None:
+    for name, query in named_queries().items():
+        settings = "".join(f" [{key}={value}]" for key, value in parameters_of(query).items())
+        print(f"{name}{settings}\n    {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals_sign, value = text.partition("=")
+    if not equals_sign:
+        raise ArgumentTypeError(f"{text!r} is not of the form name=value")
+    return name, value
 
-    def add(
-        name: str, command: Command, purpose: str, *shared: argparse.ArgumentParser
-    ) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
-        options.set_defaults(command=command)
-        return options
 
-    paths, formats, results = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    paths.add_argument("input", help="JSON Lines file, folder or pattern")
-    paths.add_argument("output", help="root folder of the bronze and silver tables")
+def _parser() -> ArgumentParser:
+    paths, formats, metrics, results = (ArgumentParser(add_help=False) for _ in range(4))
+    paths.add_argument("input", help="the file, folder or pattern to read")
+    paths.add_argument("root", help="the folder under which the job keeps its tables")
     formats.add_argument("--format", choices=get_args(TableFormat), default="csv")
+    metrics.add_argument("metrics", help="the stored metrics table")
+    metrics.add_argument("--format", choices=get_args(MetricsFormat), default="csv")
     results.add_argument("--output", help="a new folder for the whole result")
+    results.add_argument("--output-format", choices=get_args(TableFormat), default="parquet")
     results.add_argument("--show", type=int, default=50, help="rows to print without --output")
 
-    options = add("refresh", _refresh, "replace all tables from the input", paths, formats)
-    options.add_argument("--malformed", choices=PARSE_MODES, default="keep")
+    parser = ArgumentParser(prog="minutegauge", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Command, *shared: ArgumentParser) -> ArgumentParser:
+        purpose = inspect.getdoc(command)
+        options = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
+        options.set_defaults(command=command)
+        return options
 
-    options = add("stream", _stream, "add newly arrived input files to the tables", paths)
+    options = add("refresh", _refresh, paths, formats)
+    options.add_argument("--malformed", dest="policy", choices=PARSE_MODES, default="keep")
+    options.add_argument("--run-log", help="a table to which the run's time and counts are added")
+
+    options = add("append", _append, paths)
+    options.add_argument("--date", type=date.fromisoformat, required=True, help="the load's date")
+
+    options = add("stream", _stream, paths)
     options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    options = add("lookup", _lookup, "look stored metrics up", formats, results)
-    options.add_argument("metrics", help="the stored metrics table")
-    options.add_argument("--service")
+    options = add("backfill", _backfill, paths)
+    options.add_argument("--initial", action="store_true", help="start the tables from this input")
+
+    options = add("load", _load, paths)
+    options.add_argument("--policy", choices=("strict", "typed", "open", "versions"), required=True)
+
+    add("land", _land, paths)
+
+    options = add("replay", _replay, paths, formats)
+    options.add_argument("--start", type=datetime.fromisoformat, required=True, help="inclusive")
+    options.add_argument("--end", type=datetime.fromisoformat, required=True, help="exclusive")
+
+    add("migrate", _migrate, paths)
+
+    options = add("lookup", _lookup, metrics, results)
+    options.add_argument("--service", help="compared without regard to case")
     options.add_argument("--from", dest="from_ts", help="inclusive ISO 8601 bound")
     options.add_argument("--to", dest="to_ts", help="inclusive ISO 8601 bound")
 
-    options = add("health", _health, "count the stored metrics", formats)
-    options.add_argument("metrics", help="the stored metrics table")
+    add("health", _health, metrics)
 
-    options = add("query", _query, "run a named query on an archive", formats, results)
+    options = add("query", _query, results)
     options.add_argument("name", choices=sorted(named_queries()), metavar="name")
     options.add_argument("archive", help="folder of Parquet tables")
+    options.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+
+    listing = commands.add_parser("list", help="List the named queries and their parameters.")
+    listing.set_defaults(command=None)
     return parser

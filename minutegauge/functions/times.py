@@ -15,6 +15,9 @@ HOUR = 60
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
+# A date, a datetime, or the text of one. Without a zone it is UTC.
+Moment = date | str
+
 _EARLIEST = "0001-01-01 00:00:00"
 _LATEST = "9999-12-31 23:59:59.999999"
 
@@ -28,8 +31,8 @@ _EXTENDED_FORM = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction
 _OMITTED_PART = r"(?<=[T:.])(?!\d)"
 
 
-def instant_literal(moment: date | str) -> Column:
-    """A date, datetime or time text as a constant that ignores the Python process's time zone."""
+def instant_literal(moment: Moment) -> Column:
+    """A moment as a constant that ignores the Python process's time zone."""
     return F.lit(moment if isinstance(moment, str) else moment.isoformat()).cast("timestamp")
 
 

@@ -72,7 +72,9 @@ def with_departures(
         for signal in SIGNALS
         for moment in ("count", "sum")
     }
-    departures = {f"{signal}_{name}": _departure(signal, name) for signal in SIGNALS for name in spans}
+    departures = {
+        f"{signal}_{name}": _departure(signal, name) for signal in SIGNALS for name in spans
+    }
     return (
         with_span_sums(minutes, ["service"], "event_ts", sums)
         .join(profiles, "service", "left")

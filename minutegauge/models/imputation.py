@@ -92,7 +92,7 @@ class LatencyModel:
 
 @dataclass(frozen=True)
 class FailureModel:
-    """The odds that a request failed: its service's odds, times the likelihood ratio of its symptom.
+    """The odds that a request failed: its service's, times the likelihood ratio of its symptom.
 
     A symptom is an event type together with how much slower or faster than usual the request was.
     """
@@ -117,10 +117,11 @@ class FailureModel:
         overall = materialize(cells.agg(rate(F.lit(0.5), 1).alias("rate")))
         cells = cells.withColumn("overall_rate", overall.scalar())
         timed = F.when(F.col("band").isNotNull(), F.col("count"))
+        mean_band = F.sum(timed * F.col("band")) / F.sum(timed)
         services = materialize(
             cells.groupBy("service").agg(
                 rate(F.first("overall_rate"), _SERVICE_PRIOR_WEIGHT).alias("service_rate"),
-                F.round(F.sum(timed * F.col("band")) / F.sum(timed)).cast("int").alias("usual_band"),
+                F.round(mean_band).cast("int").alias("usual_band"),
             )
         )
         type_rate = rate(F.first("overall_rate"), _OUTCOME_PRIOR_WEIGHT).alias("type_rate")

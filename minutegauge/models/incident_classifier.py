@@ -1,17 +1,14 @@
 """Recognising a service's incident minutes from its events, learned from tickets."""
 
-from datetime import datetime
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutegauge.analytics.incidents import usable_tickets
-from minutegauge.functions.times import floor_time, instant_literal
+from minutegauge.analytics.incidents import ticketed_minutes, usable_tickets
+from minutegauge.functions.times import Moment, instant_literal
 from minutegauge.models.anomalies import fit_profiles, minute_signals, with_departures
 from minutegauge.models.shrinkage import logistic
-from minutegauge.scaling.intervals import join_intervals
 from minutegauge.schemas import METRIC_KEY
 from minutegauge.sources.workspace import materialize
 
@@ -28,17 +25,15 @@ _UNTRAINED_THRESHOLD = 2.0
 
 def label_minutes(minutes: DataFrame, tickets: DataFrame) -> DataFrame:
     """Add `in_incident`: whether a ticket of the service overlaps the minute."""
-    from_minute_start = tickets.withColumn("started_at", floor_time("started_at"))
     covered = (
-        join_intervals(minutes, from_minute_start, "service", "event_ts", "started_at", "ended_at")
-        .where(F.col("event_ts") < F.col("ended_at"))
+        ticketed_minutes(minutes, tickets)
         .select(*METRIC_KEY, F.lit(True).alias("in_incident"))
         .distinct()
     )
     return minutes.join(covered, list(METRIC_KEY), "left").fillna(False, "in_incident")
 
 
-def incident_scores(events: DataFrame, incidents: DataFrame, cutoff: datetime) -> DataFrame:
+def incident_scores(events: DataFrame, incidents: DataFrame, cutoff: Moment) -> DataFrame:
     """The chance of an incident in each minute from `cutoff` on, for services that have tickets.
 
     A logistic regression weighs the recent rises in errors and slowness. It and the services'
@@ -48,8 +43,9 @@ def incident_scores(events: DataFrame, incidents: DataFrame, cutoff: datetime) -
     is_training = F.col("event_ts") < instant_literal(cutoff)
     minutes = materialize(minute_signals(events).join(tickets, "service", "left_semi"))
     rises = {name: F.greatest(name, F.lit(0.0)) for name in _FEATURES}
+    profiles = fit_profiles(minutes.where(is_training))
     examples = materialize(
-        with_departures(label_minutes(minutes, tickets), fit_profiles(minutes.where(is_training)), _SPANS)
+        with_departures(label_minutes(minutes, tickets), profiles, _SPANS)
         .withColumns(rises)
         .select(*METRIC_KEY, "in_incident", *_FEATURES)
     )

@@ -1,8 +1,6 @@
 """Named queries that fit a model on an archive and apply it."""
 
-from datetime import datetime, timezone
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutegauge.functions.measures import is_error
@@ -12,8 +10,8 @@ from minutegauge.models.imputation import FailureModel, LatencyModel
 from minutegauge.models.incident_classifier import incident_scores
 from minutegauge.sources.archive import archived, archived_events
 
-# The named queries learn from what came before this, and can be judged on the rest.
-CUTOFF = datetime(2024, 3, 1, tzinfo=timezone.utc)
+# The default date before which the models learn, so that they can be judged on the rest.
+CUTOFF = "2024-03-01"
 
 
 def metric_anomaly_scores(spark: SparkSession, archive: str) -> DataFrame:
@@ -21,10 +19,10 @@ def metric_anomaly_scores(spark: SparkSession, archive: str) -> DataFrame:
     return anomalies.anomaly_scores(archived_events(spark, archive))
 
 
-def incident_classifier(spark: SparkSession, archive: str) -> DataFrame:
+def incident_classifier(spark: SparkSession, archive: str, *, cutoff: str = CUTOFF) -> DataFrame:
     """The chance of an incident in each minute from the cutoff on, beside what the tickets say."""
     tickets = archived(spark, archive, "incidents")
-    return incident_scores(archived_events(spark, archive), tickets, CUTOFF)
+    return incident_scores(archived_events(spark, archive), tickets, cutoff)
 
 
 def incident_root_cause_ranking(spark: SparkSession, archive: str) -> DataFrame:
@@ -33,9 +31,9 @@ def incident_root_cause_ranking(spark: SparkSession, archive: str) -> DataFrame:
     return root_causes.rank_root_causes(tickets, archived_events(spark, archive))
 
 
-def request_volume_forecast(spark: SparkSession, archive: str) -> DataFrame:
-    """Each service's forecast requests for the hours of the cutoff's day, beside the real ones."""
-    return traffic.hourly_forecast(archived_events(spark, archive), CUTOFF.date())
+def request_volume_forecast(spark: SparkSession, archive: str, *, day: str = CUTOFF) -> DataFrame:
+    """Each service's forecast requests for the hours of a day, beside the real ones."""
+    return traffic.hourly_forecast(archived_events(spark, archive), day)
 
 
 def service_traffic_clusters(spark: SparkSession, archive: str) -> DataFrame:
@@ -43,21 +41,23 @@ def service_traffic_clusters(spark: SparkSession, archive: str) -> DataFrame:
     return traffic.traffic_clusters(archived_events(spark, archive))
 
 
-def latency_imputation(spark: SparkSession, archive: str) -> DataFrame:
+def latency_imputation(spark: SparkSession, archive: str, *, cutoff: str = CUTOFF) -> DataFrame:
     """An estimated latency for each event that has none, or that comes from the cutoff on."""
-    events, is_training = archived_events(spark, archive), _known_before_cutoff("latency_ms")
-    estimates = LatencyModel.fit(events.where(is_training)).estimate(events.where(~is_training))
+    training, others = _split(archived_events(spark, archive), "latency_ms", cutoff)
+    estimates = LatencyModel.fit(training).estimate(others)
     return estimates.select("event_id", "service", "event_ts", "latency_ms", "estimated_ms")
 
 
-def unknown_status_model(spark: SparkSession, archive: str) -> DataFrame:
+def unknown_status_model(spark: SparkSession, archive: str, *, cutoff: str = CUTOFF) -> DataFrame:
     """The chance of failure for each event that has no status, or that comes from the cutoff on."""
-    events, is_training = archived_events(spark, archive), _known_before_cutoff("status_code")
-    estimates = FailureModel.fit(events.where(is_training)).estimate(events.where(~is_training))
+    training, others = _split(archived_events(spark, archive), "status_code", cutoff)
+    estimates = FailureModel.fit(training).estimate(others)
     return estimates.select(
         "event_id", "service", "event_ts", is_error().alias("is_error"), "error_probability"
     )
 
 
-def _known_before_cutoff(field: str) -> Column:
-    return F.col(field).isNotNull() & (F.col("event_ts") < instant_literal(CUTOFF))
+def _split(events: DataFrame, target: str, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """The events before the cutoff whose `target` is known, and all the others."""
+    is_training = F.col(target).isNotNull() & (F.col("event_ts") < instant_literal(cutoff))
+    return events.where(is_training), events.where(~is_training)

@@ -1,14 +1,20 @@
 """Each service's daily rhythm of requests: tomorrow's volume, and groups of similar services."""
 
 import math
-from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutegauge.functions.times import DAY, HOUR, instant_literal, minute_number, minute_start
+from minutegauge.functions.times import (
+    DAY,
+    HOUR,
+    Moment,
+    instant_literal,
+    minute_number,
+    minute_start,
+)
 from minutegauge.sources.workspace import materialize
 
 HOURS_PER_DAY = DAY // HOUR
@@ -20,7 +26,7 @@ _CLUSTERING_STARTS = 20
 _CLUSTERING_ITERATIONS = 100
 
 
-def hourly_forecast(events: DataFrame, day: date, history_days: int = 3) -> DataFrame:
+def hourly_forecast(events: DataFrame, day: Moment, history_days: int = 3) -> DataFrame:
     """Each hour of `day` for every service seen before it: actual, baseline and forecast requests.
 
     The baseline is the mean of the same hour over the `history_days` before, and it repeats their
@@ -76,7 +82,8 @@ def traffic_clusters(events: DataFrame, clusters: int = 4, min_requests: int = 2
         .groupBy("service")
         .agg(F.sum("count").alias("request_count"), _by_hour(F.col("count")).alias("counts"))
         .where(F.col("request_count") >= min_requests)
-        .select("service", "request_count", F.transform(F.lit(list(hours)), _share).alias("profile"))
+        .withColumn("profile", F.transform(F.lit(list(hours)), _share))
+        .drop("counts")
     )
     assigned = _assign_clusters(profiles, clusters)
     centre = F.array(*[F.avg(F.col("profile")[hour]) for hour in hours])

@@ -3,11 +3,13 @@
 All of these take cleaned events, and reduce them to minutes before any window sees them.
 """
 
-from pyspark.sql import DataFrame, Window
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutegauge.functions.measures import error_rate, event_totals, is_error, summed_totals
-from minutegauge.functions.times import add_minutes, floor_time, minute_number
+from minutegauge.functions.times import HOUR, add_minutes, floor_time, minute_number
 from minutegauge.operators.metrics import minute_totals
 from minutegauge.scaling.quantiles import histogram, percentile, percentiles, with_ranks
 from minutegauge.scaling.windows import Span, with_run_start, with_span_sums
@@ -46,6 +48,41 @@ def error_rate_spikes(
     )
 
 
+def burn_rate_alerts(
+    events: DataFrame,
+    budget: Fraction = Fraction(1, 100),
+    burn_rate: Fraction = Fraction("14.4"),
+    min_statuses: int = 20,
+) -> DataFrame:
+    """The minutes at which both the last hour and the last five minutes burn the budget too fast.
+
+    `budget` is the share of statuses that may be errors; an hour at 14.4 times that spends 2% of a
+    month's allowance. The hour keeps blips from paging anyone, and the five minutes end the alert
+    soon after the service recovers. See Beyer et al., "The Site Reliability Workbook", chapter 5.
+    """
+    windows = {"long_": HOUR, "short_": 5}
+    sums = {
+        prefix + name: Span(name, 1 - minutes, 0)
+        for prefix, minutes in windows.items()
+        for name in ("error_count", "status_count")
+    }
+    too_fast = budget * burn_rate
+
+    def burns(prefix: str) -> Column:
+        errors, statuses = F.col(f"{prefix}error_count"), F.col(f"{prefix}status_count")
+        return (errors > 0) & (errors * too_fast.denominator >= statuses * too_fast.numerator)
+
+    return (
+        with_span_sums(minute_totals(events), ["service"], "event_ts", sums)
+        .where((F.col("long_status_count") >= min_statuses) & burns("long_") & burns("short_"))
+        .select(
+            *METRIC_KEY,
+            "long_status_count",
+            *[(error_rate(p) / float(budget)).alias(f"{p}burn_rate") for p in windows],
+        )
+    )
+
+
 def latency_spikes(events: DataFrame, deviations: int = 5, min_latencies: int = 3) -> DataFrame:
     """The minutes whose median latency lies more than `deviations` above the day's median.
 
@@ -90,20 +127,20 @@ def silent_gaps(events: DataFrame, min_minutes: int = 30) -> DataFrame:
     )
 
 
-def outage_traffic(events: DataFrame, max_gap_minutes: int = 5, min_errors: int = 2) -> DataFrame:
+def is_failing() -> Column:
+    """Whether a minute's totals have at least two errors, and these are half of its statuses."""
+    errors = F.col("error_count")
+    return (errors >= 2) & (errors * 2 >= F.col("status_count"))
+
+
+def outage_traffic(events: DataFrame, max_gap_minutes: int = 5) -> DataFrame:
     """The totals of each failing minute, split by the `hit_user` of its errors (null for the rest).
 
-    A minute fails if it has `min_errors` and they are at least half of its known statuses. Failing
-    minutes at most `max_gap_minutes` apart form one outage, which is named by its `first_minute`.
+    Failing minutes at most `max_gap_minutes` apart form one outage, named by its `first_minute`.
     """
     hit_user = F.when(is_error(), F.col("user_id")).alias("hit_user")
     traffic = materialize(events.groupBy(*METRIC_KEY, hit_user).agg(*event_totals()))
-    errors = F.col("error_count")
-    failing = (
-        traffic.groupBy(*METRIC_KEY)
-        .agg(*summed_totals())
-        .where((errors >= min_errors) & (errors * 2 >= F.col("status_count")))
-    )
+    failing = traffic.groupBy(*METRIC_KEY).agg(*summed_totals()).where(is_failing())
     outages = with_run_start(failing, "service", "event_ts", "event_ts", max_gap_minutes)
     named = outages.select(*METRIC_KEY, F.col("run_start").alias("first_minute"))
     return traffic.join(named, list(METRIC_KEY))

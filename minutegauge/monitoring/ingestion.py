@@ -1,10 +1,13 @@
 """Volume, lag, backlog, drop rate and freshness of the input. All of these take raw events."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutegauge.functions.numbers import floor_to_multiple
 from minutegauge.functions.times import (
+    DAY,
     HOUR,
     MICROS_PER_MINUTE,
     MICROS_PER_SECOND,
@@ -135,6 +138,35 @@ def ingest_backlog(raw: DataFrame) -> DataFrame:
     )
 
 
+def minute_completeness(
+    raw: DataFrame, waits: Sequence[int] = (0, 1, 5, 10, HOUR, DAY)
+) -> DataFrame:
+    """How complete each service's metrics are after waiting so many minutes past a minute's end.
+
+    `arrived_share` is the share of its events that were in by then, and `final_share` that of its
+    minutes which never changed again. They show which grace period on-time publishing needs.
+    """
+
+    def arrivals(wait: int) -> Column:
+        in_time = F.col("extracted_ts") < add_minutes("event_ts", 1 + wait)
+        return F.struct(F.lit(wait).alias("wait_minutes"), F.count_if(in_time).alias("arrived"))
+
+    events, arrived = F.col("events"), F.col("arrived")
+    return (
+        valid_events(raw)
+        .groupBy(*METRIC_KEY)
+        .agg(F.count("*").alias("events"), F.array(*map(arrivals, waits)).alias("arrivals"))
+        .select("service", events, F.inline("arrivals"))
+        .groupBy("service", "wait_minutes")
+        .agg(
+            F.sum(events).alias("event_count"),
+            (F.sum(arrived) / F.sum(events)).alias("arrived_share"),
+            F.count("*").alias("minute_count"),
+            (F.count_if(arrived == events) / F.count("*")).alias("final_share"),
+        )
+    )
+
+
 def drop_rate_by_hour(raw: DataFrame) -> DataFrame:
     """For each ingestion hour and drop reason, the dropped rows and their share of all rows."""
     return (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from minutegauge.monitoring import alerts, ingestion, line_patterns, quality
+from minutegauge.monitoring import alerts, ingestion, input_files, line_patterns, lookups, quality
 from minutegauge.sources.archive import archived, archived_events
 
 
@@ -21,6 +21,22 @@ def ingest_backlog(spark: SparkSession, archive: str) -> DataFrame:
     return ingestion.ingest_backlog(archived(spark, archive))
 
 
+def minute_completeness(spark: SparkSession, archive: str) -> DataFrame:
+    """How long one has to wait until a service's minute metrics stop changing."""
+    return ingestion.minute_completeness(archived(spark, archive))
+
+
+def input_file_report(spark: SparkSession, archive: str) -> DataFrame:
+    """Each input file's records, malformed lines and drops, and the minutes that it covers."""
+    return input_files.file_report(archived(spark, archive, "event_lines"))
+
+
+def lookup_usage_by_hour(spark: SparkSession, archive: str) -> DataFrame:
+    """Each hour's lookups: how many were refused or empty, and how many rows they were served."""
+    requests = archived(spark, archive, "lookup_requests")
+    return lookups.lookup_usage(requests, archived(spark, archive, "stored_metrics"))
+
+
 def drop_rate_by_hour(spark: SparkSession, archive: str) -> DataFrame:
     """The share of each ingestion hour's rows that is dropped, by reason."""
     return ingestion.drop_rate_by_hour(archived(spark, archive))
@@ -56,6 +72,11 @@ def error_rate_spikes(spark: SparkSession, archive: str) -> DataFrame:
     return alerts.error_rate_spikes(archived_events(spark, archive))
 
 
+def burn_rate_alerts(spark: SparkSession, archive: str) -> DataFrame:
+    """The minutes at which a service spends a 1% error budget fast enough to page someone."""
+    return alerts.burn_rate_alerts(archived_events(spark, archive))
+
+
 def latency_spikes(spark: SparkSession, archive: str) -> DataFrame:
     """The minutes in which a service is far slower than usual that day."""
     return alerts.latency_spikes(archived_events(spark, archive))

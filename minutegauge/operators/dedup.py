@@ -13,8 +13,8 @@ from minutegauge.operators.metrics import minute_totals
 from minutegauge.schemas import INGESTED_EVENTS, METRIC_KEY, OPTIONAL_FIELDS
 
 
-def winning_copy(latest_wins: bool = False) -> Column:
-    """An aggregate over an id's copies that gives the first one ingested, or the last one.
+def ranked_copy(latest_wins: bool = False) -> Column:
+    """An event as a struct whose minimum is the first copy ingested, or else the last one.
 
     Copies of one load are ranked by their fields, nulls last, so row order never matters.
     """
@@ -23,18 +23,19 @@ def winning_copy(latest_wins: bool = False) -> Column:
     ranking += ["extracted_ts", "timestamp", "service", "event_type"]
     for name in OPTIONAL_FIELDS:
         ranking += [F.col(name).isNull().alias(f"no_{name}"), name]
-    return F.min(F.struct(*ranking, "event_time")).alias("winner")
+    return F.struct(*ranking, "event_time")
 
 
 def unpack_winner(rows: DataFrame) -> DataFrame:
-    """Turn rows with an `event_id` and its `winning_copy` back into events."""
+    """Turn rows with an `event_id` and its least `ranked_copy`, the `winner`, back into events."""
     events = rows.select("event_id", "winner.*").withColumn("event_ts", floor_time("event_time"))
     return events.select(*INGESTED_EVENTS.names)
 
 
 def deduplicate(events: DataFrame, latest_wins: bool = False) -> DataFrame:
     """One whole copy per event id: the first one ingested, or for corrections the last one."""
-    return unpack_winner(events.groupBy("event_id").agg(winning_copy(latest_wins)))
+    winner = F.min(ranked_copy(latest_wins)).alias("winner")
+    return unpack_winner(events.groupBy("event_id").agg(winner))
 
 
 def repeated_ids(events: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Which fields and JSON types senders use, and whether records keep to the declared ones.
 
-These take the rows of `minutegauge.operators.records.variant_records`.
+`records` are the rows of `minutegauge.operators.records.variant_records`.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from minutegauge.functions.json_values import json_type
 from minutegauge.functions.text import first_label
+from minutegauge.operators.records import variant_fields
 from minutegauge.schemas import EVENT_FIELDS, EVENTS, INT, MALFORMED_COLUMN
 from minutegauge.sources.workspace import materialize
 
@@ -21,18 +22,12 @@ _COLUMN_TYPES = {
 }
 
 
-def enforce_types(records: DataFrame) -> DataFrame:
-    """Replace `record` by the typed event fields and, if it does not conform, a `reason`.
+def enforce_types(lines: DataFrame) -> DataFrame:
+    """Each record of `lines` with its typed event fields and, if it does not conform, a `reason`.
 
     Text fields must be JSON strings and numeric ones 32-bit JSON integers; any may be null or
     absent. Nothing is coerced, so neither "200" nor 200.0 passes for a status.
     """
-    fields = records.withColumns(
-        {name: F.variant_get("record", f"$.{name}", "variant") for name in EVENT_FIELDS}
-    )
-    kinds = fields.withColumn(
-        "kinds", F.struct(*[F.schema_of_variant(name).alias(name) for name in EVENT_FIELDS])
-    )
     typed = {name: F.col(name).try_cast(EVENTS[name].dataType) for name in EVENT_FIELDS}
     reason = first_label(
         {
@@ -40,7 +35,7 @@ def enforce_types(records: DataFrame) -> DataFrame:
             **{f"wrong_type_{name}": ~_conforms(name, typed[name]) for name in EVENT_FIELDS},
         }
     )
-    return kinds.withColumns({**typed, "reason": reason}).drop("record", "kinds")
+    return variant_fields(lines).withColumns({**typed, "reason": reason}).drop(MALFORMED_COLUMN)
 
 
 def inferred_fields(records: DataFrame) -> DataFrame:
@@ -111,7 +106,7 @@ def _fields() -> Column:
 
 def _conforms(name: str, typed: Column) -> Column:
     """Whether a field has its declared type; null, which is no fault, if it is absent."""
-    kind = F.col(f"kinds.{name}")
+    kind = F.schema_of_variant(name)
     if EVENTS[name].dataType == INT:
         return (kind == "VOID") | ((kind == "BIGINT") & typed.isNotNull())
     return kind.isin("VOID", "STRING")

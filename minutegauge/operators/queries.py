@@ -17,10 +17,11 @@ from minutegauge.operators import (
 )
 from minutegauge.schemas import EVENTS, METRIC_KEY
 from minutegauge.sources.archive import archived, archived_events, export_metrics_csv
-from minutegauge.sources.tables import read_stored_metrics, store_table
+from minutegauge.sources.stored_metrics import read_stored_metrics
+from minutegauge.sources.tables import store_table
 from minutegauge.sources.workspace import new_folder
 
-# The lookup that the named queries make. `lookup.lookup` takes any other.
+# Default parameters of the lookups.
 LOOKUP_SERVICE = "Edge-Router"
 LOOKUP_FROM = "2024-02-22T06:00:14Z"
 LOOKUP_TO = "2024-02-26T20:00:00+02:00"
@@ -123,15 +124,18 @@ def error_rate(spark: SparkSession, archive: str) -> DataFrame:
     return _one_measure(archived_events(spark, archive), "error_rate")
 
 
-def filter_service(spark: SparkSession, archive: str) -> DataFrame:
+def filter_service(
+    spark: SparkSession, archive: str, *, service: str = LOOKUP_SERVICE
+) -> DataFrame:
     """The stored metrics of one service, whatever their case."""
-    return lookup.filter_service(archived(spark, archive, "stored_metrics"), LOOKUP_SERVICE)
+    return lookup.filter_service(archived(spark, archive, "stored_metrics"), service)
 
 
-def filter_time_range(spark: SparkSession, archive: str) -> DataFrame:
+def filter_time_range(
+    spark: SparkSession, archive: str, *, from_ts: str = LOOKUP_FROM, to_ts: str = LOOKUP_TO
+) -> DataFrame:
     """The stored metrics of all services between two inclusive bounds."""
-    stored = archived(spark, archive, "stored_metrics")
-    return lookup.filter_time_range(stored, LOOKUP_FROM, LOOKUP_TO)
+    return lookup.filter_time_range(archived(spark, archive, "stored_metrics"), from_ts, to_ts)
 
 
 def present_metrics(spark: SparkSession, archive: str) -> DataFrame:
@@ -139,9 +143,16 @@ def present_metrics(spark: SparkSession, archive: str) -> DataFrame:
     return lookup.present(_metrics_csv(spark, archive))
 
 
-def query_metrics(spark: SparkSession, archive: str) -> DataFrame:
+def query_metrics(
+    spark: SparkSession,
+    archive: str,
+    *,
+    service: str = LOOKUP_SERVICE,
+    from_ts: str = LOOKUP_FROM,
+    to_ts: str = LOOKUP_TO,
+) -> DataFrame:
     """One service's rows of the metrics CSV within a range of time, in display form."""
-    return lookup.lookup(_metrics_csv(spark, archive), LOOKUP_SERVICE, LOOKUP_FROM, LOOKUP_TO)
+    return lookup.lookup(_metrics_csv(spark, archive), service, from_ts, to_ts)
 
 
 def metrics_health(spark: SparkSession, archive: str) -> DataFrame:
@@ -183,7 +194,8 @@ def dedup_minute_metrics(spark: SparkSession, archive: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, archive: str) -> DataFrame:
     """The fields and JSON types that senders used on each day, flagged if new or undeclared."""
-    return field_types.schema_drift(records.variant_records(archived(spark, archive, "event_lines")))
+    lines = archived(spark, archive, "event_lines")
+    return field_types.schema_drift(records.variant_records(lines))
 
 
 def _before_and_after(raw: DataFrame, *fields: str) -> DataFrame:

@@ -8,20 +8,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from minutegauge.functions.json_values import is_json_object
-from minutegauge.schemas import EVENT_FIELDS, MALFORMED_COLUMN, text_columns
+from minutegauge.schemas import EVENT_FIELDS, MALFORMED_COLUMN, VARIANT, columns, text_columns
 
 _NOT_JSON_WHITE_SPACE = r"[^ \t\r\n]"
 
+# The cheapest schema under which Spark still checks a whole line.
+_ANY_ONE_FIELD = text_columns("event_id")
+
 
 def text_records(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """One row per record: its line's columns, its `record_no` in the line, and `fields` as text.
 
     A malformed line is one record, with null fields and its text in `error_records`.
     """
-    return _one_row_each(_with_objects(lines, fields)).select("*", "record.*").drop("record")
+    return _records(lines, text_columns(*fields))
+
+
+def variant_fields(lines: DataFrame) -> DataFrame:
+    """Like `text_records`, with each event field as a variant that keeps its JSON type."""
+    return _records(lines, columns(**dict.fromkeys(EVENT_FIELDS, VARIANT)))
 
 
 def variant_records(lines: DataFrame) -> DataFrame:
@@ -39,7 +47,7 @@ def variant_records(lines: DataFrame) -> DataFrame:
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The malformed lines with their origin, each one whole in `error_records`."""
     return (
-        _with_objects(lines, EVENT_FIELDS[:1])
+        _with_objects(lines, _ANY_ONE_FIELD)
         .where(_is_malformed())
         .select("file_name", "line_no", "landed_at", F.col("line_text").alias(MALFORMED_COLUMN))
     )
@@ -50,7 +58,7 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     is_bad = _has_content() & _is_malformed()
     accepted = F.col("first_bad_line").isNull()
     return (
-        lines.withColumn("objects", _objects(EVENT_FIELDS[:1]))
+        lines.withColumn("objects", _objects(_ANY_ONE_FIELD))
         .groupBy("file_name")
         .agg(
             F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
@@ -65,6 +73,10 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _records(lines: DataFrame, fields: StructType) -> DataFrame:
+    return _one_row_each(_with_objects(lines, fields)).select("*", "record.*").drop("record")
+
+
 def _has_content() -> Column:
     return F.col("line_text").rlike(_NOT_JSON_WHITE_SPACE)
 
@@ -73,12 +85,12 @@ def _not_blank(lines: DataFrame) -> DataFrame:
     return lines.where(_has_content())
 
 
-def _objects(fields: Sequence[str]) -> Column:
+def _objects(fields: StructType) -> Column:
     """A line's objects. Spark reads a lone object as an array of one."""
-    return F.from_json("line_text", ArrayType(text_columns(*fields)))
+    return F.from_json("line_text", ArrayType(fields))
 
 
-def _with_objects(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _with_objects(lines: DataFrame, fields: StructType) -> DataFrame:
     return _not_blank(lines).withColumn("objects", _objects(fields))
 
 

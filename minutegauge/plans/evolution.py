@@ -23,7 +23,7 @@ def append_compatible(table: BatchTable, rows: DataFrame) -> None:
     misfits = [field.name for field in rows.schema if declared.get(field.name) != field.dataType]
     if misfits:
         raise ValueError(f"{table.path} has no such columns of these types: {', '.join(misfits)}")
-    table.write(rows, table.next_batch())
+    table.write(rows, table.latest() + 1)
 
 
 def append_by_version(table: BatchTable, events: DataFrame) -> None:

@@ -7,7 +7,8 @@ from minutegauge.operators.history import sound_metrics, unsound_rows
 from minutegauge.schemas import METRIC_KEY, MINUTE_METRICS
 from minutegauge.session import configure
 from minutegauge.sources.batch_tables import KeyedTable
-from minutegauge.sources.tables import read_stored_metrics, store_table, write_table
+from minutegauge.sources.stored_metrics import read_stored_metrics
+from minutegauge.sources.tables import store_table, write_table
 
 
 def migrate_metrics(spark: SparkSession, csv_path: str, output_root: str) -> DataFrame:

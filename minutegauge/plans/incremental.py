@@ -10,7 +10,15 @@ from minutegauge.functions.times import DAY, add_minutes, instant_literal
 from minutegauge.operators.changes import add_to_stored_totals
 from minutegauge.operators.cleaning import cleaned_layer, valid_events
 from minutegauge.operators.metrics import as_revisable_metrics, minute_totals
-from minutegauge.schemas import CLEANED_EVENTS, DATE, LONG, METRIC_KEY, REVISABLE_METRICS, columns
+from minutegauge.schemas import (
+    CLEANED_EVENTS,
+    DATE,
+    LONG,
+    METRIC_KEY,
+    MINUTE_METRICS,
+    REVISABLE_METRICS,
+    columns,
+)
 from minutegauge.session import configure
 from minutegauge.sources.batch_tables import BatchTable, KeyedTable
 from minutegauge.sources.tables import one_row
@@ -51,6 +59,10 @@ class DailyLoads:
         self.metrics.upsert(revised, revision)
         self.done.write(one_row(self.spark, this_date.alias("batch_date")), batch)
 
+    def result(self) -> DataFrame:
+        """The minute metrics, with how many loads gave each row an event and the latest of them."""
+        return self.metrics.read().select(*MINUTE_METRICS.names, "batch_count", "last_batch")
+
 
 def revised_metrics(metrics: KeyedTable, events: DataFrame, batch: int) -> DataFrame:
     """The metrics of the minutes that a stored batch of `events` touches, with those events added.

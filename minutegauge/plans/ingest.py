@@ -37,21 +37,23 @@ def load_typed(lines: DataFrame, output_root: str) -> DataFrame:
     Writes `typed_events` and `quarantine`, and returns the typed events.
     """
     is_refused = F.col("reason").isNotNull()
-    judged = field_types.enforce_types(records.variant_records(lines)).drop(MALFORMED_COLUMN)
-    with materialized(judged.withColumn("line_text", F.when(is_refused, F.col("line_text")))) as rows:
+    refused_line = F.when(is_refused, F.col("line_text"))
+    judged = field_types.enforce_types(lines).withColumn("line_text", refused_line)
+    with materialized(judged) as rows:
         write_table(rows.where(is_refused).drop(*EVENT_FIELDS), f"{output_root}/quarantine")
         conforming = rows.where(~is_refused).select(*EVENT_FIELDS)
         return store_table(conforming, f"{output_root}/typed_events")
 
 
-def load_open(lines: DataFrame, output_path: str) -> DataFrame:
+def load_open(spark: SparkSession, input_path: str, output_root: str) -> DataFrame:
     """Store each record whole, as a variant, so that fields nobody declared are kept too.
 
     Unlike inferred columns this takes one pass, copes with any number of field names and tells
-    `Zone` from `zone`. Returns the stored records.
+    `Zone` from `zone`. Writes `records` and returns them.
     """
-    with overridden(lines.sparkSession, _KEEP_VARIANTS_WHOLE):
-        return store_table(records.variant_records(lines).drop("line_text"), output_path)
+    whole = records.variant_records(read_line_texts(spark, input_path)).drop("line_text")
+    with overridden(spark, _KEEP_VARIANTS_WHOLE):
+        return store_table(whole, f"{output_root}/records")
 
 
 def load_versions(spark: SparkSession, input_path: str, output_root: str) -> DataFrame:

@@ -1,17 +1,15 @@
 """The raw store: immutable records in one folder per ingestion date and hour, and their replay."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutegauge.functions.times import HOUR, floor_time, instant_literal
+from minutegauge.functions.times import HOUR, Moment, floor_time, instant_literal
 from minutegauge.operators.records import text_records
 from minutegauge.plans.refresh import Outputs, RunSummary, refresh_from_raw
 from minutegauge.schemas import DATE, INT, LONG, MALFORMED_COLUMN, RAW_EVENTS, TEXT, columns
 from minutegauge.session import configure
 from minutegauge.sources.files import exists
-from minutegauge.sources.tables import read_table
+from minutegauge.sources.tables import append_table, read_table
 
 _FOLDERS = ("ingest_date", "ingest_hour")
 _RECORD_KEY = [*_FOLDERS, "file_name", "line_no", "record_no"]
@@ -54,7 +52,7 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return read_table(spark, store, RAW_STORE)
 
 
-def read_ingested(spark: SparkSession, store: str, start: datetime, end: datetime) -> DataFrame:
+def read_ingested(spark: SparkSession, store: str, start: Moment, end: Moment) -> DataFrame:
     """The raw events ingested from `start` until before `end`. Other hours are not opened."""
     ingested = F.col("extracted_ts")
     return (
@@ -66,7 +64,7 @@ def read_ingested(spark: SparkSession, store: str, start: datetime, end: datetim
 
 
 def replay(
-    spark: SparkSession, store: str, start: datetime, end: datetime, outputs: Outputs
+    spark: SparkSession, store: str, start: Moment, end: Moment, outputs: Outputs
 ) -> RunSummary:
     """Clean and aggregate what was ingested in a range of time anew. The store is only read."""
     return refresh_from_raw(read_ingested(spark, store, start, end), outputs)
@@ -95,11 +93,11 @@ def _folder_start() -> Column:
     return F.timestamp_add("HOUR", "ingest_hour", F.col("ingest_date").cast("timestamp"))
 
 
-def _folders_between(stored: DataFrame, first: datetime | str, last: datetime | str) -> DataFrame:
+def _folders_between(stored: DataFrame, first: Moment, last: Moment) -> DataFrame:
     first_hour = floor_time(instant_literal(first), HOUR)
     return stored.where(_folder_start().between(first_hour, instant_literal(last)))
 
 
 def _append(rows: DataFrame, store: str) -> None:
     """Rebalancing gathers a quiet hour into one file and spreads a busy one over many tasks."""
-    rows.hint("rebalance", *_FOLDERS).write.mode("append").partitionBy(*_FOLDERS).parquet(store)
+    append_table(rows.hint("rebalance", *_FOLDERS), store, _FOLDERS)

@@ -1,7 +1,6 @@
 """Named queries that run a batch job on an archive, in a new folder, and return what it stored."""
 
-from datetime import datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +10,8 @@ from minutegauge.operators.history import sound_metrics
 from minutegauge.operators.metrics import minute_metrics
 from minutegauge.plans import backfill, evolution, history, incremental, ingest, landing
 from minutegauge.plans.refresh import Outputs, raw_layer, reconcile, refresh, refresh_from_raw
-from minutegauge.plans.run_log import logged_refresh, read_run_log
-from minutegauge.schemas import MINUTE_METRICS
+from minutegauge.plans.run_log import logged_run, read_run_log
+from minutegauge.schemas import MEASURES
 from minutegauge.sources.archive import (
     archived,
     archived_events,
@@ -22,13 +21,14 @@ from minutegauge.sources.archive import (
 )
 from minutegauge.sources.batch_tables import BatchTable
 from minutegauge.sources.jsonl import read_events
-from minutegauge.sources.tables import TableFormat, read_stored_metrics, store_table
+from minutegauge.sources.stored_metrics import read_stored_metrics
+from minutegauge.sources.tables import TableFormat, store_table
 from minutegauge.sources.workspace import new_folder
 
-# The arguments with which the named queries call a lookup and a replay.
+# Default parameters.
 LOOKUP_FROM = "2024-02-28T12:00:00"
-REPLAY_START = datetime(2024, 2, 28, 6, tzinfo=timezone.utc)
-REPLAY_END = datetime(2024, 2, 29, 18, tzinfo=timezone.utc)
+REPLAY_START = "2024-02-28T06:00:00Z"
+REPLAY_END = "2024-02-29T18:00:00Z"
 
 
 def batch_refresh(spark: SparkSession, archive: str) -> DataFrame:
@@ -53,14 +53,20 @@ def drop_report_csv_sink(spark: SparkSession, archive: str) -> DataFrame:
 
 def metrics_csv_sink(spark: SparkSession, archive: str) -> DataFrame:
     """The metrics that a full refresh leaves in CSV, each minute as the text that is stored."""
-    stored = read_stored_metrics(spark, _refreshed(spark, archive, "csv").path("aggregated_metrics"))
-    return stored.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in MINUTE_METRICS[2:]})
+    typed = {field.name: F.col(field.name).cast(field.dataType) for field in MEASURES}
+    return _refreshed_metrics(spark, archive).withColumns(typed)
 
 
-def refresh_then_lookup(spark: SparkSession, archive: str) -> DataFrame:
-    """A lookup of all services, answered from the CSV that a full refresh has just stored."""
-    stored = read_stored_metrics(spark, _refreshed(spark, archive, "csv").path("aggregated_metrics"))
-    return lookup.lookup(stored, service="", from_ts=LOOKUP_FROM)
+def refresh_then_lookup(
+    spark: SparkSession,
+    archive: str,
+    *,
+    service: str = "",
+    from_ts: str = LOOKUP_FROM,
+    to_ts: str = "",
+) -> DataFrame:
+    """A lookup that is answered from the CSV which a full refresh has just stored."""
+    return lookup.lookup(_refreshed_metrics(spark, archive), service, from_ts, to_ts)
 
 
 def run_summary(spark: SparkSession, archive: str) -> DataFrame:
@@ -74,7 +80,8 @@ def run_log(spark: SparkSession, archive: str) -> DataFrame:
     """The log of one refresh run per ingestion date."""
     root = new_folder(spark, "logged-runs")
     for day, raw in incremental.split_by_ingestion_date(archived(spark, archive)):
-        logged_refresh(raw, day, Outputs(f"{root}/{day}", "parquet"), f"{root}/run_log")
+        run = partial(refresh_from_raw, raw, Outputs(f"{root}/{day}", "parquet"))
+        logged_run(spark, f"{root}/run_log", run, day)
     return read_run_log(spark, f"{root}/run_log")
 
 
@@ -83,7 +90,7 @@ def append_refresh(spark: SparkSession, archive: str) -> DataFrame:
     loads = incremental.DailyLoads(spark, new_folder(spark, "daily-loads"))
     for day, raw in incremental.split_by_ingestion_date(archived(spark, archive)):
         loads.append(raw, day)
-    return loads.metrics.read().select(*MINUTE_METRICS.names, "batch_count", "last_batch")
+    return loads.result()
 
 
 def bronze_ingest(spark: SparkSession, archive: str) -> DataFrame:
@@ -109,7 +116,8 @@ def jsonl_parse_modes(spark: SparkSession, archive: str) -> DataFrame:
 
 def jsonl_inferred_scan(spark: SparkSession, archive: str) -> DataFrame:
     """The fields and types found when every record is stored without a declared schema."""
-    stored = ingest.load_open(_lines(spark, archive), new_folder(spark, "open-records"))
+    with exported_lines(_lines(spark, archive)) as files:
+        stored = ingest.load_open(spark, files, new_folder(spark, "open-load"))
     return field_types.inferred_fields(stored)
 
 
@@ -150,11 +158,14 @@ def raw_landing_by_hour(spark: SparkSession, archive: str) -> DataFrame:
     return landing.store_contents(spark, store)
 
 
-def replay_landed_hours(spark: SparkSession, archive: str) -> DataFrame:
+def replay_landed_hours(
+    spark: SparkSession, archive: str, *, start: str = REPLAY_START, end: str = REPLAY_END
+) -> DataFrame:
     """The minute metrics of a range of ingestion hours, replayed from the raw store."""
-    store, outputs = new_folder(spark, "raw-store"), Outputs(new_folder(spark, "replay"), "parquet")
+    store = new_folder(spark, "raw-store")
+    outputs = Outputs(new_folder(spark, "replay"), "parquet")
     landing.land_raw(archived(spark, archive), store)
-    landing.replay(spark, store, REPLAY_START, REPLAY_END, outputs)
+    landing.replay(spark, store, start, end, outputs)
     return outputs.read(spark, "aggregated_metrics")
 
 
@@ -202,3 +213,7 @@ def _refreshed(spark: SparkSession, archive: str, table_format: TableFormat) ->
     with exported_lines(_lines(spark, archive)) as files:
         refresh(spark, files, outputs.root, table_format)
     return outputs
+
+
+def _refreshed_metrics(spark: SparkSession, archive: str) -> DataFrame:
+    return read_stored_metrics(spark, _refreshed(spark, archive, "csv").path("aggregated_metrics"))

@@ -1,15 +1,17 @@
 """A log of refresh runs, with their running times and results."""
 
 import time
+from collections.abc import Callable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutegauge.plans.refresh import Outputs, RunSummary, refresh_from_raw
+from minutegauge.plans.refresh import RunSummary
 from minutegauge.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, columns
+from minutegauge.session import configure
 from minutegauge.sources.files import exists
-from minutegauge.sources.tables import empty_table, one_row, read_table
+from minutegauge.sources.tables import append_table, empty_table, one_row, read_table
 
 RUN_LOG = columns(
     batch_date=DATE,
@@ -24,15 +26,20 @@ RUN_LOG = columns(
 )
 
 
-def logged_refresh(raw: DataFrame, batch_date: date, outputs: Outputs, log_path: str) -> RunSummary:
-    """Refresh `outputs` from one batch of raw events, and append the run to the log.
+def logged_run(
+    spark: SparkSession,
+    log_path: str,
+    run: Callable[[], RunSummary],
+    batch_date: date | None = None,
+) -> RunSummary:
+    """Make a refresh or a replay, and append it to the log under `batch_date`, or else today's.
 
     A run that fails is logged as 'failed', without counts, and its error is raised.
     """
-    started = time.monotonic()
-    entry = {"batch_date": batch_date, "status": "failed", "started_at": datetime.now(timezone.utc)}
+    started, now = time.monotonic(), datetime.now(timezone.utc)
+    entry = {"batch_date": batch_date or now.date(), "status": "failed", "started_at": now}
     try:
-        summary = refresh_from_raw(raw, outputs)
+        summary = run()
         entry.update(
             status="succeeded",
             raw_count=summary.raw_count,
@@ -43,7 +50,8 @@ def logged_refresh(raw: DataFrame, batch_date: date, outputs: Outputs, log_path:
         )
         return summary
     finally:
-        _append(raw.sparkSession, {**entry, "duration_seconds": time.monotonic() - started}, log_path)
+        entry.update(duration_seconds=time.monotonic() - started)
+        _append(configure(spark), entry, log_path)
 
 
 def read_run_log(spark: SparkSession, log_path: str) -> DataFrame:
@@ -56,4 +64,4 @@ def read_run_log(spark: SparkSession, log_path: str) -> DataFrame:
 def _append(spark: SparkSession, entry: dict[str, object], log_path: str) -> None:
     texts = {name: str(value) for name, value in entry.items() if value is not None}
     values = [F.lit(texts.get(f.name)).cast(f.dataType).alias(f.name) for f in RUN_LOG]
-    one_row(spark, *values).write.mode("append").parquet(log_path)
+    append_table(one_row(spark, *values), log_path)

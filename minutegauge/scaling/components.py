@@ -12,14 +12,15 @@ from minutegauge.sources.workspace import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that the edges (`a`, `b`) link to another with one of its `component`.
 
-    In each step every node joins the member of its neighbourhood with the least hash. That
-    shrinks any graph, a long chain too, by a constant share on average, so the steps are
-    logarithmic in number. They go on until no edge is left, and each is stored.
+    In each step every node follows the member of its neighbourhood with the least hash, and joins
+    whom that one follows. This shrinks any graph, a long chain too, by a constant share on
+    average, so the steps are logarithmic in number. They go on until no edge is left.
     """
     edges = materialize(_simple(edges))
     steps = []
     while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(steps)))
+        followed = _leaders(edges, seed=len(steps))
+        leaders = materialize(_relabel(followed, "component", followed))
         edges = materialize(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
         steps.append(leaders)
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 TEXT = StringType()
@@ -18,6 +19,7 @@ LONG = LongType()
 DOUBLE = DoubleType()
 DATE = DateType()
 INSTANT = TimestampType()
+VARIANT = VariantType()
 
 
 def columns(*parts: StructType, **more: DataType) -> StructType:
@@ -79,7 +81,9 @@ MEASURES = columns(request_count=LONG, avg_latency_ms=DOUBLE, status_count=LONG,
 METRIC_KEY = ("event_ts", "service")
 MINUTE_TOTALS = columns(columns(event_ts=INSTANT, service=TEXT), TOTALS)
 MINUTE_METRICS = columns(columns(event_ts=INSTANT, service=TEXT), MEASURES)
-REVISABLE_METRICS = columns(MINUTE_TOTALS, avg_latency_ms=DOUBLE, error_rate=DOUBLE, event_date=DATE)
+REVISABLE_METRICS = columns(
+    MINUTE_TOTALS, avg_latency_ms=DOUBLE, error_rate=DOUBLE, event_date=DATE
+)
 STORED_METRICS = text_columns(*MINUTE_METRICS.names)
 
 LINES = columns(file_name=TEXT, line_no=LONG, landed_at=INSTANT, line_text=TEXT)

@@ -13,8 +13,13 @@ T = TypeVar("T")
 _TIME_ZONE = "spark.sql.session.timeZone"
 _NAMES_OF_UTC = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00"}
 
-# Parquet keeps statistics for this type of timestamp, which lets scans skip by time.
-_REQUIRED = {_TIME_ZONE: "UTC", "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_REQUIRED = {
+    _TIME_ZONE: "UTC",
+    # Parquet keeps statistics for this type of timestamp, which lets scans skip by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise the first half of a broken line can come out of `from_json` as a sound record.
+    "spark.sql.json.enablePartialResults": "false",
+}
 
 _DEFAULTS = {
     # The JVM does not compile longer methods, and a stage fused into one runs many times slower.
@@ -25,7 +30,7 @@ _DEFAULTS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Make the session work in UTC, and tune what its owner has not. Every reader calls this."""
+    """Apply the required settings, and tune what the owner has not. Every reader calls this."""
     for key, value in {**_REQUIRED, **not_yet_set(spark, _DEFAULTS)}.items():
         spark.conf.set(key, value)
     return spark

@@ -7,6 +7,7 @@ one writer at a time.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,19 +34,14 @@ class BatchTable:
         """Whether this batch is complete."""
         return exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
 
-    def batches(self, after: int = -1, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches strictly between two bounds, ascending."""
-        started = sorted(
-            int(name.removeprefix(_BATCH_PREFIX))
-            for name in entry_names(self.spark, self.path)
-            if name.startswith(_BATCH_PREFIX)
-        )
-        wanted = [batch for batch in started if batch > after and (before is None or batch < before)]
-        return [batch for batch in wanted if self.has(batch)]
+    def batches(self) -> list[int]:
+        """The numbers of the complete batches, ascending."""
+        return list(filter(self.has, self._started()))
 
-    def next_batch(self) -> int:
-        """The number that follows the last complete batch."""
-        return max(self.batches(), default=-1) + 1
+    def latest(self, before: int | None = None) -> int:
+        """The number of the last complete batch, or of the last before a given one; -1 if none."""
+        earlier = [batch for batch in self._started() if before is None or batch < before]
+        return next(filter(self.has, reversed(earlier)), -1)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as this batch, in place of any earlier attempt at it."""
@@ -69,6 +65,11 @@ class BatchTable:
         reader = configure(self.spark).read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, batches))
 
+    def _started(self) -> list[int]:
+        names = entry_names(self.spark, self.path)
+        folders = [name for name in names if name.startswith(_BATCH_PREFIX)]
+        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in folders)
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{_BATCH_PREFIX}{batch}"
 
@@ -99,22 +100,28 @@ class KeyedTable:
 
     def next_batch(self) -> int:
         """The number that follows the last complete snapshot or batch of changes."""
-        return max(self._snapshots.next_batch(), self._changes.next_batch())
+        snapshot, pending = self._parts(before=None)
+        return max(snapshot + pending, default=-1) + 1
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make `rows` the whole table."""
         self._snapshots.write(rows.select(*self.schema.names), batch)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Add or replace the keys of `rows`; a row whose `change_type` is 'deleted' removes its key.
+        """Add or replace the keys of `rows`, or remove those whose `change_type` is 'deleted'.
 
-        Repeating the latest batch replaces its first attempt.
+        `batch` must be the next one, or the latest, whose first attempt is then replaced. Any
+        other number means that the job's saved progress does not belong to this table.
         """
-        _, pending = self._parts(before=batch)
-        if len(pending) >= self.compact_after:
-            self._snapshots.write(self.read(before=batch), pending[-1])
-        change_type = F.col("change_type") if "change_type" in rows.columns else F.lit("upserted")
-        self._changes.write(rows.select(*self.schema.names, change_type.alias("change_type")), batch)
+        snapshot, pending = self._parts(before=None)
+        expected = max(snapshot + pending, default=-1) + 1
+        if batch not in (expected, *pending[-1:]):
+            raise ValueError(f"the next batch of {self.path} is {expected}, not {batch}")
+        if batch == expected and len(pending) >= self.compact_after:
+            self._snapshots.write(self.read(), pending[-1])
+        if "change_type" not in rows.columns:
+            rows = rows.withColumn("change_type", F.lit("upserted"))
+        self._changes.write(rows.select(*self._changes.schema.names), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a batch."""
@@ -126,8 +133,10 @@ class KeyedTable:
         return self._current_rows(batch + 1).select(*self.schema.names, change_type)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batches(before=before)[-1:]
-        return snapshot, self._changes.batches(after=max(snapshot, default=-1), before=before)
+        """The latest snapshot, if any, and the changes since. Older changes are not even listed."""
+        snapshot = self._snapshots.latest(before)
+        following = count(snapshot + 1) if before is None else range(snapshot + 1, before)
+        return [snapshot] if snapshot >= 0 else [], list(takewhile(self._changes.has, following))
 
     def _current_rows(self, before: int | None) -> DataFrame:
         snapshot, pending = self._parts(before)

@@ -10,6 +10,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from minutegauge.functions.json_values import is_json_object
 from minutegauge.schemas import EVENT_FIELDS, LINES, MALFORMED_COLUMN, text_columns
 from minutegauge.session import configure
 from minutegauge.sources.tables import as_flat_text, column_named
@@ -37,7 +38,8 @@ def read_events(
     """
     names = [*fields, malformed_column] if malformed == "keep" else fields
     reader = configure(spark).read.schema(text_columns(*names))
-    return reader.options(**_json_options(malformed, malformed_column)).json(path)
+    records = reader.options(**_json_options(malformed, malformed_column)).json(path)
+    return _without_partial_records(records, malformed_column) if malformed == "keep" else records
 
 
 def read_events_inferred(
@@ -50,7 +52,13 @@ def read_events_inferred(
 
     Field names that differ only in case need a session with `spark.sql.caseSensitive`.
     """
-    return configure(spark).read.options(**_json_options(malformed, malformed_column)).json(path)
+    records = configure(spark).read.options(**_json_options(malformed, malformed_column)).json(path)
+    if malformed_column not in records.columns:
+        return records
+    # Spark also flags a sound record that has empty text in a field of another inferred type.
+    flagged = F.col(malformed_column)
+    broken = F.when(~is_json_object(F.try_parse_json(flagged)), flagged)
+    return _without_partial_records(records.withColumn(malformed_column, broken), malformed_column)
 
 
 def gather_undeclared(inferred: DataFrame) -> DataFrame:
@@ -67,7 +75,8 @@ def gather_undeclared(inferred: DataFrame) -> DataFrame:
 def watch_events(spark: SparkSession, folder: str, **source_options: str | int) -> DataFrame:
     """`read_events` as a stream over the files that arrive in `folder`, keeping malformed lines."""
     reader = configure(spark).readStream.schema(text_columns(*EVENT_FIELDS, MALFORMED_COLUMN))
-    return reader.options(**_json_options("keep", MALFORMED_COLUMN), **source_options).json(folder)
+    reader = reader.options(**_json_options("keep", MALFORMED_COLUMN), **source_options)
+    return _without_partial_records(reader.json(folder), MALFORMED_COLUMN)
 
 
 def read_line_texts(spark: SparkSession, path: str) -> DataFrame:
@@ -109,6 +118,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _without_partial_records(records: DataFrame, malformed_column: str) -> DataFrame:
+    """Spark may keep the fields that it read before a line broke. They are not an event."""
+    is_sound = F.col(malformed_column).isNull()
+    fields = [name for name in records.columns if name != malformed_column]
+    return records.withColumns({name: F.when(is_sound, column_named(name)) for name in fields})
+
+
 def _json_options(malformed: MalformedPolicy, malformed_column: str) -> dict[str, str]:
     if malformed not in PARSE_MODES:
         raise ValueError(f"malformed must be one of {', '.join(PARSE_MODES)}, not {malformed!r}")

@@ -1,19 +1,20 @@
 """Whole tables as folders of CSV or Parquet part files, written by the executors."""
 
+import secrets
+from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, TimestampType
 
-from minutegauge.schemas import STORED_METRICS
 from minutegauge.session import configure
 
 TableFormat = Literal["csv", "parquet"]
 
 # RFC 4180: quotes are doubled, padding is data, and a quoted value may hold line breaks.
-_CSV_DIALECT = {"header": True, "escape": '"'}
+# Left at its default, the last option would make the reader swallow NUL characters.
+_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _CSV_WRITING = {
     **_CSV_DIALECT,
     "ignoreLeadingWhiteSpace": False,
@@ -25,7 +26,8 @@ _CSV_READING = {**_CSV_DIALECT, "multiLine": True}
 # A CSV file whose values may hold line breaks is read by one task, so files are kept small.
 _CSV_ROWS_PER_FILE = 1_000_000
 
-_NOTHING_STORED = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+# Names the folder in which a write keeps its tasks' files until all of them have finished.
+_PENDING_FOLDER = "mapreduce.job.application.attempt.id"
 
 
 def write_table(
@@ -44,12 +46,27 @@ def write_table(
     writer.format(table_format).mode("overwrite" if overwrite else "error").save(path)
 
 
+def append_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
+    """Add rows to the Parquet table at `path`, in one folder per value of the `folders` columns.
+
+    Spark's writes share one pending folder by default, so an append would also publish whatever
+    a killed run left there. This one takes a pending folder of its own.
+    """
+    writer = rows.write.option(_PENDING_FOLDER, 1 + secrets.randbelow(2**30))
+    writer.mode("append").partitionBy(*folders).parquet(path)
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType, table_format: TableFormat = "parquet"
 ) -> DataFrame:
     """Read a table that `write_table` stored."""
+    return table_reader(spark, table_format).schema(schema).load(path)
+
+
+def table_reader(spark: SparkSession, table_format: TableFormat) -> DataFrameReader:
+    """A reader with the options that match those of `write_table`."""
     options = _CSV_READING if table_format == "csv" else {}
-    return configure(spark).read.format(table_format).schema(schema).options(**options).load(path)
+    return configure(spark).read.format(table_format).options(**options)
 
 
 def store_table(rows: DataFrame, path: str, table_format: TableFormat = "parquet") -> DataFrame:
@@ -58,25 +75,6 @@ def store_table(rows: DataFrame, path: str, table_format: TableFormat = "parquet
     return read_table(rows.sparkSession, path, rows.schema, table_format)
 
 
-def read_stored_metrics(
-    spark: SparkSession, path: str, table_format: TableFormat = "csv"
-) -> DataFrame:
-    """The metrics table as it is now, by column name: text from CSV, typed from Parquet.
-
-    Other columns are ignored. A table that has not been written yet has no rows.
-    """
-    options = _CSV_READING if table_format == "csv" else {}
-    try:
-        stored = configure(spark).read.format(table_format).options(**options).load(path)
-    except AnalysisException as error:
-        if error.getCondition() not in _NOTHING_STORED:
-            raise
-        return empty_table(spark, STORED_METRICS)
-    if not stored.columns:
-        return empty_table(spark, STORED_METRICS)
-    return stored.select(*STORED_METRICS.names)
-
-
 def one_row(spark: SparkSession, *values: Column) -> DataFrame:
     """A single row of constants, which the optimizer evaluates without running a job."""
     return spark.sql("VALUES (0)").select(*values)

@@ -7,10 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from minutegauge.session import overridden
 from minutegauge.sources.files import hadoop_path
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
+# Set only within `tidy_workspace`.
+_WORK_FOLDER = "spark.minutegauge.workFolder"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back on a temporary one."""
@@ -18,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"set {_SHARED_FOLDER} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="minutegauge-"))
     return context.getCheckpointDir()
@@ -26,7 +30,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/minutegauge/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_WORK_FOLDER, None) or f"{shared_root(spark)}/minutegauge"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -41,6 +46,16 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def tidy_workspace(spark: SparkSession) -> Iterator[None]:
+    """Keep a block's intermediate tables in one scratch folder, so that none outlasts the block.
+
+    Results are lazy and may read those tables: write them out before the block ends.
+    """
+    with scratch_folder(spark) as folder, overridden(spark, {_WORK_FOLDER: folder}):
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, for a plan that reads them twice or in a loop.
 

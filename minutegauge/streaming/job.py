@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from minutegauge.schemas import RAW_EVENTS
-from minutegauge.session import configure, overridden
+from minutegauge.session import configure, not_yet_set, overridden
 from minutegauge.sources.batch_tables import BatchTable, KeyedTable
 
 # No event is too late, so state is never evicted. RocksDB keeps it on disk instead of in the heap,
@@ -18,6 +18,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,8 +44,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress: at intervals such as '1 minute', or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        unset = {k: v for k, v in _STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
-        with overridden(self.spark, unset):
+        with overridden(self.spark, not_yet_set(self.spark, _STATE_DEFAULTS)):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)

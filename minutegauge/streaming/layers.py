@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from minutegauge import schemas
 from minutegauge.operators import cleaning
-from minutegauge.operators.dedup import unpack_winner, winning_copy
+from minutegauge.operators.dedup import ranked_copy, unpack_winner
 from minutegauge.plans.incremental import revised_metrics
 from minutegauge.streaming.job import StreamJob
 
@@ -35,7 +35,8 @@ class ContinuousRefresh(StreamJob):
         cleaned = cleaning.cleaned_layer(cleaning.valid_events(raw))
         events = self.cleaned_events.append(cleaned, batch)
         drops = cleaning.drop_report(raw).unionByName(self.drop_report.read(before=batch))
-        self.drop_report.replace(drops.groupBy("error_type").agg(F.sum("count").alias("count")), batch)
+        drops_so_far = drops.groupBy("error_type").agg(F.sum("count").alias("count"))
+        self.drop_report.upsert(drops_so_far, batch)
         self.metrics.upsert(revised_metrics(self.metrics, events, batch), batch)
 
     def result(self) -> DataFrame:
@@ -62,8 +63,8 @@ class Validation(StreamJob):
 class Deduplication(StreamJob):
     """Appends each event id once, however far apart its copies come.
 
-    `dropDuplicates` would keep whichever of a batch's copies it met first. The state here is an
-    aggregate that ranks them, and an id is passed on only by the batch in which it first appears.
+    `dropDuplicates` would send all copies of an id to one task and keep whichever came first.
+    The state here is just a count per id: an id is new if all its copies so far are in this batch.
     """
 
     output_mode = "update"
@@ -73,14 +74,17 @@ class Deduplication(StreamJob):
         self.events = self._batch_table("events", schemas.INGESTED_EVENTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # In a stream this is the batch's time, which is saved and so the same when it is retried.
-        stamped = cleaning.valid_events(stream).withColumn("batch_time", F.current_timestamp())
-        is_new = F.min("batch_time") == F.max("batch_time")
-        winners = stamped.groupBy("event_id").agg(winning_copy(), is_new.alias("is_new"))
-        return unpack_winner(winners.where("is_new"))
+        events = cleaning.valid_events(stream).select(*schemas.INGESTED_EVENTS.names, "event_time")
+        counts = events.groupBy("event_id").agg(F.count("*").alias("copies_so_far"))
+        return events.unionByName(counts, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.events.write(rows, batch)
+        is_copy = F.col("copies_so_far").isNull()
+        ids = rows.groupBy("event_id").agg(
+            F.min(F.when(is_copy, ranked_copy())).alias("winner"),
+            (F.count_if(is_copy) == F.max("copies_so_far")).alias("is_new"),
+        )
+        self.events.write(unpack_winner(ids.where("is_new")), batch)
 
     def result(self) -> DataFrame:
         return self.events.read()

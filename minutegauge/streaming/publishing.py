@@ -55,7 +55,7 @@ class OnTimeMetrics(StreamJob):
 
     def close(self) -> None:
         """Publish the minutes that are still open. Call this once the input has ended for good."""
-        last = max(self.published.batches(before=_CLOSING_BATCH), default=-1)
+        last = self.published.latest(before=_CLOSING_BATCH)
         still_open = self._still_open(last, self._clock_after(last))
         self.published.append(as_minute_metrics(still_open), _CLOSING_BATCH)
 

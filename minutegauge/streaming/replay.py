@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutegauge.session import not_yet_set, overridden
 from minutegauge.sources.archive import write_lines
 from minutegauge.sources.jsonl import watch_events
 from minutegauge.sources.workspace import scratch_folder
@@ -49,7 +50,10 @@ def _replay(
     watch: Callable[[SparkSession, str], DataFrame],
     job: StreamJob,
 ) -> None:
-    with scratch_folder(job.spark) as inbox:
+    spark = job.spark
+    # Spark never coalesces the partitions of a stream's state, so fit them to the cores at hand.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with scratch_folder(spark) as inbox, overridden(spark, not_yet_set(spark, one_per_core)):
         for instalment in instalments:
             deliver(instalment, inbox)
-            job.start(watch(job.spark, inbox)).awaitTermination()
+            job.start(watch(spark, inbox)).awaitTermination()

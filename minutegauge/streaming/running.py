@@ -146,7 +146,8 @@ class BaselineComparison(RunningAggregate):
         statuses = F.sum("status_count")
         errors = F.sum(F.col("error_rate") * F.col("status_count"))
         baseline = history.groupBy("service", F.hour("event_ts").alias("hour_of_day")).agg(
-            statuses.alias("baseline_statuses"), F.try_divide(errors, statuses).alias("baseline_rate")
+            statuses.alias("baseline_statuses"),
+            F.try_divide(errors, statuses).alias("baseline_rate"),
         )
         self.baseline = self._batch_table("baseline", baseline.schema).append(baseline, 0)
 
