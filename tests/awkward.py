@@ -61,6 +61,10 @@ ODD_LINES = [
     "[{}, null]",
     "[{}, 1]",
     "[[{}]]",
+    f"[{event_line()}, {event_line()}, 1]",
+    f"[{event_line()}, null]",
+    f"[{event_line()}, {event_line()[:-9]}",
+    event_line()[:-2] + "\\q}",
     "null",
     "12",
     '"text"',

@@ -1,7 +1,7 @@
 """Building small inputs. Every event, user and broken line here is made up for the tests."""
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
@@ -11,14 +11,16 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from minutegauge import valid_events
-from minutegauge.schemas import EVENT_FIELDS, LINES, RAW_EVENTS
+from minutegauge.schemas import EVENT_FIELDS, INCIDENTS, LINES, RAW_EVENTS, STORED_METRICS, columns
 from minutegauge.sources.archive import TABLES
 from minutegauge.sources.batch_tables import BatchTable
+from minutegauge.streaming.job import StreamJob
 
 NOON = datetime(2024, 2, 28, 12)
 
@@ -79,6 +81,22 @@ def lines_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, rows, LINES)
 
 
+def stored_frame(spark: SparkSession, rows: Iterable[Sequence[str | None]]) -> DataFrame:
+    """Stored metrics from rows of six texts."""
+    return frame(spark, [dict(zip(STORED_METRICS.names, row)) for row in rows], STORED_METRICS)
+
+
+def tickets_frame(spark: SparkSession, tickets: Iterable[Sequence]) -> DataFrame:
+    """Numbered incidents from rows of service, start and end."""
+    rows = [dict(zip(INCIDENTS.names, (number, *ticket))) for number, ticket in enumerate(tickets)]
+    return frame(spark, rows, INCIDENTS)
+
+
+def table(spark: SparkSession, rows: Iterable[Sequence], **types: DataType) -> DataFrame:
+    """A DataFrame from tuples, with the named columns."""
+    return frame(spark, [dict(zip(types, row, strict=True)) for row in rows], columns(**types))
+
+
 def write_file(path: Path, lines: Iterable[str]) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())
@@ -88,11 +106,11 @@ def write_file(path: Path, lines: Iterable[str]) -> str:
 def write_archive(folder: Path, tables: Mapping[str, list[dict]], base: str | None = None) -> str:
     """An archive that holds the given rows, after those of the archive `base` if there is one."""
     for name, schema in TABLES.items():
-        table = _arrow(tables.get(name, []), schema)
+        rows = _arrow(tables.get(name, []), schema)
         if base:
-            earlier = pq.read_table(f"{base}/{name}.parquet").cast(table.schema)
-            table = pa.concat_tables([earlier, table])
-        pq.write_table(table, folder / f"{name}.parquet")
+            earlier = pq.read_table(f"{base}/{name}.parquet").cast(rows.schema)
+            rows = pa.concat_tables([earlier, rows])
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -101,16 +119,41 @@ def stopping_before(table_name: str) -> Iterator[None]:
     """Make the job in the block stop with an error when it first writes to the named table."""
     write = BatchTable.write
 
-    def stop_or_write(table: BatchTable, rows: DataFrame, batch: int) -> None:
-        if f"/{table_name}/" in f"{table.path}/":
+    def stop_or_write(target: BatchTable, rows: DataFrame, batch: int) -> None:
+        if f"/{table_name}/" in f"{target.path}/":
             raise OSError("stopped for the test")
-        write(table, rows, batch)
+        write(target, rows, batch)
 
     with mock.patch.object(BatchTable, "write", stop_or_write):
         with pytest.raises(Exception, match="stopped for the test"):
             yield
 
 
+@contextmanager
+def stopping_after_storing(job: StreamJob) -> Iterator[None]:
+    """Make a stream stop when a batch is in its tables, but Spark has not yet recorded that."""
+    store = job.store
+
+    def store_and_stop(rows: DataFrame, batch: int) -> None:
+        store(rows, batch)
+        raise OSError("stopped for the test")
+
+    with mock.patch.object(job, "store", store_and_stop):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has passed them all on."""
+
+    def pass_on_and_fail(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost for the test")
+
+    return rows.mapInArrow(pass_on_and_fail, rows.schema)
+
+
 def data_files(folder: str) -> dict[Path, int]:
     """The part files below a folder with their modification times, to tell what was rewritten."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}

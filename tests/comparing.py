@@ -2,15 +2,18 @@
 
 import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from minutegauge.catalog import statement
+from minutegauge.schemas import TEXT
 from minutegauge.sources.archive import TABLES
+from tests.building import table
 
 
 def as_table(result: DataFrame) -> pa.Table:
@@ -31,6 +34,17 @@ def records_of(result: DataFrame) -> list[dict]:
     return as_table(result).to_pylist()
 
 
+def outputs_of(
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    inputs: Iterable,
+    input_type: DataType = TEXT,
+) -> dict:
+    """What a column function gives for each of the inputs."""
+    values = table(spark, zip(inputs), value=input_type)
+    return dict(rows_of(values.withColumn("output", function(values["value"]))))
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan of a result, with the details of its scans."""
     with redirect_stdout(io.StringIO()) as text:
