@@ -21,6 +21,7 @@ from minutegauge.plans.history import migrate_metrics
 from minutegauge.plans.incremental import DailyLoads
 from minutegauge.plans.refresh import Outputs, RunSummary, raw_layer, refresh
 from minutegauge.plans.run_log import logged_run
+from minutegauge.sources.archive import archive_input
 from minutegauge.sources.jsonl import PARSE_MODES, read_lines, watch_events
 from minutegauge.sources.stored_metrics import MetricsFormat, read_stored_metrics
 from minutegauge.sources.tables import TableFormat, write_table
@@ -131,6 +132,11 @@ def _health(spark: SparkSession, arguments: Namespace) -> None:
     print(json.dumps(health(stored).first().asDict()))
 
 
+def _archive(spark: SparkSession, arguments: Namespace) -> None:
+    """Turn JSON Lines into an archive on which the named queries can run."""
+    archive_input(spark, arguments.input, arguments.root)
+
+
 def _query(spark: SparkSession, arguments: Namespace) -> None:
     """Run a named query on an archive of Parquet tables."""
     query = named_queries()[arguments.name]
@@ -208,6 +214,8 @@ def _parser() -> ArgumentParser:
 
     add("health", _health, metrics)
 
+    add("archive", _archive, paths)
+
     options = add("query", _query, results)
     options.add_argument("name", choices=sorted(named_queries()), metavar="name")
     options.add_argument("archive", help="folder of Parquet tables")

@@ -36,6 +36,11 @@ def instant_literal(moment: Moment) -> Column:
     return F.lit(moment if isinstance(moment, str) else moment.isoformat()).cast("timestamp")
 
 
+def date_literal(day: date) -> Column:
+    """A date as a constant. It travels as text, which no calendar of the JVM can shift."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def parse_instant(text: Column) -> Column:
     """The instant that an event or a stored metric names, or null if the text is unreadable.
 
@@ -43,16 +48,15 @@ def parse_instant(text: Column) -> Column:
     number as a year, and a bare clock time as today, which would differ from run to run.
     """
     parsed = F.try_to_timestamp(text)
-    in_range = parsed.between(instant_literal(_EARLIEST), instant_literal(_LATEST))
     has_two_dashes = F.substring_index(text, "-", 2) != text
-    return F.when(in_range & has_two_dashes, parsed)
+    return F.when(_has_four_digit_year(parsed) & has_two_dashes, parsed)
 
 
 def parse_iso_8601(text: Column) -> Column:
     """A typed-in ISO 8601 calendar date or date-time, extended or basic; otherwise null."""
     extended = F.regexp_replace(text, _ISO_8601, _EXTENDED_FORM)
-    complete = F.regexp_replace(extended, _OMITTED_PART, "00")
-    return parse_instant(F.when(text.rlike(_ISO_8601), complete))
+    parsed = F.try_to_timestamp(F.regexp_replace(extended, _OMITTED_PART, "00"))
+    return F.when(_has_four_digit_year(parsed) & text.rlike(_ISO_8601), parsed)
 
 
 def floor_time(instant: Column | str, minutes: int = 1) -> Column:
@@ -79,3 +83,7 @@ def add_minutes(instant: Column | str, minutes: int) -> Column:
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The microseconds from `start` to `end`; negative if `end` comes first."""
     return F.unix_micros(end) - F.unix_micros(start)
+
+
+def _has_four_digit_year(instant: Column) -> Column:
+    return instant.between(instant_literal(_EARLIEST), instant_literal(_LATEST))

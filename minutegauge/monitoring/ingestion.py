@@ -12,6 +12,7 @@ from minutegauge.functions.times import (
     MICROS_PER_MINUTE,
     MICROS_PER_SECOND,
     WEEK,
+    add_minutes,
     floor_time,
     micros_between,
     minute_number,
@@ -19,7 +20,7 @@ from minutegauge.functions.times import (
 from minutegauge.operators.cleaning import drop_counts, tag_events, valid_events
 from minutegauge.scaling.quantiles import banded_percentiles
 from minutegauge.scaling.windows import Running, Span, with_running, with_span_sums
-from minutegauge.schemas import DROP_REASONS, MALFORMED_COLUMN
+from minutegauge.schemas import DROP_REASONS, MALFORMED_COLUMN, METRIC_KEY
 from minutegauge.sources.workspace import materialize
 
 

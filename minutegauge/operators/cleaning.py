@@ -49,10 +49,15 @@ def run_stamp(run_time: datetime | None = None) -> Column:
     return F.current_timestamp() if run_time is None else instant_literal(run_time)
 
 
+def with_event_time(rows: DataFrame) -> DataFrame:
+    """Add `event_time`, the exact instant that each row's `timestamp` names."""
+    require_utc(rows.sparkSession)
+    return rows.withColumn("event_time", _event_time())
+
+
 def tag_events(raw: DataFrame) -> DataFrame:
-    """Add each row's exact `event_time`, and the `drop_reason` of the first test that it fails."""
-    require_utc(raw.sparkSession)
-    return raw.withColumn("event_time", _event_time()).withColumn("drop_reason", _drop_reason())
+    """Add each row's `event_time`, and the `drop_reason` of the first test that it fails."""
+    return with_event_time(raw).withColumn("drop_reason", _drop_reason())
 
 
 def only_valid(tagged: DataFrame) -> DataFrame:

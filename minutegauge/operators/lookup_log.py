@@ -29,7 +29,7 @@ def lookup_outcomes(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     No request is paired with its rows. The size of an answer is the difference of two running
     totals, so a request for everything costs as little as a request for one minute.
     """
-    checked = materialize(check_bounds(requests).drop("requested_at", "from_ts", "to_ts"))
+    checked = _checked(requests)
     edges = _range_edges(checked.where(F.col("outcome") == "ok"))
     axis = materialize(
         _stored_positions(metrics)
@@ -51,15 +51,20 @@ def lookup_outcomes(requests: DataFrame, metrics: DataFrame) -> DataFrame:
 def lookup_rows(requests: DataFrame, metrics: DataFrame) -> DataFrame:
     """The answers to all valid requests that name a service: a row per request and match."""
     wanted = (
-        check_bounds(requests.where(F.col("service") != ""))
-        .where(F.col("outcome") == "ok")
+        _checked(requests)
+        .where((F.col("service") != "") & (F.col("outcome") == "ok"))
         .select("request_id", _scope().alias("scope"), "from_time", "to_time")
     )
     stored = present(metrics.withColumns({"scope": _scope(), "time": stored_time(metrics)}))
-    matches = join_intervals(stored, materialize(wanted), "scope", "time", "from_time", "to_time")
+    matches = join_intervals(stored, wanted, "scope", "time", "from_time", "to_time")
     return matches.select("request_id", *MINUTE_METRICS.names)
 
 
+def _checked(requests: DataFrame) -> DataFrame:
+    """Stored once, because every filter on the outcome would otherwise parse the bounds again."""
+    return materialize(check_bounds(requests).drop("requested_at", "from_ts", "to_ts"))
+
+
 def _scope() -> Column:
     return F.coalesce(F.lower("service"), F.lit(_ALL_SERVICES))
 

@@ -1,12 +1,13 @@
 """Appending loads instead of overwriting, with metrics that stay right when events come late."""
 
+import logging
 from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutegauge.functions.times import DAY, add_minutes, instant_literal
+from minutegauge.functions.times import DAY, add_minutes, date_literal, instant_literal
 from minutegauge.operators.changes import add_to_stored_totals
 from minutegauge.operators.cleaning import cleaned_layer, valid_events
 from minutegauge.operators.metrics import as_revisable_metrics, minute_totals
@@ -23,6 +24,8 @@ from minutegauge.session import configure
 from minutegauge.sources.batch_tables import BatchTable, KeyedTable
 from minutegauge.sources.tables import one_row
 
+_log = logging.getLogger(__name__)
+
 # A batch that touches more dates than this reads the stored metrics of all dates.
 _MOST_DATES_TO_LIST = 1000
 
@@ -46,10 +49,11 @@ class DailyLoads:
         batch = int(batch_date.strftime("%Y%m%d"))
         finished = self.done.batches()
         if batch in finished:
+            _log.warning("the load of %s was appended before and is skipped", batch_date)
             return
         revision = len(finished)
         events = self.cleaned_events.append(cleaned_layer(valid_events(raw)), batch)
-        this_date = F.to_date(instant_literal(batch_date))
+        this_date = date_literal(batch_date)
         revised = revised_metrics(self.metrics, events, revision).withColumns(
             {
                 "batch_count": F.zeroifnull("old.batch_count") + 1,
@@ -70,10 +74,10 @@ def revised_metrics(metrics: KeyedTable, events: DataFrame, batch: int) -> DataF
     Earlier events are not read again, and of the stored metrics only the touched dates are.
     """
     stored = metrics.read(before=batch)
-    days = events.select(F.to_date("event_ts").cast("string")).distinct()
+    days = events.select(F.to_date("event_ts")).distinct()
     touched = [day for (day,) in days.head(_MOST_DATES_TO_LIST + 1)]
     if len(touched) <= _MOST_DATES_TO_LIST:
-        stored = stored.where(F.col("event_date").isin([F.lit(d).cast("date") for d in touched]))
+        stored = stored.where(F.col("event_date").isin(list(map(date_literal, touched))))
     return as_revisable_metrics(add_to_stored_totals(minute_totals(events), stored))
 
 

@@ -1,5 +1,6 @@
 """The full refresh: JSON Lines files to raw events, cleaned events, drop report and metrics."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,6 +14,8 @@ from minutegauge.operators.metrics import minute_metrics, sort_metrics
 from minutegauge.sources.jsonl import MalformedPolicy, read_events
 from minutegauge.sources.tables import TableFormat, one_row, read_table, store_table
 
+_log = logging.getLogger(__name__)
+
 # Where each table lies under an output root, and what it holds.
 LAYERS: dict[str, tuple[str, StructType]] = {
     "raw_events": ("bronze", schemas.RAW_EVENTS),
@@ -41,6 +44,10 @@ class Outputs:
         """A stored table, typed."""
         return read_table(spark, self.path(table), LAYERS[table][1], self.table_format)
 
+    def events(self, spark: SparkSession) -> DataFrame:
+        """The stored cleaned events as reports and models take them, with no need to clean anew."""
+        return cleaning.with_event_time(self.read(spark, "cleaned_events"))
+
 
 @dataclass(frozen=True)
 class RunSummary:
@@ -108,7 +115,10 @@ def refresh_from_raw(
         F.max("event_ts").cast("string").alias("latest_minute"),
     )
     outputs.store("aggregated_metrics", metrics)
-    return RunSummary(raw_count, raw_count - sum(dropped.values()), dropped, **aggregation.get)
+
+    summary = RunSummary(raw_count, raw_count - sum(dropped.values()), dropped, **aggregation.get)
+    _log.info("refreshed %s: %s", outputs.root, summary)
+    return summary
 
 
 def reconcile(spark: SparkSession, outputs: Outputs) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Connected components by randomised contraction.
+"""Connected components by local contraction.
 
-See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
+See Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local contractions", 2018.
 """
 
 from pyspark.sql import DataFrame
@@ -12,27 +12,27 @@ from minutegauge.sources.workspace import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that the edges (`a`, `b`) link to another with one of its `component`.
 
-    In each step every node follows the member of its neighbourhood with the least hash, and joins
-    whom that one follows. This shrinks any graph, a long chain too, by a constant share on
-    average, so the steps are logarithmic in number. They go on until no edge is left.
+    In each step every node merges into the node with the least hash within two hops. That shrinks
+    any graph, a long chain too, by a constant share on average, so the steps are logarithmic in
+    number. They go on until no edge is left. Each is stored, which cuts the lineage and lets
+    Spark split the partition of a hub.
     """
-    edges = materialize(_simple(edges))
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")
+    edges = materialize(_without_loops(edges.select(both_ways)))
     steps = []
     while not edges.isEmpty():
-        followed = _leaders(edges, seed=len(steps))
-        leaders = materialize(_relabel(followed, "component", followed))
-        edges = materialize(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
+        leaders = materialize(_leaders(edges, seed=len(steps)))
+        edges = materialize(_without_loops(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
         steps.append(leaders)
 
     components = steps.pop() if steps else edges.toDF("node", "component")
     for leaders in reversed(steps):
         components = _relabel(leaders, "component", components)
-    return components.select("node", "component")
+    return components
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+def _without_loops(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("a") != F.col("b")).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -40,10 +40,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("component"))
         for end in ("a", "b")
     ]
+    within_one_hop = materialize(edges.groupBy("a").agg(F.min(F.least(*draws)).alias("least")))
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("best"))
-        .groupBy("node")
-        .agg(F.min("best")["component"].alias("component"))
+        edges.join(within_one_hop, "a")
+        .groupBy(F.col("b").alias("node"))
+        .agg(F.min("least")["component"].alias("component"))
     )
 
 

@@ -22,6 +22,8 @@ _REQUIRED = {
 }
 
 _DEFAULTS = {
+    # Without this, Spark leaves a hot join key in one task if splitting it costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, and a stage fused into one runs many times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A megabyte of compressed events takes long enough to parse to deserve a task of its own.

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from minutegauge import schemas
 from minutegauge.operators.cleaning import valid_events
+from minutegauge.operators.records import text_records
+from minutegauge.sources.jsonl import read_lines
 from minutegauge.sources.tables import read_table, write_table
 from minutegauge.sources.workspace import new_folder, scratch_folder
 
@@ -26,7 +28,7 @@ TABLES = {
 
 def archived(spark: SparkSession, archive: str, table: str = "raw_events") -> DataFrame:
     """One table of an archive; by default its raw events."""
-    return read_table(spark, f"{archive}/{table}.parquet", TABLES[table])
+    return read_table(spark, _path(archive, table), TABLES[table])
 
 
 def archived_events(spark: SparkSession, archive: str) -> DataFrame:
@@ -34,6 +36,17 @@ def archived_events(spark: SparkSession, archive: str) -> DataFrame:
     return valid_events(archived(spark, archive))
 
 
+def archive_input(spark: SparkSession, input_path: str, archive: str) -> None:
+    """Start an archive from JSON Lines files, with their `event_lines` and `raw_events`.
+
+    A record counts as ingested when its file was last written. Existing tables are an error.
+    """
+    write_table(read_lines(spark, input_path), _path(archive, "event_lines"), overwrite=False)
+    records = text_records(archived(spark, archive, "event_lines"))
+    raw = records.withColumnRenamed("landed_at", "extracted_ts").select(*schemas.RAW_EVENTS.names)
+    write_table(raw, _path(archive, "raw_events"), overwrite=False)
+
+
 def write_lines(lines: DataFrame, folder: str) -> str:
     """Add the text of `lines` to `folder` as JSON Lines files, and return the folder."""
     lines.select("line_text").write.mode("append").text(folder)
@@ -57,3 +70,7 @@ def export_metrics_csv(spark: SparkSession, archive: str) -> str:
     path = new_folder(spark, "stored-metrics")
     write_table(archived(spark, archive, "stored_metrics"), path, "csv")
     return path
+
+
+def _path(archive: str, table: str) -> str:
+    return f"{archive}/{table}.parquet"

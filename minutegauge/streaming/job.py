@@ -11,16 +11,8 @@ from minutegauge.schemas import RAW_EVENTS
 from minutegauge.session import configure, not_yet_set, overridden
 from minutegauge.sources.batch_tables import BatchTable, KeyedTable
 
-# No event is too late, so state is never evicted. RocksDB keeps it on disk instead of in the heap,
-# and saves only each batch's changes. A session that chooses otherwise keeps its choice.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows of the state would cost a read before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def watch_raw_events(spark: SparkSession, folder: str, **source_options: str | int) -> DataFrame:
@@ -44,7 +36,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress: at intervals such as '1 minute', or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with overridden(self.spark, not_yet_set(self.spark, _STATE_DEFAULTS)):
+        settings = not_yet_set(self.spark, _state_defaults(keeps_running=bool(every)))
+        with overridden(self.spark, settings):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
@@ -71,3 +64,15 @@ class StreamJob(ABC):
 
     def _keyed_table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)
+
+
+def _state_defaults(keeps_running: bool) -> dict[str, str]:
+    return {
+        # No event is too late, so state is never evicted and must not live in the heap.
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        # Counting the rows of the state would cost a read before every write.
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        # Logging changes makes a batch quick, but a short run ends before the log is compacted,
+        # and every later start would replay all of it.
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
+    }

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from minutegauge import Outputs, RunSummary, refresh
+from minutegauge.analytics.users import user_sessions
 from minutegauge.plans.refresh import LAYERS, reconcile, refresh_from_raw
 from minutegauge.schemas import DROP_REASONS
 from minutegauge.session import overridden
@@ -81,6 +82,12 @@ def test_the_part_files_hold_the_metrics_in_order(spark, small_archive, root):
     assert len(files) > 1 and keys == sorted(keys)
 
 
+def test_reports_can_start_from_the_stored_cleaned_events(spark, small_archive, root):
+    refresh_from_raw(archived(spark, small_archive), Outputs(root))
+    sessions = user_sessions(Outputs(root).events(spark))
+    assert_same_rows(sessions, run_statement("user_sessions", small_archive))
+
+
 def test_tasks_that_fail_and_are_retried_count_nothing_twice(spark, small_archive, root):
     raw = failing_once(archived(spark, small_archive).repartition(2))
 

@@ -87,6 +87,12 @@ def test_each_loading_policy_writes_its_table(spark, run, inbox, root, policy, t
     assert spark.read.parquet(f"{root}/{table}").count() == rows
 
 
+def test_named_queries_run_on_an_archive_made_from_input_files(spark, run, inbox, root):
+    run("archive", inbox, root)
+    run("query", "run_summary", root, "--output", f"{root}/result")
+    assert rows_of(spark.read.parquet(f"{root}/result")) == [(4, 3, 1, 0, 0, 0, 2)]
+
+
 def test_a_named_query_takes_parameters_and_leaves_nothing_behind(spark, run, small_archive, root):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = data_files(shared)
