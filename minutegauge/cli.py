@@ -45,7 +45,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         if unknown:
             parser.error(f"{arguments.name} has no parameter {', '.join(sorted(unknown))}")
 
-    spark = SparkSession.builder.appName("minutegauge").getOrCreate()
+    builder = SparkSession.builder.appName("minutegauge").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     try:
         with tidy_workspace(spark):
             arguments.command(spark, arguments)

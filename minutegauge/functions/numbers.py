@@ -1,10 +1,14 @@
 """Numbers read from untrusted text, and arithmetic whose ties have to be exact."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What decimal text is made of. A cast to double alone would also take NaN, 5d, 5f and 0x1p3.
-_DECIMAL_CHARACTERS = "0123456789.+-eE \t\n\f\r"
+_INT_LIMIT = 2**31
+
+# A cast to double alone would also take NaN, 5d, 5f and 0x1p3.
+_DECIMAL = r"^\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
 
 # From here on neighbouring doubles are more than 0.01 apart, so rounding changes nothing.
 _NO_HUNDREDTHS_FROM = 2.0**46
@@ -12,7 +16,7 @@ _NO_HUNDREDTHS_FROM = 2.0**46
 
 def decimal_number(text: Column) -> Column:
     """Decimal text as a double (padding, fraction and exponent allowed); otherwise null."""
-    return F.when(_has_only_decimal_characters(text), text.try_cast("double"))
+    return F.when(_is_decimal(text), text.try_cast("double"))
 
 
 def whole_number(text: Column) -> Column:
@@ -21,9 +25,10 @@ def whole_number(text: Column) -> Column:
 
 
 def int_at_least(text: Column, minimum: int) -> Column:
-    """Decimal text cut toward zero; null unless that fits 32 bits and reaches `minimum`."""
-    number = text.try_cast("double").try_cast("int")
-    return F.when(_has_only_decimal_characters(text) & (number >= minimum), number)
+    """Decimal text cut toward zero; null unless that fits 32 bits and reaches `minimum` >= 0."""
+    number = text.try_cast("double")
+    in_range = (number >= minimum if minimum > 0 else number > -1) & (number < _INT_LIMIT)
+    return F.when(_is_decimal(text), F.when(in_range, number.try_cast("int")))
 
 
 def round_hundredths(value: Column) -> Column:
@@ -51,6 +56,7 @@ def floor_to_multiple(value: Column, step: int) -> Column:
     return value - F.pmod(value, F.lit(step))
 
 
-def _has_only_decimal_characters(text: Column) -> Column:
-    """This runs on every event, where trimming costs far less than a regular expression."""
-    return F.ltrim(text, F.lit(_DECIMAL_CHARACTERS)) == ""
+def _is_decimal(text: Column) -> Column:
+    """Tested before any cast, since a failing cast is slow. Plain digits skip the pattern."""
+    is_digits = (F.ltrim(text, F.lit(string.digits)) == "") & (text != "")
+    return is_digits | text.rlike(_DECIMAL)

@@ -71,7 +71,7 @@ def rank_root_causes(incidents: DataFrame, events: DataFrame) -> DataFrame:
         _with_onsets(members, events)
         .withColumn("service_count", F.count("*").over(incident))
         .where(F.col("service_count") > 1)
-        .withColumn("minutes_behind", F.col("onset") - F.min("onset").over(incident))
+        .withColumn("minutes_behind", F.round(F.col("onset") - F.min("onset").over(incident), 3))
         .select(
             "incident_start",
             F.row_number().over(incident.orderBy("onset", "service")).alias("place"),

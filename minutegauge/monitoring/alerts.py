@@ -72,13 +72,17 @@ def burn_rate_alerts(
         errors, statuses = F.col(f"{prefix}error_count"), F.col(f"{prefix}status_count")
         return (errors > 0) & (errors * too_fast.denominator >= statuses * too_fast.numerator)
 
+    def times_budget(prefix: str) -> Column:
+        allowed = F.col(f"{prefix}status_count") * budget.numerator
+        return F.try_divide(F.col(f"{prefix}error_count") * budget.denominator, allowed)
+
     return (
         with_span_sums(minute_totals(events), ["service"], "event_ts", sums)
         .where((F.col("long_status_count") >= min_statuses) & burns("long_") & burns("short_"))
         .select(
             *METRIC_KEY,
             "long_status_count",
-            *[(error_rate(p) / float(budget)).alias(f"{p}burn_rate") for p in windows],
+            *[times_budget(prefix).alias(f"{prefix}burn_rate") for prefix in windows],
         )
     )
 

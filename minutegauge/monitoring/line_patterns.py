@@ -33,6 +33,7 @@ def corrupt_line_patterns(raw: DataFrame) -> DataFrame:
     """Each pattern of unparsed lines, with counts, a short example and its senders.
 
     A line names its sender if the service field survived. `top_service` is the one named most.
+    Cut-off lines that all have one length point to a buffer that is too small.
     """
     line, service = F.col(MALFORMED_COLUMN), F.col("service")
     sender = empty_as_null(normalized_key(F.regexp_extract(line, _SENDER, 1)))
@@ -44,6 +45,8 @@ def corrupt_line_patterns(raw: DataFrame) -> DataFrame:
             F.count("*").alias("lines"),
             F.min("extracted_ts").alias("first_seen"),
             F.max("extracted_ts").alias("last_seen"),
+            F.min(F.length(line)).alias("min_length"),
+            F.max(F.length(line)).alias("max_length"),
             F.min(F.struct(service.isNull(), F.length(line), line.alias("text"))).alias("example"),
         )
     )
@@ -52,6 +55,8 @@ def corrupt_line_patterns(raw: DataFrame) -> DataFrame:
         F.sum("lines").alias("line_count"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
+        F.min("min_length").alias("min_length"),
+        F.max("max_length").alias("max_length"),
         F.count(service).alias("service_count"),
         top["service"].alias("top_service"),
         top["lines"].alias("top_service_lines"),

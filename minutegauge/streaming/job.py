@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,9 @@ from minutegauge.sources.batch_tables import BatchTable, KeyedTable
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Starting a stream briefly changes session settings, so threads take turns at it.
+_STARTING = Lock()
+
 
 def watch_raw_events(spark: SparkSession, folder: str, **source_options: str | int) -> DataFrame:
     """A stream of the raw events that arrive in `folder` as Parquet files."""
@@ -36,8 +40,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress: at intervals such as '1 minute', or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        settings = not_yet_set(self.spark, _state_defaults(keeps_running=bool(every)))
-        with overridden(self.spark, settings):
+        defaults = _state_defaults(keeps_running=bool(every))
+        with _STARTING, overridden(self.spark, not_yet_set(self.spark, defaults)):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)

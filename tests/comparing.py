@@ -1,9 +1,7 @@
 """Comparing results as bags of rows, and running the SQL statements on an archive."""
 
-import io
 import math
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -18,15 +16,15 @@ from tests.building import table
 
 def as_table(result: DataFrame) -> pa.Table:
     """A result in Arrow form, its times as zoneless UTC like DuckDB's."""
-    table = result.toArrow()
-    types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
-    return table.cast(pa.schema(zip(table.column_names, types)))
+    rows = result.toArrow()
+    types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in rows.schema.types]
+    return rows.cast(pa.schema(zip(rows.column_names, types)))
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as plain tuples."""
-    table = as_table(result) if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    rows = as_table(result) if isinstance(result, DataFrame) else result
+    return list(zip(*(column.to_pylist() for column in rows.columns)))
 
 
 def records_of(result: DataFrame) -> list[dict]:
@@ -46,17 +44,16 @@ def outputs_of(
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan of a result, with the details of its scans."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    """What `explain("formatted")` would print, which threads cannot safely capture."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def run_statement(name: str, archive: str) -> pa.Table:
     """What DuckDB returns for a named statement."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.read_parquet(f"{archive}/{table}.parquet").create_view(table)
+        for view in TABLES:
+            database.read_parquet(f"{archive}/{view}.parquet").create_view(view)
         return database.sql(statement(name)).to_arrow_table()
 
 
@@ -64,6 +61,10 @@ def assert_same_rows(
     actual: DataFrame | pa.Table | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]
 ) -> None:
     """Both sides hold the same rows equally often, in any order; floats agree to nine digits."""
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
+        by_all_columns = [(name, "ascending") for name in actual.column_names]
+        if actual.sort_by(by_all_columns).columns == expected.sort_by(by_all_columns).columns:
+            return
     left, right = (
         sorted(rows_of(side) if isinstance(side, (DataFrame, pa.Table)) else side, key=_order)
         for side in (actual, expected)

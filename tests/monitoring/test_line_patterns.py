@@ -38,6 +38,8 @@ def test_a_pattern_names_its_main_sender_and_its_shortest_signed_example(spark):
         "line_count": 4,
         "first_seen": at(0),
         "last_seen": at(3),
+        "min_length": 1,
+        "max_length": 22,
         "service_count": 2,
         "top_service": "api",
         "top_service_lines": 2,

@@ -1,5 +1,9 @@
-"""Every named query against its SQL statement, and the shape of its plan."""
+"""Every named query against its SQL statement, on awkward and on empty input."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from minutegauge.catalog import named_queries, statement_files
@@ -17,19 +21,35 @@ RUN_COLUMNS = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("archive_name", ["awkward_archive", "empty_archive"])
+@pytest.fixture(scope="module", params=["awkward_archive", "empty_archive"])
+def archive(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def query_runs(request, spark, archive) -> Iterator[dict[str, Future]]:
+    """The plan and rows of each selected query. They run side by side, each in a new session."""
+
+    def run(name: str) -> tuple[str, pa.Table]:
+        result = QUERIES[name](spark.newSession(), archive)
+        return plan_of(result), as_table(result)
+
+    tests = [test for test in request.session.items if "query_runs" in test.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_returns_what_its_statement_says(spark, request, name, archive_name):
-    archive = request.getfixturevalue(archive_name)
-    result = QUERIES[name](spark, archive)
-    plan = plan_of(result)
+def test_query_returns_what_its_statement_says(query_runs, archive, empty_archive, name):
+    plan, found = query_runs[name].result()
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
-    found = as_table(result)
     for column in RUN_COLUMNS.get(name, []):
         assert found[column].null_count == 0
         found = found.drop_columns(column)
-    if archive_name == "awkward_archive":
+    if archive != empty_archive:
         assert found.num_rows > 0
     if name in statement_files():
         expected = run_statement(name, archive)
