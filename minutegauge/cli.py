@@ -24,7 +24,7 @@ from minutegauge.plans.run_log import logged_run
 from minutegauge.sources.archive import archive_input
 from minutegauge.sources.jsonl import PARSE_MODES, read_lines, watch_events
 from minutegauge.sources.stored_metrics import MetricsFormat, read_stored_metrics
-from minutegauge.sources.tables import TableFormat, write_table
+from minutegauge.sources.tables import OutputFormat, TableFormat, write_table
 from minutegauge.sources.workspace import tidy_workspace
 from minutegauge.streaming.layers import ContinuousRefresh
 
@@ -172,7 +172,7 @@ def _parser() -> ArgumentParser:
     metrics.add_argument("metrics", help="the stored metrics table")
     metrics.add_argument("--format", choices=get_args(MetricsFormat), default="csv")
     results.add_argument("--output", help="a new folder for the whole result")
-    results.add_argument("--output-format", choices=get_args(TableFormat), default="parquet")
+    results.add_argument("--output-format", choices=get_args(OutputFormat), default="parquet")
     results.add_argument("--show", type=int, default=50, help="rows to print without --output")
 
     parser = ArgumentParser(prog="minutegauge", description=__doc__)

@@ -40,7 +40,7 @@ class LatencyModel:
     lasting change in speed carries forward.
     """
 
-    overall: DataFrame
+    overall_level: float
     services: DataFrame
     days: DataFrame
     outcomes: DataFrame
@@ -61,8 +61,8 @@ class LatencyModel:
             )
         )
         sums = F.sum("total").alias("total"), F.sum("weight").alias("weight")
-        overall = cells.agg(F.zeroifnull(F.sum("total") / F.sum("weight")).alias("level"))
-        long_run = shrunk_mean("total", "weight", overall.scalar(), _LEVEL_PRIOR_WEIGHT)
+        (overall,) = cells.agg(F.zeroifnull(F.sum("total") / F.sum("weight"))).first()
+        long_run = shrunk_mean("total", "weight", F.lit(overall), _LEVEL_PRIOR_WEIGHT)
         services = cells.groupBy("service").agg(*sums).select("service", long_run.alias("long_run"))
         day_level = shrunk_mean("total", "weight", F.col("long_run"), _DAY_PRIOR_WEIGHT)
         days = materialize(
@@ -77,7 +77,7 @@ class LatencyModel:
 
     def estimate(self, events: DataFrame) -> DataFrame:
         """Add `estimated_ms` to events, without looking at their own latency."""
-        level = F.coalesce("level", "latest_level", self.overall.scalar())
+        level = F.coalesce("level", "latest_level", F.lit(self.overall_level))
         correction = F.col("shift") + F.col("tilt") * (level - F.col("centre"))
         estimate = F.expm1(F.greatest(level + F.coalesce(correction, F.lit(0.0)), F.lit(0.0)))
         return (
@@ -97,7 +97,7 @@ class FailureModel:
     A symptom is an event type together with how much slower or faster than usual the request was.
     """
 
-    overall: DataFrame
+    overall_rate: float
     services: DataFrame
     event_types: DataFrame
     symptoms: DataFrame
@@ -114,17 +114,16 @@ class FailureModel:
         def rate(prior: Column, weight: float) -> Column:
             return shrunk_mean(F.sum("errors"), F.sum("count"), prior, weight)
 
-        overall = materialize(cells.agg(rate(F.lit(0.5), 1).alias("rate")))
-        cells = cells.withColumn("overall_rate", overall.scalar())
+        (overall,) = cells.agg(rate(F.lit(0.5), 1)).first()
         timed = F.when(F.col("band").isNotNull(), F.col("count"))
         mean_band = F.sum(timed * F.col("band")) / F.sum(timed)
         services = materialize(
             cells.groupBy("service").agg(
-                rate(F.first("overall_rate"), _SERVICE_PRIOR_WEIGHT).alias("service_rate"),
+                rate(F.lit(overall), _SERVICE_PRIOR_WEIGHT).alias("service_rate"),
                 F.round(mean_band).cast("int").alias("usual_band"),
             )
         )
-        type_rate = rate(F.first("overall_rate"), _OUTCOME_PRIOR_WEIGHT).alias("type_rate")
+        type_rate = rate(F.lit(overall), _OUTCOME_PRIOR_WEIGHT).alias("type_rate")
         event_types = materialize(cells.groupBy("event_type").agg(type_rate))
         symptoms = materialize(
             cells.join(services, "service")
@@ -136,7 +135,7 @@ class FailureModel:
 
     def estimate(self, events: DataFrame) -> DataFrame:
         """Add `error_probability` to events, without looking at their own status."""
-        overall_rate = self.overall.scalar()
+        overall_rate = F.lit(self.overall_rate)
         by_service = log_odds(F.coalesce("service_rate", overall_rate))
         by_symptom = log_odds(F.coalesce("symptom_rate", "type_rate", overall_rate))
         probability = logistic(by_service + by_symptom - log_odds(overall_rate))

@@ -12,7 +12,7 @@ from minutegauge.models.shrinkage import logistic
 from minutegauge.schemas import METRIC_KEY
 from minutegauge.sources.workspace import materialize
 
-# Every span ends with the minute that is being judged.
+# Every span ends with the minute that is being scored.
 _SPANS = {"now": (0, 0), "last_3": (-2, 0), "last_10": (-9, 0)}
 _FEATURES = [f"{signal}_{span}" for signal in ("errors", "slowness") for span in _SPANS]
 

@@ -10,7 +10,7 @@ from minutegauge.models.imputation import FailureModel, LatencyModel
 from minutegauge.models.incident_classifier import incident_scores
 from minutegauge.sources.archive import archived, archived_events
 
-# The default date before which the models learn, so that they can be judged on the rest.
+# The default date before which the models learn, so that they can be tested on the rest.
 CUTOFF = "2024-03-01"
 
 

@@ -23,7 +23,7 @@ def with_typed_values(stored: DataFrame) -> DataFrame:
     return stored.withColumn("typed", typed)
 
 
-def judge(stored: DataFrame) -> DataFrame:
+def with_fault(stored: DataFrame) -> DataFrame:
     """Add `typed`, and the `fault` that keeps a row out of a typed table; null for a sound row.
 
     A service's case and padding are repaired, not faulted.
@@ -33,9 +33,9 @@ def judge(stored: DataFrame) -> DataFrame:
         "bad_service": is_blank(F.col("typed.service")),
         "rate_contradicts_statuses": _is_absent("error_rate") != (F.col("typed.status_count") == 0),
     }
-    judged = with_typed_values(stored).withColumn("fault", first_label(faults))
+    checked = with_typed_values(stored).withColumn("fault", first_label(faults))
     # A generated column stops a later filter from being pushed down and parsing for each check.
-    return judged.withColumn("fault", F.explode(F.array("fault")))
+    return checked.withColumn("fault", F.explode(F.array("fault")))
 
 
 def sound_metrics(stored: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def sound_metrics(stored: DataFrame) -> DataFrame:
     Sound rows that agree collapse into one. If they differ there is no telling which is right,
     and none of them is kept.
     """
-    versions = judge(stored).where(F.col("fault").isNull()).select("typed.*").distinct()
+    versions = with_fault(stored).where(F.col("fault").isNull()).select("typed.*").distinct()
     return (
         versions.groupBy(*METRIC_KEY)
         .agg(F.count("*").alias("versions"), *[F.max(name).alias(name) for name in MEASURES.names])
@@ -55,10 +55,10 @@ def sound_metrics(stored: DataFrame) -> DataFrame:
 
 def unsound_rows(stored: DataFrame, kept: DataFrame) -> DataFrame:
     """The stored rows that `kept`, their `sound_metrics`, does not stand for, with a `reason`."""
-    judged = judge(stored)
+    checked = with_fault(stored)
     kept_keys = kept.select(*[F.col(name).alias(f"kept_{name}") for name in METRIC_KEY])
     same_key = [F.col(f"typed.{name}") == F.col(f"kept_{name}") for name in METRIC_KEY]
-    left_out = judged.join(kept_keys, [*same_key, F.col("fault").isNull()], "left_anti")
+    left_out = checked.join(kept_keys, [*same_key, F.col("fault").isNull()], "left_anti")
     reason = F.coalesce("fault", F.lit("conflicting_values"))
     return left_out.select(*stored.columns, reason.alias("reason"))
 

@@ -124,7 +124,7 @@ def _number_or_zero(text: Column) -> Column:
 def _checked_bounds(
     spark: SparkSession, from_ts: str | None, to_ts: str | None
 ) -> tuple[str | None, str | None]:
-    """Judge one lookup's bounds by the very expressions that judge a whole log of lookups."""
+    """Check one lookup's bounds by the very expressions that check a whole log of lookups."""
     request = one_row(spark, F.lit(from_ts or ""), F.lit(to_ts or "")).toDF("from_ts", "to_ts")
     outcome, start, end = (
         check_bounds(request)

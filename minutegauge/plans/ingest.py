@@ -21,7 +21,7 @@ _KEEP_VARIANTS_WHOLE = {"spark.sql.variant.inferShreddingSchema": "false"}
 def load_strict(lines: DataFrame, output_root: str) -> DataFrame:
     """Store the records of the files that have no malformed line, and nothing of the others.
 
-    All files are judged in one pass, so a bad file neither stops nor changes another. Writes
+    All files are checked in one pass, so a bad file neither stops nor changes another. Writes
     `file_verdicts` and `raw_events`, and returns the verdicts.
     """
     verdicts = store_table(records.file_verdicts(lines), f"{output_root}/file_verdicts")
@@ -38,8 +38,8 @@ def load_typed(lines: DataFrame, output_root: str) -> DataFrame:
     """
     is_refused = F.col("reason").isNotNull()
     refused_line = F.when(is_refused, F.col("line_text"))
-    judged = field_types.enforce_types(lines).withColumn("line_text", refused_line)
-    with materialized(judged) as rows:
+    checked = field_types.enforce_types(lines).withColumn("line_text", refused_line)
+    with materialized(checked) as rows:
         write_table(rows.where(is_refused).drop(*EVENT_FIELDS), f"{output_root}/quarantine")
         conforming = rows.where(~is_refused).select(*EVENT_FIELDS)
         return store_table(conforming, f"{output_root}/typed_events")

@@ -10,6 +10,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from minutegauge.sources.workspace import materialize
+
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct value, with its number of rows as `weight`.
@@ -47,13 +49,14 @@ def banded_percentiles(
     """`percentiles` for values so fine that a histogram would be as large as the rows.
 
     Each row has a `band`, its value at a coarser grain, and `bands` is the histogram of these.
-    It shows which bands hold the wanted positions; only their rows are ranked, band by band.
+    It shows which bands hold the wanted positions; only their rows are ranked, band by band. If
+    those bands are few enough to broadcast, the other rows are not even shuffled.
     """
     below = F.col("rank") - F.col("weight")
     is_wanted = reduce(
         or_, (_reaches(F.col("rank"), p) & ~_reaches(below, p) for p in percents.values())
     )
-    wanted = (
+    wanted = materialize(
         with_ranks(bands, keys, "band")
         .where(is_wanted)
         .select(*keys, "band", below.alias("below"), "total")

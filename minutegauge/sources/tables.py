@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType, TimestampType
 from minutegauge.session import configure
 
 TableFormat = Literal["csv", "parquet"]
+OutputFormat = Literal[TableFormat, "json"]
 
 # RFC 4180: quotes are doubled, padding is data, and a quoted value may hold line breaks.
 # Left at its default, the last option would make the reader swallow NUL characters.
@@ -31,7 +32,7 @@ _PENDING_FOLDER = "mapreduce.job.application.attempt.id"
 
 
 def write_table(
-    rows: DataFrame, path: str, table_format: TableFormat = "parquet", overwrite: bool = True
+    rows: DataFrame, path: str, table_format: OutputFormat = "parquet", overwrite: bool = True
 ) -> None:
     """Replace the table at `path`, or without `overwrite` refuse to.
 

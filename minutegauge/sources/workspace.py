@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +25,7 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError(f"set {_SHARED_FOLDER} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="minutegauge-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_folder().name}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -72,6 +72,12 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _stored(rows, f"{folder}/rows")
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A new temporary folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="minutegauge-", ignore_cleanup_errors=True)
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -28,6 +28,8 @@ OTHER_TIMES = [
     "1969-12-31T23:59:30.5Z",
     "1970-01-01T00:00:00Z",
     "2031-07-04T10:00:00Z",
+    "1582-10-10T00:00:00Z",
+    "9999-12-30T23:59:59Z",
     "2024-02-30T00:00:00Z",
     "2024-02-28T24:00:00Z",
     "28/02/2024 10:00",
@@ -74,6 +76,7 @@ ODD_LINES = [
     '{"Service": "case", "Zone": {}, "nothing": null, "a.b": 1, "ratio": 2}',
     '{"ratio": 2.0, "mixed": 1, "Zone": {}}',
     '{"mixed": [1]}',
+    ' {"": 1, "event_id": "padded"}\r',
 ]
 
 

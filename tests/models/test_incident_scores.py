@@ -1,4 +1,4 @@
-"""The supervised and the unsupervised score of a service's minutes, judged by the tickets."""
+"""The supervised and the unsupervised score of a service's minutes, against the tickets."""
 
 import math
 from datetime import datetime, timedelta

@@ -7,9 +7,13 @@ from tests.building import raw_frame
 
 
 @pytest.fixture
-def feed(spark, tmp_path) -> Callable[..., None]:
+def inbox(tmp_path) -> str:
+    return str(tmp_path / "inbox")
+
+
+@pytest.fixture
+def feed(spark, inbox) -> Callable[..., None]:
     """Delivers raw events, if any are given, and runs a job until it has caught up."""
-    inbox = str(tmp_path / "inbox")
 
     def deliver_and_run(job: StreamJob, *rows: dict) -> None:
         if rows:

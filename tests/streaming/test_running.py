@@ -1,7 +1,8 @@
 from minutegauge import minute_metrics
 from minutegauge.functions.times import WEEK
+from minutegauge.streaming.job import watch_raw_events
 from minutegauge.streaming.running import BaselineComparison, ErrorAlerts, MinuteMetrics
-from tests.building import at, event, events_frame, stopping_after_storing
+from tests.building import at, event, events_frame, raw_frame, stopping_after_storing
 from tests.comparing import assert_same_rows
 
 
@@ -39,3 +40,18 @@ def test_the_baseline_is_weighted_by_statuses_and_outlasts_a_restart(spark, root
     assert_same_rows(
         job.result(), [(at(0), "api", 2, 0.5, 4, 0.25, 2.0), (at(0), "new", 1, 0.0, 0, None, None)]
     )
+
+
+def test_a_scheduled_job_can_go_on_as_one_that_keeps_running(spark, root, inbox, feed):
+    job = MinuteMetrics(spark, root)
+    feed(job, event(0))
+
+    query = job.start(watch_raw_events(spark, inbox), every="100 milliseconds")
+    try:
+        raw_frame(spark, [event(0)]).write.mode("append").parquet(inbox)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    feed(job, event(0))
+
+    assert_same_rows(job.result(), [(at(0), "api", 3, 100.0, 3, 0.0)])
