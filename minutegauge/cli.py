@@ -103,6 +103,11 @@ def _load(spark: SparkSession, arguments: Namespace) -> None:
         from_files[arguments.policy](spark, arguments.input, arguments.root)
 
 
+def _quarantine(spark: SparkSession, arguments: Namespace) -> None:
+    """List the malformed lines with their file and line number, so that they can be resent."""
+    ingest.quarantine_malformed(read_lines(spark, arguments.input), arguments.root)
+
+
 def _land(spark: SparkSession, arguments: Namespace) -> None:
     """Add input files to the raw store, under the hour in which they arrived."""
     landing.land_lines(read_lines(spark, arguments.input), arguments.root)
@@ -200,6 +205,8 @@ def _parser() -> ArgumentParser:
     options = add("load", _load, paths)
     options.add_argument("--policy", choices=("strict", "typed", "open", "versions"), required=True)
 
+    add("quarantine", _quarantine, paths)
+
     add("land", _land, paths)
 
     options = add("replay", _replay, paths, formats)

@@ -31,6 +31,11 @@ def load_strict(lines: DataFrame, output_root: str) -> DataFrame:
     return verdicts
 
 
+def quarantine_malformed(lines: DataFrame, output_root: str) -> DataFrame:
+    """Set the malformed lines aside with their origin. Writes `malformed_lines` and returns it."""
+    return store_table(records.malformed_lines(lines), f"{output_root}/malformed_lines")
+
+
 def load_typed(lines: DataFrame, output_root: str) -> DataFrame:
     """Store the records that keep to the declared types, and quarantine the others with a reason.
 

@@ -22,7 +22,7 @@ from minutegauge.sources.archive import (
 from minutegauge.sources.batch_tables import BatchTable
 from minutegauge.sources.jsonl import read_events
 from minutegauge.sources.stored_metrics import read_stored_metrics
-from minutegauge.sources.tables import TableFormat, store_table
+from minutegauge.sources.tables import TableFormat
 from minutegauge.sources.workspace import new_folder
 
 # Default parameters.
@@ -128,8 +128,7 @@ def jsonl_fail_fast(spark: SparkSession, archive: str) -> DataFrame:
 
 def corrupt_line_quarantine(spark: SparkSession, archive: str) -> DataFrame:
     """A quarantine table of the malformed lines with their origin, so that they can be resent."""
-    malformed = records.malformed_lines(_lines(spark, archive))
-    return store_table(malformed, new_folder(spark, "malformed-lines"))
+    return ingest.quarantine_malformed(_lines(spark, archive), new_folder(spark, "quarantine"))
 
 
 def schema_enforced_ingest(spark: SparkSession, archive: str) -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 _BROADCAST_BYTES = 16 * 2**20
 _BYTES_PER_COLUMN = 16
 
+# The cells that wide intervals are spread over. Their numbers lie beyond those of all hours.
+_WIDE_CELLS = range(2**40, 2**40 + 64)
+
 
 def join_intervals(
     points: DataFrame,
@@ -14,7 +17,7 @@ def join_intervals(
     time: str,
     start: str,
     end: str,
-    ring_hours: int = 512,
+    wide_from_hours: int = 1000,
     broadcast_bytes: int = _BROADCAST_BYTES,
 ) -> DataFrame:
     """Pair each point with every interval of its `key` for which start <= time <= end.
@@ -23,32 +26,34 @@ def join_intervals(
     ends. Apart from the key, `intervals` must have only columns of a fixed width.
 
     Joining on the key alone would compare all of a busy key's points with all of its intervals in
-    one task. Here the hours are wrapped around a ring, and the place on the ring is part of the
-    join key. A point has one place and an interval one per hour that it touches, so even an open
-    interval has no more than `ring_hours`. The intervals are measured first: few enough are
-    broadcast, which spares the points a shuffle, and more are joined by sorting.
+    one task. So the join is also on a cell: a point lies in that of its hour, and an interval in
+    those of the hours that it touches. An open or very wide interval lies in a fixed set of extra
+    cells instead, over which the points are dealt out by hour.
+
+    The intervals are measured first. Few enough are broadcast, which spares the points a shuffle,
+    and more are joined by sorting.
     """
     first, last = _hour_number(start), _hour_number(end)
-    hours = F.when(last - first < ring_hours, F.sequence(first, last)).otherwise(
-        F.sequence(F.lit(0), F.lit(ring_hours - 1))
-    )
-    placed_intervals = (
-        intervals.where(F.coalesce(F.col(start) <= F.col(end), F.lit(True)))
-        .withColumn("_place", F.explode(hours))
-        .withColumn("_place", F.pmod("_place", F.lit(ring_hours)))
-    )
-    row_bytes = F.octet_length(key) + _BYTES_PER_COLUMN * len(placed_intervals.columns)
-    total_bytes = placed_intervals.agg(F.sum(row_bytes)).first()[0] or 0
+    wide_cells = F.sequence(F.lit(_WIDE_CELLS[0]), F.lit(_WIDE_CELLS[-1]))
+    cells = F.when(last - first < wide_from_hours, F.sequence(first, last)).otherwise(wide_cells)
+    in_order = F.coalesce(F.col(start) <= F.col(end), F.lit(True))
+    placed = intervals.where(in_order).withColumn("_cell", F.explode(cells))
+
+    row_bytes = F.octet_length(key) + _BYTES_PER_COLUMN * len(placed.columns)
+    total_bytes, has_wide = placed.agg(
+        F.zeroifnull(F.sum(row_bytes)), F.max("_cell") >= _WIDE_CELLS[0]
+    ).first()
     strategy = "broadcast" if total_bytes <= broadcast_bytes else "merge"
 
-    place = F.pmod(F.coalesce(_hour_number(time), F.lit(0)), F.lit(ring_hours))
+    hour = _hour_number(time)
+    wide_cell = F.pmod(F.zeroifnull(hour), F.lit(len(_WIDE_CELLS))) + _WIDE_CELLS[0]
     after_start = F.col(start).isNull() | (F.col(time) >= F.col(start))
     before_end = F.col(end).isNull() | (F.col(time) <= F.col(end))
     return (
-        points.withColumn("_place", place)
-        .join(placed_intervals.hint(strategy), [key, "_place"])
+        points.withColumn("_cell", F.explode(F.array(hour, wide_cell)) if has_wide else hour)
+        .join(placed.hint(strategy), [key, "_cell"])
         .where(after_start & before_end)
-        .drop("_place")
+        .drop("_cell")
     )
 
 

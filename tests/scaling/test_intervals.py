@@ -25,7 +25,7 @@ def test_both_strategies_pair_what_nested_loops_would(spark, broadcast_bytes, st
         "time",
         "start",
         "end",
-        ring_hours=4,
+        wide_from_hours=4,
         broadcast_bytes=broadcast_bytes,
     )
 

@@ -74,16 +74,18 @@ def test_files_landed_twice_are_replayed_once(run, inbox, root):
 
 
 @pytest.mark.parametrize(
-    "policy, table, rows",
+    "command, table, rows",
     [
-        ("strict", "raw_events", 0),
-        ("typed", "typed_events", 3),
-        ("open", "records", 4),
-        ("versions", "cleaned_events", 3),
+        ("load --policy strict", "raw_events", 0),
+        ("load --policy typed", "typed_events", 3),
+        ("load --policy open", "records", 4),
+        ("load --policy versions", "cleaned_events", 3),
+        ("quarantine", "malformed_lines", 1),
     ],
 )
-def test_each_loading_policy_writes_its_table(spark, run, inbox, root, policy, table, rows):
-    run("load", inbox, root, "--policy", policy)
+def test_each_way_of_loading_replaces_its_table(spark, run, inbox, root, command, table, rows):
+    run(*command.split(), inbox, root)
+    run(*command.split(), inbox, root)
     assert spark.read.parquet(f"{root}/{table}").count() == rows
 
 

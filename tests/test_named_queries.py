@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -10,6 +11,7 @@ from minutegauge.catalog import named_queries, statement_files
 from tests.comparing import as_table, assert_same_rows, plan_of, run_statement
 
 QUERIES = named_queries()
+DOCUMENTED_ROWS = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8").splitlines()
 
 # Columns that hold the time of the run, which no statement can give.
 RUN_COLUMNS = {
@@ -58,5 +60,8 @@ def test_query_returns_what_its_statement_says(query_runs, archive, empty_archiv
         assert_same_rows(found, expected)
 
 
-def test_every_query_says_what_it_returns():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_its_documented_purpose_and_columns(query_runs, name):
+    _, found = query_runs[name].result()
+    purpose = QUERIES[name].__doc__.splitlines()[0]
+    assert f"| `{name}` | {purpose} | {', '.join(found.column_names)} |" in DOCUMENTED_ROWS
