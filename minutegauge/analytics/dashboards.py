@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from minutegauge.functions.measures import (
     error_rate,
     event_totals,
+    is_timeout,
     mean_latency,
     measures,
     summed_totals,
@@ -18,9 +19,6 @@ from minutegauge.schemas import ALL_SERVICES, TOTALS
 # Each grain's length in minutes. The shortest divides all the others.
 GRAINS = {"five_minutes": 5, "hour": HOUR, "day": DAY}
 
-# Request Timeout and Gateway Timeout.
-TIMEOUT_STATUSES = (408, 504)
-
 
 def metrics_rollup(events: DataFrame) -> DataFrame:
     """The metrics at every grain, per service and over all services, from one pass."""
@@ -49,7 +47,7 @@ def status_classes(events: DataFrame) -> DataFrame:
         *[count.alias(f"count_{n}xx") for n, count in classes.items()],
         F.count_if(status >= 600).alias("count_other"),
         F.count_if(status.isNull()).alias("count_unknown"),
-        F.count_if(status.isin(*TIMEOUT_STATUSES)).alias("timeout_count"),
+        F.count_if(is_timeout()).alias("timeout_count"),
         F.try_divide(classes[5], F.count(status)).alias("server_error_rate"),
     )
 

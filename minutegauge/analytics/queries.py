@@ -12,8 +12,8 @@ from minutegauge.analytics import (
     spread,
     users,
 )
+from minutegauge.archive import archived, archived_events
 from minutegauge.monitoring.ingestion import latest_ingestion
-from minutegauge.sources.archive import archived, archived_events
 from minutegauge.sources.tables import store_table
 from minutegauge.sources.workspace import new_folder
 

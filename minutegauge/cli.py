@@ -12,6 +12,7 @@ from typing import get_args
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from minutegauge.archive import archive_input
 from minutegauge.catalog import named_queries, parameters_of
 from minutegauge.operators.lookup import InvalidLookup, health, lookup
 from minutegauge.operators.metrics import sort_metrics
@@ -21,15 +22,25 @@ from minutegauge.plans.history import migrate_metrics
 from minutegauge.plans.incremental import DailyLoads
 from minutegauge.plans.refresh import Outputs, RunSummary, raw_layer, refresh
 from minutegauge.plans.run_log import logged_run
-from minutegauge.sources.archive import archive_input
 from minutegauge.sources.jsonl import PARSE_MODES, read_lines, watch_events
 from minutegauge.sources.stored_metrics import MetricsFormat, read_stored_metrics
 from minutegauge.sources.tables import OutputFormat, TableFormat, write_table
 from minutegauge.sources.workspace import tidy_workspace
-from minutegauge.streaming.layers import ContinuousRefresh
+from minutegauge.streaming import layers, publishing, running
+from minutegauge.streaming.job import watch_raw_events
 
 BAD_REQUEST = 2
 
+RAW_EVENT_STREAMS = {
+    "validation": layers.Validation,
+    "deduplication": layers.Deduplication,
+    "minute-metrics": running.MinuteMetrics,
+    "drop-counts": running.DropCounts,
+    "error-alerts": running.ErrorAlerts,
+    "on-time-metrics": publishing.OnTimeMetrics,
+    "latest-metrics": publishing.LatestMetrics,
+}
+
 Command = Callable[[SparkSession, Namespace], None]
 
 
@@ -78,10 +89,16 @@ def _append(spark: SparkSession, arguments: Namespace) -> None:
 
 def _stream(spark: SparkSession, arguments: Namespace) -> None:
     """Add the files that have arrived in a folder since the last run to all four tables."""
-    job = ContinuousRefresh(spark, arguments.root)
+    job = layers.ContinuousRefresh(spark, arguments.root)
     job.start(watch_events(spark, arguments.input), arguments.every).awaitTermination()
 
 
+def _watch(spark: SparkSession, arguments: Namespace) -> None:
+    """Run a streaming job on the raw events that arrive in a folder as Parquet files."""
+    job = RAW_EVENT_STREAMS[arguments.job](spark, arguments.root)
+    job.start(watch_raw_events(spark, arguments.input), arguments.every).awaitTermination()
+
+
 def _backfill(spark: SparkSession, arguments: Namespace) -> None:
     """Correct stored events by id, and restate the metrics that this changes."""
     table, raw = CorrectableMetrics(spark, arguments.root), raw_layer(spark, arguments.input)
@@ -170,9 +187,10 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _parser() -> ArgumentParser:
-    paths, formats, metrics, results = (ArgumentParser(add_help=False) for _ in range(4))
+    paths, interval, formats, metrics, results = (ArgumentParser(add_help=False) for _ in range(5))
     paths.add_argument("input", help="the file, folder or pattern to read")
     paths.add_argument("root", help="the folder under which the job keeps its tables")
+    interval.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     formats.add_argument("--format", choices=get_args(TableFormat), default="csv")
     metrics.add_argument("metrics", help="the stored metrics table")
     metrics.add_argument("--format", choices=get_args(MetricsFormat), default="csv")
@@ -196,8 +214,10 @@ def _parser() -> ArgumentParser:
     options = add("append", _append, paths)
     options.add_argument("--date", type=date.fromisoformat, required=True, help="the load's date")
 
-    options = add("stream", _stream, paths)
-    options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    add("stream", _stream, paths, interval)
+
+    options = add("watch", _watch, paths, interval)
+    options.add_argument("--job", choices=RAW_EVENT_STREAMS, required=True)
 
     options = add("backfill", _backfill, paths)
     options.add_argument("--initial", action="store_true", help="start the tables from this input")

@@ -13,6 +13,9 @@ from minutegauge.session import built_once
 # The HTTP statuses that count as success, both ends included.
 SUCCESS_STATUSES = (200, 299)
 
+# Request Timeout and Gateway Timeout.
+TIMEOUT_STATUSES = (408, 504)
+
 
 @built_once
 def is_error() -> Column:
@@ -20,6 +23,11 @@ def is_error() -> Column:
     return ~F.col("status_code").between(*SUCCESS_STATUSES)
 
 
+def is_timeout() -> Column:
+    """Whether `status_code` reports a timeout; null if it is unknown."""
+    return F.col("status_code").isin(*TIMEOUT_STATUSES)
+
+
 @built_once
 def event_totals() -> tuple[Column, ...]:
     """Aggregates that turn a group of cleaned events into its totals."""

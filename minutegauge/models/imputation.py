@@ -5,13 +5,14 @@ can be stored and used on other events, and they answer for services and types n
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutegauge.analytics.dashboards import TIMEOUT_STATUSES
-from minutegauge.functions.measures import is_error
+from minutegauge.functions.measures import is_error, is_timeout
 from minutegauge.models.shrinkage import log_odds, logistic, shrunk_mean
+from minutegauge.models.table_model import TableModel
 from minutegauge.sources.workspace import materialize
 
 # An estimate leans on the next wider one as if that were so many events.
@@ -32,7 +33,7 @@ _BANDS_PER_LOG_UNIT = 3
 
 
 @dataclass(frozen=True)
-class LatencyModel:
+class LatencyModel(TableModel):
     """log(1 + latency) as a straight line in the service's level, with one line per outcome.
 
     A refusal is quicker than its service's usual answer, a crash slower, and a timeout takes as
@@ -46,7 +47,7 @@ class LatencyModel:
     outcomes: DataFrame
 
     @classmethod
-    def fit(cls, events: DataFrame) -> "LatencyModel":
+    def fit(cls, events: DataFrame) -> Self:
         """Learn from those `events` that have a latency."""
         value = F.log1p("latency_ms")
         weight = F.when(is_error(), _FAILURE_WEIGHT).otherwise(1.0)
@@ -91,7 +92,7 @@ class LatencyModel:
 
 
 @dataclass(frozen=True)
-class FailureModel:
+class FailureModel(TableModel):
     """The odds that a request failed: its service's, times the likelihood ratio of its symptom.
 
     A symptom is an event type together with how much slower or faster than usual the request was.
@@ -103,7 +104,7 @@ class FailureModel:
     symptoms: DataFrame
 
     @classmethod
-    def fit(cls, events: DataFrame) -> "FailureModel":
+    def fit(cls, events: DataFrame) -> Self:
         """Learn from those `events` that have a status."""
         cells = materialize(
             events.where(is_error().isNotNull())
@@ -152,7 +153,7 @@ def _with_date_and_outcome(events: DataFrame) -> DataFrame:
     status = F.col("status_code")
     outcome = (
         F.when(status.isNull(), -1 - F.pmod(F.hash("event_type"), F.lit(_TYPE_BUCKETS)))
-        .when(status.isin(*TIMEOUT_STATUSES), 0)
+        .when(is_timeout(), 0)
         .otherwise(F.least(F.floor(status / 100), F.lit(6)))
     )
     return events.withColumns({"event_date": F.to_date("event_ts"), "outcome": outcome})

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutegauge.archive import archived, archived_events
 from minutegauge.functions.measures import is_error
 from minutegauge.functions.times import instant_literal
 from minutegauge.models import anomalies, root_causes, traffic
 from minutegauge.models.imputation import FailureModel, LatencyModel
 from minutegauge.models.incident_classifier import incident_scores
-from minutegauge.sources.archive import archived, archived_events
 
 # The default date before which the models learn, so that they can be tested on the rest.
 CUTOFF = "2024-03-01"

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from minutegauge.archive import archived, archived_events
 from minutegauge.monitoring import alerts, ingestion, input_files, line_patterns, lookups, quality
-from minutegauge.sources.archive import archived, archived_events
 
 
 def input_volume(spark: SparkSession, archive: str) -> DataFrame:

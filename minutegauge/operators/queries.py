@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutegauge.archive import archived, archived_events, export_metrics_csv
 from minutegauge.functions.measures import is_error
 from minutegauge.functions.times import floor_time
 from minutegauge.operators import (
@@ -16,7 +17,6 @@ from minutegauge.operators import (
     records,
 )
 from minutegauge.schemas import EVENTS, METRIC_KEY
-from minutegauge.sources.archive import archived, archived_events, export_metrics_csv
 from minutegauge.sources.stored_metrics import read_stored_metrics
 from minutegauge.sources.tables import store_table
 from minutegauge.sources.workspace import new_folder

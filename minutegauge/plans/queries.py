@@ -5,6 +5,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutegauge.archive import (
+    archived,
+    archived_events,
+    export_lines,
+    export_metrics_csv,
+    exported_lines,
+)
 from minutegauge.operators import field_types, lookup, records, versions
 from minutegauge.operators.history import sound_metrics
 from minutegauge.operators.metrics import minute_metrics
@@ -12,13 +19,6 @@ from minutegauge.plans import backfill, evolution, history, incremental, ingest,
 from minutegauge.plans.refresh import Outputs, raw_layer, reconcile, refresh, refresh_from_raw
 from minutegauge.plans.run_log import logged_run, read_run_log
 from minutegauge.schemas import MEASURES
-from minutegauge.sources.archive import (
-    archived,
-    archived_events,
-    export_lines,
-    export_metrics_csv,
-    exported_lines,
-)
 from minutegauge.sources.batch_tables import BatchTable
 from minutegauge.sources.jsonl import read_events
 from minutegauge.sources.stored_metrics import read_stored_metrics

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutegauge.archive import archived, export_lines, export_metrics_csv, exported_lines
 from minutegauge.session import overridden
-from minutegauge.sources.archive import archived, export_lines, export_metrics_csv, exported_lines
 from minutegauge.sources.jsonl import gather_undeclared, read_events, read_events_inferred
 from minutegauge.sources.stored_metrics import read_stored_metrics
 from minutegauge.sources.tables import store_table

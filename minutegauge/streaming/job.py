@@ -20,8 +20,12 @@ _STARTING = Lock()
 
 
 def watch_raw_events(spark: SparkSession, folder: str, **source_options: str | int) -> DataFrame:
-    """A stream of the raw events that arrive in `folder` as Parquet files."""
-    return configure(spark).readStream.schema(RAW_EVENTS).options(**source_options).parquet(folder)
+    """A stream of the raw events that arrive in or below `folder` as Parquet files.
+
+    Each file must appear whole and stay as it is; rows that are written anew count anew.
+    """
+    reader = configure(spark).readStream.schema(RAW_EVENTS).options(**source_options)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 class StreamJob(ABC):

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from minutegauge.archive import archived
 from minutegauge.operators.history import sound_metrics
-from minutegauge.sources.archive import archived
 from minutegauge.sources.workspace import new_folder
 from minutegauge.streaming import layers, publishing, running
 from minutegauge.streaming.job import StreamJob

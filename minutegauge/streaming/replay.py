@@ -9,8 +9,8 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutegauge.archive import write_lines
 from minutegauge.session import not_yet_set, overridden
-from minutegauge.sources.archive import write_lines
 from minutegauge.sources.jsonl import watch_events
 from minutegauge.sources.workspace import scratch_folder
 from minutegauge.streaming.job import StreamJob, watch_raw_events

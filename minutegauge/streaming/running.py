@@ -33,15 +33,16 @@ UNKNOWN_SERVICE = "UNKNOWN"
 
 
 class RunningAggregate(StreamJob):
-    """A streaming aggregate that is kept in one table with the given `schema` and `key`."""
+    """A streaming aggregate that is kept in one table with the given `name`, `schema` and `key`."""
 
     output_mode = "update"
+    name: str
     schema: StructType
     key: Sequence[str]
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.table = self._keyed_table("table", self.schema, self.key)
+        self.table = self._keyed_table(self.name, self.schema, self.key)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.table.upsert(rows, batch)
@@ -53,6 +54,7 @@ class RunningAggregate(StreamJob):
 class MinuteMetrics(RunningAggregate):
     """The minute metrics of each service; a late event revises its old minute."""
 
+    name = "minute_metrics"
     schema = MINUTE_METRICS
     key = METRIC_KEY
 
@@ -63,6 +65,7 @@ class MinuteMetrics(RunningAggregate):
 class DropCounts(RunningAggregate):
     """The dropped rows of each ingestion date and sending service, by reason."""
 
+    name = "drop_counts"
     schema = columns(
         ingest_date=DATE,
         service=TEXT,
@@ -88,6 +91,7 @@ class ErrorAlerts(RunningAggregate):
     An alert that later events make untrue is withdrawn.
     """
 
+    name = "alerts"
     schema = columns(
         window_start=INSTANT, service=TEXT, status_count=LONG, error_count=LONG, error_rate=DOUBLE
     )
@@ -130,6 +134,7 @@ class BaselineComparison(RunningAggregate):
     made and then kept, so rows from before and after a restart stay comparable.
     """
 
+    name = "comparison"
     schema = columns(
         hour_start=INSTANT,
         service=TEXT,

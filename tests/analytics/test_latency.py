@@ -4,8 +4,8 @@ from statistics import mean, median_low, pvariance
 
 from minutegauge.analytics.change_points import latency_change_points
 from minutegauge.analytics.latency import clipped_baseline, smoothed_latency
+from minutegauge.archive import archived_events
 from minutegauge.functions.times import HOUR
-from minutegauge.sources.archive import archived_events
 from tests import brute_force
 from tests.brute_force import grouped
 from tests.building import at, event, events_frame

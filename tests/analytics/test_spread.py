@@ -3,7 +3,7 @@ from itertools import combinations_with_replacement
 from random import Random
 
 from minutegauge.analytics.spread import error_cascades
-from minutegauge.sources.archive import archived_events
+from minutegauge.archive import archived_events
 from tests.brute_force import connected_sets, grouped, is_error
 from tests.building import event, events_frame
 from tests.comparing import assert_same_rows, records_of, rows_of

@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from minutegauge import valid_events
+from minutegauge.archive import TABLES
 from minutegauge.schemas import EVENT_FIELDS, INCIDENTS, LINES, RAW_EVENTS, STORED_METRICS, columns
-from minutegauge.sources.archive import TABLES
 from minutegauge.sources.batch_tables import BatchTable
 from minutegauge.streaming.job import StreamJob
 

@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
+from minutegauge.archive import TABLES
 from minutegauge.catalog import statement
 from minutegauge.schemas import TEXT
-from minutegauge.sources.archive import TABLES
 from tests.building import table
 
 

@@ -5,9 +5,10 @@ from statistics import fmean, median
 import pytest
 from pyspark.sql import functions as F
 
+from minutegauge import tidy_workspace
+from minutegauge.archive import archived_events
 from minutegauge.models.imputation import FailureModel, LatencyModel
 from minutegauge.models.queries import latency_imputation, unknown_status_model
-from minutegauge.sources.archive import archived_events
 from tests.brute_force import is_error
 from tests.building import event, events_frame
 from tests.comparing import assert_same_rows, records_of, rows_of
@@ -67,3 +68,13 @@ def test_anything_gets_an_estimate_that_ignores_the_true_value(
 
     assert len(estimates) == 6 and len(set(estimates)) == 2
     assert all(0 <= value <= greatest for _, value in estimates)
+
+
+@pytest.mark.parametrize("model", [LatencyModel, FailureModel])
+def test_a_saved_model_outlasts_its_work_folder(spark, small_archive, root, model):
+    events = archived_events(spark, small_archive)
+    with tidy_workspace(spark):
+        fitted = model.fit(events)
+        fitted.save(root)
+        expected = rows_of(fitted.estimate(events))
+    assert_same_rows(model.load(spark, root).estimate(events), expected)

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from minutegauge.archive import archived, archived_events
 from minutegauge.functions.times import instant_literal
 from minutegauge.models.anomalies import anomaly_scores
 from minutegauge.models.incident_classifier import incident_scores
-from minutegauge.sources.archive import archived, archived_events
 from tests.brute_force import area_under_roc, grouped
 from tests.building import at, event, events_frame, tickets_frame
 from tests.comparing import assert_same_rows, records_of, rows_of, run_statement

@@ -6,9 +6,9 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from minutegauge.archive import archived_events
 from minutegauge.functions.times import HOUR, instant_literal
 from minutegauge.models.traffic import hourly_forecast, traffic_clusters
-from minutegauge.sources.archive import archived_events
 from tests.brute_force import grouped
 from tests.building import event, events_frame
 from tests.comparing import assert_same_rows, rows_of

@@ -1,7 +1,7 @@
 """The broken lines in these tests are made up."""
 
+from minutegauge.archive import archived
 from minutegauge.monitoring.line_patterns import corrupt_line_patterns
-from minutegauge.sources.archive import archived
 from tests.building import at, event, raw_frame
 from tests.comparing import assert_same_rows, records_of
 

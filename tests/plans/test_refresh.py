@@ -7,10 +7,10 @@ from pyspark.errors import AnalysisException
 
 from minutegauge import Outputs, RunSummary, refresh
 from minutegauge.analytics.users import user_sessions
+from minutegauge.archive import archived
 from minutegauge.plans.refresh import LAYERS, reconcile, refresh_from_raw
 from minutegauge.schemas import DROP_REASONS
 from minutegauge.session import overridden
-from minutegauge.sources.archive import archived
 from tests.building import at, data_files, event_line, failing_once, write_file
 from tests.comparing import assert_same_rows, rows_of, run_statement
 

@@ -60,6 +60,13 @@ def test_incremental_metrics_can_be_looked_up_too(spark, run, inbox, root, comma
     ]
 
 
+def test_another_stream_can_follow_the_raw_layer_of_the_first(run, inbox, root):
+    run("stream", inbox, root)
+    run("watch", f"{root}/bronze/raw_events", f"{root}/live", "--job", "latest-metrics")
+    answer = run("lookup", f"{root}/live/latest_metrics", "--format", "keyed")
+    assert "12:09:00" in answer and "12:00:00" not in answer
+
+
 def test_a_backfill_reports_the_minutes_that_it_restated(run, inbox, root, tmp_path):
     correction = write_file(tmp_path / "fix.jsonl", [event_line(9, event_id="a")])
     run("backfill", inbox, root, "--initial")
