@@ -41,8 +41,9 @@ def statuses_by_event_type(events: DataFrame) -> DataFrame:
     known = F.col("success_count") + F.col("error_count")
     requests = known + F.col("unknown_count")
     # Event types are free text, so a service's total comes from a join and not from a window.
+    # Left partitioned by service, the totals would keep Spark from splitting a hot one.
     services = outcomes.groupBy("service").agg(F.sum(requests).alias("service_requests"))
-    return outcomes.join(services, "service").select(
+    return outcomes.join(services.hint("rebalance"), "service").select(
         *outcomes.columns,
         F.try_divide("error_count", known).alias("error_rate"),
         (requests / F.col("service_requests")).alias("type_share"),

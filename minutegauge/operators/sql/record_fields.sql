@@ -4,7 +4,7 @@ SELECT landed_at, field_name,
         WHEN 'VARCHAR' THEN 'string'
         WHEN 'BIGINT' THEN 'integer'
         WHEN 'UBIGINT' THEN 'integer'
-        WHEN 'DOUBLE' THEN 'decimal'
+        WHEN 'DOUBLE' THEN if(regexp_matches(field_value, '[.eE]'), 'decimal', 'integer')
         ELSE lower(json_type(field_value))
     END AS json_type
 FROM (

@@ -1,7 +1,7 @@
 """Appending loads instead of overwriting, with metrics that stay right when events come late."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from minutegauge.schemas import (
     REVISABLE_METRICS,
     columns,
 )
-from minutegauge.session import configure
+from minutegauge.session import configure, reading_in_slices
 from minutegauge.sources.batch_tables import BatchTable, KeyedTable
 from minutegauge.sources.tables import one_row
 
@@ -81,10 +81,11 @@ def revised_metrics(metrics: KeyedTable, events: DataFrame, batch: int) -> DataF
     return as_revisable_metrics(add_to_stored_totals(minute_totals(events), stored))
 
 
-def split_by_ingestion_date(raw: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each ingestion date with its rows, oldest first. The date's range reaches the scan."""
+def for_each_load(raw: DataFrame, run: Callable[[DataFrame, date], object]) -> None:
+    """Call `run` with the rows of each ingestion date, oldest first. The date reaches the scan."""
     ingested = F.col("extracted_ts")
-    dates = raw.select(F.to_date(ingested)).distinct().collect()
-    for (day,) in sorted(dates):
-        midnight = instant_literal(day)
-        yield day, raw.where((ingested >= midnight) & (ingested < add_minutes(midnight, DAY)))
+    dates = sorted(day for (day,) in raw.select(F.to_date(ingested)).distinct().collect())
+    with reading_in_slices(raw.sparkSession, len(dates)):
+        for day in dates:
+            midnight = instant_literal(day)
+            run(raw.where((ingested >= midnight) & (ingested < add_minutes(midnight, DAY))), day)

@@ -1,5 +1,6 @@
 """Named queries that run a batch job on an archive, in a new folder, and return what it stored."""
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,17 +80,19 @@ def run_summary(spark: SparkSession, archive: str) -> DataFrame:
 def run_log(spark: SparkSession, archive: str) -> DataFrame:
     """The log of one refresh run per ingestion date."""
     root = new_folder(spark, "logged-runs")
-    for day, raw in incremental.split_by_ingestion_date(archived(spark, archive)):
+
+    def refresh_and_log(raw: DataFrame, day: date) -> None:
         run = partial(refresh_from_raw, raw, Outputs(f"{root}/{day}", "parquet"))
         logged_run(spark, f"{root}/run_log", run, day)
+
+    incremental.for_each_load(archived(spark, archive), refresh_and_log)
     return read_run_log(spark, f"{root}/run_log")
 
 
 def append_refresh(spark: SparkSession, archive: str) -> DataFrame:
     """The minute metrics after each date's load is appended, with the loads behind each row."""
     loads = incremental.DailyLoads(spark, new_folder(spark, "daily-loads"))
-    for day, raw in incremental.split_by_ingestion_date(archived(spark, archive)):
-        loads.append(raw, day)
+    incremental.for_each_load(archived(spark, archive), loads.append)
     return loads.result()
 
 

@@ -1,7 +1,7 @@
 """Session settings that the jobs depend on. The caller owns the session itself."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import lru_cache, wraps
 from typing import TypeVar
 
@@ -33,16 +33,11 @@ _DEFAULTS = {
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and tune what the owner has not. Every reader calls this."""
-    for key, value in {**_REQUIRED, **not_yet_set(spark, _DEFAULTS)}.items():
+    for key, value in {**_REQUIRED, **_not_yet_set(spark, _DEFAULTS)}.items():
         spark.conf.set(key, value)
     return spark
 
 
-def not_yet_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
-    """Those of `defaults` for which the session has made no choice of its own."""
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-
-
 def require_utc(spark: SparkSession) -> None:
     """Refuse a session in which zoneless times and dates would silently mean local time."""
     zone = spark.conf.get(_TIME_ZONE)
@@ -66,6 +61,17 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager:
+    """Like `overridden`, but the session keeps whatever it has chosen itself."""
+    return overridden(spark, _not_yet_set(spark, defaults))
+
+
+def reading_in_slices(spark: SparkSession, slices: int) -> AbstractContextManager:
+    """Split files finely enough that each of so many slices of time still occupies every core."""
+    splits = max(slices, 1) * spark.sparkContext.defaultParallelism
+    return unless_chosen(spark, {"spark.sql.files.minPartitionNum": str(splits)})
+
+
 def built_once(build: Callable[[], T]) -> Callable[[], T]:
     """Reuse the expressions that `build` returns for as long as the Spark context lives.
 
@@ -73,3 +79,7 @@ def built_once(build: Callable[[], T]) -> Callable[[], T]:
     """
     build_for = lru_cache(maxsize=1)(lambda context: build())
     return wraps(build)(lambda: build_for(SparkContext.getOrCreate()))
+
+
+def _not_yet_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from minutegauge.schemas import RAW_EVENTS
-from minutegauge.session import configure, not_yet_set, overridden
+from minutegauge.session import configure, unless_chosen
 from minutegauge.sources.batch_tables import BatchTable, KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -44,8 +44,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress: at intervals such as '1 minute', or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        defaults = _state_defaults(keeps_running=bool(every))
-        with _STARTING, overridden(self.spark, not_yet_set(self.spark, defaults)):
+        with _STARTING, unless_chosen(self.spark, _state_defaults(keeps_running=bool(every))):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)

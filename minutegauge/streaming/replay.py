@@ -4,14 +4,15 @@ The rows are delivered as files in a few instalments. The job is started after e
 it has caught up, as under a scheduler, so it resumes from its saved progress every time.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutegauge.archive import write_lines
-from minutegauge.session import not_yet_set, overridden
+from minutegauge.session import reading_in_slices, unless_chosen
 from minutegauge.sources.jsonl import watch_events
+from minutegauge.sources.tables import append_table
 from minutegauge.sources.workspace import scratch_folder
 from minutegauge.streaming.job import StreamJob, watch_raw_events
 
@@ -20,7 +21,7 @@ INSTALMENTS = 3
 
 def replay_raw_events(raw: DataFrame, job: StreamJob, instalments: int = INSTALMENTS) -> None:
     """Stream raw events through `job` in order of `extracted_ts`."""
-    _replay(in_arrival_order(raw, "extracted_ts", instalments), _write_raw, watch_raw_events, job)
+    _replay(in_arrival_order(raw, "extracted_ts", instalments), append_table, watch_raw_events, job)
 
 
 def replay_lines(lines: DataFrame, job: StreamJob, instalments: int = INSTALMENTS) -> None:
@@ -28,24 +29,22 @@ def replay_lines(lines: DataFrame, job: StreamJob, instalments: int = INSTALMENT
     _replay(in_arrival_order(lines, "landed_at", instalments), write_lines, watch_events, job)
 
 
-def in_arrival_order(rows: DataFrame, arrival: str, instalments: int) -> Iterator[DataFrame]:
+def in_arrival_order(rows: DataFrame, arrival: str, instalments: int) -> list[DataFrame]:
     """Split rows into equally long ranges of arrival time. Rows that arrived together stay so."""
-    micros = F.unix_micros(arrival)
-    first, last = rows.agg(F.min(micros), F.max(micros)).first()
+    first, last = rows.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
     if first is None:
-        return
+        return []
     length = (last - first) // instalments + 1
-    for start in range(first, last + 1, length):
-        since, until = (F.timestamp_micros(F.lit(edge)) for edge in (start, start + length))
-        yield rows.where((F.col(arrival) >= since) & (F.col(arrival) < until))
 
+    def arrived_from(start: int) -> DataFrame:
+        since, until = (F.timestamp_micros(F.lit(edge)) for edge in (start, start + length))
+        return rows.where((F.col(arrival) >= since) & (F.col(arrival) < until))
 
-def _write_raw(raw: DataFrame, folder: str) -> None:
-    raw.write.mode("append").parquet(folder)
+    return [arrived_from(start) for start in range(first, last + 1, length)]
 
 
 def _replay(
-    instalments: Iterator[DataFrame],
+    instalments: Sequence[DataFrame],
     deliver: Callable[[DataFrame, str], object],
     watch: Callable[[SparkSession, str], DataFrame],
     job: StreamJob,
@@ -53,7 +52,8 @@ def _replay(
     spark = job.spark
     # Spark never coalesces the partitions of a stream's state, so fit them to the cores at hand.
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with scratch_folder(spark) as inbox, overridden(spark, not_yet_set(spark, one_per_core)):
+    with scratch_folder(spark) as inbox, unless_chosen(spark, one_per_core):
         for instalment in instalments:
-            deliver(instalment, inbox)
+            with reading_in_slices(spark, len(instalments)):
+                deliver(instalment, inbox)
             job.start(watch(spark, inbox)).awaitTermination()
