@@ -30,8 +30,9 @@ def hourly_forecast(events: DataFrame, day: Moment, history_days: int = 3) -> Da
     """Each hour of `day` for every service seen before it: actual, baseline and forecast requests.
 
     The baseline is the mean of the same hour over the `history_days` before, and it repeats their
-    bursts. The forecast splits it into a level, a smooth daily rhythm and a remainder, and keeps
-    of the last two only the share that day-to-day noise does not explain (James-Stein shrinkage).
+    bursts. Smoothing splits it into a level, a daily rhythm and a remainder, and keeps of the last
+    two only the share that day-to-day noise does not explain (James-Stein shrinkage). A few days
+    gauge that noise poorly, so the forecast hedges: it is the mean of smoothed and baseline.
     """
     baseline, hour = F.col("baseline_requests"), F.col("hour")
 
@@ -51,7 +52,7 @@ def hourly_forecast(events: DataFrame, day: Moment, history_days: int = 3) -> Da
         "noise": over_day(day_to_day) / max(history_days - 1, 1),
     }
     level, rhythm = F.col("level"), F.col("rhythm")
-    forecast = (
+    smoothed = (
         level
         + denoised(rhythm, len(waves))
         + denoised(baseline - level - rhythm, HOURS_PER_DAY - 1 - len(waves))
@@ -65,7 +66,7 @@ def hourly_forecast(events: DataFrame, day: Moment, history_days: int = 3) -> Da
             minute_start(midnight + hour * HOUR).alias("hour_start"),
             "actual_requests",
             baseline,
-            F.greatest(forecast, F.lit(0.0)).alias("forecast_requests"),
+            ((F.greatest(smoothed, F.lit(0.0)) + baseline) / 2).alias("forecast_requests"),
         )
     )
 
