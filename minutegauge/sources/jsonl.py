@@ -14,6 +14,7 @@ from minutegauge.functions.json_values import is_json_object
 from minutegauge.schemas import EVENT_FIELDS, LINES, MALFORMED_COLUMN, text_columns
 from minutegauge.session import configure
 from minutegauge.sources.tables import as_flat_text, column_named
+from minutegauge.sources.workspace import materialize
 
 MalformedPolicy = Literal["keep", "skip", "fail"]
 
@@ -66,10 +67,9 @@ def gather_undeclared(inferred: DataFrame) -> DataFrame:
     declared = [*EVENT_FIELDS, MALFORMED_COLUMN]
     others = F.struct(*[column_named(name) for name in inferred.columns if name not in declared])
     flat = as_flat_text(inferred.withColumn("other_fields", others))
-    texts = [F.col(name) if name in flat.columns else F.lit(None) for name in declared]
-    return flat.select(*[text.cast("string") for text in texts], "other_fields").toDF(
-        *declared, "other_fields"
-    )
+    values = {name: F.col(name) if name in flat.columns else F.lit(None) for name in declared}
+    texts = [value.cast("string").alias(name) for name, value in values.items()]
+    return flat.select(*texts, "other_fields")
 
 
 def watch_events(spark: SparkSession, folder: str, **source_options: str | int) -> DataFrame:
@@ -92,9 +92,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Unparsed lines with their file, their number in it, and the file's arrival time.
 
     A large file is still read in parallel: each split numbers its own lines, and only the splits'
-    line counts are put in order.
+    line counts are put in order. The lines are stored in between, because Spark may split the
+    files differently on a second scan if executors have come or gone.
     """
-    lines = (
+    lines = materialize(
         configure(spark)
         .read.text(path, lineSep=_LINE_END)
         .select(
@@ -106,7 +107,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     up_to_split = Window.partitionBy("file_name").orderBy("split")
-    shifts = (
+    shifts = materialize(
         lines.groupBy("file_name", "split")
         .agg(F.count("*").alias("line_count"), F.max("position").alias("last_position"))
         .withColumn("shift", F.sum("line_count").over(up_to_split) - F.col("last_position"))

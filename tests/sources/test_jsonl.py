@@ -10,7 +10,7 @@ from minutegauge.sources import jsonl
 from minutegauge.sources.queries import jsonl_declared_schema, jsonl_scan
 from tests.awkward import ODD_LINES
 from tests.building import event_line, write_file
-from tests.comparing import assert_same_rows, records_of, rows_of
+from tests.comparing import assert_same_rows, plan_of, records_of, rows_of
 
 BROKEN = '{"event_id": "cut off'
 NO_FIELDS = dict.fromkeys(EVENT_FIELDS)
@@ -92,6 +92,13 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     assert all(line["line_text"] == f"{line['file_name'][-1]} {line['line_no']}" for line in lines)
 
 
+def test_lines_are_numbered_in_one_scan_of_the_files(spark, tmp_path):
+    """A second scan could be split differently, once executors have come or gone."""
+    lines = jsonl.read_lines(spark, write_file(tmp_path / "in.jsonl", ["first", "second"]))
+    assert "Scan text" not in plan_of(lines)
+    assert_same_rows(lines.select("line_no", "line_text"), [(1, "first"), (2, "second")])
+
+
 def test_inference_finds_undeclared_fields(spark, tmp_path):
     lines = ['{"event_id": "a", "latency_ms": 5, "client": {"os": "x"}, "a.b": true}', BROKEN]
     inferred = jsonl.read_events_inferred(spark, write_file(tmp_path / "in.jsonl", lines))
