@@ -1,16 +1,13 @@
 """Reliability as users meet it. A probe or a bulk import may well be one very busy user."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutegauge.functions.measures import event_totals, is_error, mean_latency, summed_totals
-from minutegauge.functions.times import (
-    MICROS_PER_MINUTE,
-    MICROS_PER_SECOND,
-    floor_time,
-    micros_between,
-)
-from minutegauge.scaling.windows import Running, with_run_start, with_running
+from minutegauge.functions.times import MICROS_PER_SECOND, floor_time, micros_between
+from minutegauge.scaling.windows import with_run_start
 from minutegauge.sources.workspace import materialize
 
 
@@ -51,31 +48,45 @@ def user_sessions(events: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
 def recovery_times(events: DataFrame) -> DataFrame:
     """For each failed request of a user, when the same service next worked for that user.
 
-    Failures are never paired with all later successes. The next success is a running minimum
-    backwards in time, taken minute by minute over the distinct instants of a user and service.
+    Failures are never paired with all later successes. The next success is sought first among the
+    later minutes of a user and service, and then, only in the minutes that have a failure, among
+    their distinct instants.
     """
-    instant = ["user_id", "service", "event_time"]
-    outcomes = events.where(F.col("user_id").isNotNull() & F.col("status_code").isNotNull())
-    instants = materialize(
-        outcomes.groupBy(*instant).agg(
-            F.bool_or(is_error()).alias("has_failure"),
-            F.min(F.when(~is_error(), F.col("event_time"))).alias("success_at"),
-        )
+    pair = ["user_id", "service"]
+    minute = [*pair, "event_ts"]
+    requests = events.where(F.col("user_id").isNotNull()).select(
+        "event_id", *minute, "event_time", is_error().alias("failed")
     )
-    next_success = {"recovered_at": Running("min", "success_at", include_current=False)}
-    recoveries = with_running(
-        instants, instant[:2], -F.unix_micros("event_time"), MICROS_PER_MINUTE, next_success
-    ).where("has_failure")
-    waited = micros_between("event_time", "recovered_at") / MICROS_PER_SECOND
+    later_minutes = materialize(_next_success(requests, pair, "event_ts", "in_later_minute"))
+    around_failures = materialize(requests.join(later_minutes, minute))
+    same_minute = _next_success(around_failures, minute, "event_time", "in_same_minute")
+
+    recovered_at = F.coalesce("in_same_minute", "in_later_minute")
+    waited = micros_between("event_time", recovered_at) / MICROS_PER_SECOND
     return (
-        outcomes.where(is_error())
-        .join(recoveries, instant)
+        around_failures.where("failed")
+        .join(same_minute, [*minute, "event_time"])
         .select(
             "event_id",
-            "user_id",
-            "service",
+            *pair,
             F.col("event_time").alias("failed_at"),
-            "recovered_at",
+            recovered_at.alias("recovered_at"),
             waited.alias("recovery_seconds"),
         )
     )
+
+
+def _next_success(requests: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+    """For each `time` at which a key has a failure, its first success at any later `time`."""
+    backwards = Window.partitionBy(*keys).orderBy(F.desc(time))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        requests.groupBy(*keys, time)
+        .agg(
+            F.bool_or("failed").alias("has_failure"),
+            F.min(F.when(~F.col("failed"), F.col("event_time"))).alias("first_success"),
+        )
+        .withColumn(name, F.min("first_success").over(later))
+        .where("has_failure")
+        .select(*keys, time, name)
+    )

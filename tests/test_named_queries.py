@@ -11,7 +11,7 @@ from minutegauge.catalog import named_queries, statement_files
 from tests.comparing import as_table, assert_same_rows, plan_of, run_statement
 
 QUERIES = named_queries()
-DOCUMENTED_ROWS = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8").splitlines()
+CATALOGUE = Path(__file__).parents[1] / "docs" / "queries.md"
 
 # Columns that hold the time of the run, which no statement can give.
 RUN_COLUMNS = {
@@ -64,4 +64,5 @@ def test_query_returns_what_its_statement_says(query_runs, archive, empty_archiv
 def test_query_has_its_documented_purpose_and_columns(query_runs, name):
     _, found = query_runs[name].result()
     purpose = QUERIES[name].__doc__.splitlines()[0]
-    assert f"| `{name}` | {purpose} | {', '.join(found.column_names)} |" in DOCUMENTED_ROWS
+    row = f"| `{name}` | {purpose} | {', '.join(found.column_names)} |"
+    assert row in CATALOGUE.read_text(encoding="utf-8").splitlines()
