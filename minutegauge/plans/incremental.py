@@ -82,7 +82,10 @@ def revised_metrics(metrics: KeyedTable, events: DataFrame, batch: int) -> DataF
 
 
 def for_each_load(raw: DataFrame, run: Callable[[DataFrame, date], object]) -> None:
-    """Call `run` with the rows of each ingestion date, oldest first. The date reaches the scan."""
+    """Call `run` with the rows of each ingestion date, oldest first.
+
+    Only the distinct dates are collected, and each date's range is pushed down to the scan.
+    """
     ingested = F.col("extracted_ts")
     dates = sorted(day for (day,) in raw.select(F.to_date(ingested)).distinct().collect())
     with reading_in_slices(raw.sparkSession, len(dates)):

@@ -76,6 +76,21 @@ def test_without_an_incident_to_learn_from_the_failing_minute_still_scores_highe
     assert area_under_roc(row[2:] for row in rows_of(scored)) == 1
 
 
+@pytest.mark.parametrize("incident_status, area", [(500, 1.0), (200, 0.5)])
+def test_training_copes_with_features_that_tell_all_or_nothing(spark, incident_status, area):
+    starts = (-50, 10)
+    rows = [
+        event(minutes, latency_ms=None, status_code=incident_status if minutes in starts else 200)
+        for minutes in range(-100, 20)
+    ]
+    tickets = tickets_frame(spark, [("api", at(start), at(start + 1)) for start in starts])
+
+    scored = rows_of(incident_scores(events_frame(spark, rows), tickets, at(0)))
+
+    assert all(0 < score < 1 for *_, score in scored)
+    assert area_under_roc(row[2:] for row in scored) == area
+
+
 def test_anomaly_scores_find_incidents_without_labels(events, labels):
     scored = rows_of(anomaly_scores(events).select("event_ts", "service", "anomaly_score"))
     assert area_under_roc((labels[row[:2]], row[2]) for row in scored if row[:2] in labels) >= 0.8
