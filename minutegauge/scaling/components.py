@@ -6,9 +6,10 @@ See Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutegauge.sources.workspace import materialize
+from minutegauge.sources.workspace import leaving_only_its_result, materialize
 
 
+@leaving_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that the edges (`a`, `b`) link to another with one of its `component`.
 

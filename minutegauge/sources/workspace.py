@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,6 +72,18 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _stored(rows, f"{folder}/rows")
 
 
+def leaving_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a job of many steps on a DataFrame: store its result, and remove the steps' tables."""
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        result_folder = new_folder(rows.sparkSession, "step")
+        with tidy_workspace(rows.sparkSession):
+            return _stored(job(rows, *arguments, **options), result_folder)
+
+    return run
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     """A new temporary folder that lasts as long as this process."""
