@@ -19,12 +19,14 @@ from minutegauge.llm.frames import quotient, totals_by, with_component, with_fir
 from minutegauge.llm.multi_index import MultiIndex, fit_index
 from minutegauge.llm.runtime import prepare_workers, stored
 from minutegauge.scaling.components import connected_components
+from minutegauge.sources.workspace import leaving_only_its_result
 
 _VECTORS_PER_CELL = 64
 _SAMPLES_PER_CENTRE = 8
 _COSINES_AT_ONCE = 1 << 20
 
 
+@leaving_only_its_result
 def near_duplicate_vectors(
     embeddings: DataFrame,
     *,

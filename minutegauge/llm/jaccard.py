@@ -20,6 +20,7 @@ from minutegauge.llm.frames import quotient, totals_by, with_component, with_fir
 from minutegauge.llm.runtime import stored
 from minutegauge.llm.shingles import shingle_sets
 from minutegauge.scaling.components import connected_components
+from minutegauge.sources.workspace import leaving_only_its_result
 
 # A set with more shared shingles than this takes the room of several in a tile.
 _SHINGLES_PER_PLACE = 2048
@@ -68,6 +69,7 @@ def _row_key() -> Column:
     )
 
 
+@leaving_only_its_result
 def _grouped(documents: DataFrame, width: int, threshold: float, tile_sets: int) -> DataFrame:
     if width < 1 or tile_sets < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words and tile_sets must be positive, and threshold in (0, 1]")

@@ -48,19 +48,21 @@ def pack_documents(
     leaves more than the share `max_padding` and one sequence empty: then pieces are made shorter.
     No documents give no pieces.
 
-    `carried` turns a piece's ids into what the column `ids` holds. A caller that needs only the
-    layout or a digest thereby keeps the ids out of both shuffles.
+    The layout is made from lengths alone, and one join adds the ids to it. `carried` turns them
+    into what the column `ids` holds, so a caller that needs only a digest does not shuffle them.
     """
     tokenizer_file = tokenizer_file or default_tokenizer()
-    pieces = stored(token_pieces(documents, tokenizer_file, sequence_length, end_id=end_id))
+    pieces = _numbered(token_pieces(documents, tokenizer_file, sequence_length, end_id=end_id))
     plan = _plan(dict(pieces.groupBy("length").count().collect()), sequence_length, max_padding)
     if plan.longest_piece < sequence_length:
-        pieces = _cut(pieces, plan.longest_piece)
-    placed = _placed(pieces.withColumn("ids", carried(F.col("ids"))), plan)
+        pieces = _numbered(_cut(pieces, plan.longest_piece))
     sequence = Window.partitionBy("sequence_id").orderBy(F.desc("class"), "running_offset")
     offset = F.sum("length").over(sequence) - F.col("length")
-    return placed.select(
-        "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", offset.alias("offset")
+    layout = _placed(pieces.drop("ids"), plan).withColumn("offset", offset)
+    # A hash table of the layout spares the ids a sort.
+    filled = pieces.select("piece", carried(F.col("ids")).alias("ids"))
+    return filled.join(layout.hint("shuffle_hash"), "piece").select(
+        "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"
     )
 
 
@@ -81,6 +83,11 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: i
     )
 
 
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """Stored with a unique `piece`, which then holds however often they are read."""
+    return stored(pieces.withColumn("piece", F.monotonically_increasing_id()))
+
+
 def _plan(histogram: dict[int, int], capacity: int, max_padding: float) -> _Plan:
     """The plan with the longest pieces that is tight enough. Pieces of one token always are."""
     tokens = sum(length * count for length, count in histogram.items())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from minutegauge.llm.frames import constant, quotient, totals_by, with_running_offset
 from minutegauge.llm.quotas import Wish, grant, levelling_cuts
 from minutegauge.llm.runtime import stored
+from minutegauge.sources.workspace import leaving_only_its_result
 
 MAX_SHARDS = 1024
 
@@ -17,6 +18,7 @@ MAX_SHARDS = 1024
 _WISH_ROWS = 1 << 15
 
 
+@leaving_only_its_result
 def shard_documents(
     documents: DataFrame,
     links: DataFrame | None = None,
