@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# The search ends once the duals prove that no plan saves more than this share of the sequences.
+# The search ends once the duals prove that no plan saves a sequence and this share of them.
 _OPTIMALITY_GAP = 1e-3
 _TOLERANCE = 1e-9
 
@@ -50,15 +50,22 @@ def cutting_plan(histogram: dict[int, int], capacity: int) -> list[Pattern]:
         repeats = int(min(amount + 1e-6, (demand[used] // column[used]).min()))
         if repeats > 0:
             demand -= column * repeats
-            patterns.append(Pattern(dict(zip(lengths[used].tolist(), column[used].tolist())), repeats))
-    return patterns + _first_fit(Counter(dict(zip(lengths.tolist(), demand.tolist()))), capacity)
+            counts = dict(zip(lengths[used].tolist(), column[used].tolist()))
+            patterns.append(Pattern(counts, repeats))
+    return patterns + _first_fit(lengths, demand, capacity)
 
 
 def relaxed_plan(
     lengths: np.ndarray, demand: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns, as columns, and their fractional repeats, by the revised simplex method."""
+    """Patterns, as columns, and their fractional repeats, by the revised simplex method.
+
+    The program starts with one pattern per length. Each pass prices new ones by the duals, and
+    offers those of first fit again, which shortens the tail of small improvements.
+    """
     basis = np.diag(capacity // lengths)
+    fitted = _first_fit(lengths, demand, capacity)
+    seeds = [[pattern.counts.get(length, 0) for length in lengths] for pattern in fitted]
     # Demands that differ slightly keep the simplex method from cycling among tied vertices.
     shares = demand / demand.sum() * np.random.default_rng(0).uniform(1, 1 + 1e-6, len(demand))
     lower_bound = shares @ lengths / capacity
@@ -67,8 +74,9 @@ def relaxed_plan(
         amounts, duals = inverse @ shares, inverse.sum(axis=0)
         offers = _best_patterns(lengths, duals, capacity)
         lower_bound = max(lower_bound, amounts.sum() / (offers @ duals).max())
-        if amounts.sum() <= lower_bound * (1 + _OPTIMALITY_GAP):
+        if amounts.sum() - lower_bound <= max(lower_bound * _OPTIMALITY_GAP, 1 / demand.sum()):
             return basis, inverse @ demand
+        offers = np.concatenate([offers, seeds])
         while (worth := offers @ inverse.sum(axis=0)).max() > 1 + _OPTIMALITY_GAP / 2:
             entering = offers[worth.argmax()]
             direction = inverse @ entering
@@ -100,8 +108,8 @@ def _best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np
     return patterns
 
 
-def _first_fit(waiting: Counter, capacity: int) -> list[Pattern]:
-    patterns = []
+def _first_fit(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> list[Pattern]:
+    patterns, waiting = [], Counter(dict(zip(lengths.tolist(), demand.tolist())))
     while waiting := +waiting:
         counts, room = {}, capacity
         for length in sorted(waiting, reverse=True):
