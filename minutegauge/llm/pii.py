@@ -10,7 +10,8 @@ from codecs import BOM_UTF32_BE
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutegauge.llm.pii_candidates import KINDS, bind, candidates, scan
+from minutegauge.functions.arrays import bind, scan
+from minutegauge.llm.pii_candidates import KINDS, candidates
 from minutegauge.llm.pii_model import SpanModel, starter_model
 from minutegauge.session import built_once, configure
 

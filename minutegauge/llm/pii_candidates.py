@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from minutegauge.functions.arrays import bind, scan
+
 KINDS = ("email", "ip", "card", "phone")
 
 _CANDIDATES = (
@@ -41,35 +43,6 @@ class Generator:
     certain: Callable[[Column], Column] = lambda match: F.lit(False)
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often the body's lambdas use it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running results of `combine` over an array of integers, from 0; one more than values.
-
-    Appending to an array copies it, so the results grow in blocks of the root of their number.
-    """
-
-    def run(block: Column, start: Column) -> Column:
-        return F.aggregate(block, F.array(start), append)
-
-    def append(results: Column, value: Column) -> Column:
-        return F.array_append(results, combine(F.element_at(results, -1), value))
-
-    def in_blocks(items: Column) -> Column:
-        step = F.sqrt(F.size(items)).cast("int") + 16
-
-        def extend(results: Column, first: Column) -> Column:
-            further = run(F.slice(items, first + 1, step), F.element_at(results, -1))
-            return F.concat(results, F.slice(further, 2, step))
-
-        return F.aggregate(F.sequence(F.lit(0), F.size(items), step), F.array(F.lit(0)), extend)
-
-    return bind(values, in_blocks)
-
-
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
