@@ -1,12 +1,29 @@
-"""The JSON types of parsed values, which reading every field as text hides."""
+"""The JSON types and spellings of values, which Spark's parsers hide or change."""
+
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from minutegauge.functions.arrays import bind, scan
 from minutegauge.functions.text import first_label
 
-# An integer beyond 64 bits is parsed into a decimal of 19 or more digits and no fraction.
-_WIDE_INTEGER = r"^DECIMAL\((19|[23]\d),0\)"
+_BYTE_ORDER_MARK = "\ufeff"
+_STRING = r'"(?:[^"\\]++|\\(?s:.))*+"'
+
+# A string, a mark of structure, or whatever lies between those.
+_TOKEN = rf'{_STRING}|["\[\]{{}},:]|[^"\[\]{{}},:]++'
+
+# A field whose value a parser would spell anew: 1.50, 1e3, -0, or anything nested.
+_RESPELLED_VALUE = r'"\s*+:\s*+(?:[\[{]|-0|-?\d++[.eE])'
+
+# Beyond a thousand digits the parsers refuse a number.
+_WIDE_INTEGER = rf"({_STRING})|(?<![\d.eE+-])(-?[1-9])\d{{18,999}}+(?![\d.eE])"
+
+
+def without_byte_order_mark(line: Column) -> Column:
+    """The line as the file reader sees it, which skips the mark that joining files can leave."""
+    return F.when(line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
 
 
 def is_json_object(value: Column) -> Column:
@@ -15,12 +32,15 @@ def is_json_object(value: Column) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """A variant's JSON type. 'decimal' is any number with a fraction or exponent, 200.0 too."""
+    """A variant's JSON type. 'decimal' is any number with a fraction or exponent, 200.0 too.
+
+    A variant cannot tell an integer beyond 64 bits from a decimal: see `with_narrow_integers`.
+    """
     kind = F.schema_of_variant(value)
     return first_label(
         {
             "string": kind == "STRING",
-            "integer": (kind == "BIGINT") | kind.rlike(_WIDE_INTEGER),
+            "integer": kind == "BIGINT",
             "null": kind == "VOID",
             "decimal": (kind == "DOUBLE") | kind.startswith("DECIMAL"),
             "boolean": kind == "BOOLEAN",
@@ -28,3 +48,70 @@ def json_type(value: Column) -> Column:
             "object": kind.startswith("OBJECT"),
         }
     )
+
+
+def with_narrow_integers(line: Column) -> Column:
+    """The line with each very long integer cut to one digit, for readers that want only types."""
+    narrowed = F.regexp_replace(line, _WIDE_INTEGER, "$1$2")
+    return F.when(line.rlike(r"\d{19}"), narrowed).otherwise(line)
+
+
+def has_respelled_value(line: Column) -> Column:
+    """Whether parsing the line's values as text might not give their own spelling."""
+    return line.rlike(_RESPELLED_VALUE)
+
+
+def with_values_quoted(line: Column) -> Column:
+    """A sound line, each number and nested value of its records made a string of its own text."""
+
+    def requoted(tokens: Column, depths: Column, of_records: Column) -> Column:
+        def written(token: Column, i: Column) -> Column:
+            escaped = F.regexp_replace(F.to_json(F.array(token)), r'^\["|"\]\z', "")
+            opening, closing = (F.when(depths[i + n] == of_records, '"') for n in (0, 1))
+            is_nested = F.greatest(depths[i], depths[i + 1]) > of_records
+            number = F.regexp_replace(token, r"^\s*(-?\d\S*)\s*\z", '"$1"')
+            return F.when(is_nested, F.concat_ws("", opening, escaped, closing)).otherwise(number)
+
+        return F.array_join(F.transform(tokens, written), "")
+
+    def from_tokens(tokens: Column) -> Column:
+        of_records = F.when(line.rlike(r"^\s*\["), 2).otherwise(1)
+        shape = F.struct(_depths(tokens).alias("depths"), of_records.alias("of_records"))
+        return bind(shape, lambda known: requoted(tokens, known["depths"], known["of_records"]))
+
+    return bind(_tokens(line), from_tokens)
+
+
+def field_ends(line: Column) -> Column:
+    """The lengths of the prefixes that end before a comma between the first object's fields."""
+
+    def commas(tokens: Column, shape: Column) -> Column:
+        def length_before(token: Column, i: Column) -> Column:
+            in_first_object = (shape["depths"][i] == 1) & ~shape["closed_at"].between(1, i)
+            return F.when((token == ",") & in_first_object, shape["starts"][i])
+
+        return F.array_compact(F.transform(tokens, length_before))
+
+    def shape_of(tokens: Column, depths: Column) -> Column:
+        closing = F.transform(tokens, lambda _, i: (depths[i] == 1) & (depths[i + 1] == 0))
+        return F.struct(
+            depths.alias("depths"),
+            scan(F.transform(tokens, lambda token: F.length(token)), add).alias("starts"),
+            F.array_position(closing, True).alias("closed_at"),
+        )
+
+    def from_tokens(tokens: Column) -> Column:
+        shape = bind(_depths(tokens), lambda depths: shape_of(tokens, depths))
+        return bind(shape, lambda known: commas(tokens, known))
+
+    return F.when(line.rlike(r"^\s*\{"), bind(_tokens(line), from_tokens))
+
+
+def _tokens(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit(_TOKEN), 0)
+
+
+def _depths(tokens: Column) -> Column:
+    """How many brackets are open before each token, and after the last."""
+    steps = F.transform(tokens, lambda t: t.isin("{", "[").cast("int") - t.isin("}", "]").cast("int"))
+    return scan(steps, add)

@@ -10,6 +10,10 @@ _INT_LIMIT = 2**31
 # A cast to double alone would also take NaN, 5d, 5f and 0x1p3.
 _DECIMAL = r"^\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
 
+# A double keeps so many significant digits. This finds each further one, after what precedes it.
+_SAFE_DIGITS = 15
+_EXCESS_DIGIT = rf"(?<before>^[^1-9eE]*+(?:\d\.?+){{{_SAFE_DIGITS}}}|\G(?!^)\.?+)\d"
+
 # From here on neighbouring doubles are more than 0.01 apart, so rounding changes nothing.
 _NO_HUNDREDTHS_FROM = 2.0**46
 
@@ -25,10 +29,16 @@ def whole_number(text: Column) -> Column:
 
 
 def int_at_least(text: Column, minimum: int) -> Column:
-    """Decimal text cut toward zero; null unless that fits 32 bits and reaches `minimum` >= 0."""
-    number = text.try_cast("double")
-    in_range = (number >= minimum if minimum > 0 else number > -1) & (number < _INT_LIMIT)
-    return F.when(_is_decimal(text), F.when(in_range, number.try_cast("int")))
+    """Decimal text cut toward zero; null unless that fits 32 bits and reaches `minimum` >= 0.
+
+    Digits that a double cannot hold are zeroed first, or 299.99999999999999999 would round to 300.
+    """
+    zeroed = F.regexp_replace(text, _EXCESS_DIGIT, "${before}0")
+    number = F.when(F.octet_length(text) > _SAFE_DIGITS, zeroed).otherwise(text).try_cast("double")
+    # Whatever lies beyond either end becomes -1, which is faster than a cast that fails.
+    cut = F.least(F.greatest(number, F.lit(-1)), F.lit(_INT_LIMIT)).cast("bigint")
+    wrapped = ((cut + 1) % (_INT_LIMIT + 1) - 1).cast("int")
+    return F.when(_is_decimal(text), F.when(wrapped >= minimum, wrapped))
 
 
 def round_hundredths(value: Column) -> Column:

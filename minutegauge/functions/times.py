@@ -44,12 +44,13 @@ def date_literal(day: date) -> Column:
 def parse_instant(text: Column) -> Column:
     """The instant that an event or a stored metric names, or null if the text is unreadable.
 
-    The text needs a whole date of the years 1 to 9999. Left alone, Spark would read a short
+    The text must start with a date of the years 1 to 9999. Left alone, Spark would read a short
     number as a year, and a bare clock time as today, which would differ from run to run.
     """
     parsed = F.try_to_timestamp(text)
-    has_two_dashes = F.substring_index(text, "-", 2) != text
-    return F.when(_has_four_digit_year(parsed) & has_two_dashes, parsed)
+    year_and_month = F.substring_index(text, "-", 2)
+    starts_with_date = (year_and_month != text) & ~year_and_month.contains(":")
+    return F.when(_has_four_digit_year(parsed) & starts_with_date, parsed)
 
 
 def parse_iso_8601(text: Column) -> Column:

@@ -6,9 +6,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutegauge.functions.json_values import json_type
+from minutegauge.functions.json_values import json_type, with_narrow_integers
 from minutegauge.functions.text import first_label
-from minutegauge.operators.records import variant_fields
+from minutegauge.operators.records import variant_fields, variant_records
 from minutegauge.schemas import EVENT_FIELDS, EVENTS, INT, MALFORMED_COLUMN
 from minutegauge.sources.workspace import materialize
 
@@ -67,8 +67,9 @@ def inferred_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(records: DataFrame) -> DataFrame:
+def schema_drift(lines: DataFrame) -> DataFrame:
     """Per landing date, each field and JSON type in use, and whether it is new or undeclared."""
+    records = variant_records(lines.withColumn("line_text", with_narrow_integers(lines.line_text)))
     # A record is counted at its first field, or at the null row that stands for no fields.
     opens_record = F.coalesce("position", F.lit(0)) == 0
     usage = materialize(

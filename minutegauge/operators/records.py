@@ -1,7 +1,7 @@
 """Parsing a table of JSON lines, for jobs that must know where each record came from.
 
-The rules are those of `minutegauge.sources.jsonl`. A value that is not a string is kept as
-equivalent JSON text, which may be spelled differently: 1.2e3 becomes 1200.0.
+The rules are those of `minutegauge.sources.jsonl`, and so are the results: a value that is not a
+string is kept as its own JSON text, exactly as the sender spelled it.
 """
 
 from collections.abc import Sequence
@@ -10,10 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from minutegauge.functions.json_values import is_json_object
+from minutegauge.functions.arrays import bind
+from minutegauge.functions.json_values import (
+    has_respelled_value,
+    is_json_object,
+    with_values_quoted,
+    without_byte_order_mark,
+)
 from minutegauge.schemas import EVENT_FIELDS, MALFORMED_COLUMN, VARIANT, columns, text_columns
 
-_NOT_JSON_WHITE_SPACE = r"[^ \t\r\n]"
+_BLANK_LINE = r"^(?:\x{FEFF}?[ \t\r\n]++)?\z"
 
 # The cheapest schema under which Spark still checks a whole line.
 _ANY_ONE_FIELD = text_columns("event_id")
@@ -24,12 +30,23 @@ def text_records(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> Data
 
     A malformed line is one record, with null fields and its text in `error_records`.
     """
-    return _records(lines, text_columns(*fields))
+    return _records(lines, text_objects(_json_text(), fields))
+
+
+def text_objects(line: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:
+    """The objects of a line, with their `fields` as text; null if it is not JSON."""
+    schema = ArrayType(text_columns(*fields))
+
+    def as_spelled(parsed: Column) -> Column:
+        exact = F.from_json(with_values_quoted(line), schema)
+        return F.coalesce(F.when(parsed.isNotNull() & has_respelled_value(line), exact), parsed)
+
+    return bind(F.from_json(line, schema), as_spelled)
 
 
 def variant_fields(lines: DataFrame) -> DataFrame:
     """Like `text_records`, with each event field as a variant that keeps its JSON type."""
-    return _records(lines, columns(**dict.fromkeys(EVENT_FIELDS, VARIANT)))
+    return _records(lines, _objects(columns(**dict.fromkeys(EVENT_FIELDS, VARIANT))))
 
 
 def variant_records(lines: DataFrame) -> DataFrame:
@@ -38,7 +55,7 @@ def variant_records(lines: DataFrame) -> DataFrame:
     elements = F.coalesce(document.try_cast("array<variant>"), F.array(document))
     parsed = (
         _not_blank(lines)
-        .withColumn("document", F.try_parse_json("line_text"))
+        .withColumn("document", F.try_parse_json(_json_text()))
         .withColumn("objects", F.transform(elements, lambda e: F.when(is_json_object(e), e)))
     )
     return _one_row_each(parsed.drop("document"))
@@ -47,7 +64,7 @@ def variant_records(lines: DataFrame) -> DataFrame:
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The malformed lines with their origin, each one whole in `error_records`."""
     return (
-        _with_objects(lines, _ANY_ONE_FIELD)
+        _with_objects(lines, _objects(_ANY_ONE_FIELD))
         .where(_is_malformed())
         .select("file_name", "line_no", "landed_at", F.col("line_text").alias(MALFORMED_COLUMN))
     )
@@ -73,12 +90,16 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame, fields: StructType) -> DataFrame:
-    return _one_row_each(_with_objects(lines, fields)).select("*", "record.*").drop("record")
+def _records(lines: DataFrame, objects: Column) -> DataFrame:
+    return _one_row_each(_with_objects(lines, objects)).select("*", "record.*").drop("record")
+
+
+def _json_text() -> Column:
+    return without_byte_order_mark(F.col("line_text"))
 
 
 def _has_content() -> Column:
-    return F.col("line_text").rlike(_NOT_JSON_WHITE_SPACE)
+    return ~F.col("line_text").rlike(_BLANK_LINE)
 
 
 def _not_blank(lines: DataFrame) -> DataFrame:
@@ -87,11 +108,11 @@ def _not_blank(lines: DataFrame) -> DataFrame:
 
 def _objects(fields: StructType) -> Column:
     """A line's objects. Spark reads a lone object as an array of one."""
-    return F.from_json("line_text", ArrayType(fields))
+    return F.from_json(_json_text(), ArrayType(fields))
 
 
-def _with_objects(lines: DataFrame, fields: StructType) -> DataFrame:
-    return _not_blank(lines).withColumn("objects", _objects(fields))
+def _with_objects(lines: DataFrame, objects: Column) -> DataFrame:
+    return _not_blank(lines).withColumn("objects", objects)
 
 
 def _is_malformed() -> Column:

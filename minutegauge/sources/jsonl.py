@@ -1,17 +1,20 @@
 """JSON Lines input.
 
 A record is a JSON object, alone on its line or in a top-level array of objects. Blank lines are
-skipped, and any other line is malformed. A missing input path is an error.
+skipped, and any other line is malformed. A byte order mark at the start of a line is ignored. A
+missing input path is an error.
 """
 
+import re
+import uuid
 from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from minutegauge.functions.json_values import is_json_object
-from minutegauge.schemas import EVENT_FIELDS, LINES, MALFORMED_COLUMN, text_columns
+from minutegauge.functions.json_values import is_json_object, without_byte_order_mark
+from minutegauge.schemas import EVENT_FIELDS, LINES, MALFORMED_COLUMN, columns, text_columns
 from minutegauge.session import configure
 from minutegauge.sources.tables import as_flat_text, column_named
 from minutegauge.sources.workspace import materialize
@@ -43,6 +46,11 @@ def read_events(
     return _without_partial_records(records, malformed_column) if malformed == "keep" else records
 
 
+def is_malformed_input(error: Exception) -> bool:
+    """Whether a job failed because the strict policy met a malformed line."""
+    return "MALFORMED_RECORD_IN_PARSING" in str(error)
+
+
 def read_events_inferred(
     spark: SparkSession,
     path: str,
@@ -51,15 +59,22 @@ def read_events_inferred(
 ) -> DataFrame:
     """Like `read_events`, with a typed column for every field found. This takes an extra pass.
 
-    Field names that differ only in case need a session with `spark.sql.caseSensitive`.
+    Field names that differ only in case need a session with `spark.sql.caseSensitive`. A sender's
+    field that is called like `malformed_column` gets 'sender_' in front of its name.
     """
-    records = configure(spark).read.options(**_json_options(malformed, malformed_column)).json(path)
-    if malformed_column not in records.columns:
-        return records
+    private = f"unparsed_{uuid.uuid4().hex}"
+    reader = configure(spark).read.options(**_json_options(malformed, private))
+    found = reader.json(path).drop(private)
+    if malformed != "keep":
+        return found
+    records = reader.schema(columns(found.schema, text_columns(private))).json(path)
     # Spark also flags a sound record that has empty text in a field of another inferred type.
-    flagged = F.col(malformed_column)
-    broken = F.when(~is_json_object(F.try_parse_json(flagged)), flagged)
-    return _without_partial_records(records.withColumn(malformed_column, broken), malformed_column)
+    flagged = F.col(private)
+    broken = F.when(~is_json_object(F.try_parse_json(without_byte_order_mark(flagged))), flagged)
+    records = _without_partial_records(records.withColumn(private, broken), private)
+    clashing = re.compile(f"(sender_)*{re.escape(malformed_column)}", re.IGNORECASE)
+    names = [f"sender_{name}" if clashing.fullmatch(name) else name for name in found.columns]
+    return records.toDF(*names, malformed_column)
 
 
 def gather_undeclared(inferred: DataFrame) -> DataFrame:

@@ -23,6 +23,12 @@ def test_numbers_are_cut_toward_zero_and_must_fit_32_bits(spark, ansi):
         " +8\t": 8,
         "1.2e3": 1200,
         "2147483647.9": 2**31 - 1,
+        "2147483647.9999999": 2**31 - 1,
+        "299.99999999999999999": 299,
+        "-0.99999999999999999999": 0,
+        "0.000000000000000000029999999999999999999e22": 299,
+        "2999999999999999999999.9e-19": 299,
+        "000000000000000000000300": 300,
         **dict.fromkeys(["-1", "2147483648", "1e999", *NOT_DECIMAL]),
     }
     with overridden(spark, {"spark.sql.ansi.enabled": ansi}):

@@ -23,7 +23,8 @@ def test_event_times_are_read_in_utc(spark):
 def test_text_without_a_real_date_is_no_event_time(spark):
     impossible = ["2024-02-30", "2024-03-01T25:00:00Z", "0000-00-00 00:00:00", "12024-03-01"]
     incomplete = ["2024", "2024-03", "10:15:00", "86400", "1709287200", "01/03/2024", "01-03-2024"]
-    unreadable = [*impossible, *incomplete, "now", "today", "epoch", "", None]
+    clock_times = ["10:15:00 America/Port-au-Prince", "T10 America/Port-au-Prince"]
+    unreadable = [*impossible, *incomplete, *clock_times, "now", "today", "epoch", "", None]
     assert outputs_of(spark, parse_instant, unreadable) == dict.fromkeys(unreadable)
 
 

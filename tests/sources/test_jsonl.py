@@ -77,7 +77,11 @@ def test_nothing_of_a_half_read_line_passes_for_an_event(spark, tmp_path):
 
 
 def test_files_and_tables_of_lines_are_parsed_alike(spark, tmp_path):
-    path = write_file(tmp_path / "in.jsonl", [*ODD_LINES, f"[{event_line()}, {event_line(1)}]"])
+    values = ["12e45678", "1.50", "1.20e3", "-0", "9" * 40, '[ 1.0,"]\\"" ]', '{"é\\u00e9":\t{ }}']
+    records = [f'{{"x": [{{}}], "event_id" : {value} , "user_id": "1.50"}}' for value in values]
+    marked = [f"\ufeff{rest}" for rest in (event_line(), "", " ", "{cut", "\ufeff{}", records[0])]
+    lines = [*ODD_LINES, f"[{event_line()}, {event_line(1)}]", f"[{', '.join(records)}]"]
+    path = write_file(tmp_path / "in.jsonl", lines + records + marked)
     from_files = jsonl.read_events(spark, path)
     from_lines = text_records(jsonl.read_lines(spark, path))
     assert_same_rows(from_lines.select(*from_files.columns), from_files)
@@ -127,3 +131,13 @@ def test_inference_reads_the_same_records_as_the_declared_schema(spark, awkward_
         jsonl_scan(spark, awkward_archive).select(*texts),
         jsonl_declared_schema(spark, awkward_archive).select(*texts),
     )
+
+
+def test_inference_keeps_apart_a_field_named_like_the_column_of_malformed_lines(spark, tmp_path):
+    lines = ['{"event_id": "a", "error_records": 3}', '[{"event_id": "b"},null]']
+    inferred = jsonl.read_events_inferred(spark, write_file(tmp_path / "in.jsonl", lines))
+    gathered = jsonl.gather_undeclared(inferred)
+    assert rows_of(gathered.select("event_id", "error_records", "other_fields")) == [
+        ("a", None, '{"sender_error_records":3}'),
+        (None, lines[1], "{}"),
+    ]
