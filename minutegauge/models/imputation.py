@@ -25,9 +25,6 @@ _SERVICE_PRIOR_WEIGHT = 50
 # A failed request says little about its service's usual speed, and counts for this much.
 _FAILURE_WEIGHT = 0.05
 
-# Event types are free text. They stand in for an unknown status hashed into so many outcomes.
-_TYPE_BUCKETS = 256
-
 # Latencies are compared in bands, so many to each factor of e.
 _BANDS_PER_LOG_UNIT = 3
 
@@ -74,7 +71,7 @@ class LatencyModel(TableModel):
         )
         latest = days.groupBy("service").agg(F.max_by("level", "event_date").alias("latest_level"))
         lines = _fit_lines(cells.join(days, ["service", "event_date"]))
-        return cls(overall, materialize(latest), days, lines)
+        return cls(overall, materialize(latest), days, materialize(lines))
 
     def estimate(self, events: DataFrame) -> DataFrame:
         """Add `estimated_ms` to events, without looking at their own latency."""
@@ -85,8 +82,7 @@ class LatencyModel(TableModel):
             _with_date_and_outcome(events)
             .join(self.days, ["service", "event_date"], "left")
             .join(self.services, "service", "left")
-            # There are seven outcomes with a status and no more than _TYPE_BUCKETS without.
-            .join(F.broadcast(self.outcomes), "outcome", "left")
+            .join(self.outcomes, "outcome", "left")
             .select(*events.columns, estimate.alias("estimated_ms"))
         )
 
@@ -150,11 +146,12 @@ class FailureModel(TableModel):
 
 
 def _with_date_and_outcome(events: DataFrame) -> DataFrame:
+    """The outcome is the class of the status, and the event type stands in for an unknown one."""
     status = F.col("status_code")
     outcome = (
-        F.when(status.isNull(), -1 - F.pmod(F.hash("event_type"), F.lit(_TYPE_BUCKETS)))
-        .when(is_timeout(), 0)
-        .otherwise(F.least(F.floor(status / 100), F.lit(6)))
+        F.when(status.isNull(), F.concat(F.lit("type "), "event_type"))
+        .when(is_timeout(), "timeout")
+        .otherwise(F.least(F.floor(status / 100), F.lit(6)).cast("string"))
     )
     return events.withColumns({"event_date": F.to_date("event_ts"), "outcome": outcome})
 

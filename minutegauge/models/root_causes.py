@@ -1,7 +1,8 @@
 """Which service most likely set off an incident that hit several.
 
 Failures spread forward in time, so the likeliest cause is the service that degraded first. Tickets
-are written by hand and are off by minutes; the events sharpen each service's reported start.
+are written by hand, may come late and may never be closed. The events show the *spell* of degraded
+minutes that a ticket is about, however long before the ticket it began or after it ended.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,16 +17,17 @@ from minutegauge.functions.times import (
     minute_start,
 )
 from minutegauge.models.anomalies import fit_profiles, minute_signals, with_departures
-from minutegauge.scaling.windows import Running, with_running
+from minutegauge.scaling.windows import Running, with_run_start, with_running
 from minutegauge.schemas import METRIC_KEY
 from minutegauge.sources.workspace import materialize
 
-# How long a ticket that was never closed is taken to last.
-_OPEN_TICKET_MINUTES = 15
+# Degraded minutes that are no further apart belong to one spell, and so does a ticket.
+_SPELL_GAP_MINUTES = 5
 
-# The onset is sought this far around the reported start, which has this standard error.
-_SEARCH_MINUTES = 10
-_REPORTING_ERROR_MINUTES = 2.0
+# A reported start has this standard error, except that some tickets are simply late or early:
+# beyond so many standard errors, every miss is as likely as any other.
+_REPORTING_ERROR_MINUTES = 2
+_USUAL_ERRORS = 4
 
 # A minute speaks for a failure above this departure and against it below, by no more than this.
 _DEPARTURE_OF_FAILURE = 2.5
@@ -35,14 +37,11 @@ _SPREADING_MINUTES = 1.0
 
 
 def shared_incidents(incidents: DataFrame) -> DataFrame:
-    """Chain tickets that overlap in time into incidents: a row per `incident_start` and service."""
-    unclosed_end = add_minutes("started_at", _OPEN_TICKET_MINUTES)
-    tickets = incidents.withColumns(
-        {
-            "service": normalized_key(F.col("service")),
-            "ended_at": F.coalesce("ended_at", unclosed_end),
-        }
-    ).where((F.col("service") != "") & (F.col("ended_at") > F.col("started_at")))
+    """Chain tickets that overlap in time into incidents: a row per `incident_start` and service.
+
+    A ticket without an end covers the minute from its start.
+    """
+    tickets = _usable(incidents).withColumn("ended_at", _end_or_next_minute())
 
     def scan(starts: DataFrame, **running: Running) -> DataFrame:
         position = F.unix_micros("started_at")
@@ -64,11 +63,14 @@ def rank_root_causes(incidents: DataFrame, events: DataFrame) -> DataFrame:
 
     `incident_id` is the service's own ticket. An incident's probabilities add up to 1.
     """
-    members = materialize(shared_incidents(incidents))
+    tickets = _usable(incidents)
+    departures = materialize(_departures(events, tickets))
+    tickets = materialize(_with_spells(tickets, departures))
+    members = shared_incidents(tickets)
     incident = Window.partitionBy("incident_start")
     likelihood = F.exp(-F.col("minutes_behind") / _SPREADING_MINUTES)
     return (
-        _with_onsets(members, events)
+        _with_onsets(members, tickets, departures)
         .withColumn("service_count", F.count("*").over(incident))
         .where(F.col("service_count") > 1)
         .withColumn("minutes_behind", F.round(F.col("onset") - F.min("onset").over(incident), 3))
@@ -87,35 +89,76 @@ def rank_root_causes(incidents: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def _with_onsets(members: DataFrame, events: DataFrame) -> DataFrame:
+def _usable(incidents: DataFrame) -> DataFrame:
+    tickets = incidents.withColumn("service", normalized_key(F.col("service")))
+    return tickets.where((F.col("service") != "") & (_end_or_next_minute() > F.col("started_at")))
+
+
+def _end_or_next_minute() -> Column:
+    return F.coalesce("ended_at", add_minutes("started_at", 1))
+
+
+def _departures(events: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Each minute's `departure`, and its `evidence` for a failure or, if negative, against one."""
+    minutes = materialize(minute_signals(events).join(tickets, "service", "left_semi"))
+    departure, limit = F.greatest("errors_now", "slowness_now", F.lit(0.0)), _DEPARTURE_OF_FAILURE
+    # A long outage becomes the normal level, from which it no longer departs.
+    mostly_fails = (F.col("error_count") >= 2) & (F.col("error_count") * 2 >= F.col("status_count"))
+    evidence = F.when(mostly_fails | (departure > 2 * limit), limit).otherwise(departure - limit)
+    return with_departures(minutes, fit_profiles(minutes), {"now": (0, 0)}).select(
+        *METRIC_KEY, departure.alias("departure"), evidence.alias("evidence")
+    )
+
+
+def _with_spells(tickets: DataFrame, departures: DataFrame) -> DataFrame:
+    """Add `spell_start`, that of the first spell which a ticket touches, and end open tickets."""
+    degraded = departures.where(F.col("evidence") > 0)
+    spells = (
+        with_run_start(degraded, "service", "event_ts", "event_ts", _SPELL_GAP_MINUTES)
+        .groupBy(F.col("service").alias("degraded"), "run_start")
+        .agg(add_minutes(F.max("event_ts"), 1).alias("run_end"))
+    )
+    touches = [
+        F.col("service") == F.col("degraded"),
+        F.col("started_at") <= add_minutes("run_end", _SPELL_GAP_MINUTES),
+        F.col("run_start") <= add_minutes(_end_or_next_minute(), _SPELL_GAP_MINUTES),
+    ]
+    open_until = F.greatest("spell_end", _end_or_next_minute())
+    return (
+        tickets.join(spells, touches, "left")
+        .groupBy(*tickets.columns)
+        .agg(F.min("run_start").alias("spell_start"), F.max("run_end").alias("spell_end"))
+        .withColumn("ended_at", F.coalesce("ended_at", open_until))
+    )
+
+
+def _with_onsets(members: DataFrame, tickets: DataFrame, departures: DataFrame) -> DataFrame:
     """Add each member's `onset` in minutes since 1970: the mean of the candidates by weight.
 
-    A candidate minute weighs the more, the nearer it is to the reported start and the more the
-    minutes from it on look like a failure. A minute without events says nothing.
+    The candidates are the minutes between and around the starts of its first ticket and of that
+    one's spell. They weigh the more, the nearer they are to the reported start and the more the
+    minutes from them on look like a failure. A minute without events says nothing.
     """
-    minutes = materialize(minute_signals(events).join(members, "service", "left_semi"))
-    departures = with_departures(minutes, fit_profiles(minutes), {"now": (0, 0)}).select(
-        *METRIC_KEY, F.greatest("errors_now", "slowness_now", F.lit(0.0)).alias("departure")
+    first_spells = tickets.groupBy("service", F.col("started_at").alias("reported_start")).agg(
+        F.min("spell_start").alias("spell_start")
     )
-    reported = minute_number("reported_start")
-    candidates = F.sequence(reported - _SEARCH_MINUTES, reported + _SEARCH_MINUTES)
-    middle = F.col("minute") + 0.5
+    starts = minute_number("reported_start"), minute_number("spell_start")
+    margin = _USUAL_ERRORS * _REPORTING_ERROR_MINUTES
+    candidates = F.sequence(F.least(*starts) - margin, F.greatest(*starts) + margin)
+
+    middle, member = F.col("minute") + 0.5, Window.partitionBy("incident_start", "service")
+    miss = (middle - F.unix_seconds("reported_start") / 60) / _REPORTING_ERROR_MINUTES
+    support = F.coalesce(F.sum("evidence").over(member.orderBy(F.desc("minute"))), F.lit(0))
     return (
-        members.withColumn("minute", F.explode(candidates))
+        members.join(first_spells, ["service", "reported_start"])
+        .withColumn("minute", F.explode(candidates))
         .withColumn("event_ts", minute_start(F.col("minute")))
         .join(departures, list(METRIC_KEY), "left")
-        .withColumn("weight", _onset_weight(middle))
+        .withColumn("log_weight", support - F.least(miss * miss, F.lit(_USUAL_ERRORS**2)) / 2)
+        .withColumn("weight", F.exp(F.col("log_weight") - F.max("log_weight").over(member)))
         .groupBy(*members.columns)
         .agg(
             F.round(F.sum(middle * F.col("weight")) / F.sum("weight"), 3).alias("onset"),
             F.max("departure").alias("peak_departure"),
         )
     )
-
-
-def _onset_weight(candidate: Column) -> Column:
-    limit = _DEPARTURE_OF_FAILURE
-    evidence = F.when(F.col("departure") > 2 * limit, limit).otherwise(F.col("departure") - limit)
-    from_here_on = Window.partitionBy("incident_start", "service").orderBy(F.desc("minute"))
-    miss = (candidate - F.unix_seconds("reported_start") / 60) / _REPORTING_ERROR_MINUTES
-    return F.exp(F.coalesce(F.sum(evidence).over(from_here_on), F.lit(0)) - miss * miss / 2)

@@ -2,8 +2,6 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from minutegauge.functions.times import (
     minute_number,
     minute_start,
 )
+from minutegauge.models.k_means import k_means
 from minutegauge.sources.workspace import materialize
 
 HOURS_PER_DAY = DAY // HOUR
@@ -22,9 +21,6 @@ HOURS_PER_DAY = DAY // HOUR
 # The rhythm is a sum of waves that repeat once, twice, ... so many times a day.
 _WAVES = 2
 
-_CLUSTERING_STARTS = 20
-_CLUSTERING_ITERATIONS = 100
-
 
 def hourly_forecast(events: DataFrame, day: Moment, history_days: int = 3) -> DataFrame:
     """Each hour of `day` for every service seen before it: actual, baseline and forecast requests.
@@ -86,20 +82,12 @@ def traffic_clusters(events: DataFrame, clusters: int = 4, min_requests: int = 2
         .withColumn("profile", F.transform(F.lit(list(hours)), _share))
         .drop("counts")
     )
-    assigned = _assign_clusters(profiles, clusters)
-    centre = F.array(*[F.avg(F.col("profile")[hour]) for hour in hours])
-    centres = (
-        assigned.groupBy("cluster")
-        .agg(centre.alias("centre"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("cluster", "centre"))))
-    )
-    squares = F.zip_with("profile", "centre", lambda own, mean: F.pow(own - mean, 2))
-    return assigned.withColumn("centre", centres.scalar()[F.col("cluster")]).select(
+    return k_means(profiles, "profile", clusters).select(
         "service",
         "request_count",
         (F.array_position("profile", F.array_max("profile")) - 1).cast("int").alias("peak_hour"),
         "cluster",
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("distance"),
+        "distance",
     )
 
 
@@ -136,17 +124,3 @@ def _by_hour(value: Column) -> Column:
 
 def _share(hour: Column) -> Column:
     return F.coalesce(F.col("counts")[hour], F.lit(0)) / F.col("request_count")
-
-
-def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add `cluster`. An unlucky start can leave a cluster empty; another start is then tried."""
-    possible = profiles.select("profile").distinct().limit(clusters).count()
-    if possible < 2:
-        return profiles.withColumn("cluster", F.lit(0))
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
-    for seed in range(_CLUSTERING_STARTS):
-        k_means = KMeans(k=possible, seed=seed, initSteps=clusters, maxIter=_CLUSTERING_ITERATIONS)
-        model = k_means.setPredictionCol("cluster").fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == possible:
-            break
-    return model.transform(vectors)

@@ -78,3 +78,10 @@ def test_a_saved_model_outlasts_its_work_folder(spark, small_archive, root, mode
         fitted.save(root)
         expected = rows_of(fitted.estimate(events))
     assert_same_rows(model.load(spark, root).estimate(events), expected)
+
+
+def test_each_of_very_many_event_types_keeps_an_estimate_of_its_own(spark):
+    rows = [event(event_type=f"t{n}", latency_ms=10 * n, status_code=None) for n in range(600)]
+    events = events_frame(spark, rows)
+    estimates = rows_of(LatencyModel.fit(events).estimate(events).orderBy("latency_ms"))
+    assert [row[-1] for row in estimates] == sorted({row[-1] for row in estimates})

@@ -52,3 +52,14 @@ def test_each_incident_has_consecutive_places_and_chances_that_add_up(spark, med
         chances = [row["cause_probability"] for row in members]
         assert [row["place"] for row in members] == list(range(1, members[0]["service_count"] + 1))
         assert chances == sorted(chances, reverse=True) and sum(chances) == pytest.approx(1)
+
+
+def test_a_cause_leads_however_long_before_its_ticket_it_began(spark):
+    rows = traffic("cause", -40) + traffic("backlog", -25) + traffic("afterthought", 10)
+    tickets = [("backlog", at(-24), None), ("cause", at(0), at(5)), ("afterthought", at(10), at(20))]
+
+    ranking = rank_root_causes(tickets_frame(spark, tickets), events_frame(spark, rows))
+
+    ranked = records_of(ranking.orderBy("place"))
+    assert [row["service"] for row in ranked] == ["cause", "backlog", "afterthought"]
+    assert at(-40) <= ranked[0]["estimated_start"] < at(-39)

@@ -5,12 +5,15 @@ from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from minutegauge.archive import archived_events
 from minutegauge.functions.times import HOUR, instant_literal
+from minutegauge.models.k_means import k_means
 from minutegauge.models.traffic import hourly_forecast, traffic_clusters
+from minutegauge.schemas import DOUBLE
 from tests.brute_force import grouped
-from tests.building import event, events_frame
+from tests.building import event, events_frame, table
 from tests.comparing import assert_same_rows, rows_of
 
 DAY = datetime(2024, 3, 1)
@@ -76,3 +79,22 @@ def test_equal_rhythms_share_a_cluster_and_different_ones_do_not(spark, rhythms)
     found = traffic_clusters(events_frame(spark, rows))
     pairs = set(rows_of(found.select("peak_hour", "cluster")))
     assert len(pairs) == len({cluster for _, cluster in pairs}) == rhythms
+
+
+def test_the_forecast_also_beats_the_baseline_on_the_day_before(spark, medium_archive):
+    events = archived_events(spark, medium_archive)
+    *_, actual, baseline, forecast = zip(*rows_of(hourly_forecast(events, DAY - timedelta(1), 2)))
+    assert math.dist(forecast, actual) < math.dist(baseline, actual)
+
+
+def test_an_unlucky_start_still_ends_with_every_cluster_in_use_and_at_rest(spark):
+    values = [0.0, 1.0, 2.0, 10.0, 11.0, 30.0, 31.0, 70.0, 70.0, 75.0]
+    points = table(spark, [([value],) for value in values], point=ArrayType(DOUBLE))
+
+    found = k_means(points, "point", 4, start=[[0.0], [900.0], [901.0], [902.0]])
+
+    rows = rows_of(found.select(F.col("point")[0], "cluster", "distance"))
+    centres = [fmean(own) for own in grouped((cluster, x) for x, cluster, _ in rows).values()]
+    assert len(centres) == 4
+    for value, _, distance in rows:
+        assert distance == pytest.approx(min(abs(value - centre) for centre in centres))
