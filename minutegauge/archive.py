@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from minutegauge import schemas
 from minutegauge.operators.cleaning import valid_events
@@ -22,6 +23,7 @@ TABLES = {
     "versioned_lines": schemas.LINES,
     "stored_metrics": schemas.STORED_METRICS,
     "lookup_requests": schemas.LOOKUP_REQUESTS,
+    "lookup_responses": schemas.LOOKUP_RESPONSES,
     "incidents": schemas.INCIDENTS,
 }
 
@@ -53,6 +55,12 @@ def write_lines(lines: DataFrame, folder: str) -> str:
     return folder
 
 
+def write_files(lines: DataFrame, folder: str) -> None:
+    """Like `write_lines`, with a subfolder and a file per `file_name`; only a huge one is split."""
+    by_file = lines.select(F.md5("file_name").alias("file"), "line_text").hint("rebalance", "file")
+    by_file.write.mode("append").partitionBy("file").text(folder)
+
+
 def export_lines(lines: DataFrame) -> str:
     """The path of JSON Lines files that hold `lines`, for a result that reads them lazily."""
     return write_lines(lines, new_folder(lines.sparkSession, "lines"))

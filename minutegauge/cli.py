@@ -1,5 +1,6 @@
 """Starts a job from the command line, for a scheduler or for `spark-submit`."""
 
+import csv
 import inspect
 import json
 import sys
@@ -15,16 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from minutegauge.archive import archive_input
 from minutegauge.catalog import named_queries, parameters_of
 from minutegauge.operators.lookup import InvalidLookup, health, lookup
-from minutegauge.operators.metrics import sort_metrics
 from minutegauge.plans import ingest, landing
 from minutegauge.plans.backfill import CorrectableMetrics
 from minutegauge.plans.history import migrate_metrics
 from minutegauge.plans.incremental import DailyLoads
+from minutegauge.plans.loads import ConflictingLoad
 from minutegauge.plans.refresh import Outputs, RunSummary, raw_layer, refresh
+from minutegauge.plans.repair import RepairableEvents
+from minutegauge.plans.retention import EventStore
 from minutegauge.plans.run_log import logged_run
 from minutegauge.sources.jsonl import PARSE_MODES, read_lines, watch_events
 from minutegauge.sources.stored_metrics import MetricsFormat, read_stored_metrics
-from minutegauge.sources.tables import OutputFormat, TableFormat, write_table
+from minutegauge.sources.tables import OutputFormat, TableFormat, as_flat_text, write_table
 from minutegauge.sources.workspace import tidy_workspace
 from minutegauge.streaming import layers, publishing, running
 from minutegauge.streaming.job import watch_raw_events
@@ -45,7 +48,7 @@ Command = Callable[[SparkSession, Namespace], None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status. A missing input or a bad bound gives 2."""
+    """Run one command and return its exit status. A request that cannot be met gives 2."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command is None:
@@ -55,13 +58,16 @@ def main(argv: Sequence[str] | None = None) -> int:
         unknown = dict(arguments.set).keys() - parameters_of(named_queries()[arguments.name])
         if unknown:
             parser.error(f"{arguments.name} has no parameter {', '.join(sorted(unknown))}")
+    if arguments.command is _watch and arguments.close:
+        if arguments.job != "on-time-metrics" or arguments.every:
+            parser.error("--close needs --job on-time-metrics, without --every")
 
     builder = SparkSession.builder.appName("minutegauge").config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
     try:
         with tidy_workspace(spark):
             arguments.command(spark, arguments)
-    except InvalidLookup as error:
+    except (InvalidLookup, ConflictingLoad) as error:
         print(error, file=sys.stderr)
         return BAD_REQUEST
     except AnalysisException as error:
@@ -84,7 +90,24 @@ def _refresh(spark: SparkSession, arguments: Namespace) -> None:
 
 def _append(spark: SparkSession, arguments: Namespace) -> None:
     """Add one date's load, and revise the minutes that its events touch."""
-    DailyLoads(spark, arguments.root).append(raw_layer(spark, arguments.input), arguments.date)
+    raw = raw_layer(spark, arguments.input)
+    DailyLoads(spark, arguments.root).append(raw, arguments.date, arguments.additional)
+
+
+def _retain(spark: SparkSession, arguments: Namespace) -> None:
+    """Add a load to the store of events, summarise its old dates and merge its small files."""
+    store = EventStore(spark, arguments.root)
+    store.append(raw_layer(spark, arguments.input), arguments.date, arguments.additional)
+    print(json.dumps({"obsolete_folders": store.maintain(arguments.keep_from)}))
+
+
+def _repair(spark: SparkSession, arguments: Namespace) -> None:
+    """Recover quarantined events from cut-off lines and from epoch or day-first times."""
+    events = RepairableEvents(spark, arguments.root)
+    if arguments.load:
+        events.load(raw_layer(spark, arguments.load))
+    else:
+        print(json.dumps({"recovered": events.repair().count()}))
 
 
 def _stream(spark: SparkSession, arguments: Namespace) -> None:
@@ -97,6 +120,8 @@ def _watch(spark: SparkSession, arguments: Namespace) -> None:
     """Run a streaming job on the raw events that arrive in a folder as Parquet files."""
     job = RAW_EVENT_STREAMS[arguments.job](spark, arguments.root)
     job.start(watch_raw_events(spark, arguments.input), arguments.every).awaitTermination()
+    if arguments.close:
+        job.close()
 
 
 def _backfill(spark: SparkSession, arguments: Namespace) -> None:
@@ -144,14 +169,13 @@ def _migrate(spark: SparkSession, arguments: Namespace) -> None:
 
 def _lookup(spark: SparkSession, arguments: Namespace) -> None:
     """Look stored metrics up by service and time range."""
-    stored = read_stored_metrics(spark, arguments.metrics, arguments.format)
-    answer = lookup(stored, arguments.service, arguments.from_ts, arguments.to_ts)
-    _deliver(sort_metrics(answer), arguments)
+    stored = read_stored_metrics(spark, arguments.metrics, arguments.format, arguments.line_breaks)
+    _deliver(lookup(stored, arguments.service, arguments.from_ts, arguments.to_ts), arguments)
 
 
 def _health(spark: SparkSession, arguments: Namespace) -> None:
     """Report how many metric rows are stored."""
-    stored = read_stored_metrics(spark, arguments.metrics, arguments.format)
+    stored = read_stored_metrics(spark, arguments.metrics, arguments.format, arguments.line_breaks)
     print(json.dumps(health(stored).first().asDict()))
 
 
@@ -169,8 +193,12 @@ def _query(spark: SparkSession, arguments: Namespace) -> None:
 def _deliver(rows: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         write_table(rows, arguments.output, arguments.output_format, overwrite=False)
-    else:
+    elif arguments.show:
         rows.show(arguments.show, truncate=False)
+    else:
+        printer = csv.writer(sys.stdout, lineterminator="\n")
+        printer.writerow(rows.columns)
+        printer.writerows(as_flat_text(rows).toLocalIterator())
 
 
 def _print_queries() -> None:
@@ -194,9 +222,18 @@ def _parser() -> ArgumentParser:
     formats.add_argument("--format", choices=get_args(TableFormat), default="csv")
     metrics.add_argument("metrics", help="the stored metrics table")
     metrics.add_argument("--format", choices=get_args(MetricsFormat), default="csv")
+    metrics.add_argument(
+        "--no-line-breaks",
+        dest="line_breaks",
+        action="store_false",
+        help="no CSV value holds one, so several tasks may share a large file",
+    )
+    loads = ArgumentParser(add_help=False)
+    loads.add_argument("--date", type=date.fromisoformat, required=True, help="the load's date")
+    loads.add_argument("--additional", action="store_true", help="it adds to a finished date")
     results.add_argument("--output", help="a new folder for the whole result")
     results.add_argument("--output-format", choices=get_args(OutputFormat), default="parquet")
-    results.add_argument("--show", type=int, default=50, help="rows to print without --output")
+    results.add_argument("--show", type=int, help="preview so many rows, not all of them as CSV")
 
     parser = ArgumentParser(prog="minutegauge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -211,13 +248,20 @@ def _parser() -> ArgumentParser:
     options.add_argument("--malformed", dest="policy", choices=PARSE_MODES, default="keep")
     options.add_argument("--run-log", help="a table to which the run's time and counts are added")
 
-    options = add("append", _append, paths)
-    options.add_argument("--date", type=date.fromisoformat, required=True, help="the load's date")
+    add("append", _append, paths, loads)
+
+    options = add("retain", _retain, paths, loads)
+    options.add_argument("--keep-from", type=date.fromisoformat, required=True, metavar="DATE")
+
+    options = add("repair", _repair)
+    options.add_argument("root", help="the folder of the cleaned events and their quarantine")
+    options.add_argument("--load", metavar="INPUT", help="add these files to them instead")
 
     add("stream", _stream, paths, interval)
 
     options = add("watch", _watch, paths, interval)
     options.add_argument("--job", choices=RAW_EVENT_STREAMS, required=True)
+    options.add_argument("--close", action="store_true", help="then publish the open minutes")
 
     options = add("backfill", _backfill, paths)
     options.add_argument("--initial", action="store_true", help="start the tables from this input")

@@ -70,6 +70,11 @@ def only_valid(tagged: DataFrame) -> DataFrame:
     return tagged.withColumn("event_time", F.explode(time_if_valid)).drop("drop_reason")
 
 
+def only_rejected(tagged: DataFrame) -> DataFrame:
+    """The tagged rows that fail a test, unchanged, with their `drop_reason`."""
+    return tagged.where(F.col("drop_reason").isNotNull()).drop("event_time")
+
+
 def normalize(valid: DataFrame) -> DataFrame:
     """Replace the raw fields by their cleaned values, and add the event's minute as `event_ts`."""
     return valid.withColumns({**cleaned_fields(), "event_ts": floor_time("event_time")})
@@ -87,7 +92,7 @@ def cleaned_layer(events: DataFrame, run_time: datetime | None = None) -> DataFr
 
 def rejected_events(raw: DataFrame) -> DataFrame:
     """The rows that cleaning drops, unchanged, with their `drop_reason`."""
-    return tag_events(raw).where(F.col("drop_reason").isNotNull()).drop("event_time")
+    return only_rejected(tag_events(raw))
 
 
 def drop_counts() -> list[Column]:

@@ -11,7 +11,7 @@ from pyspark.sql.types import TimestampType
 from minutegauge.functions.numbers import decimal_number, round_hundredths, whole_number
 from minutegauge.functions.text import empty_as_null, first_label
 from minutegauge.functions.times import instant_literal, parse_instant, parse_iso_8601
-from minutegauge.schemas import MINUTE_METRICS
+from minutegauge.schemas import MEASURES, MINUTE_METRICS
 from minutegauge.session import require_utc
 from minutegauge.sources.tables import one_row
 
@@ -102,8 +102,17 @@ def lookup(
     from_ts: str | None = None,
     to_ts: str | None = None,
 ) -> DataFrame:
-    """Every stored row that passes the given filters, in display form. Nothing is summed."""
-    return present(filter_time_range(filter_service(metrics, service), from_ts, to_ts))
+    """Every stored row that passes the given filters, in display form. Nothing is summed.
+
+    The rows are ordered by the instant of their time, however it is spelled, then by service, and
+    then by the other columns; nulls and unreadable times come last.
+    """
+    matches = filter_time_range(filter_service(metrics, service), from_ts, to_ts)
+    # Sorting by its origin too lets several tasks share the copies of one row.
+    sort_keys = {"_instant": stored_time(matches), "_origin": F.spark_partition_id()}
+    order = ("_instant", "service", "event_ts", *MEASURES.names, "_origin")
+    answer = present(matches.withColumns(sort_keys))
+    return answer.orderBy(*map(F.asc_nulls_last, order)).drop(*sort_keys)
 
 
 def health(metrics: DataFrame) -> DataFrame:

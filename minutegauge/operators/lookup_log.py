@@ -56,7 +56,7 @@ def lookup_rows(requests: DataFrame, metrics: DataFrame) -> DataFrame:
         .select("request_id", _scope().alias("scope"), "from_time", "to_time")
     )
     stored = present(metrics.withColumns({"scope": _scope(), "time": stored_time(metrics)}))
-    matches = join_intervals(stored, wanted, "scope", "time", "from_time", "to_time")
+    matches = join_intervals(stored, wanted, "scope", "time", "from_time", "to_time", fan_out=True)
     return matches.select("request_id", *MINUTE_METRICS.names)
 
 

@@ -30,8 +30,7 @@ def daily_totals(events: DataFrame) -> DataFrame:
 
 def as_revisable_metrics(totals: DataFrame) -> DataFrame:
     """Minute metrics that keep their totals, so that later events can still be added to them."""
-    derived = {"avg_latency_ms": mean_latency(), "error_rate": error_rate()}
-    return totals.withColumns({**derived, "event_date": F.to_date("event_ts")})
+    return totals.withColumns({"avg_latency_ms": mean_latency(), "error_rate": error_rate()})
 
 
 def as_minute_metrics(totals: DataFrame) -> DataFrame:

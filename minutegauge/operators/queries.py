@@ -14,8 +14,8 @@ from minutegauge.operators import (
     lookup,
     lookup_log,
     metrics,
-    records,
 )
+from minutegauge.scaling.ordering import with_position
 from minutegauge.schemas import EVENTS, METRIC_KEY
 from minutegauge.sources.stored_metrics import read_stored_metrics
 from minutegauge.sources.tables import store_table
@@ -155,6 +155,13 @@ def query_metrics(
     return lookup.lookup(_metrics_csv(spark, archive), service, from_ts, to_ts)
 
 
+def lookup_in_time_order(
+    spark: SparkSession, archive: str, *, service: str = "", from_ts: str = "", to_ts: str = ""
+) -> DataFrame:
+    """A lookup's whole answer, numbered in order of time and service however times are spelled."""
+    return with_position(lookup.lookup(_metrics_csv(spark, archive), service, from_ts, to_ts))
+
+
 def metrics_health(spark: SparkSession, archive: str) -> DataFrame:
     """The health check: how many rows the metrics CSV holds."""
     return lookup.health(_metrics_csv(spark, archive))
@@ -194,8 +201,7 @@ def dedup_minute_metrics(spark: SparkSession, archive: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, archive: str) -> DataFrame:
     """The fields and JSON types that senders used on each day, flagged if new or undeclared."""
-    lines = archived(spark, archive, "event_lines")
-    return field_types.schema_drift(records.variant_records(lines))
+    return field_types.schema_drift(archived(spark, archive, "event_lines"))
 
 
 def _before_and_after(raw: DataFrame, *fields: str) -> DataFrame:

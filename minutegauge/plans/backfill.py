@@ -22,6 +22,7 @@ from minutegauge.schemas import (
 )
 from minutegauge.session import configure
 from minutegauge.sources.batch_tables import BatchTable, KeyedTable
+from minutegauge.sources.stored_metrics import keyed_metrics
 from minutegauge.sources.workspace import materialized
 
 RESTATEMENTS = columns(
@@ -70,7 +71,7 @@ class CorrectableMetrics(CorrectableEvents):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.metrics = KeyedTable(spark, f"{root}/minute_metrics", REVISABLE_METRICS, METRIC_KEY)
+        self.metrics = keyed_metrics(spark, f"{root}/minute_metrics", REVISABLE_METRICS)
         self.restatements = BatchTable(spark, f"{root}/restatements", RESTATEMENTS)
 
     def load(self, raw: DataFrame) -> None:
@@ -86,9 +87,9 @@ class CorrectableMetrics(CorrectableEvents):
     def _apply(self, event_changes: DataFrame, batch: int) -> None:
         with materialized(event_changes) as changed_events:
             super()._apply(changed_events, batch)
-            totals = changes.add_to_stored_totals(
-                changes.totals_difference(changed_events), self.metrics.read(before=batch)
-            )
+            difference = changes.totals_difference(changed_events)
+            stored = self.metrics.read_dates_of(difference, before=batch)
+            totals = changes.add_to_stored_totals(difference, stored)
             restated = as_revisable_metrics(totals).withColumn(
                 "change_type", changes.metric_change_type()
             )

@@ -17,21 +17,27 @@ from minutegauge.sources.workspace import materialized
 WIDE_METRICS = columns(MINUTE_METRICS, latency_count=LONG, max_latency_ms=INT)
 
 
-def append_compatible(table: BatchTable, rows: DataFrame) -> None:
-    """Append rows that have some or all of the table's columns. Any other change is refused."""
+def append_compatible(table: BatchTable, rows: DataFrame, batch: int | None = None) -> None:
+    """Append rows that have some or all of the table's columns. Any other change is refused.
+
+    They become the next batch, or else the given one unless that is complete.
+    """
     declared = {field.name: field.dataType for field in table.schema}
     misfits = [field.name for field in rows.schema if declared.get(field.name) != field.dataType]
     if misfits:
         raise ValueError(f"{table.path} has no such columns of these types: {', '.join(misfits)}")
-    table.write(rows, table.latest() + 1)
+    table.append(rows, table.latest() + 1 if batch is None else batch)
 
 
-def append_by_version(table: BatchTable, events: DataFrame) -> None:
-    """Append versioned events as two batches, each with only the columns that its versions have."""
+def append_by_version(table: BatchTable, events: DataFrame, load: int = 0) -> None:
+    """Append versioned events as two batches, each with only the columns that its versions have.
+
+    Loads are numbered from 0. Running one again adds only what it had not yet stored.
+    """
     has_new_fields = F.col("schema_version") >= 3
     with materialized(events) as rows:
-        append_compatible(table, rows.where(~has_new_fields).drop(*VERSION_3_FIELDS))
-        append_compatible(table, rows.where(has_new_fields))
+        append_compatible(table, rows.where(~has_new_fields).drop(*VERSION_3_FIELDS), 2 * load)
+        append_compatible(table, rows.where(has_new_fields), 2 * load + 1)
 
 
 def wide_metrics_table(spark: SparkSession, path: str) -> BatchTable:

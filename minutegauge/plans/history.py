@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from minutegauge.operators.history import sound_metrics, unsound_rows
 from minutegauge.schemas import METRIC_KEY, MINUTE_METRICS
-from minutegauge.session import configure
 from minutegauge.sources.batch_tables import KeyedTable
-from minutegauge.sources.stored_metrics import read_stored_metrics
+from minutegauge.sources.stored_metrics import keyed_metrics, read_stored_metrics
 from minutegauge.sources.tables import store_table, write_table
+from minutegauge.sources.workspace import materialized
 
 
 def migrate_metrics(spark: SparkSession, csv_path: str, output_root: str) -> DataFrame:
@@ -25,7 +25,7 @@ def migrate_metrics(spark: SparkSession, csv_path: str, output_root: str) -> Dat
 
 def metrics_history(spark: SparkSession, path: str) -> KeyedTable:
     """The table of minute metrics at `path` into which fresh ones are merged."""
-    return KeyedTable(configure(spark), path, MINUTE_METRICS, METRIC_KEY)
+    return keyed_metrics(spark, path)
 
 
 def merge_metrics(history: KeyedTable, fresh: DataFrame) -> DataFrame:
@@ -35,8 +35,10 @@ def merge_metrics(history: KeyedTable, fresh: DataFrame) -> DataFrame:
     `origin` says what the merge did: replaced, inserted or kept.
     """
     batch = history.next_batch()
-    known = history.read().select(*METRIC_KEY, F.lit("replaced").alias("change_type"))
-    changes = fresh.join(known, list(METRIC_KEY), "left").fillna("inserted", "change_type")
-    history.upsert(changes, batch)
+    with materialized(fresh) as rows:
+        known = history.read_dates_of(rows).select(*METRIC_KEY)
+        known = known.withColumn("change_type", F.lit("replaced"))
+        changes = rows.join(known, list(METRIC_KEY), "left").fillna("inserted", "change_type")
+        history.upsert(changes, batch)
     origin = F.coalesce("change_type", F.lit("kept")).alias("origin")
     return history.read_after(batch).select(*MINUTE_METRICS.names, origin)

@@ -1,33 +1,25 @@
 """Appending loads instead of overwriting, with metrics that stay right when events come late."""
 
-import logging
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutegauge.functions.times import DAY, add_minutes, date_literal, instant_literal
+from minutegauge.functions.times import date_literal
 from minutegauge.operators.changes import add_to_stored_totals
 from minutegauge.operators.cleaning import cleaned_layer, valid_events
 from minutegauge.operators.metrics import as_revisable_metrics, minute_totals
+from minutegauge.plans.loads import fingerprint, is_new_load
 from minutegauge.schemas import (
     CLEANED_EVENTS,
     DATE,
     LONG,
-    METRIC_KEY,
     MINUTE_METRICS,
     REVISABLE_METRICS,
     columns,
 )
-from minutegauge.session import configure, reading_in_slices
-from minutegauge.sources.batch_tables import BatchTable, KeyedTable
-from minutegauge.sources.tables import one_row
-
-_log = logging.getLogger(__name__)
-
-# A batch that touches more dates than this reads the stored metrics of all dates.
-_MOST_DATES_TO_LIST = 1000
+from minutegauge.sources.batch_tables import BatchTable, KeyedTable, Ledger
+from minutegauge.sources.stored_metrics import keyed_metrics
 
 
 class DailyLoads:
@@ -35,33 +27,33 @@ class DailyLoads:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         metrics = columns(REVISABLE_METRICS, batch_count=LONG, last_batch=DATE)
-        self.spark = configure(spark)
         self.cleaned_events = BatchTable(spark, f"{root}/cleaned_events", CLEANED_EVENTS)
-        self.metrics = KeyedTable(spark, f"{root}/minute_metrics", metrics, METRIC_KEY)
-        self.done = BatchTable(spark, f"{root}/loads_done", columns(batch_date=DATE))
+        self.metrics = keyed_metrics(spark, f"{root}/minute_metrics", metrics)
+        self._done = Ledger(spark, f"{root}/loads_done")
 
-    def append(self, raw: DataFrame, batch_date: date) -> None:
+    def append(self, raw: DataFrame, batch_date: date, additional: bool = False) -> None:
         """Add a date's raw events and revise the minutes that they touch, unless that is done.
 
-        The load is recorded last. Until then it keeps its revision number, and repeating it starts
-        from the metrics as they were before that revision, so nothing is counted twice.
+        Different events for a finished date are refused unless they are `additional`. The load is
+        recorded last. Until then it keeps its batch number, and repeating it starts from the
+        metrics as they were before that batch, so nothing is counted twice.
         """
-        batch = int(batch_date.strftime("%Y%m%d"))
-        finished = self.done.batches()
-        if batch in finished:
-            _log.warning("the load of %s was appended before and is skipped", batch_date)
+        last, loads = self._done.latest()
+        batch, known = last + 1, loads.setdefault(batch_date.isoformat(), [])
+        offered = cleaned_layer(valid_events(raw))
+        if not is_new_load(offered, batch_date, known, additional):
             return
-        revision = len(finished)
-        events = self.cleaned_events.append(cleaned_layer(valid_events(raw)), batch)
-        this_date = date_literal(batch_date)
-        revised = revised_metrics(self.metrics, events, revision).withColumns(
+        self.cleaned_events.write(offered, batch)
+        events = self.cleaned_events.read([batch])
+        revised = revised_metrics(self.metrics, events, batch).withColumns(
             {
                 "batch_count": F.zeroifnull("old.batch_count") + 1,
-                "last_batch": F.greatest("old.last_batch", this_date),
+                "last_batch": F.greatest("old.last_batch", date_literal(batch_date)),
             }
         )
-        self.metrics.upsert(revised, revision)
-        self.done.write(one_row(self.spark, this_date.alias("batch_date")), batch)
+        self.metrics.upsert(revised, batch)
+        known.append(fingerprint(events))
+        self._done.write(batch, loads)
 
     def result(self) -> DataFrame:
         """The minute metrics, with how many loads gave each row an event and the latest of them."""
@@ -73,22 +65,5 @@ def revised_metrics(metrics: KeyedTable, events: DataFrame, batch: int) -> DataF
 
     Earlier events are not read again, and of the stored metrics only the touched dates are.
     """
-    stored = metrics.read(before=batch)
-    days = events.select(F.to_date("event_ts")).distinct()
-    touched = [day for (day,) in days.head(_MOST_DATES_TO_LIST + 1)]
-    if len(touched) <= _MOST_DATES_TO_LIST:
-        stored = stored.where(F.col("event_date").isin(list(map(date_literal, touched))))
+    stored = metrics.read_dates_of(events, before=batch)
     return as_revisable_metrics(add_to_stored_totals(minute_totals(events), stored))
-
-
-def for_each_load(raw: DataFrame, run: Callable[[DataFrame, date], object]) -> None:
-    """Call `run` with the rows of each ingestion date, oldest first.
-
-    Only the distinct dates are collected, and each date's range is pushed down to the scan.
-    """
-    ingested = F.col("extracted_ts")
-    dates = sorted(day for (day,) in raw.select(F.to_date(ingested)).distinct().collect())
-    with reading_in_slices(raw.sparkSession, len(dates)):
-        for day in dates:
-            midnight = instant_literal(day)
-            run(raw.where((ingested >= midnight) & (ingested < add_minutes(midnight, DAY))), day)

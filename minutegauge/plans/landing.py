@@ -25,26 +25,23 @@ def land_lines(lines: DataFrame, store: str) -> None:
     A record that the store already holds for that hour, file and line is left out. Landing files
     again therefore changes nothing, and a run that stopped halfway is completed by the next.
     """
-    spark = configure(lines.sparkSession)
+    configure(lines.sparkSession)
     raw = text_records(lines).drop("line_text").withColumnRenamed("landed_at", "extracted_ts")
-    new = _with_folders(raw)
-    if exists(spark, store):
-        arrivals = F.min("landed_at").cast("string"), F.max("landed_at").cast("string")
-        first, last = lines.agg(*arrivals).first()
-        if first is None:
-            return
-        landed = _folders_between(read_store(spark, store), first, last)
-        new = new.join(landed, _RECORD_KEY, "left_anti")
-    _append(new, store)
+    new, landed = _with_folders(raw), _landed_meanwhile(lines, "landed_at", store)
+    _append(new if landed is None else new.join(landed, _RECORD_KEY, "left_anti"), store)
 
 
 def land_raw(raw: DataFrame, store: str) -> None:
     """Add raw events to the store under the hour of their `extracted_ts`.
 
-    They have no origin by which to recognise them, so landing them twice stores them twice.
+    They have no origin, so they are recognised by their fields and that time: a row is left out
+    as often as the store holds it already. Landing them again changes nothing.
     """
     configure(raw.sparkSession)
-    _append(_with_folders(raw), store)
+    new, landed = raw.select(*RAW_EVENTS.names), _landed_meanwhile(raw, "extracted_ts", store)
+    if landed is not None:
+        new = new.exceptAll(landed.select(*RAW_EVENTS.names))
+    _append(_with_folders(new), store)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -83,6 +80,14 @@ def store_contents(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+def _landed_meanwhile(rows: DataFrame, arrival: str, store: str) -> DataFrame | None:
+    """What the store holds for the hours over which `rows` arrived; None if that is nothing."""
+    if not exists(rows.sparkSession, store):
+        return None
+    first, last = rows.agg(F.min(arrival).cast("string"), F.max(arrival).cast("string")).first()
+    return _folders_between(read_store(rows.sparkSession, store), first, last) if first else None
+
+
 def _with_folders(raw: DataFrame) -> DataFrame:
     return raw.withColumns(
         {"ingest_date": F.to_date("extracted_ts"), "ingest_hour": F.hour("extracted_ts")}

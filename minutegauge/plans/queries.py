@@ -3,6 +3,7 @@
 from datetime import date
 from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,23 +14,29 @@ from minutegauge.archive import (
     export_metrics_csv,
     exported_lines,
 )
+from minutegauge.functions.times import instant_literal
 from minutegauge.operators import field_types, lookup, records, versions
 from minutegauge.operators.history import sound_metrics
 from minutegauge.operators.metrics import minute_metrics
 from minutegauge.plans import backfill, evolution, history, incremental, ingest, landing
+from minutegauge.plans.loads import for_each_load
 from minutegauge.plans.refresh import Outputs, raw_layer, reconcile, refresh, refresh_from_raw
+from minutegauge.plans.repair import RepairableEvents
+from minutegauge.plans.retention import EventStore
 from minutegauge.plans.run_log import logged_run, read_run_log
-from minutegauge.schemas import MEASURES
+from minutegauge.schemas import DROP_REASONS, MEASURES
 from minutegauge.sources.batch_tables import BatchTable
-from minutegauge.sources.jsonl import read_events
+from minutegauge.sources.jsonl import MalformedPolicy, is_malformed_input, read_events
 from minutegauge.sources.stored_metrics import read_stored_metrics
 from minutegauge.sources.tables import TableFormat
-from minutegauge.sources.workspace import new_folder
+from minutegauge.sources.workspace import materialize, new_folder
 
 # Default parameters.
 LOOKUP_FROM = "2024-02-28T12:00:00"
 REPLAY_START = "2024-02-28T06:00:00Z"
 REPLAY_END = "2024-02-29T18:00:00Z"
+FIRST_RUN_UNTIL = "2024-02-29T00:00:00Z"
+KEEP_EVENTS_FROM = "2024-02-29"
 
 
 def batch_refresh(spark: SparkSession, archive: str) -> DataFrame:
@@ -70,6 +77,18 @@ def refresh_then_lookup(
     return lookup.lookup(_refreshed_metrics(spark, archive), service, from_ts, to_ts)
 
 
+def refresh_survives_failure(
+    spark: SparkSession, archive: str, *, first_run_until: str = FIRST_RUN_UNTIL
+) -> DataFrame:
+    """What readers find after each of three refreshes of one root, the second of them strict."""
+    lines, outputs = _lines(spark, archive), Outputs(new_folder(spark, "refresh"))
+    early = lines.where(F.col("landed_at") < instant_literal(first_run_until))
+    with exported_lines(early) as first_files, exported_lines(lines) as all_files:
+        runs = [(first_files, "keep"), (all_files, "fail"), (all_files, "keep")]
+        reports = [_attempted(spark, outputs, number, *run) for number, run in enumerate(runs, 1)]
+    return reduce(DataFrame.union, reports)
+
+
 def run_summary(spark: SparkSession, archive: str) -> DataFrame:
     """The counts that reconcile a refresh which starts from the raw layer."""
     outputs = Outputs(new_folder(spark, "refresh"), "parquet")
@@ -85,17 +104,34 @@ def run_log(spark: SparkSession, archive: str) -> DataFrame:
         run = partial(refresh_from_raw, raw, Outputs(f"{root}/{day}", "parquet"))
         logged_run(spark, f"{root}/run_log", run, day)
 
-    incremental.for_each_load(archived(spark, archive), refresh_and_log)
+    for_each_load(archived(spark, archive), refresh_and_log)
     return read_run_log(spark, f"{root}/run_log")
 
 
 def append_refresh(spark: SparkSession, archive: str) -> DataFrame:
     """The minute metrics after each date's load is appended, with the loads behind each row."""
     loads = incremental.DailyLoads(spark, new_folder(spark, "daily-loads"))
-    incremental.for_each_load(archived(spark, archive), loads.append)
+    for_each_load(archived(spark, archive), loads.append)
     return loads.result()
 
 
+def repair_rejected_events(spark: SparkSession, archive: str) -> DataFrame:
+    """The events that a repair of the quarantine recovers and adds to the cleaned layer."""
+    events = RepairableEvents(spark, new_folder(spark, "repair"))
+    events.load(archived(spark, archive))
+    return events.repair().drop("timestamp")
+
+
+def expire_and_compact_events(
+    spark: SparkSession, archive: str, *, keep_from: str = KEEP_EVENTS_FROM
+) -> DataFrame:
+    """Each date's and service's measures from a store whose old events have become totals."""
+    store = EventStore(spark, new_folder(spark, "event-store"))
+    for_each_load(archived(spark, archive), store.append)
+    store.maintain(date.fromisoformat(keep_from))
+    return store.daily_report()
+
+
 def bronze_ingest(spark: SparkSession, archive: str) -> DataFrame:
     """The raw layer, malformed lines included, as it is stored in CSV."""
     with exported_lines(_lines(spark, archive)) as files:
@@ -217,5 +253,29 @@ def _refreshed(spark: SparkSession, archive: str, table_format: TableFormat) ->
     return outputs
 
 
+def _attempted(
+    spark: SparkSession, outputs: Outputs, number: int, files: str, policy: MalformedPolicy
+) -> DataFrame:
+    """Refresh, and note what is served right afterwards. Only malformed input may fail the run."""
+    status = "succeeded"
+    try:
+        refresh(spark, files, outputs.root, malformed=policy)
+    except Py4JJavaError as error:
+        if not is_malformed_input(error):
+            raise
+        status = "failed"
+    answer = lookup.lookup(read_stored_metrics(spark, outputs.path("aggregated_metrics")))
+    served = reconcile(spark, outputs).select(
+        F.lit(number).alias("run_no"),
+        F.lit(status).alias("status"),
+        "raw_count",
+        "clean_count",
+        sum(map(F.col, DROP_REASONS)).alias("dropped_count"),
+        F.col("metric_count").alias("metrics_rows"),
+        answer.agg(F.zeroifnull(F.sum("request_count"))).scalar().alias("served_requests"),
+    )
+    return materialize(served)
+
+
 def _refreshed_metrics(spark: SparkSession, archive: str) -> DataFrame:
     return read_stored_metrics(spark, _refreshed(spark, archive, "csv").path("aggregated_metrics"))

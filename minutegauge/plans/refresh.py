@@ -1,7 +1,9 @@
 """The full refresh: JSON Lines files to raw events, cleaned events, drop report and metrics."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,7 +14,8 @@ from minutegauge import schemas
 from minutegauge.operators import cleaning
 from minutegauge.operators.metrics import minute_metrics, sort_metrics
 from minutegauge.sources.jsonl import MalformedPolicy, read_events
-from minutegauge.sources.tables import TableFormat, one_row, read_table, store_table
+from minutegauge.sources.replacing import replacing
+from minutegauge.sources.tables import TableFormat, one_row, read_table, write_table
 
 _log = logging.getLogger(__name__)
 
@@ -31,14 +34,22 @@ class Outputs:
 
     root: str
     table_format: TableFormat = "csv"
+    drafts: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def path(self, table: str) -> str:
         """The folder of a table."""
-        return f"{self.root}/{LAYERS[table][0]}/{table}"
+        return self.drafts.get(table) or f"{self.root}/{LAYERS[table][0]}/{table}"
+
+    @contextmanager
+    def replacing(self, spark: SparkSession, *tables: str) -> Iterator["Outputs"]:
+        """Outputs whose `tables` replace these only if the block completes all of them."""
+        with replacing(spark, *map(self.path, tables)) as drafts:
+            yield replace(self, drafts=dict(zip(tables, drafts)))
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return it as it is stored."""
-        return store_table(rows, self.path(table), self.table_format)
+        write_table(rows, self.path(table), self.table_format, overwrite=table not in self.drafts)
+        return read_table(rows.sparkSession, self.path(table), rows.schema, self.table_format)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A stored table, typed."""
@@ -71,11 +82,12 @@ def refresh(
     """Replace all four tables under `output_root` from the JSON Lines files at `input_path`.
 
     The JSON is parsed once: each later table is made from the one stored before it. A missing
-    input fails before anything is written. `run_time` fixes the audit stamps.
+    input fails before anything is written. Readers find the old tables until all the new ones are
+    complete, and after a failure. `run_time` fixes the audit stamps.
     """
-    outputs = Outputs(output_root, table_format)
-    raw = outputs.store("raw_events", raw_layer(spark, input_path, malformed, run_time=run_time))
-    return refresh_from_raw(raw, outputs, run_time)
+    records = raw_layer(spark, input_path, malformed, run_time=run_time)
+    with Outputs(output_root, table_format).replacing(spark, *LAYERS) as drafts:
+        return _store_silver(drafts.store("raw_events", records), drafts, run_time)
 
 
 def raw_layer(
@@ -96,6 +108,12 @@ def refresh_from_raw(
     raw: DataFrame, outputs: Outputs, run_time: datetime | None = None
 ) -> RunSummary:
     """Replace the cleaned events, the drop report and the metrics, in one pass over `raw`."""
+    silver = [table for table, (layer, _) in LAYERS.items() if layer == "silver"]
+    with outputs.replacing(raw.sparkSession, *silver) as drafts:
+        return _store_silver(raw, drafts, run_time)
+
+
+def _store_silver(raw: DataFrame, outputs: Outputs, run_time: datetime | None) -> RunSummary:
     validation, aggregation = Observation(), Observation()
     tagged = cleaning.tag_events(raw).observe(
         validation, F.count("*").alias("raw_count"), *cleaning.drop_counts()

@@ -5,12 +5,11 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import minutegauge
+from minutegauge.shipping import ship_library
 
 _ROWS_PER_BATCH = 10_000
 
@@ -36,8 +35,7 @@ def fold_in_order(rows: DataFrame, order: Column, fold: Fold, schema: StructType
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    # The fold travels with the task, so the executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(minutegauge)
+    ship_library()
     key_column = rows.columns[0]
     in_order = rows.repartition(key_column).sortWithinPartitions(key_column, order)
     return in_order.mapInArrow(fold_partition, schema)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from minutegauge.scaling.ordering import spread_out
+
 _BROADCAST_BYTES = 16 * 2**20
 _BYTES_PER_COLUMN = 16
 
@@ -19,6 +21,7 @@ def join_intervals(
     end: str,
     wide_from_hours: int = 1000,
     broadcast_bytes: int = _BROADCAST_BYTES,
+    fan_out: bool = False,
 ) -> DataFrame:
     """Pair each point with every interval of its `key` for which start <= time <= end.
 
@@ -31,7 +34,8 @@ def join_intervals(
     cells instead, over which the points are dealt out by hour.
 
     The intervals are measured first. Few enough are broadcast, which spares the points a shuffle,
-    and more are joined by sorting.
+    and more are joined by sorting. Say `fan_out` if a point may match very many intervals: the
+    points are then spread over all tasks before a broadcast join multiplies them.
     """
     first, last = _hour_number(start), _hour_number(end)
     wide_cells = F.sequence(F.lit(_WIDE_CELLS[0]), F.lit(_WIDE_CELLS[-1]))
@@ -49,12 +53,11 @@ def join_intervals(
     wide_cell = F.pmod(F.zeroifnull(hour), F.lit(len(_WIDE_CELLS))) + _WIDE_CELLS[0]
     after_start = F.col(start).isNull() | (F.col(time) >= F.col(start))
     before_end = F.col(end).isNull() | (F.col(time) <= F.col(end))
-    return (
-        points.withColumn("_cell", F.explode(F.array(hour, wide_cell)) if has_wide else hour)
-        .join(placed.hint(strategy), [key, "_cell"])
-        .where(after_start & before_end)
-        .drop("_cell")
-    )
+    points = points.withColumn("_cell", F.explode(F.array(hour, wide_cell)) if has_wide else hour)
+    if fan_out and strategy == "broadcast":
+        points = spread_out(points, key, "_cell")
+    matches = points.join(placed.hint(strategy), [key, "_cell"])
+    return matches.where(after_start & before_end).drop("_cell")
 
 
 def _hour_number(instant: str) -> Column:

@@ -1,6 +1,7 @@
 """Column names and types of the tables that the jobs read and store."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
@@ -81,13 +83,12 @@ MEASURES = columns(request_count=LONG, avg_latency_ms=DOUBLE, status_count=LONG,
 METRIC_KEY = ("event_ts", "service")
 MINUTE_TOTALS = columns(columns(event_ts=INSTANT, service=TEXT), TOTALS)
 MINUTE_METRICS = columns(columns(event_ts=INSTANT, service=TEXT), MEASURES)
-REVISABLE_METRICS = columns(
-    MINUTE_TOTALS, avg_latency_ms=DOUBLE, error_rate=DOUBLE, event_date=DATE
-)
+REVISABLE_METRICS = columns(MINUTE_TOTALS, avg_latency_ms=DOUBLE, error_rate=DOUBLE)
 STORED_METRICS = text_columns(*MINUTE_METRICS.names)
 
 LINES = columns(file_name=TEXT, line_no=LONG, landed_at=INSTANT, line_text=TEXT)
 LOOKUP_REQUESTS = columns(
     request_id=LONG, requested_at=INSTANT, service=TEXT, from_ts=TEXT, to_ts=TEXT
 )
+LOOKUP_RESPONSES = columns(request_id=LONG, responded_at=INSTANT, status_code=INT, duration_ms=INT)
 INCIDENTS = columns(incident_id=LONG, service=TEXT, started_at=INSTANT, ended_at=INSTANT)

@@ -1,12 +1,13 @@
 """Parquet tables that change by numbered batches, so that a stopped job can simply run again.
 
 Each batch is one ordinary Spark write to a folder of its own, `batch=<number>`. Readers take only
-the folders that Spark has marked as complete, and so see all of a batch or none of it. A table has
-one writer at a time.
+what Spark has marked as complete, and so see all of a batch or none of it. A table has one writer
+at a time, which finishes a batch before it starts a later one.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, field
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,37 +16,60 @@ from pyspark.sql.types import StructType
 
 from minutegauge.schemas import LONG, TEXT, columns
 from minutegauge.session import configure
-from minutegauge.sources.files import entry_names, exists
+from minutegauge.sources import files
 from minutegauge.sources.tables import empty_table
 
-_BATCH_PREFIX = "batch="
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# The one "day" of a table that is not divided by date.
+_UNDATED = ""
+
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table that grows by whole batches. Columns that a batch lacks read as null."""
+    """A table that grows by whole batches. Columns that a batch lacks read as null.
+
+    With `dated_by`, a batch has a folder for each date of that column, `day=<date>`.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    dated_by: str | None = None
+    written: set[int] = field(default_factory=set, init=False, compare=False)
 
     def has(self, batch: int) -> bool:
         """Whether this batch is complete."""
-        return exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
+        return files.exists(self.spark, f"{self.folder(batch)}/_SUCCESS")
+
+    def latest(self) -> int:
+        """The number of the last complete batch; -1 if there is none."""
+        return next(filter(self.has, reversed(self.started())), -1)
 
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        return list(filter(self.has, self._started()))
+    def started(self) -> list[int]:
+        """The numbers of all batches, complete or not, ascending."""
+        return sorted(map(int, files.entry_names(self.spark, self.path, "batch=")))
 
-    def latest(self, before: int | None = None) -> int:
-        """The number of the last complete batch, or of the last before a given one; -1 if none."""
-        earlier = [batch for batch in self._started() if before is None or batch < before]
-        return next(filter(self.has, reversed(earlier)), -1)
+    def days(self, batch: int) -> list[str]:
+        """The dates that have a folder in this batch."""
+        if not self.dated_by:
+            return [_UNDATED]
+        return files.entry_names(self.spark, self.folder(batch), "day=")
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store `rows` as this batch, in place of any earlier attempt at it."""
-        rows.write.options(**_MARK_COMPLETE).mode("overwrite").parquet(self._folder(batch))
+    def folder(self, batch: int, day: str = _UNDATED) -> str:
+        """The path of a batch, or of one of its dates."""
+        return f"{self.path}/batch={batch}" + (f"/day={day}" if day else "")
+
+    def write(self, rows: DataFrame, batch: int, merge_files: bool = False) -> None:
+        """Store `rows` as this batch, in place of any earlier attempt at it.
+
+        `merge_files` spends a shuffle on giving each date few and evenly large files.
+        """
+        folders = ["day"] if self.dated_by else []
+        rows = rows.withColumns({name: F.to_date(self.dated_by) for name in folders})
+        writer = (rows.hint("rebalance", *folders) if merge_files else rows).write
+        writer.options(**_MARK_COMPLETE).parquet(self.folder(batch), "overwrite", folders)
+        self.written.add(batch)
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store `rows` as this batch unless it is complete already; return the stored batch."""
@@ -55,57 +79,98 @@ class BatchTable:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
-        return self.read_numbered(self.batches() if batches is None else batches).drop("batch")
+        if batches is None:
+            return self.read_since(0)
+        return self.read_parts((batch, _UNDATED) for batch in batches).drop("batch")
 
-    def read_numbered(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its number in `batch`."""
+    def read_since(self, first: int) -> DataFrame:
+        """The complete batches from `first` on. Only the last needs to be checked for that."""
+        last = self.latest()
+        rows = self._scan([self.path] if last >= first else [])
+        return rows.where(F.col("batch").between(first, last)).drop("batch")
+
+    def read_parts(self, parts: Iterable[tuple[int, str]]) -> DataFrame:
+        """The rows of these pairs of batch and date, each with its number in `batch`."""
+        return self._scan([self.folder(*part) for part in parts])
+
+    def release(self, batch: int, kept_days: Collection[str] = ()) -> list[str]:
+        """Say that a batch is read no more, but for `kept_days`.
+
+        What this object wrote itself is removed. Folders of earlier runs stay, and are returned.
+        """
+        unread = [day for day in self.days(batch) if day not in kept_days]
+        folders = [self.folder(batch, day) for day in (unread if kept_days else [_UNDATED])]
+        if batch not in self.written:
+            return folders
+        for folder in folders:
+            file_system, location = files.hadoop_path(self.spark, folder)
+            file_system.delete(location, True)
+        if not kept_days:
+            self.written.remove(batch)
+        return []
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         schema = columns(self.schema, batch=LONG)
-        if not batches:
+        if not folders:
             return empty_table(self.spark, schema)
         reader = configure(self.spark).read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
+        return reader.parquet(*folders).select(*schema.names)
 
-    def _started(self) -> list[int]:
-        names = entry_names(self.spark, self.path)
-        folders = [name for name in names if name.startswith(_BATCH_PREFIX)]
-        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in folders)
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/{_BATCH_PREFIX}{batch}"
+@dataclass(frozen=True)
+class Ledger:
+    """Small numbered notes of what a table consists of. Writing one is what makes a step count."""
+
+    spark: SparkSession
+    path: str
+
+    def write(self, number: int, note: dict) -> None:
+        """Add the note of a step whose data is complete."""
+        files.write_small_file(self.spark, f"{self.path}/note-{number}", json.dumps(note).encode())
+
+    def latest(self, before: int | None = None) -> tuple[int, dict]:
+        """The last note and its number, or the last before a given one; -1 and nothing if none."""
+        numbers = map(int, files.entry_names(self.spark, self.path, "note-"))
+        last = max((n for n in numbers if before is None or n < before), default=-1)
+        if last < 0:
+            return last, {}
+        return last, json.loads(files.read_small_file(self.spark, f"{self.path}/note-{last}"))
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per non-null key: a snapshot and the batches of changes since then.
 
-    An upsert writes only the rows that change, however large the table is and wherever late
-    events fall in it. Every `compact_after` batches the changes are folded into a new snapshot,
-    which keeps reads short. Superseded folders are left to the storage's retention rules.
+    An upsert writes only the rows that change. Every `compact_after` batches the changes are
+    folded into the snapshot, which keeps reads short. With `dated_by`, a time that is part of the
+    key, both are kept by date: a batch then opens and compacts only the dates that it touches.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    key: Sequence[str]
-    compact_after: int = 32
-
-    @property
-    def _snapshots(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.path}/snapshots", self.schema)
-
-    @property
-    def _changes(self) -> BatchTable:
-        schema = columns(self.schema, change_type=TEXT)
-        return BatchTable(self.spark, f"{self.path}/changes", schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        dated_by: str | None = None,
+        compact_after: int = 32,
+    ) -> None:
+        self.path, self.schema, self.key = path, schema, list(key)
+        self.dated_by, self.compact_after = dated_by, compact_after
+        with_type = columns(schema, change_type=TEXT)
+        self._changes = BatchTable(spark, f"{path}/changes", with_type, dated_by)
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema, dated_by)
+        # For each date, the batch of `_snapshots` that holds it.
+        self._homes = Ledger(spark, f"{path}/homes")
 
     def next_batch(self) -> int:
         """The number that follows the last complete snapshot or batch of changes."""
-        snapshot, pending = self._parts(before=None)
-        return max(snapshot + pending, default=-1) + 1
+        snapshot, _, pending = self._state()
+        return snapshot + len(pending) + 1
 
     def replace(self, rows: DataFrame, batch: int) -> None:
-        """Make `rows` the whole table."""
-        self._snapshots.write(rows.select(*self.schema.names), batch)
+        """Make `rows` the whole table, unless a first attempt at this batch has done so."""
+        if self._homes.latest()[0] != batch:
+            self._write_snapshot(rows, batch, {}, merge_files=bool(self.dated_by))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Add or replace the keys of `rows`, or remove those whose `change_type` is 'deleted'.
@@ -113,12 +178,12 @@ class KeyedTable:
         `batch` must be the next one, or the latest, whose first attempt is then replaced. Any
         other number means that the job's saved progress does not belong to this table.
         """
-        snapshot, pending = self._parts(before=None)
-        expected = max(snapshot + pending, default=-1) + 1
+        snapshot, homes, pending = self._state()
+        expected = snapshot + len(pending) + 1
         if batch not in (expected, *pending[-1:]):
             raise ValueError(f"the next batch of {self.path} is {expected}, not {batch}")
         if batch == expected and len(pending) >= self.compact_after:
-            self._snapshots.write(self.read(), pending[-1])
+            self._compact(snapshot, homes, pending)
         if "change_type" not in rows.columns:
             rows = rows.withColumn("change_type", F.lit("upserted"))
         self._changes.write(rows.select(*self._changes.schema.names), batch)
@@ -127,25 +192,49 @@ class KeyedTable:
         """The table now, or as it was before a batch."""
         return self._current_rows(before).select(*self.schema.names)
 
+    def read_dates_of(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, for only the dates that occur in `rows`, which are scanned to find them."""
+        days = rows.select(F.to_date(self.dated_by).cast("string")).distinct().collect()
+        return self._current_rows(before, {day for (day,) in days}).select(*self.schema.names)
+
     def read_after(self, batch: int) -> DataFrame:
         """The table as its latest batch left it, with a `change_type` on the rows that it wrote."""
         change_type = F.when(F.col("batch") == batch, F.col("change_type")).alias("change_type")
         return self._current_rows(batch + 1).select(*self.schema.names, change_type)
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the changes since. Older changes are not even listed."""
-        snapshot = self._snapshots.latest(before)
+    def _state(self, before: int | None = None) -> tuple[int, dict[str, int], list[int]]:
+        """The latest snapshot, its dates' homes, and the changes since. No others are listed."""
+        snapshot, homes = self._homes.latest(before)
         following = count(snapshot + 1) if before is None else range(snapshot + 1, before)
-        return [snapshot] if snapshot >= 0 else [], list(takewhile(self._changes.has, following))
-
-    def _current_rows(self, before: int | None) -> DataFrame:
-        snapshot, pending = self._parts(before)
-        changes = self._changes.read_numbered(pending)
-        untouched = self._snapshots.read_numbered(snapshot).join(
-            changes.select(*self.key), list(self.key), "left_anti"
-        )
+        return snapshot, homes, list(takewhile(self._changes.has, following))
+
+    def _current_rows(self, before: int | None, days: set[str] | None = None) -> DataFrame:
+        def wanted(parts: Iterable[tuple[int, str]]) -> list[tuple[int, str]]:
+            return [(batch, day) for batch, day in parts if days is None or day in days]
+
+        _, homes, pending = self._state(before)
+        changed = ((batch, day) for batch in pending for day in self._changes.days(batch))
+        changes = self._changes.read_parts(wanted(changed))
+        snapshot = self._snapshots.read_parts(wanted((batch, day) for day, batch in homes.items()))
+        untouched = snapshot.join(changes.select(*self.key), self.key, "left_anti")
         if len(pending) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
             changes = changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
         surviving = changes.where(F.col("change_type") != "deleted")
         return surviving.unionByName(untouched, allowMissingColumns=True)
+
+    def _compact(self, snapshot: int, homes: dict[str, int], pending: list[int]) -> None:
+        changed = {day for batch in pending for day in self._changes.days(batch)}
+        unchanged = {day: batch for day, batch in homes.items() if day not in changed}
+        self._write_snapshot(self._current_rows(None, changed), pending[-1], unchanged)
+        # A reader may still be at work on the snapshot just replaced, but on none before it.
+        for batch in [batch for batch in self._changes.written if batch <= snapshot]:
+            self._changes.release(batch)
+        for batch in [batch for batch in self._snapshots.written if batch < snapshot]:
+            self._snapshots.release(batch, [day for day in homes if homes[day] == batch])
+
+    def _write_snapshot(
+        self, rows: DataFrame, batch: int, other_homes: dict[str, int], merge_files: bool = True
+    ) -> None:
+        self._snapshots.write(rows.select(*self.schema.names), batch, merge_files)
+        self._homes.write(batch, other_homes | dict.fromkeys(self._snapshots.days(batch), batch))

@@ -1,4 +1,6 @@
-"""Looking at paths on any file system that Spark can reach."""
+"""Looking at and moving paths on any file system that Spark can reach."""
+
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -6,19 +8,57 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in the form that it takes."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`, with the scheme of the file system that Spark takes it for."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
-def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of what lies directly in `folder`; none if it does not exist."""
+def entry_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """What follows `prefix` in the names directly in `folder`; nothing if that does not exist."""
     file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder the path `target`, which must be free."""
+    (file_system, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
+    file_system.mkdirs(file_system.makeQualified(new).getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a new file that appears whole or not at all."""
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    file_system, location = hadoop_path(spark, draft)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a file that fits in memory."""
+    file_system, location = hadoop_path(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes()
+    finally:
+        stream.close()

@@ -44,7 +44,9 @@ def jsonl_corrupt_capture(spark: SparkSession, archive: str) -> DataFrame:
 
 def metrics_csv_scan(spark: SparkSession, archive: str) -> DataFrame:
     """The stored metrics CSV as text, its columns taken by header name."""
-    return read_stored_metrics(spark, export_metrics_csv(spark, archive))
+    stored = archived(spark, archive, "stored_metrics")
+    line_breaks = not stored.where(F.concat_ws("", *stored.columns).rlike("[\r\n]")).isEmpty()
+    return read_stored_metrics(spark, export_metrics_csv(spark, archive), line_breaks=line_breaks)
 
 
 def raw_csv_sink(spark: SparkSession, archive: str) -> DataFrame:

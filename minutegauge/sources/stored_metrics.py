@@ -5,10 +5,12 @@ from typing import Literal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from minutegauge.schemas import METRIC_KEY, MINUTE_METRICS, STORED_METRICS
 from minutegauge.session import configure
 from minutegauge.sources.batch_tables import KeyedTable
+from minutegauge.sources.replacing import served_path
 from minutegauge.sources.tables import empty_table, table_reader
 
 # A full refresh stores 'csv' or 'parquet'. Daily loads, backfills and streams keep a 'keyed' table.
@@ -20,18 +22,25 @@ _NOTHING_STORED = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 _UNNAMED_COLUMN = re.compile(r"_c\d+")
 
 
+def keyed_metrics(spark: SparkSession, path: str, schema: StructType = MINUTE_METRICS) -> KeyedTable:
+    """The table at `path` that has one row per minute and service and takes upserts."""
+    return KeyedTable(configure(spark), path, schema, METRIC_KEY, dated_by="event_ts")
+
+
 def read_stored_metrics(
-    spark: SparkSession, path: str, table_format: MetricsFormat = "csv"
+    spark: SparkSession, path: str, table_format: MetricsFormat = "csv", line_breaks: bool = True
 ) -> DataFrame:
     """The metrics table as it is now, by column name: text from CSV, otherwise typed.
 
     Other columns are ignored, and CSV files whose headers disagree on the order are an error. A
-    table that has not been written yet has no rows.
+    table that has not been written yet has no rows. Say that no value holds `line_breaks` to have
+    a large CSV file read by several tasks.
     """
     if table_format == "keyed":
-        return KeyedTable(configure(spark), path, MINUTE_METRICS, METRIC_KEY).read()
+        return keyed_metrics(spark, path).read()
+    path = served_path(spark, path)
     try:
-        stored = table_reader(spark, table_format).load(path)
+        stored = table_reader(spark, table_format, line_breaks).load(path)
     except AnalysisException as error:
         if error.getCondition() not in _NOTHING_STORED:
             raise
@@ -39,6 +48,6 @@ def read_stored_metrics(
     if not stored.columns:
         return empty_table(spark, STORED_METRICS)
     if table_format == "csv" and not any(map(_UNNAMED_COLUMN.fullmatch, stored.columns)):
-        checking_headers = table_reader(spark, "csv").option("enforceSchema", False)
+        checking_headers = table_reader(spark, "csv", line_breaks).option("enforceSchema", False)
         stored = checking_headers.schema(stored.schema).load(path)
     return stored.select(*STORED_METRICS.names)

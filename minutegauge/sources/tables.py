@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, TimestampType
 
 from minutegauge.session import configure
+from minutegauge.sources.replacing import replacing, served_path
 
 TableFormat = Literal["csv", "parquet"]
 OutputFormat = Literal[TableFormat, "json"]
@@ -22,7 +23,6 @@ _CSV_WRITING = {
     "ignoreTrailingWhiteSpace": False,
     "emptyValue": "",
 }
-_CSV_READING = {**_CSV_DIALECT, "multiLine": True}
 
 # A CSV file whose values may hold line breaks is read by one task, so files are kept small.
 _CSV_ROWS_PER_FILE = 1_000_000
@@ -34,7 +34,7 @@ _PENDING_FOLDER = "mapreduce.job.application.attempt.id"
 def write_table(
     rows: DataFrame, path: str, table_format: OutputFormat = "parquet", overwrite: bool = True
 ) -> None:
-    """Replace the table at `path`, or without `overwrite` refuse to.
+    """Replace the table at `path` once `rows` are complete, or without `overwrite` refuse to.
 
     CSV stores both null and empty text as an empty field.
     """
@@ -44,7 +44,11 @@ def write_table(
         )
     else:
         writer = rows.write
-    writer.format(table_format).mode("overwrite" if overwrite else "error").save(path)
+    if overwrite:
+        with replacing(rows.sparkSession, path) as (draft,):
+            writer.save(draft, table_format)
+    else:
+        writer.save(path, table_format)
 
 
 def append_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
@@ -61,12 +65,17 @@ def read_table(
     spark: SparkSession, path: str, schema: StructType, table_format: TableFormat = "parquet"
 ) -> DataFrame:
     """Read a table that `write_table` stored."""
-    return table_reader(spark, table_format).schema(schema).load(path)
+    return table_reader(spark, table_format).schema(schema).load(served_path(spark, path))
+
 
+def table_reader(
+    spark: SparkSession, table_format: TableFormat, line_breaks: bool = True
+) -> DataFrameReader:
+    """A reader with the options that match those of `write_table`.
 
-def table_reader(spark: SparkSession, table_format: TableFormat) -> DataFrameReader:
-    """A reader with the options that match those of `write_table`."""
-    options = _CSV_READING if table_format == "csv" else {}
+    Several tasks can share a CSV file only if its values are known to hold no `line_breaks`.
+    """
+    options = {**_CSV_DIALECT, "multiLine": line_breaks} if table_format == "csv" else {}
     return configure(spark).read.format(table_format).options(**options)
 
 

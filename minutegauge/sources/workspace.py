@@ -4,17 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from minutegauge.session import overridden
 from minutegauge.sources.files import hadoop_path
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
-# Set only within `tidy_workspace`.
-_WORK_FOLDER = "spark.minutegauge.workFolder"
+# Set only within `tidy_workspace`, and not for other threads that share the session.
+_work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    parent = spark.conf.get(_WORK_FOLDER, None) or f"{shared_root(spark)}/minutegauge"
+    parent = _work_folder.get() or f"{shared_root(spark)}/minutegauge"
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -52,8 +52,12 @@ def tidy_workspace(spark: SparkSession) -> Iterator[None]:
 
     Results are lazy and may read those tables: write them out before the block ends.
     """
-    with scratch_folder(spark) as folder, overridden(spark, {_WORK_FOLDER: folder}):
-        yield
+    with scratch_folder(spark) as folder:
+        outer = _work_folder.set(folder)
+        try:
+            yield
+        finally:
+            _work_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -72,6 +76,15 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _stored(rows, f"{folder}/rows")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for a block. What is lost there is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def leaving_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """For a job of many steps on a DataFrame: store its result, and remove the steps' tables."""
 

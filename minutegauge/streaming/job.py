@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from minutegauge.schemas import RAW_EVENTS
+from minutegauge.schemas import INSTANT, RAW_EVENTS
 from minutegauge.session import configure, unless_chosen
 from minutegauge.sources.batch_tables import BatchTable, KeyedTable
 
@@ -70,7 +70,9 @@ class StreamJob(ABC):
         return BatchTable(self.spark, f"{self.root}/{name}", schema)
 
     def _keyed_table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)
+        """It is kept by date if its key has a time."""
+        time = next((column for column in key if schema[column].dataType == INSTANT), None)
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, dated_by=time)
 
 
 def _state_defaults(keeps_running: bool) -> dict[str, str]:

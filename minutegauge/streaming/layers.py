@@ -7,6 +7,7 @@ from minutegauge import schemas
 from minutegauge.operators import cleaning
 from minutegauge.operators.dedup import ranked_copy, unpack_winner
 from minutegauge.plans.incremental import revised_metrics
+from minutegauge.sources.workspace import cached
 from minutegauge.streaming.job import StreamJob
 
 
@@ -52,9 +53,10 @@ class Validation(StreamJob):
         self.quarantine = self._batch_table("quarantine", schemas.REJECTED_EVENTS)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        events = cleaning.valid_events(rows).select(*schemas.INGESTED_EVENTS.names)
-        self.cleaned_events.append(events, batch)
-        self.quarantine.append(cleaning.rejected_events(rows), batch)
+        with cached(cleaning.tag_events(rows)) as tagged:
+            events = cleaning.normalize(cleaning.only_valid(tagged))
+            self.cleaned_events.append(events.select(*schemas.INGESTED_EVENTS.names), batch)
+            self.quarantine.append(cleaning.only_rejected(tagged), batch)
 
     def result(self) -> DataFrame:
         return self.cleaned_events.read()
@@ -64,7 +66,8 @@ class Deduplication(StreamJob):
     """Appends each event id once, however far apart its copies come.
 
     `dropDuplicates` would send all copies of an id to one task and keep whichever came first.
-    The state here is just a count per id: an id is new if all its copies so far are in this batch.
+    Here one aggregate, reduced on the map side, picks an id's first copy and notes the batches in
+    which the id was first and last seen. It is new if they are the same.
     """
 
     output_mode = "update"
@@ -74,17 +77,14 @@ class Deduplication(StreamJob):
         self.events = self._batch_table("events", schemas.INGESTED_EVENTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        events = cleaning.valid_events(stream).select(*schemas.INGESTED_EVENTS.names, "event_time")
-        counts = events.groupBy("event_id").agg(F.count("*").alias("copies_so_far"))
-        return events.unionByName(counts, allowMissingColumns=True)
+        # In a stream this is the time of the batch, which Spark saves and repeats with it.
+        batch_time = F.current_timestamp()
+        is_new = (F.min(batch_time) == F.max(batch_time)).alias("is_new")
+        by_id = cleaning.valid_events(stream).groupBy("event_id")
+        return unpack_winner(by_id.agg(F.min(ranked_copy()).alias("winner"), is_new).where("is_new"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        is_copy = F.col("copies_so_far").isNull()
-        ids = rows.groupBy("event_id").agg(
-            F.min(F.when(is_copy, ranked_copy())).alias("winner"),
-            (F.count_if(is_copy) == F.max("copies_so_far")).alias("is_new"),
-        )
-        self.events.write(unpack_winner(ids.where("is_new")), batch)
+        self.events.write(rows, batch)
 
     def result(self) -> DataFrame:
         return self.events.read()

@@ -8,13 +8,12 @@ from minutegauge import schemas
 from minutegauge.functions.measures import summed_totals
 from minutegauge.functions.times import add_minutes
 from minutegauge.operators.changes import with_stored_row
-from minutegauge.operators.cleaning import valid_events
+from minutegauge.operators.cleaning import normalize, only_valid, tag_events, valid_events
 from minutegauge.operators.metrics import as_minute_metrics, as_revisable_metrics, minute_totals
+from minutegauge.sources.batch_tables import Ledger
+from minutegauge.sources.workspace import cached
 from minutegauge.streaming.job import StreamJob
 
-# The batch that publishes the minutes left open at the end. No stream ever counts this far.
-_CLOSING_BATCH = 2**62
-
 
 class OnTimeMetrics(StreamJob):
     """Publishes each minute once, `grace_minutes` after it ends, and sets later events aside.
@@ -31,18 +30,23 @@ class OnTimeMetrics(StreamJob):
         self.late_events = self._batch_table("late_events", schemas.INGESTED_EVENTS)
         self._pending = self._batch_table("pending_minutes", schemas.MINUTE_TOTALS)
         self._clock = self._batch_table("clock", schemas.columns(extracted_ts=schemas.INSTANT))
+        self._closing = Ledger(spark, f"{root}/closed")
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        if self.published.has(_CLOSING_BATCH):
+        if self._closing.latest()[0] >= 0:
             raise ValueError(f"the metrics under {self.root} are closed and cannot be revised")
         return super().start(stream, every)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        times = rows.select("extracted_ts").union(self._clock.read(_existing(batch - 1)))
+        with cached(tag_events(rows)) as tagged:
+            self._store_tagged(tagged, batch)
+
+    def _store_tagged(self, tagged: DataFrame, batch: int) -> None:
+        times = tagged.select("extracted_ts").union(self._clock.read(_existing(batch - 1)))
         self._clock.append(times.agg(F.max("extracted_ts").alias("extracted_ts")), batch)
         clock_before, clock = self._clock_after(batch - 1), self._clock_after(batch)
 
-        events = valid_events(rows)
+        events = normalize(only_valid(tagged))
         is_late = self._is_closed(F.greatest("extracted_ts", clock_before))
         self.late_events.append(events.where(is_late).select(*self.late_events.schema.names), batch)
 
@@ -55,9 +59,12 @@ class OnTimeMetrics(StreamJob):
 
     def close(self) -> None:
         """Publish the minutes that are still open. Call this once the input has ended for good."""
-        last = self.published.latest(before=_CLOSING_BATCH)
-        still_open = self._still_open(last, self._clock_after(last))
-        self.published.append(as_minute_metrics(still_open), _CLOSING_BATCH)
+        batch, _ = self._closing.latest()
+        if batch < 0:
+            batch = self.published.latest() + 1
+            self._closing.write(batch, {})
+        still_open = self._still_open(batch - 1, self._clock_after(batch - 1))
+        self.published.append(as_minute_metrics(still_open), batch)
 
     def result(self) -> DataFrame:
         return self.published.read()

@@ -5,11 +5,12 @@ it has caught up, as under a scheduler, so it resumes from its saved progress ev
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutegauge.archive import write_lines
+from minutegauge.archive import write_files
 from minutegauge.session import reading_in_slices, unless_chosen
 from minutegauge.sources.jsonl import watch_events
 from minutegauge.sources.tables import append_table
@@ -25,8 +26,9 @@ def replay_raw_events(raw: DataFrame, job: StreamJob, instalments: int = INSTALM
 
 
 def replay_lines(lines: DataFrame, job: StreamJob, instalments: int = INSTALMENTS) -> None:
-    """Stream lines through `job` as JSON Lines files, in order of `landed_at`."""
-    _replay(in_arrival_order(lines, "landed_at", instalments), write_lines, watch_events, job)
+    """Stream lines through `job` as the files that they came in, in order of `landed_at`."""
+    watch = partial(watch_events, recursiveFileLookup=True)
+    _replay(in_arrival_order(lines, "landed_at", instalments), write_files, watch, job)
 
 
 def in_arrival_order(rows: DataFrame, arrival: str, instalments: int) -> list[DataFrame]:

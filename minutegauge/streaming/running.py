@@ -26,6 +26,7 @@ from minutegauge.schemas import (
     TEXT,
     columns,
 )
+from minutegauge.sources.workspace import materialized
 from minutegauge.streaming.job import StreamJob
 
 # The name under which rows without a service are reported. Cleaned names are lower case.
@@ -119,12 +120,13 @@ class ErrorAlerts(RunningAggregate):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         is_alert = F.col("error_count") * 2 >= F.col("status_count")
-        changes = (
-            with_stored_row(rows, self.table.read(before=batch), self.key)
-            .where(is_alert | F.col("old").isNotNull())
-            .withColumn("change_type", F.when(is_alert, "upserted").otherwise("deleted"))
-        )
-        super().store(changes, batch)
+        with materialized(rows) as windows:
+            changes = (
+                with_stored_row(windows, self.table.read_dates_of(windows, before=batch), self.key)
+                .where(is_alert | F.col("old").isNotNull())
+                .withColumn("change_type", F.when(is_alert, "upserted").otherwise("deleted"))
+            )
+            super().store(changes, batch)
 
 
 class BaselineComparison(RunningAggregate):

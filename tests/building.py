@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, StructType
 from minutegauge import valid_events
 from minutegauge.archive import TABLES
 from minutegauge.schemas import EVENT_FIELDS, INCIDENTS, LINES, RAW_EVENTS, STORED_METRICS, columns
-from minutegauge.sources.batch_tables import BatchTable
+from minutegauge.sources.batch_tables import BatchTable, Ledger
 from minutegauge.streaming.job import StreamJob
 
 NOON = datetime(2024, 2, 28, 12)
@@ -117,14 +117,18 @@ def write_archive(folder: Path, tables: Mapping[str, list[dict]], base: str | No
 @contextmanager
 def stopping_before(table_name: str) -> Iterator[None]:
     """Make the job in the block stop with an error when it first writes to the named table."""
-    write = BatchTable.write
 
-    def stop_or_write(target: BatchTable, rows: DataFrame, batch: int) -> None:
-        if f"/{table_name}/" in f"{target.path}/":
-            raise OSError("stopped for the test")
-        write(target, rows, batch)
+    def stopping(kind: type) -> AbstractContextManager:
+        write = kind.write
 
-    with mock.patch.object(BatchTable, "write", stop_or_write):
+        def stop_or_write(target: BatchTable | Ledger, *arguments: object, **options: object) -> None:
+            if f"/{table_name}/" in f"{target.path}/":
+                raise OSError("stopped for the test")
+            write(target, *arguments, **options)
+
+        return mock.patch.object(kind, "write", stop_or_write)
+
+    with stopping(BatchTable), stopping(Ledger):
         with pytest.raises(Exception, match="stopped for the test"):
             yield
 

@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import pytest
 
 from minutegauge import minute_metrics
 from minutegauge.plans import evolution
-from minutegauge.schemas import TEXT
+from minutegauge.schemas import INT, TEXT
+from minutegauge.sources.batch_tables import BatchTable
 from tests.building import at, data_files, event, events_frame, table
 from tests.comparing import assert_same_rows
 
@@ -28,3 +31,15 @@ def test_a_changed_type_or_an_undeclared_column_is_refused(spark, root, column):
     rows = table(spark, [("x",)], **{column: TEXT})
     with pytest.raises(ValueError, match=column):
         evolution.append_compatible(evolution.wide_metrics_table(spark, root), rows)
+
+
+def test_a_versioned_load_that_runs_again_adds_only_its_unfinished_half(spark, root):
+    events = table(spark, [(2, None), (3, "eu")], schema_version=INT, zone=TEXT)
+    stored = BatchTable(spark, root, events.schema)
+    evolution.append_by_version(stored, events)
+    Path(root, "batch=1", "_SUCCESS").unlink()
+
+    evolution.append_by_version(stored, events)
+    assert_same_rows(stored.read(), events)
+    evolution.append_by_version(stored, events, load=1)
+    assert stored.read().count() == 4

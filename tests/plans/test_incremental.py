@@ -4,6 +4,7 @@ import pytest
 
 from minutegauge.functions.times import DAY
 from minutegauge.plans.incremental import DailyLoads
+from minutegauge.plans.loads import ConflictingLoad
 from tests.building import at, data_files, event, raw_frame, stopping_before
 from tests.comparing import assert_same_rows
 
@@ -47,3 +48,15 @@ def test_offering_a_finished_load_again_writes_nothing(spark, root):
     before = data_files(root)
     loads.append(raw_frame(spark, FIRST_LOAD), FIRST_DAY)
     assert data_files(root) == before
+
+
+def test_a_different_load_for_a_finished_date_is_refused_or_added_once(spark, root):
+    loads, other = DailyLoads(spark, root), raw_frame(spark, SECOND_LOAD)
+    loads.append(raw_frame(spark, FIRST_LOAD), FIRST_DAY)
+    with pytest.raises(ConflictingLoad):
+        loads.append(other, FIRST_DAY)
+
+    loads.append(other, FIRST_DAY, additional=True)
+    loads.append(raw_frame(spark, SECOND_LOAD[::-1]), FIRST_DAY, additional=True)
+
+    assert_same_rows(loads.result(), [(*row[:-1], FIRST_DAY) for row in METRICS])

@@ -44,3 +44,10 @@ def test_a_replay_opens_only_the_hours_that_it_was_asked_for(spark, root, tmp_pa
 
     assert rows_of(outputs.read(spark, "aggregated_metrics")) == [(at(-500), "api", 2, 100, 2, 0)]
     assert data_files(root) == before
+
+
+def test_raw_events_that_are_landed_again_keep_their_number_of_copies(spark, root):
+    rows = [event(user_id=None)] * 3 + [event(60)]
+    for offered in (rows[:1], rows, rows):
+        landing.land_raw(raw_frame(spark, offered), root)
+    assert_same_rows(landing.read_ingested(spark, root, at(0), at(99)), raw_frame(spark, rows))

@@ -1,11 +1,12 @@
 import csv
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from minutegauge import Outputs, RunSummary, refresh
+from minutegauge import Outputs, RunSummary, health, lookup, read_stored_metrics, refresh
 from minutegauge.analytics.users import user_sessions
 from minutegauge.archive import archived
 from minutegauge.plans.refresh import LAYERS, reconcile, refresh_from_raw
@@ -97,3 +98,22 @@ def test_tasks_that_fail_and_are_retried_count_nothing_twice(spark, small_archiv
     assert [counts] == rows_of(run_statement("run_summary", small_archive))
     stored = Outputs(root).read(spark, "aggregated_metrics")
     assert_same_rows(stored, run_statement("minute_metrics", small_archive))
+
+
+def test_the_old_tables_are_served_during_a_run_and_after_it_fails(spark, input_file, root, tmp_path):
+    def served() -> tuple[list, list]:
+        metrics = read_stored_metrics(spark, Outputs(root).path("aggregated_metrics"))
+        return rows_of(health(metrics)), rows_of(lookup(metrics))
+
+    def look_and_fail(cleaned):
+        assert served() == before
+        raise OSError("stopped for the test")
+
+    refresh(spark, input_file, root)
+    before, files = served(), data_files(root)
+    with mock.patch("minutegauge.plans.refresh.minute_metrics", look_and_fail):
+        with pytest.raises(OSError, match="stopped for the test"):
+            refresh(spark, write_file(tmp_path / "other.jsonl", [event_line(9)]), root)
+
+    assert before[0] == [("ok", 2)]
+    assert (served(), data_files(root)) == (before, files)

@@ -4,7 +4,7 @@ from random import Random
 from minutegauge.scaling.components import connected_components
 from minutegauge.schemas import LONG
 from tests.brute_force import connected_sets
-from tests.building import table
+from tests.building import data_files, table
 from tests.comparing import rows_of
 
 
@@ -25,3 +25,11 @@ def test_chains_stars_and_random_edges_are_connected_as_by_a_search(spark):
 
 def test_no_edges_give_no_nodes(spark):
     assert rows_of(connected_components(table(spark, [], a=LONG, b=LONG))) == []
+
+
+def test_only_the_table_that_the_result_reads_is_left_behind(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = data_files(shared)
+    result = connected_components(table(spark, [(1, 2), (2, 3)], a=LONG, b=LONG))
+    assert len({file.parent for file in data_files(shared).keys() - before.keys()}) == 1
+    assert result.count() == 3

@@ -1,14 +1,18 @@
 from pathlib import Path
 from random import Random
+from unittest import mock
 
 import pytest
 
-from minutegauge.schemas import LONG, TEXT, columns
+from minutegauge.functions.times import DAY
+from minutegauge.schemas import INSTANT, LONG, TEXT, columns
+from minutegauge.sources import files
 from minutegauge.sources.batch_tables import BatchTable, KeyedTable
-from tests.building import data_files, table
+from tests.building import at, data_files, stopping_before, table
 from tests.comparing import assert_same_rows, rows_of
 
 TYPES = {"key": TEXT, "n": LONG}
+DATED = {"time": INSTANT, "n": LONG}
 
 
 @pytest.fixture
@@ -72,3 +76,42 @@ def test_a_batch_out_of_sequence_is_refused(spark, keyed, batch):
     keyed.upsert(rows, 1)
     with pytest.raises(ValueError, match=f"is 2, not {batch}"):
         keyed.upsert(rows, batch)
+
+
+def test_reading_checks_only_the_last_batch_however_many_there_are(spark, batches):
+    for number in range(5):
+        batches.write(table(spark, [("a", number)], **TYPES), number)
+    with mock.patch.object(files, "exists", wraps=files.exists) as exists:
+        assert batches.read().count() == 5
+    assert exists.call_count == 1
+
+
+def test_a_batch_of_one_date_opens_and_compacts_only_that_date(spark, root):
+    dated = KeyedTable(spark, root, columns(**DATED), ["time"], "time", compact_after=2)
+    dated.replace(table(spark, [(at(0), 0), (at(DAY), 0), (at(DAY + 1), 0)], **DATED), 0)
+    other_date = {file: time for file, time in data_files(root).items() if "02-28" in str(file)}
+
+    for batch in range(1, 8):
+        change = table(spark, [(at(DAY), batch)], **DATED)
+        opened = dated.read_dates_of(change).inputFiles()
+        assert opened and all("day=2024-02-29" in file for file in opened)
+        dated.upsert(change, batch)
+
+    assert_same_rows(dated.read(), [(at(0), 0), (at(DAY), 7), (at(DAY + 1), 0)])
+    assert other_date.items() <= data_files(root).items()
+    assert {str(file.parent.relative_to(root)) for file in data_files(root)} == {
+        "snapshots/batch=0/day=2024-02-28",
+        *(f"snapshots/batch={batch}/day=2024-02-29" for batch in (4, 6)),
+        *(f"changes/batch={batch}/day=2024-02-29" for batch in (5, 6, 7)),
+    }
+
+
+def test_an_emptied_date_stays_empty_across_a_compaction_that_stopped_once(spark, root):
+    dated = KeyedTable(spark, root, columns(**DATED), ["time"], "time", compact_after=1)
+    dated.replace(table(spark, [(at(0), 0)], **DATED), 0)
+    dated.upsert(table(spark, [(at(0), 0, "deleted")], **DATED, change_type=TEXT), 1)
+    later = table(spark, [(at(DAY), 2)], **DATED)
+    with stopping_before("homes"):
+        dated.upsert(later, 2)
+    dated.upsert(later, 2)
+    assert rows_of(dated.read()) == [(at(DAY), 2)]

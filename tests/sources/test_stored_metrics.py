@@ -1,11 +1,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from minutegauge import health, lookup, read_stored_metrics
 from minutegauge.schemas import STORED_METRICS
+from minutegauge.session import overridden
 from tests.building import write_file
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 HEADER = ",".join(STORED_METRICS.names)
 ROW = "2024-03-01T10:00:00Z,api,4,12.5,4,0.25"
@@ -44,3 +46,12 @@ def test_each_call_sees_the_table_as_it_is_then(spark, tmp_path):
     for rows in ([ROW], [ROW, ROW, ",,,,,"], []):
         path = write_file(tmp_path / "metrics.csv", [HEADER, *rows])
         assert rows_of(health(read_stored_metrics(spark, path))) == [("ok", len(rows))]
+
+
+def test_several_tasks_share_a_large_file_that_is_said_to_have_no_line_breaks(spark, tmp_path):
+    lines = [f'2024-02-28 12:00:00,"a ""b"", c",{number},1.5,1,0' for number in range(300)]
+    path = write_file(tmp_path / "metrics.csv", [HEADER, *lines])
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        stored = read_stored_metrics(spark, path, line_breaks=False)
+        assert stored.select(F.spark_partition_id()).distinct().count() > 4
+        assert_same_rows(stored, read_stored_metrics(spark, path))

@@ -3,11 +3,13 @@ import shutil
 from datetime import datetime
 from itertools import product
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from minutegauge.schemas import DOUBLE, INSTANT, INT, TEXT
+from minutegauge.sources import replacing
 from minutegauge.sources.tables import append_table, read_table, store_table, write_table
 from tests.building import table
 from tests.comparing import assert_same_rows, rows_of
@@ -65,3 +67,19 @@ def test_an_append_does_not_publish_what_a_killed_run_left_pending(spark, root,
     append_table(rows, root)
 
     assert rows_of(read_table(spark, root, rows.schema)) == [(1,)]
+
+
+def test_a_stop_in_the_middle_of_a_swap_leaves_the_old_rows_readable(spark, root):
+    old, new, move = table(spark, [(1,)], n=INT), table(spark, [(2,)], n=INT), replacing.move
+    write_table(old, root)
+
+    def stop_before_publishing(session, source: str, target: str) -> None:
+        if target == root:
+            raise OSError("stopped for the test")
+        move(session, source, target)
+
+    with mock.patch.object(replacing, "move", stop_before_publishing), pytest.raises(OSError):
+        write_table(new, root)
+
+    assert rows_of(read_table(spark, root, old.schema)) == [(1,)]
+    assert rows_of(store_table(new, root)) == [(2,)]

@@ -6,7 +6,8 @@ import pytest
 
 from minutegauge.catalog import named_queries
 from minutegauge.cli import BAD_REQUEST, main
-from tests.building import data_files, event_line, write_file
+from minutegauge.schemas import STORED_METRICS
+from tests.building import at, data_files, event, event_line, raw_frame, write_file
 from tests.comparing import rows_of
 
 
@@ -131,3 +132,29 @@ def test_a_missing_input_and_a_bad_bound_are_explained(root, capsys):
 def test_the_list_shows_every_query_with_its_purpose(run):
     lines = run("list").splitlines()
     assert [line.split()[0] for line in lines[::2]] == list(named_queries())
+
+
+def test_a_lookup_prints_every_match_in_order_of_time(run, tmp_path):
+    spellings = [str(at(m)) if m % 2 else f"{at(m + 60).isoformat()}+01:00" for m in range(200)]
+    lines = [f"{time},api,1,1.0,1,0.0" for time in spellings]
+    header = ",".join(STORED_METRICS.names)
+    metrics = write_file(tmp_path / "metrics.csv", [header, *reversed(lines)])
+
+    assert run("lookup", metrics, "--no-line-breaks").splitlines() == [header, *lines]
+    assert run("lookup", metrics, "--show", "3").count("api") == 3
+
+
+def test_on_time_metrics_can_be_closed(spark, run, root):
+    raw_frame(spark, [event()]).write.parquet(f"{root}/raw")
+    run("watch", f"{root}/raw", root, "--job", "on-time-metrics", "--close")
+    assert spark.read.parquet(f"{root}/minute_metrics").count() == 1
+
+
+def test_rejected_events_can_be_repaired_and_old_ones_expired(run, root, tmp_path):
+    lines = write_file(tmp_path / "in.jsonl", [event_line(), event_line(timestamp=1709121600)])
+    run("repair", root, "--load", lines)
+    assert json.loads(run("repair", root)) == {"recovered": 1}
+
+    printed = run("retain", lines, root, "--date", "2024-02-28", "--keep-from", "2024-03-01")
+    assert json.loads(printed) == {"obsolete_folders": []}
+    assert data_files(f"{root}/summaries") and not data_files(f"{root}/events")
