@@ -1,30 +1,16 @@
 """What the mean latency hides: its tail, its slowest requests, and its usual level."""
 
-import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import chain
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutegauge.functions.times import HOUR, floor_time, minute_number, minute_start
+from minutegauge.functions.times import HOUR, floor_time
 from minutegauge.operators.metrics import minute_metrics
-from minutegauge.scaling.folds import fold_in_order
 from minutegauge.scaling.quantiles import histogram, percentiles
-from minutegauge.schemas import DOUBLE, INT, LONG, TEXT, columns
-
-_CLIPPED_BASELINE = columns(
-    service=TEXT,
-    latency_count=LONG,
-    kept_count=LONG,
-    rounds=INT,
-    mean_ms=DOUBLE,
-    deviation_ms=DOUBLE,
-)
-_LEVELS = columns(
-    service=TEXT, event_ts=LONG, avg_latency_ms=DOUBLE, expected_ms=DOUBLE, level_ms=DOUBLE
-)
+from minutegauge.schemas import DOUBLE, columns
 
 
 def hourly_percentiles(events: DataFrame) -> DataFrame:
@@ -60,69 +46,34 @@ def slowest_requests(events: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def clipped_baseline(events: DataFrame, deviations: int = 3) -> DataFrame:
-    """Each service's normal latency and alert limit, once high outliers are clipped away.
-
-    Latencies more than `deviations` above the mean are removed again and again until none is
-    left. Clipping only ever removes the top, so one walk down a service's histogram does all of
-    it, however many times the limit falls; the events are read once.
-    """
-    latency = F.col("latency_ms")
-    descending = Window.partitionBy("service").orderBy(latency.desc())
-    whole = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weight = F.col("weight").cast("decimal(15, 0)")
-    terms = weight, weight * latency, weight * latency * latency
-    moments = F.array(*[F.sum(term).over(whole) for term in terms])
-    steps = (
-        histogram(events, ["service"], "latency_ms")
-        .where(F.col("weight") > 0)
-        .withColumn("moments", F.when(F.row_number().over(descending) == 1, moments))
-    )
-    clipped = fold_in_order(steps, latency.desc(), partial(_clip, deviations), _CLIPPED_BASELINE)
-    return clipped.withColumn("limit_ms", F.col("mean_ms") + F.col("deviation_ms") * deviations)
-
-
 def smoothed_latency(events: DataFrame, gain: float = 0.2, cap_factor: float = 3.0) -> DataFrame:
     """A running level of each service's minute latency that a spike can raise only slowly.
 
     Each minute moves the level by `gain` toward its mean latency, capped at `cap_factor` times the
     level plus one. The cap depends on the level, so the minutes have to be taken in turn.
     """
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        service = level = None
+        for batch in batches:
+            services, expected, levels = batch["service"], [], []
+            continues = pc.equal(services[1:], services[:-1]).to_numpy(zero_copy_only=False)
+            continues = [services[0].as_py() == service, *continues.tolist()]
+            for latency, has_level in zip(batch["avg_latency_ms"].to_numpy().tolist(), continues):
+                expected.append(level if has_level else None)
+                if has_level:
+                    level = (1 - gain) * level + gain * min(latency, cap_factor * (level + 1))
+                else:
+                    level = latency
+                levels.append(level)
+            service = services[-1].as_py()
+            batch = batch.append_column("expected_ms", pa.array(expected, pa.float64()))
+            yield batch.append_column("level_ms", pa.array(levels, pa.float64()))
+
     minutes = (
         minute_metrics(events)
         .where(F.col("avg_latency_ms").isNotNull())
-        .select("service", minute_number("event_ts").alias("minute"), "avg_latency_ms")
+        .select("service", "event_ts", "avg_latency_ms")
     )
-    levels = fold_in_order(minutes, F.col("minute"), partial(_follow, gain, cap_factor), _LEVELS)
-    return levels.withColumn("event_ts", minute_start(F.col("event_ts")))
-
-
-def _clip(deviations: int, steps: Iterator[tuple]) -> Iterator[tuple]:
-    """Walk down a histogram whose first step carries the count, sum and sum of squares."""
-    first = next(steps)
-    count, total, squares = map(int, first[2])
-    latency_count, clippings = count, 0
-    limit = math.inf
-    for latency, weight, _ in chain([first], steps):
-        if latency <= limit:
-            # The limit rounded down, in integers: a latency right on it must stay.
-            limit = (total + math.isqrt(deviations**2 * (count * squares - total**2))) // count
-            if latency <= limit:
-                break
-            clippings += 1
-        count -= weight
-        total -= weight * latency
-        squares -= weight * latency**2
-    deviation = math.sqrt(count * squares - total**2) / count
-    yield latency_count, count, clippings, total / count, deviation
-
-
-def _follow(gain: float, cap_factor: float, minutes: Iterator[tuple]) -> Iterator[tuple]:
-    level = None
-    for minute, latency in minutes:
-        expected = level
-        if expected is None:
-            level = latency
-        else:
-            level = (1 - gain) * expected + gain * min(latency, cap_factor * (expected + 1))
-        yield minute, latency, expected, level
+    in_order = minutes.repartition("service").sortWithinPartitions("service", "event_ts")
+    return in_order.mapInArrow(follow, columns(minutes.schema, expected_ms=DOUBLE, level_ms=DOUBLE))

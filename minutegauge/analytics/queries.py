@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from minutegauge.analytics import (
     change_points,
+    clipping,
     dashboards,
     incidents,
     latency,
@@ -72,7 +73,7 @@ def slowest_requests(spark: SparkSession, archive: str) -> DataFrame:
 
 def clipped_latency_baseline(spark: SparkSession, archive: str) -> DataFrame:
     """Each service's normal latency and alert limit, free of outliers."""
-    return latency.clipped_baseline(archived_events(spark, archive))
+    return clipping.clipped_baseline(archived_events(spark, archive))
 
 
 def smoothed_latency(spark: SparkSession, archive: str) -> DataFrame:

@@ -10,6 +10,7 @@ from minutegauge.functions.measures import error_rate, event_totals, mean_latenc
 from minutegauge.functions.numbers import floor_to_multiple
 from minutegauge.functions.times import DAY, HOUR, minute_number, minute_start
 from minutegauge.operators.metrics import minute_metrics, minute_totals
+from minutegauge.scaling.ordering import spread_out
 from minutegauge.scaling.windows import Span, with_span_sums
 from minutegauge.schemas import METRIC_KEY, TOTALS
 
@@ -45,7 +46,8 @@ def dense_minutes(events: DataFrame) -> DataFrame:
     )
     is_active = minute == active
     known_latency = F.when(minute >= active, F.col("avg_latency_ms"))
-    return stretches.withColumn("minute", F.explode(F.sequence("first", "last"))).select(
+    by_date = spread_out(stretches, "service", midnight)
+    return by_date.withColumn("minute", F.explode(F.sequence("first", "last"))).select(
         minute_start(minute).alias("event_ts"),
         "service",
         F.when(is_active, F.col("request_count")).otherwise(0).alias("request_count"),

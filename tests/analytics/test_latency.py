@@ -3,7 +3,8 @@ from random import Random
 from statistics import mean, median_low, pvariance
 
 from minutegauge.analytics.change_points import latency_change_points
-from minutegauge.analytics.latency import clipped_baseline, smoothed_latency
+from minutegauge.analytics.clipping import clipped_baseline
+from minutegauge.analytics.latency import smoothed_latency
 from minutegauge.archive import archived_events
 from minutegauge.functions.times import HOUR
 from tests import brute_force
@@ -31,6 +32,8 @@ def test_one_walk_clips_what_repeated_clipping_would(spark, awkward_archive):
 
     assert ("edge", 10, 10, 0, 1.0, 3.0, 10.0) in expected
     assert_same_rows(clipped_baseline(events), expected)
+    in_passes = clipped_baseline(added, top_values=7)
+    assert_same_rows(in_passes, [row for row in expected if row[0] in ("edge", "tail", "single")])
 
 
 def test_the_level_follows_each_minute_in_turn_through_a_long_history(spark, awkward_archive):
