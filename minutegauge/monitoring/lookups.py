@@ -1,10 +1,13 @@
-"""How the stored metrics are being asked for, from the log of lookups."""
+"""How the stored metrics are being asked for and served, from the logs of lookups."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from minutegauge.functions.measures import is_timeout
 from minutegauge.functions.times import HOUR, floor_time
 from minutegauge.operators.lookup_log import lookup_outcomes
+from minutegauge.scaling.quantiles import histogram, percentiles
+from minutegauge.sources.workspace import materialize
 
 
 def lookup_usage(requests: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -21,3 +24,34 @@ def lookup_usage(requests: DataFrame, metrics: DataFrame) -> DataFrame:
             F.max("matched_rows").alias("largest_answer"),
         )
     )
+
+
+def response_health(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per hour of asking: how often lookups went unanswered, were retried, failed or were slow.
+
+    Copies in the log count once, and responses to unknown lookups not at all. A server error is a
+    status from 500 to 599. A negative duration is unknown.
+    """
+    hour = floor_time("requested_at", HOUR).alias("hour_start")
+    duration = F.when(F.col("duration_ms") >= 0, F.col("duration_ms"))
+    logged = responses.distinct().withColumns({"duration_ms": duration, "logged": F.lit(True)})
+    attempts = materialize(requests.select("request_id", hour).join(logged, "request_id", "left"))
+    sums = ("attempt_count", "server_error_count", "timeout_count")
+    counts = (
+        attempts.groupBy("hour_start", "request_id")
+        .agg(
+            F.count("logged").alias("attempt_count"),
+            F.count_if(F.col("status_code").between(500, 599)).alias("server_error_count"),
+            F.count_if(is_timeout()).alias("timeout_count"),
+        )
+        .groupBy("hour_start")
+        .agg(
+            F.count("*").alias("lookup_count"),
+            F.count_if(F.col("attempt_count") == 0).alias("unanswered_count"),
+            F.count_if(F.col("attempt_count") > 1).alias("retried_count"),
+            *[F.sum(name).alias(name) for name in sums],
+        )
+    )
+    durations = histogram(attempts, ["hour_start"], "duration_ms")
+    tails = percentiles(durations, ["hour_start"], "duration_ms", {"p50_ms": 50, "p95_ms": 95})
+    return counts.join(tails.drop("total"), "hour_start")

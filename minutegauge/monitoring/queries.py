@@ -37,6 +37,12 @@ def lookup_usage_by_hour(spark: SparkSession, archive: str) -> DataFrame:
     return lookups.lookup_usage(requests, archived(spark, archive, "stored_metrics"))
 
 
+def lookup_response_health(spark: SparkSession, archive: str) -> DataFrame:
+    """Each hour's lookups as they were served: retries, server errors, timeouts and durations."""
+    requests = archived(spark, archive, "lookup_requests")
+    return lookups.response_health(requests, archived(spark, archive, "lookup_responses"))
+
+
 def drop_rate_by_hour(spark: SparkSession, archive: str) -> DataFrame:
     """The share of each ingestion hour's rows that is dropped, by reason."""
     return ingestion.drop_rate_by_hour(archived(spark, archive))
