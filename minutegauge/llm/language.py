@@ -27,9 +27,6 @@ _LETTER = r"\p{L}"
 # Code lengths overstate the evidence: so many bits saved double the odds of a language.
 _BITS_PER_DOUBLING = 8
 
-# An automaton takes about 10 MB, so a worker keeps only so many and builds others anew.
-_phrase_counter = lru_cache(maxsize=16)(PhraseCounter)
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -119,5 +116,11 @@ def keep_identified(
     return documents.where((score > 0) & (score >= min_score))
 
 
+@lru_cache(maxsize=16)
+def _phrase_counter(sample: bytes) -> PhraseCounter:
+    """An automaton takes about 10 MB, so a worker keeps only some and builds others anew."""
+    return PhraseCounter(sample)
+
+
 def _folded(texts: pa.Array) -> words.Words:
     return words.Words(pc.utf8_lower(texts), words.AT_NON_LETTER)

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutegauge.functions.arrays import bind, scan
-from minutegauge.llm.pii_candidates import KINDS, candidates
+from minutegauge.llm.pii_candidates import KINDS, candidates_of_text
 from minutegauge.llm.pii_model import SpanModel, starter_model
-from minutegauge.session import built_once, configure
+from minutegauge.session import configure
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel | None = None) -> DataFrame:
@@ -52,11 +52,6 @@ def redact_personal_data(
     return _with_spans(documents, model).select("row", redacted.alias("redacted")).select(*columns)
 
 
-@built_once
-def _candidates_of_text() -> Column:
-    return candidates(F.col("text")).alias("candidates")
-
-
 def _with_spans(documents: DataFrame, model: SpanModel | None) -> DataFrame:
     """Each document as the struct `row`, with its valid `text` and its `spans` by start."""
     configure(documents.sparkSession)
@@ -69,7 +64,7 @@ def _with_spans(documents: DataFrame, model: SpanModel | None) -> DataFrame:
     text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
     return (
         documents.select(F.struct("*").alias("row"), text)
-        .select("row", "text", _candidates_of_text())
+        .select("row", "text", candidates_of_text().alias("candidates"))
         .select("row", "text", _outermost(accepted).alias("spans"))
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from minutegauge.functions.arrays import bind, scan
+from minutegauge.session import built_once
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -95,11 +96,13 @@ GENERATORS = (
 )
 
 
-def candidates(text: Column) -> Column:
-    """What all generators propose: `kind`, `start`, `end`, `certain` and `features` of each.
+@built_once
+def candidates_of_text() -> Column:
+    """All proposals for the column `text`: `kind`, `start`, `end`, `certain` and `features`.
 
     `kind` is a position in `KINDS`. Offsets count code points from 0, and the end is exclusive.
     """
+    text = F.col("text")
     spellings = ("@ ", " @", "at]", "at)", "AT]", "AT)", "dot", "DOT")
     clues = F.struct(
         text.contains("@").alias("at_sign"),
@@ -162,8 +165,8 @@ def _described(found: Column) -> Column:
     context = [
         F.rlike(before, cues[kind]),
         F.rlike(before, cues[len(KINDS)]),
-        before.rlike(r"(?:\w[./-]?|[0-9] |[#$€])$"),
-        after.rlike(r"^(?:[./-]?\w| [0-9])"),
+        before.rlike(r"(?:\w[./-]?|[#$€])\z") | after.rlike(r"^[./-]?\w"),
+        before.rlike(r"[0-9] \z") | after.rlike("^ [0-9]"),
     ]
     features = F.array(*(feature.cast("double") for feature in form + context))
     return F.struct(kind, found["start"], found["end"], found["certain"], features)

@@ -12,6 +12,7 @@ from minutegauge.llm.frames import constant
 _PLACEHOLDERS = {"#": "0123456789", "%": "123456789", "^": "0123456789abcdef", "~": "aeilnorstu"}
 
 _NO_CUE = ["", "~~~ ", "~~~~~, ", "~~~~. "]
+_AFTER_A_NUMBER = ["%# ", "~~~ % "]
 _EMAIL_CUES = ["email ", "e-mail: ", "write to ", "contact "]
 _IP_CUES = ["IP ", "host ", "client address: ", "login from "]
 _CARD_CUES = ["card ", "Visa ", "credit card number: ", "card no. ", "Karte "]
@@ -19,6 +20,8 @@ _PHONE_CUES = ["phone: ", "Tel. ", "call me on ", "mobile ", "fax "]
 _OTHER_CUES = ["order ", "invoice no. ", "ISBN ", "serial: ", "tracking number ", "ref ", "ID "]
 
 _GROUPED_CARDS = ["%### #### #### ####", "%###-####-####-####", "%###.####.####.####"]
+# Numbers that card networks publish for testing, which pass the Luhn check.
+_VALID_CARDS = ["4012888888881881", "5555 5555 5555 4444", "5105-1051-0510-5100"]
 _LONG_NUMBERS = ["%###############", "%##############", "%############", "3### ###### #####"]
 _CLEAR_PHONES = ["(%##) ###-####", "%##-###-####", "%##.###.####", "(0%#) #### ####"]
 _VAGUE_PHONES = ["%#########", "0%## ######", "0%# #### ####", "0%#/#######", "+%# ### ###"]
@@ -45,10 +48,11 @@ _CASES = [
     ),
     (None, _NO_CUE + _IP_CUES, ["1#:3#:2#", "%:%#:%", "^^:^^:^^:^^:^^:^^", "add::", "%::%"]),
     (None, _NO_CUE + ["version ", "build "], ["%.#.%###.#", "9##.%#.%##.%", "%#.3##.%#.%#"]),
+    ("card", _AFTER_A_NUMBER, _VALID_CARDS),
     ("card", _CARD_CUES, _GROUPED_CARDS + _LONG_NUMBERS),
     (None, _NO_CUE + _OTHER_CUES, _GROUPED_CARDS + _LONG_NUMBERS),
     (None, _NO_CUE, ["19## 19## 20## 20##", "% %# %## %# % %## %#", "978-#-###-#####-#"]),
-    ("phone", _NO_CUE + _PHONE_CUES, _CLEAR_PHONES),
+    ("phone", _NO_CUE + _AFTER_A_NUMBER + _PHONE_CUES, _CLEAR_PHONES),
     ("phone", _PHONE_CUES, _VAGUE_PHONES),
     (None, _NO_CUE + _OTHER_CUES, _VAGUE_PHONES),
     (None, _OTHER_CUES, ["%##-###-####", "~~-%##-###-####", "%##-###-####-##"]),

@@ -14,7 +14,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutegauge.llm.pii_candidates import KINDS, candidates
+from minutegauge.functions.arrays import bind
+from minutegauge.llm.pii_candidates import KINDS, candidates_of_text
 from minutegauge.llm.pii_examples import starter_examples
 from minutegauge.session import built_once
 from minutegauge.sources.workspace import materialized
@@ -56,21 +57,16 @@ def fit_span_model(
 ) -> SpanModel:
     """Fit to rows of `text` and `spans`, an array of (`kind`, `start`, `end`) that is complete.
 
-    A candidate is right if it lies within an annotated span of its kind. At most
+    A candidate is right if it lies within an annotated or certain span of its kind. At most
     `sample_candidates` of them are used, chosen by hash. Those of a third of the texts are held
     back to calibrate each kind's threshold: the lowest at which `precision` of the accepted ones
     are right. A kind without such a threshold, or without examples, gets no spans beyond its rule.
     """
     span = F.col("span")
-
-    def covers(truth: Column) -> Column:
-        same_kind = truth["kind"] == F.array(*map(F.lit, KINDS))[span["kind"]]
-        return same_kind & (truth["start"] <= span["start"]) & (truth["end"] >= span["end"])
-
-    proposed = annotated.select("text", "spans", F.explode(candidates(F.col("text"))).alias("span"))
-    examples = proposed.where(~span["certain"]).select(
+    examples = _labelled_candidates(annotated).where(~span["certain"])
+    examples = examples.select(
         span,
-        F.coalesce(F.exists("spans", covers), F.lit(False)).cast("double").alias("label"),
+        "label",
         (F.pmod(F.xxhash64("text"), 3) == 0).alias("held_back"),
         F.xxhash64("text", span).alias("draw"),
     )
@@ -113,6 +109,24 @@ def calibrated_threshold(outcomes: list[tuple[float, float]], precision: float)
     return threshold
 
 
+def _labelled_candidates(annotated: DataFrame) -> DataFrame:
+    names = F.array(*map(F.lit, KINDS))
+
+    def labelled(span: Column, proposed: Column) -> Column:
+        def covers(other: Column) -> Column:
+            return (other["start"] <= span["start"]) & (other["end"] >= span["end"])
+
+        by_hand = F.exists("spans", lambda s: (s["kind"] == names[span["kind"]]) & covers(s))
+        by_rule = F.exists(proposed, lambda s: s["certain"] & (s["kind"] == span["kind"]) & covers(s))
+        label = (by_hand | by_rule).eqNullSafe(True).cast("double")
+        return F.struct(span.alias("span"), label.alias("label"))
+
+    def all_labelled(proposed: Column) -> Column:
+        return F.transform(proposed, lambda span: labelled(span, proposed))
+
+    return annotated.select("text", F.inline(bind(candidates_of_text(), all_labelled)))
+
+
 def _probability(margin: str) -> str:
     return f"1 / (1 + exp(-2 * ({margin})))"
 

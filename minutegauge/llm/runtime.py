@@ -1,17 +1,10 @@
 """What the corpus operators need from a session: settings, shipped code and stored steps."""
 
-import io
-import uuid
-import zipfile
-from functools import lru_cache
-from pathlib import Path
-
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from minutegauge.session import configure, unless_chosen
-from minutegauge.sources.files import hadoop_path
-from minutegauge.sources.workspace import materialize, shared_root
+from minutegauge.shipping import ship_library
+from minutegauge.sources.workspace import materialize
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -33,25 +26,4 @@ def prepare_workers(spark: SparkSession) -> None:
     configure(spark)
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(_ARROW_BATCH_BYTES, "8MB")
-    _ship_library(spark.sparkContext)
-
-
-@lru_cache(maxsize=1)
-def _ship_library(context: SparkContext) -> None:
-    package = Path(__file__).parent.parent
-    if not package.is_dir():
-        return  # It runs from an archive, which was submitted with the application.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-
-    spark = SparkSession.active()
-    path = f"{shared_root(spark)}/minutegauge/library-{uuid.uuid4().hex}.zip"
-    file_system, location = hadoop_path(spark, path)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(file_system.makeQualified(location).toString())
+    ship_library()

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from minutegauge.sources.files import entry_names, hadoop_path
+from minutegauge.sources.files import entry_names, hadoop_path, qualified
 
 
 def claim_folder(spark: SparkSession, folder: str) -> str:
@@ -19,13 +19,7 @@ def claim_folder(spark: SparkSession, folder: str) -> str:
         raise FileExistsError(f"{folder} is not empty")
     file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)
-    return address_of(spark, folder)
-
-
-def address_of(spark: SparkSession, path: str) -> str:
-    """The absolute form of `path`, with the scheme of the file system that Spark takes it for."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.makeQualified(location).toString()
+    return qualified(spark, folder)
 
 
 def open_file(address: str) -> pa.NativeFile:

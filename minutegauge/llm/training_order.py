@@ -20,9 +20,10 @@ from minutegauge.llm import words
 from minutegauge.llm.feistel import Permutation
 from minutegauge.llm.frames import quotient, text_bytes
 from minutegauge.llm.runtime import WHILE_STORING, prepare_workers
-from minutegauge.llm.shared_files import address_of, claim_folder, open_file, published_file
+from minutegauge.llm.shared_files import claim_folder, open_file, published_file
 from minutegauge.llm.tokens import binary_rows, default_tokenizer, token_pieces, vocabulary_size
 from minutegauge.session import unless_chosen
+from minutegauge.sources.files import qualified
 from minutegauge.sources.workspace import materialized
 
 PAD_ID = 0
@@ -122,7 +123,7 @@ def read_in_order(address: str, start: int = 0, end: int | None = None) -> Itera
 def read_training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """`slot`, `shard` and the padded `ids` of every stored sequence, in the layout's id type."""
     prepare_workers(spark)
-    address = address_of(spark, folder)
+    address = qualified(spark, folder)
     layout = Layout.load(address)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
