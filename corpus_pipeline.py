@@ -37,7 +37,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks. Every row stays, and `n_chars` follows a changed text."""
-    return redact_personal_data(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
+    length_column = "n_chars" if "n_chars" in docs.columns else None
+    return redact_personal_data(docs, length_column=length_column)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
