@@ -113,5 +113,8 @@ def _tokens(line: Column) -> Column:
 
 def _depths(tokens: Column) -> Column:
     """How many brackets are open before each token, and after the last."""
-    steps = F.transform(tokens, lambda t: t.isin("{", "[").cast("int") - t.isin("}", "]").cast("int"))
-    return scan(steps, add)
+
+    def step(token: Column) -> Column:
+        return F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+
+    return scan(F.transform(tokens, step), add)

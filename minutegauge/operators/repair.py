@@ -34,13 +34,13 @@ def attempt_repairs(rejected: DataFrame) -> DataFrame:
     has_no_fields = F.isnull(F.coalesce(*EVENT_FIELDS))
     line = F.when(has_no_fields, without_byte_order_mark(F.col(MALFORMED_COLUMN)))
     fields = {name: F.coalesce(name, f"salvaged.{name}") for name in EVENT_FIELDS}
-    time = F.col("other_time")
     mended = (
         rejected.withColumn("rejected", F.struct(*REJECTED_EVENTS.names))
         .withColumn("salvaged", bind(line, _longest_object))
         .withColumns({**fields, "line_repaired": F.isnotnull("salvaged")})
         .withColumn("other_time", _other_time(F.trim("timestamp")).cast("string"))
-        .withColumns({"timestamp": F.coalesce(time, "timestamp"), "time_repaired": time.isNotNull()})
+        .withColumn("timestamp", F.coalesce("other_time", "timestamp"))
+        .withColumn("time_repaired", F.isnotnull("other_time"))
     )
     return cleaning.tag_events(mended.drop("salvaged", "other_time", MALFORMED_COLUMN))
 

@@ -37,7 +37,7 @@ class RepairableEvents:
         return self.cleaned_events.read([batch])
 
     def quarantine(self) -> DataFrame:
-        """The rows that are still invalid, with their reasons: the last repair's, and newer ones."""
+        """The invalid rows with their reasons: those that the last repair left, and newer ones."""
         last_repair = self._unrepaired.latest()
         left_over = self._unrepaired.read([last_repair] if last_repair >= 0 else [])
         return left_over.unionByName(self._rejected.read_since(last_repair + 1))

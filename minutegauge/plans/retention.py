@@ -80,10 +80,12 @@ class EventStore:
         if expired or scattered:
             contents.summaries |= dict.fromkeys(expired, [step])
             contents.events |= dict.fromkeys(scattered, [step])
-            contents.events = {day: own for day, own in contents.events.items() if day not in expired}
+            for day in expired:
+                del contents.events[day]
             contents.unmerged = []
             self._ledger.write(step, asdict(contents))
-        return _release(self._events, contents.events) + _release(self._summaries, contents.summaries)
+        obsolete = _release(self._events, contents.events)
+        return obsolete + _release(self._summaries, contents.summaries)
 
     def events(self) -> DataFrame:
         """The events that have not expired."""
@@ -101,7 +103,8 @@ class EventStore:
         summarised = (
             self.summaries()
             .groupBy(F.to_date("event_ts").alias("event_date"), "service")
-            .agg(*summed_totals(), F.count("*").alias("stored_rows"), F.lit("summary").alias("tier"))
+            .agg(*summed_totals(), F.count("*").alias("stored_rows"))
+            .withColumn("tier", F.lit("summary"))
         )
         report = detailed.unionByName(summarised)
         return report.select("event_date", "service", "tier", "stored_rows", *measures())
@@ -116,7 +119,7 @@ class EventStore:
 
 
 def _read(table: BatchTable, held: BatchesByDate, days: Collection[str] | None = None) -> DataFrame:
-    parts = ((batch, day) for day in (held if days is None else days) for batch in held.get(day, []))
+    parts = ((batch, day) for day in held if days is None or day in days for batch in held[day])
     return table.read_parts(parts).drop("batch")
 
 

@@ -22,7 +22,9 @@ _NOTHING_STORED = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 _UNNAMED_COLUMN = re.compile(r"_c\d+")
 
 
-def keyed_metrics(spark: SparkSession, path: str, schema: StructType = MINUTE_METRICS) -> KeyedTable:
+def keyed_metrics(
+    spark: SparkSession, path: str, schema: StructType = MINUTE_METRICS
+) -> KeyedTable:
     """The table at `path` that has one row per minute and service and takes upserts."""
     return KeyedTable(configure(spark), path, schema, METRIC_KEY, dated_by="event_ts")
 

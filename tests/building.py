@@ -121,7 +121,7 @@ def stopping_before(table_name: str) -> Iterator[None]:
     def stopping(kind: type) -> AbstractContextManager:
         write = kind.write
 
-        def stop_or_write(target: BatchTable | Ledger, *arguments: object, **options: object) -> None:
+        def stop_or_write(target: BatchTable | Ledger, *arguments, **options) -> None:
             if f"/{table_name}/" in f"{target.path}/":
                 raise OSError("stopped for the test")
             write(target, *arguments, **options)

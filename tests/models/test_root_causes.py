@@ -55,11 +55,11 @@ def test_each_incident_has_consecutive_places_and_chances_that_add_up(spark, med
 
 
 def test_a_cause_leads_however_long_before_its_ticket_it_began(spark):
-    rows = traffic("cause", -40) + traffic("backlog", -25) + traffic("afterthought", 10)
-    tickets = [("backlog", at(-24), None), ("cause", at(0), at(5)), ("afterthought", at(10), at(20))]
+    rows = traffic("cause", -40) + traffic("backlog", -25) + traffic("straggler", 10)
+    tickets = [("backlog", at(-24), None), ("cause", at(0), at(5)), ("straggler", at(10), at(20))]
 
     ranking = rank_root_causes(tickets_frame(spark, tickets), events_frame(spark, rows))
 
     ranked = records_of(ranking.orderBy("place"))
-    assert [row["service"] for row in ranked] == ["cause", "backlog", "afterthought"]
+    assert [row["service"] for row in ranked] == ["cause", "backlog", "straggler"]
     assert at(-40) <= ranked[0]["estimated_start"] < at(-39)

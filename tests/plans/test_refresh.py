@@ -100,7 +100,7 @@ def test_tasks_that_fail_and_are_retried_count_nothing_twice(spark, small_archiv
     assert_same_rows(stored, run_statement("minute_metrics", small_archive))
 
 
-def test_the_old_tables_are_served_during_a_run_and_after_it_fails(spark, input_file, root, tmp_path):
+def test_old_tables_are_served_during_a_run_and_after_it_fails(spark, input_file, root, tmp_path):
     def served() -> tuple[list, list]:
         metrics = read_stored_metrics(spark, Outputs(root).path("aggregated_metrics"))
         return rows_of(health(metrics)), rows_of(lookup(metrics))

@@ -47,7 +47,8 @@ def test_old_events_become_totals_and_only_scattered_dates_are_merged(spark, roo
 
     store.append(raw_frame(spark, [event(1)]), QUIET)
     store.maintain(KEPT)
-    assert_same_rows(store.daily_report(), [(OLD, "api", "summary", 2, 4, 50.0, 4, 0.25), *KEPT_ROWS])
+    with_late_event = (OLD, "api", "summary", 2, 4, 50.0, 4, 0.25)
+    assert_same_rows(store.daily_report(), [with_late_event, *KEPT_ROWS])
 
 
 def test_a_later_run_completes_a_stopped_one_and_only_names_the_earlier_files(spark, root, store):
