@@ -37,7 +37,8 @@ def find_contamination(
     A null text has no words. An item without an id hits words but is not listed, and a repeated
     id is listed once. A repeated document is repeated in the result. Other columns are ignored.
     """
-    searched = _searched(documents.select("doc_id", "text"), benchmark, window_words, broadcast_bytes)
+    texts = documents.select("doc_id", "text")
+    searched = _searched(texts, benchmark, window_words, broadcast_bytes)
     return searched.select("row.doc_id", "found.*")
 
 
@@ -84,19 +85,23 @@ class _Windows:
         return pa.StructArray.from_arrays(columns, ["n_words", "hit_words", "item_ids"])
 
     def _items_by_text(self, owners: np.ndarray, windows: np.ndarray, texts: int) -> pa.Array:
-        owners, windows = np.divmod(words.distinct(owners << 32 | windows), 1 << 32)
+        owners, windows = _distinct_pairs(owners, windows)
         items = self._items.take(windows)
         owners = np.repeat(owners, items.value_lengths().to_numpy())
-        owners, items = np.divmod(words.distinct(owners << 32 | items.flatten().to_numpy()), 1 << 32)
+        owners, items = _distinct_pairs(owners, items.flatten().to_numpy())
         offsets = np.searchsorted(owners, np.arange(texts + 1))
         return pa.ListArray.from_arrays(offsets, self._names.take(items))
 
 
-def _covered_words(split: words.Words, first_spaces: np.ndarray, last_spaces: np.ndarray) -> pa.Array:
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(words.distinct(firsts << 32 | seconds), 1 << 32)
+
+
+def _covered_words(split: words.Words, openings: np.ndarray, closings: np.ndarray) -> pa.Array:
     """For each text, the positions of the words that lie between any of these pairs of spaces."""
     opened, closed = (
         np.bincount(np.searchsorted(split.spaces, spaces), minlength=len(split.spaces))
-        for spaces in (first_spaces, last_spaces)
+        for spaces in (openings, closings)
     )
     covered = np.flatnonzero(np.cumsum(opened - closed))
     offsets = np.searchsorted(covered, split.first_spaces)
@@ -144,7 +149,8 @@ def _search(spark: SparkSession, windows: _Windows) -> Column:
 
 def _with_further(searched: DataFrame, findings: DataFrame) -> DataFrame:
     lists = ("hit_words", "item_ids")
-    gathered = totals_by(findings, "digest", *(F.flatten(F.collect_list(c)).alias(c) for c in lists))
+    of_all_parts = [F.flatten(F.collect_list(name)).alias(name) for name in lists]
+    gathered = totals_by(findings, "digest", *of_all_parts)
     united = [
         F.sort_array(F.array_union(f"found.{name}", F.coalesce(name, F.array()))).alias(name)
         for name in lists

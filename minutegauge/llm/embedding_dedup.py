@@ -62,7 +62,7 @@ def near_duplicate_vectors(
     own_copies = nodes.select("node", (F.col("copies") - 1).alias("links"))
     links = found.select("node", "links").union(own_copies).where(F.col("links") > 0)
     degrees = totals_by(links, "node", F.sum("links").alias("n_links"))
-    components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    components = connected_components(found.select("node", "root").toDF("a", "b"))
     rows = with_component(named.drop("embedding").join(degrees, "node", "left"), "node", components)
     return with_first_of_component(rows.drop("node"), "vec_id").select(
         "vec_id",
@@ -72,6 +72,37 @@ def near_duplicate_vectors(
     )
 
 
+def measured_recall(
+    embeddings: DataFrame, found: DataFrame, threshold: float = 0.95, sample_rows: int = 2000
+) -> float:
+    """The share of their true links that vectors have in `found`, by brute force; 1 without any.
+
+    At most `sample_rows` vectors, chosen by hash, are sent to the executors and compared with all
+    rows. Each that has a link weighs the same, so one large group cannot hide missed pairs.
+    """
+    prepare_workers(embeddings.sparkSession)
+    is_usable = F.isnotnull(_node_of(F.col("embedding")))
+    usable = embeddings.where(is_usable).select(F.col("vec_id").cast("long"), "embedding")
+    sample = usable.dropna().orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
+    shipped = embeddings.sparkSession.sparkContext.broadcast(sample.combine_chunks())
+
+    def count_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries = shipped.value["embedding"].combine_chunks()
+        by_length = {m.shape[1]: (rows, _units(m)) for rows, m in _matrices(queries)}
+        close = np.zeros(len(queries), np.int64)
+        for _, matrix in (each for batch in batches for each in _matrices(batch["embedding"])):
+            rows, units = by_length.get(matrix.shape[1], ([], matrix[:0]))
+            for block in np.array_split(matrix, len(matrix) * len(rows) // _COSINES_AT_ONCE + 1):
+                close[rows] += np.sum(units @ _units(block).T >= threshold, axis=1)
+        yield pa.record_batch({"vec_id": shipped.value["vec_id"].to_numpy(), "close": close})
+
+    counts = usable.mapInArrow(count_close, "vec_id long, close long")
+    truth = counts.groupBy("vec_id").agg((F.sum("close") - 1).alias("true_links"))
+    share = F.try_divide("n_links", "true_links")
+    (recall,) = truth.join(found, "vec_id").agg(F.avg(share)).first()
+    return 1.0 if recall is None else recall
+
+
 def _matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length but 0, the rows that have it and their vectors; a null number is NaN."""
     lengths = vectors.value_lengths().fill_null(0).to_numpy()
@@ -190,7 +221,8 @@ def _verified(tiles: DataFrame, threshold: float) -> DataFrame:
             {"node": names.take(linked), "links": links[linked], "root": names.take(roots[linked])}
         )
 
-    return tiles.groupBy("strip", "tile").applyInArrow(verify, "node binary, links long, root binary")
+    by_tile = tiles.groupBy("strip", "tile")
+    return by_tile.applyInArrow(verify, "node binary, links long, root binary")
 
 
 def _close_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:

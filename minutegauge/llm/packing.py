@@ -66,7 +66,9 @@ def pack_documents(
     )
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence of packed pieces: `sequence_id`, `n_tokens`, `doc_ids`, padded `ids`."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))

@@ -80,10 +80,10 @@ def _outermost(spans: Column) -> Column:
         return F.struct(*(key.alias(f"key{i}") for i, key in enumerate(keys)), span.alias("span"))
 
     def uncovered(ordered: Column) -> Column:
-        return bind(
-            _reach(ordered),
-            lambda reach: F.filter(ordered, lambda span, i: span["certain"] | (span["end"] > reach[i])),
-        )
+        def kept(reach: Column) -> Column:
+            return F.filter(ordered, lambda span, i: span["certain"] | (span["end"] > reach[i]))
+
+        return bind(_reach(ordered), kept)
 
     return bind(F.sort_array(F.transform(spans, keyed))["span"], uncovered)
 
@@ -106,4 +106,5 @@ def _redacted(text: Column, spans: Column) -> Column:
         rest = stretch(F.element_at(reach, -1), F.shiftright(F.length(wide), 2))
         return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), rest)
 
-    return bind(F.struct(F.encode(text, "UTF-32").alias("wide"), _reach(spans).alias("reach")), rebuilt)
+    prepared = F.struct(F.encode(text, "UTF-32").alias("wide"), _reach(spans).alias("reach"))
+    return bind(prepared, rebuilt)

@@ -35,7 +35,7 @@ class Generator:
     """Proposes the leftmost matches of `pattern` that do not overlap each other.
 
     A match that satisfies `certain` is personal data by rule; the others are left to the model.
-    Texts without the `clue`, which is much cheaper to look for, cannot match.
+    Texts without the `clue`, which is much cheaper to look for, are not searched.
     """
 
     kind: str
@@ -103,10 +103,10 @@ def candidates_of_text() -> Column:
     `kind` is a position in `KINDS`. Offsets count code points from 0, and the end is exclusive.
     """
     text = F.col("text")
-    spellings = ("@ ", " @", "at]", "at)", "AT]", "AT)", "dot", "DOT")
+    spellings = F.lit(["@ ", " @", "at]", "at)", "AT]", "AT)", "dot", "DOT"])
     clues = F.struct(
         text.contains("@").alias("at_sign"),
-        F.exists(F.array(*map(F.lit, spellings)), lambda mark: text.contains(mark)).alias("spelled"),
+        F.exists(spellings, lambda mark: text.contains(mark)).alias("spelled"),
         text.rlike("[0-9]").alias("digit"),
         text.contains(":").alias("colon"),
     )

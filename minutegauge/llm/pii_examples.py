@@ -56,7 +56,7 @@ _CASES = [
     ("phone", _PHONE_CUES, _VAGUE_PHONES),
     (None, _NO_CUE + _OTHER_CUES, _VAGUE_PHONES),
     (None, _OTHER_CUES, ["%##-###-####", "~~-%##-###-####", "%##-###-####-##"]),
-    (None, _NO_CUE, ["%## ### ###", "%#.###.###", "20######", "+%.##", "19##-20##", "^^a########f^"]),
+    (None, _NO_CUE, ["%## ### ###", "%#.###.###", "20######", "+%.##", "19##-20##", "^a########f"]),
 ]
 
 

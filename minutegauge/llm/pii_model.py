@@ -25,7 +25,7 @@ _NEVER = 2.0
 
 @dataclass(frozen=True)
 class SpanModel:
-    """`margin` is SQL over `span.features`; `thresholds` has the least score for each of `KINDS`."""
+    """`margin` is SQL over `span.features`; `thresholds` are the least scores of the `KINDS`."""
 
     margin: str
     thresholds: list[float]
@@ -78,7 +78,8 @@ def fit_span_model(
         vectors = training.select("label", array_to_vector(span["features"]).alias("features"))
         fitted = booster.setSeed(0).fit(vectors)
         weighted = zip(fitted.treeWeights, fitted.trees)
-        margin = " + ".join(f"{w!r}D * {_as_sql(tree._java_obj.rootNode())}" for w, tree in weighted)
+        terms = [f"{weight!r}D * {_as_sql(tree._java_obj.rootNode())}" for weight, tree in weighted]
+        margin = " + ".join(terms)
         held_back = sample.where("held_back")
         outcomes = held_back.select("span.kind", F.expr(_probability(margin)), "label").collect()
     by_kind = [[row[1:] for row in outcomes if row.kind == kind] for kind in range(len(KINDS))]
@@ -117,7 +118,8 @@ def _labelled_candidates(annotated: DataFrame) -> DataFrame:
             return (other["start"] <= span["start"]) & (other["end"] >= span["end"])
 
         by_hand = F.exists("spans", lambda s: (s["kind"] == names[span["kind"]]) & covers(s))
-        by_rule = F.exists(proposed, lambda s: s["certain"] & (s["kind"] == span["kind"]) & covers(s))
+        certain = F.filter(proposed, lambda s: s["certain"])
+        by_rule = F.exists(certain, lambda s: (s["kind"] == span["kind"]) & covers(s))
         label = (by_hand | by_rule).eqNullSafe(True).cast("double")
         return F.struct(span.alias("span"), label.alias("label"))
 

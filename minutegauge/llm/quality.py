@@ -33,7 +33,8 @@ class Gaussian:
 
     def log_density(self, statistics: str) -> Column:
         """Up to a constant, for the array column of that name. It is plain JVM arithmetic."""
-        centred = [f"(`{statistics}`[{i}] - {mean!r}D)" for i, mean in enumerate(self.mean.tolist())]
+        means = enumerate(self.mean.tolist())
+        centred = [f"(`{statistics}`[{i}] - {mean!r}D)" for i, mean in means]
         whitened = [
             " + ".join(f"{weight!r}D * {term}" for weight, term in zip(row[: i + 1], centred))
             for i, row in enumerate(self.whitening.tolist())

@@ -100,8 +100,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words, and how many benchmark items, ten-word windows link."""
-    found = find_contamination(corpus_table(spark, folder), corpus_table(spark, folder, "benchmark"))
-    return found.select(
+    benchmark = corpus_table(spark, folder, "benchmark")
+    return find_contamination(corpus_table(spark, folder), benchmark).select(
         "doc_id",
         "n_words",
         F.size("hit_words").cast("long").alias("n_hit"),
@@ -112,7 +112,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality, learnt from the labels of three quarters; the rest are `held_out`."""
+    """Each document's quality, learnt from three quarters of them; the rest are `held_out`."""
     held_out = _in_fold(2, folds=4)
     labels = corpus_table(spark, folder, "labels").where(~held_out)
     return score_quality(corpus_table(spark, folder), labels).select(
@@ -137,5 +137,19 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_vectors(corpus_table(spark, folder, "embeddings"))
 
 
+REPORTS = (
+    near_duplicates,
+    languages,
+    balanced_shards,
+    personal_data,
+    archived_pages,
+    packed_pieces,
+    benchmark_overlap,
+    quality_scores,
+    training_sequences,
+    embedding_duplicates,
+)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -51,7 +51,9 @@ WITH split AS (
         FROM split
     )
 ), windows AS (
-    SELECT item_id, run, len(run) AS width FROM runs WHERE doc_id IS NULL AND len(run) = least(n, 10)
+    SELECT item_id, run, len(run) AS width
+    FROM runs
+    WHERE doc_id IS NULL AND len(run) = least(n, 10)
 ), hits AS (
     SELECT doc_id, windows.item_id::VARCHAR AS item, unnest(range(place, place + width)) AS word
     FROM (

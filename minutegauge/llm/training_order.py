@@ -156,14 +156,15 @@ def _sequences(pieces: DataFrame, blocks: int, length: int, id_type: np.dtype) -
         piece_starts = words.offsets_of(block["length"].to_numpy())[:-1]
         firsts = np.searchsorted(piece_starts, starts, "right") - 1
         counts = np.searchsorted(piece_starts, starts + length) - firsts
-        sources = block["doc_id"].take(np.repeat(firsts, counts) + words.positions_within(counts))
+        touched = np.repeat(firsts, counts) + words.positions_within(counts)
+        sources = block["doc_id"].combine_chunks().take(touched)
         padded = np.pad(ids, (0, -len(ids) % length), constant_values=PAD_ID)
         return pa.table(
             {
                 "block": np.full(len(starts), block["block"][0].as_py()),
                 "number": np.arange(len(starts)),
                 "n_tokens": np.minimum(len(ids) - starts, length),
-                "doc_ids": pa.ListArray.from_arrays(words.offsets_of(counts), sources.combine_chunks()),
+                "doc_ids": pa.ListArray.from_arrays(words.offsets_of(counts), sources),
                 "ids": binary_rows(padded, np.full(len(starts), length)),
             }
         )

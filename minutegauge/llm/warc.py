@@ -35,7 +35,9 @@ _RECORDS = pa.schema(
     }
 )
 
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 5000
@@ -79,8 +81,9 @@ def write_warc(
                 records = sum(archive.write(compressed) > 0 for _, compressed in members)
             yield pa.record_batch({"archive": [address], "records": [records]})
 
+    planned = _with_originals(pages, revisit_min_bytes)
     # Sorted, so that a task that runs again writes the very same archives.
-    ordered = _with_originals(pages, revisit_min_bytes).sortWithinPartitions("page_id", "sha1", "url")
+    ordered = planned.sortWithinPartitions("page_id", "sha1", "url")
     return stored(ordered.mapInArrow(write, "archive string, records long"))
 
 

@@ -28,12 +28,13 @@ def first_ids(ids: list[int | None], links: Iterable[tuple[int, int]]) -> list[i
     """For each row, the smallest id among the rows that `links` between row numbers reach."""
     firsts = list(ids)
     for group in connected_sets(list(links)):
+        first = min({ids[row] for row in group} - {None}, default=None)
         for row in group:
-            firsts[row] = min((ids[other] for other in group if ids[other] is not None), default=None)
+            firsts[row] = first
     return firsts
 
 
-def near_duplicate_groups(rows: list[tuple], width: int = 5, threshold: str = "0.75") -> list[tuple]:
+def near_duplicate_groups(rows: list[tuple], width=5, threshold="0.75") -> list[tuple]:
     ids, sets = [doc_id for doc_id, _ in rows], [shingles(text, width) for _, text in rows]
     part, whole = Fraction(threshold).as_integer_ratio()
     links = [

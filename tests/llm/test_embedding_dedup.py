@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql.types import ArrayType
 
-from minutegauge.llm.embedding_dedup import near_duplicate_vectors
+from minutegauge.llm.embedding_dedup import measured_recall, near_duplicate_vectors
 from minutegauge.llm.multi_index import fit_index
 from minutegauge.schemas import DOUBLE, LONG
 from tests.building import failing_once, table
@@ -53,8 +53,20 @@ def test_nearly_all_close_pairs_are_found_and_no_others_whatever_the_tiles(spark
     assert_same_rows(near_duplicate_vectors(failing_once(rows), tile_vectors=50), found)
 
 
+def test_measured_recall_shows_what_a_low_target_misses(spark):
+    random = np.random.default_rng(3)
+    bases = random.normal(size=(900, 32))
+    vectors = np.concatenate([bases, bases + random.normal(scale=0.2, size=bases.shape)])
+    rows = embeddings(spark, [*enumerate(vectors.tolist()), (-1, None), (-2, [1.0])])
+    found = near_duplicate_vectors(rows, target_recall=0.5)
+
+    true_links = np.sum(units(vectors) @ units(vectors).T >= 0.95) - len(vectors)
+    recall = sum(links for _, links, *_ in rows_of(found)) / true_links
+    assert 0.5 < recall < 0.95 and measured_recall(rows, found) == pytest.approx(recall)
+
+
 def test_odd_vectors_and_rows_have_their_defined_results(spark):
-    unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 0.0]]
+    unusable = [None, None, [], *[[0.0, 0.0]] * 2, [1.0, None], [math.nan, 1.0], [math.inf, 0.0]]
     rows = [
         *enumerate(unusable),
         *[(10, [1e300, 0.0]), (11, [1e-300, 0.0]), (None, [2.0, 0.0]), (12, [1.0, 0.0, 0.0])],

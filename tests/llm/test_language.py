@@ -56,7 +56,8 @@ def test_held_out_documents_get_their_own_language(spark, medium_archive):
 
     assert sorted(row["doc_id"] for row in found) == sorted(truth)
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in found)
-    assert fmean(row["lang_pred"] == truth[row["doc_id"]] for row in found if row["held_out"]) > 0.98
+    held_out = [row for row in found if row["held_out"]]
+    assert fmean(row["lang_pred"] == truth[row["doc_id"]] for row in held_out) > 0.98
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
@@ -90,4 +91,5 @@ def test_the_filter_rejects_other_scripts_unless_it_knows_no_language(spark, mod
     known, foreign = [(1, prose(Random(53), 20, "cc"))] * 2, [(2, "совсем другой язык")]
     given_rows = documents(spark, known + foreign + [(3, None), (4, "42")])
     assert_same_rows(keep_identified(given_rows, model), documents(spark, known))
-    assert_same_rows(keep_identified(given_rows, LanguageModel({})), documents(spark, known + foreign))
+    without_languages = keep_identified(given_rows, LanguageModel({}))
+    assert_same_rows(without_languages, documents(spark, known + foreign))

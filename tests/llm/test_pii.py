@@ -1,5 +1,6 @@
 """All addresses and numbers in these tests are made up."""
 
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -41,8 +42,9 @@ def test_certain_spans_are_those_of_the_plain_patterns(spark):
 
     found = rows_of(find_personal_data(documents(spark, rows)))
 
+    place = itemgetter("kind", "start", "end")
     assert_same_rows(
-        [(i, [(s["kind"], s["start"], s["end"]) for s in spans if s["certain"]]) for i, spans in found],
+        [(doc_id, [place(span) for span in spans if span["certain"]]) for doc_id, spans in found],
         [(doc_id, brute_force.certain_spans(text)) for doc_id, text in rows],
     )
 
@@ -55,6 +57,7 @@ def test_form_and_context_decide_what_the_rules_leave_open(spark):
         ],
         "my credit card 4111 1111 1111 1112 was refused": [("card", "4111 1111 1111 1112")],
         "your order 4111 1111 1111 1112 has shipped": [],
+        "in box 17 4111111111111111 lay": [("card", "4111111111111111")],
         "it was 4111111111111112 all along": [],
         "ring (202) 555-0100 at noon": [("phone", "(202) 555-0100")],
         "ring +1 (202) 555-0100 at noon": [("phone", "+1 (202) 555-0100")],

@@ -10,8 +10,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from minutegauge.llm import queries, statements
+from minutegauge.llm.__main__ import main
 from minutegauge.llm.pii_candidates import KINDS
 from minutegauge.llm.tokens import default_tokenizer
+from tests.building import data_files
 from tests.comparing import as_table, assert_same_rows, records_of, rows_of
 from tests.llm import brute_force
 
@@ -58,7 +60,7 @@ def test_empty_tables_give_no_rows_in_the_usual_columns(spark, empty_corpus):
         return result.schema.simpleString(), len(result.collect())
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        found = list(pool.map(run, COLUMNS))
+        found = list(pool.map(run, queries.REPORTS))
     assert found == [(f"struct<{columns}>", 0) for columns in COLUMNS.values()]
 
 
@@ -77,7 +79,8 @@ def test_a_report_returns_what_its_statement_says(spark, medium_archive, query,
             database.read_parquet(f"{medium_archive}/{view}.parquet").create_view(view)
         expected = database.sql(statement).to_arrow_table()
     found = as_table(query(spark, medium_archive))
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
 
 
@@ -104,3 +107,12 @@ def test_packed_pieces_carry_the_checksums_of_their_ids(spark, medium_archive, t
     tokens = sum(row["length"] for row in found)
     assert tokens == sum(map(len, ids.values()))
     assert tokens > 0.99 * 2048 * len({row["sequence_id"] for row in found})
+
+
+def test_a_report_runs_from_the_command_line_and_leaves_nothing_behind(spark, small_archive, root):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = data_files(shared)
+    main(["archived_pages", small_archive, root])
+    pages = queries.corpus_table(spark, small_archive, "pages")
+    assert_same_rows(spark.read.parquet(root).select("page_id"), pages.select("page_id"))
+    assert data_files(shared) == before

@@ -26,7 +26,7 @@ def loads_of(found: list[tuple]) -> list[int]:
 def test_no_grant_takes_a_shard_further_beyond_its_limits(wishes, loads):
     granted, after = grant(wishes, loads, 95, 105)
     for shard, (old, new) in enumerate(zip(loads, after)):
-        moved = sum(wish.size * ((wish.target == shard) - (wish.source == shard)) for wish in granted)
+        moved = sum(size * ((to == shard) - (source == shard)) for _, source, to, size in granted)
         assert min(old, 95) <= new == old + moved <= max(old, 105)
 
 

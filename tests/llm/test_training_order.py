@@ -52,7 +52,7 @@ def test_keys_give_unrelated_orders_of_any_size():
 
 
 def test_the_files_hold_every_document_once_in_the_order_of_the_key(spark, folder):
-    index = records_of(training_order.read_training_index(spark, str(folder)).orderBy("sequence_id"))
+    index = records_of(training_order.read_training_index(spark, str(folder)).sort("sequence_id"))
     files, tokenizer = shard_bytes(folder), Tokenizer.from_file(default_tokenizer())
     stored = np.frombuffer(b"".join(files), "<u2").reshape(-1, 128)
 

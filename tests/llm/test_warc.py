@@ -64,7 +64,8 @@ def test_pages_survive_the_archives_although_every_task_is_lost_once(spark, tmp_
     pages = with_clashes(table(spark, rows, page_id=LONG, url=TEXT, html=TEXT))
     folder = str(tmp_path / "with space %20")
 
-    written = rows_of(write_warc(failing_once(pages), folder, revisit_min_bytes=1, archive_bytes=900))
+    options = {"revisit_min_bytes": 1, "archive_bytes": 900}
+    written = rows_of(write_warc(failing_once(pages), folder, **options))
     records = records_of(resolve_revisits(read_warc(spark, folder), "page_id", "payload"))
 
     assert sum(count for _, count in written) == len(rows)
@@ -74,10 +75,10 @@ def test_pages_survive_the_archives_although_every_task_is_lost_once(spark, tmp_
         [(page_id, html or "") for page_id, _, html in rows],
     )
     revisits = [row for row in records if row["record_type"] == "revisit"]
-    assert sorted((row["page_id"], row["original"]["page_id"], row["payload"]) for row in revisits) == [
-        *[(5, 1, b"")] * 2,
-        *((number, 10, b"") for number in range(11, 60)),
-    ]
+    assert_same_rows(
+        [(row["page_id"], row["original"]["page_id"], row["payload"]) for row in revisits],
+        [(5, 1, b"")] * 2 + [(number, 10, b"") for number in range(11, 60)],
+    )
     urls = {row["page_id"]: row["url"] for row in records}
     assert (urls[1], urls[2]) == ("http://a.example/%C3%A9%0D%0AX:%20y", "about:blank")
     with pytest.raises(FileExistsError):
