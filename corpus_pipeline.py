@@ -5,6 +5,8 @@ All but the last return the columns that they were given, extra ones included. N
 no rows in every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from minutegauge.llm.packing import pack_documents
 from minutegauge.llm.pii import redact_personal_data
 from minutegauge.llm.queries import corpus_table
 from minutegauge.llm.runtime import stored
+from minutegauge.sources.workspace import leaving_only_its_result, tidy_workspace
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +65,27 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, with a Parquet table after each of them."""
-    docs = corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return _through_all_stages(corpus_table(spark, sf_dir), sf_dir)
+
+
+@leaving_only_its_result
+def _through_all_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    *earlier_stages, (_, last_stage) = STAGES
+    for _, stage in earlier_stages:
+        docs = stored(stage(docs.sparkSession, docs, sf_dir))
+    return last_stage(docs.sparkSession, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder with the tables documents and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus").config("spark.ui.enabled", "false").getOrCreate()
+    with tidy_workspace(spark):
+        run(spark, arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
