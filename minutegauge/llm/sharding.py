@@ -20,12 +20,7 @@ _WISH_ROWS = 1 << 15
 
 @leaving_only_its_result
 def shard_documents(
-    documents: DataFrame,
-    links: DataFrame | None = None,
-    *,
-    shards: int = 16,
-    slack: float = 0.005,
-    max_steps: int = 12,
+    documents: DataFrame, links: DataFrame | None = None, *, shards: int = 16, slack: float = 0.005
 ) -> DataFrame:
     """For each row of (`doc_id`, `text`): `doc_id`, `size`, `text_crc32`, `shard` and `slot`.
 
@@ -33,8 +28,8 @@ def shard_documents(
     rows from 0 in a shuffled order. `links` are pairs (`a`, `b`) of ids; by default every document
     is linked to the first with the same text.
 
-    Linked documents start evenly spread. For up to `max_steps` steps they move to the shard with
-    most of their neighbours, as long as no shard ends more than the share `slack` from the mean.
+    Linked documents start evenly spread. While that cuts fewer links, they move to the shard with
+    most of their neighbours, provided that no shard ends more than the share `slack` off the mean.
     A group that fills a shard is therefore split. The unlinked documents then level the shards,
     the small ones last. Sizes may differ by a document more where documents are few.
 
@@ -59,7 +54,7 @@ def shard_documents(
     total, count = nodes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
 
     linked, loads = _dealt(nodes.where(F.isnotnull("degree")), [0] * shards)
-    linked, loads = _propagated(linked, edges, loads, total, slack, max_steps)
+    linked, loads = _propagated(linked, edges, loads, total, slack)
     loose, is_large = nodes.where(F.isnull("degree")), F.col("size") > total / max(count, 1)
     large, loads = _dealt(loose.where(is_large), loads)
     small, _ = _dealt(loose.where(~is_large), loads)
@@ -97,21 +92,25 @@ def _dealt(nodes: DataFrame, loads: list[int]) -> tuple[DataFrame, list[int]]:
 
 
 def _propagated(
-    nodes: DataFrame, edges: DataFrame, loads: list[int], total: int, slack: float, max_steps: int
+    nodes: DataFrame, edges: DataFrame, loads: list[int], total: int, slack: float
 ) -> tuple[DataFrame, list[int]]:
-    """Move nodes until none wants to, or none could in two steps running."""
-    shards, idle_steps = len(loads), 0
+    """Move nodes until none wants to, or two steps together have not reduced the cut links."""
+    shards, cut_links = len(loads), []
     capacity = (1 + slack) * total / shards
     # A shard may lose as much as the unlinked documents can make up for.
     floor = (1 - slack) * total / shards - (total - sum(loads))
     priorities = max(_WISH_ROWS // shards**2, 1)
-    for step in range(max_steps):
-        wishing = stored(_with_wishes(nodes, edges, step, priorities))
-        unhappy = wishing.where(F.col("target") != F.col("shard"))
-        sums = unhappy.groupBy("priority", "shard", "target").agg(F.sum("size")).collect()
-        wishes = [Wish(*row) for row in sums if row.priority is not None]
+    while True:
+        wishing = stored(_with_wishes(nodes, edges, len(cut_links), priorities))
+        totals = F.sum("size"), F.sum("cut_links").alias("cut_links")
+        sums = wishing.groupBy("priority", "shard", "target").agg(*totals).collect()
+        cut_links.append(sum(row.cut_links for row in sums))
+        has_stalled = len(cut_links) > 2 and cut_links[-1] >= cut_links[-3]
+        if has_stalled or all(row.target == row.shard for row in sums):
+            return nodes, loads
+
+        wishes = [Wish(*row[:4]) for row in sums if row.priority is not None]
         granted, loads = grant(wishes, loads, floor, capacity)
-
         cutoffs = [priorities] * shards**2
         for wish in sorted(granted, reverse=True):
             cutoffs[wish.source * shards + wish.target] = wish.priority
@@ -119,11 +118,6 @@ def _propagated(
         moved = F.when(F.col("priority") >= cutoff, F.col("target")).otherwise(F.col("shard"))
         nodes = wishing.withColumn("shard", moved).select(*nodes.columns)
 
-        idle_steps = 0 if granted else idle_steps + 1
-        if not sums or idle_steps == 2:
-            break
-    return nodes, loads
-
 
 def _with_wishes(nodes: DataFrame, edges: DataFrame, step: int, priorities: int) -> DataFrame:
     """Add `target`, the shard with most neighbours, and the `priority` of going there, if any.
@@ -145,7 +139,8 @@ def _with_wishes(nodes: DataFrame, edges: DataFrame, step: int, priorities: int)
         )
     )
     votes = F.col("votes")
-    gain = votes[F.col("favourite")] - F.coalesce(votes[F.col("shard")], F.lit(0))
+    at_home = F.coalesce(votes[F.col("shard")], F.lit(0))
+    gain = votes[F.col("favourite")] - at_home
     leads, draw = rank > F.col("best_rank"), _uniform("doc_id", step)
     may_move = (leads | (draw < 0.5)) if step % 2 else ~leads
     # Links gained per byte, from 2^-24 to 1, on a logarithmic scale with ties broken at random.
@@ -153,6 +148,7 @@ def _with_wishes(nodes: DataFrame, edges: DataFrame, step: int, priorities: int)
     priority = F.floor((octave + 24 + _uniform("doc_id", -1)) / 24 * priorities)
     return nodes.join(polls, "doc_id", "left").select(
         *nodes.columns,
+        (F.col("degree") - at_home).alias("cut_links"),
         F.when(gain > 0, F.col("favourite")).otherwise(F.col("shard")).alias("target"),
         F.when((gain > 0) & may_move, priority).alias("priority"),
     )
