@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutegauge.llm import words
-from minutegauge.llm.frames import text_bytes, totals_by
+from minutegauge.llm.frames import quotient, totals_by, with_running_offset
 from minutegauge.llm.runtime import prepare_workers, stored
 from minutegauge.llm.wu_manber import PatternSet
 
@@ -130,11 +130,19 @@ def _searched(documents: DataFrame, benchmark: DataFrame, width: int, max_bytes:
 def _searches(benchmark: DataFrame, width: int, max_bytes: int) -> Iterator[Column]:
     """The search of `text` for each part of the benchmark; one part is in memory at a time."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    parts = text_bytes(benchmark) // max_bytes + 1
-    for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part)
-        windows = _Windows(chosen.where(F.col("text") != "").collect(), width)
-        yield _search(benchmark.sparkSession, windows)
+    for part in _bounded_parts(items.where(F.col("text") != ""), max_bytes):
+        yield _search(benchmark.sparkSession, _Windows(part.collect(), width))
+
+
+def _bounded_parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
+    """The items in parts whose texts exceed `max_bytes` by less than one item."""
+    size = F.octet_length("text")
+    total, count = items.agg(F.coalesce(F.sum(size), F.lit(0)), F.count("*")).first()
+    if total <= max_bytes:
+        return [items]
+    lined_up = stored(with_running_offset(items, size, [], items.columns, count))
+    part = quotient(F.col("running_offset"), max_bytes)
+    return [lined_up.where(part == n).select(*items.columns) for n in range(total // max_bytes + 1)]
 
 
 def _search(spark: SparkSession, windows: _Windows) -> Column:
