@@ -15,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -104,9 +105,9 @@ def _messages(texts: pa.RecordBatch, chunk: int, width: int, buckets: int) -> pa
     used, parcels = _parcels(postings, addresses)
     return pa.record_batch(
         {
-            "bucket": pa.array([*used, -chunk], pa.int64()),
-            "chunk": pa.array([chunk] * (len(used) + 1), pa.int64()),
-            "postings": pa.array([*parcels, note.tobytes()], pa.binary()),
+            "bucket": np.append(used.astype(np.int64), -chunk),
+            "chunk": np.full(len(used) + 1, chunk),
+            "postings": pa.concat_arrays([parcels, words.binary_rows(note, [len(note)])]),
             "roster": pa.ListArray.from_arrays([0] * (len(used) + 1) + [len(roster)], roster),
         }
     )
@@ -117,8 +118,7 @@ def _answers(messages: pa.Table) -> pa.Table:
     bucket = messages["bucket"][0].as_py()
     if bucket < 0:
         return messages
-    parcels = [np.frombuffer(parcel.as_buffer(), _POSTING) for parcel in messages["postings"]]
-    postings = np.concatenate(parcels)
+    postings = words.joined_rows(messages["postings"], _POSTING)
     order = np.argsort(postings["shingle"])
     runs = np.cumsum(words.starts_run(postings["shingle"][order])) - 1
     frequencies = np.empty(len(postings))
@@ -127,10 +127,12 @@ def _answers(messages: pa.Table) -> pa.Table:
     shared = np.flatnonzero(frequencies > 1)
     classes = np.minimum(2 * np.log2(frequencies[shared]), 63)
     answers = _packed(_ANSWER, postings["shingle"][shared], postings["holder"][shared], classes)
-    senders = np.searchsorted(np.cumsum([len(parcel) for parcel in parcels]), shared, "right")
+    parcel_ends = np.cumsum(pc.binary_length(messages["postings"]).to_numpy())
+    senders = np.searchsorted(parcel_ends, shared * _POSTING.itemsize, "right")
     chunks, replies = _parcels(answers, messages["chunk"].to_numpy()[senders])
-    columns = [[bucket] * len(chunks), chunks, replies, [None] * len(chunks)]
-    return pa.table(dict(zip(messages.column_names, columns)), schema=messages.schema)
+    roster_type = messages["roster"].type
+    columns = [np.full(len(chunks), bucket), chunks, replies, pa.nulls(len(chunks), roster_type)]
+    return pa.table(columns, schema=messages.schema)
 
 
 def _ranked_sets(messages: pa.Table, threshold: Fraction) -> pa.Table:
@@ -139,7 +141,7 @@ def _ranked_sets(messages: pa.Table, threshold: Fraction) -> pa.Table:
     (note,) = messages.filter(is_note).to_batches()
     roster = pa.Table.from_struct_array(note["roster"].flatten())
     repeated = np.frombuffer(note["postings"][0].as_py(), _POSTING)
-    answers = np.frombuffer(b"".join(messages.filter(~is_note)["postings"].to_pylist()), _ANSWER)
+    answers = words.joined_rows(messages["postings"].filter(~is_note), _ANSWER)
     answers = answers[np.argsort(answers["shingle"])]
 
     ranks = answers["frequency_class"].astype(np.int64) << 57
@@ -168,8 +170,7 @@ def _packed(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
     return records
 
 
-def _parcels(records: np.ndarray, addresses: np.ndarray) -> tuple[list[int], list[bytes]]:
+def _parcels(records: np.ndarray, addresses: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The addresses, which come in runs, and the bytes of each one's records."""
     starts = np.flatnonzero(words.starts_run(addresses))
-    bounds = pairwise([*starts.tolist(), len(records)])
-    return addresses[starts].tolist(), [records[start:stop].tobytes() for start, stop in bounds]
+    return addresses[starts], words.binary_rows(records, np.diff(starts, append=len(records)))

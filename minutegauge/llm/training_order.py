@@ -21,7 +21,7 @@ from minutegauge.llm.feistel import Permutation
 from minutegauge.llm.frames import quotient, text_bytes
 from minutegauge.llm.runtime import WHILE_STORING, prepare_workers
 from minutegauge.llm.shared_files import claim_folder, open_file, published_file
-from minutegauge.llm.tokens import binary_rows, default_tokenizer, token_pieces, vocabulary_size
+from minutegauge.llm.tokens import default_tokenizer, token_pieces, vocabulary_size
 from minutegauge.session import unless_chosen
 from minutegauge.sources.files import qualified
 from minutegauge.sources.workspace import materialized
@@ -130,7 +130,7 @@ def read_training_shards(spark: SparkSession, folder: str) -> DataFrame:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             slot = shard * layout.shard_sequences
             for ids in read_in_order(address, slot, slot + layout.shard_sequences):
-                rows = binary_rows(ids, np.full(len(ids), layout.sequence_length))
+                rows = words.binary_rows(ids, np.full(len(ids), layout.sequence_length))
                 slots, shards = np.arange(slot, slot + len(ids)), np.full(len(ids), shard)
                 yield pa.record_batch({"slot": slots, "shard": shards, "ids": rows})
                 slot += len(ids)
@@ -151,7 +151,7 @@ def _shard_file(address: str, shard: int) -> str:
 def _sequences(pieces: DataFrame, blocks: int, length: int, id_type: np.dtype) -> DataFrame:
     def concatenate(block: pa.Table) -> pa.Table:
         block = block.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
-        ids = np.frombuffer(b"".join(block["ids"].to_pylist()), id_type)
+        ids = words.joined_rows(block["ids"], id_type)
         starts = np.arange(0, len(ids), length)
         piece_starts = words.offsets_of(block["length"].to_numpy())[:-1]
         firsts = np.searchsorted(piece_starts, starts, "right") - 1
@@ -165,7 +165,7 @@ def _sequences(pieces: DataFrame, blocks: int, length: int, id_type: np.dtype) -
                 "number": np.arange(len(starts)),
                 "n_tokens": np.minimum(len(ids) - starts, length),
                 "doc_ids": pa.ListArray.from_arrays(words.offsets_of(counts), sources),
-                "ids": binary_rows(padded, np.full(len(starts), length)),
+                "ids": words.binary_rows(padded, np.full(len(starts), length)),
             }
         )
 

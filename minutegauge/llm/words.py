@@ -138,6 +138,20 @@ def positions_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def binary_rows(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of `values` as a binary column, without copying them."""
+    offsets = (offsets_of(lengths) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def joined_rows(column: pa.ChunkedArray, value_type: np.dtype) -> np.ndarray:
+    """The values of all rows of a binary column, end to end: the inverse of `binary_rows`."""
+    rows = pa.concat_arrays([pa.array([], column.type), *column.chunks])
+    size = pc.sum(pc.binary_length(rows), min_count=0).as_py()
+    return np.frombuffer(rows.buffers()[2], np.uint8, size).view(value_type)
+
+
 def slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about equal and bounded size; a longer text is a run by itself."""
     offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
