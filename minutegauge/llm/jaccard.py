@@ -10,7 +10,6 @@
 
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
