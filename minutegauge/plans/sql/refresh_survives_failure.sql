@@ -4,12 +4,12 @@ WITH early AS (
     )
     SELECT * FROM {{batch_refresh_parquet}}
 ), whole AS {{batch_refresh_parquet}},
-verdict AS (
+strict_run AS (
     SELECT count(*) > 0 AS fails FROM {{line_records}} WHERE record IS NULL
 ), runs AS (
     SELECT 1 AS run_no, 'succeeded' AS status, * FROM early
-    UNION ALL SELECT 2, 'failed', * FROM early WHERE (SELECT fails FROM verdict)
-    UNION ALL SELECT 2, 'succeeded', * FROM whole WHERE NOT (SELECT fails FROM verdict)
+    UNION ALL SELECT 2, 'failed', * FROM early WHERE (SELECT fails FROM strict_run)
+    UNION ALL SELECT 2, 'succeeded', * FROM whole WHERE NOT (SELECT fails FROM strict_run)
     UNION ALL SELECT 3, 'succeeded', * FROM whole
 )
 SELECT run_no, status, raw_count, clean_count, raw_count - clean_count AS dropped_count,

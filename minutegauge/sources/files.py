@@ -29,7 +29,11 @@ def entry_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]
     file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    # The listing leaves the JVM as one string, since a call per entry would grow with the table.
+    entries = file_system.listStatus(location)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 

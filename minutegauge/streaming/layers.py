@@ -78,11 +78,10 @@ class Deduplication(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # In a stream this is the time of the batch, which Spark saves and repeats with it.
-        batch_time = F.current_timestamp()
-        is_new = (F.min(batch_time) == F.max(batch_time)).alias("is_new")
+        events = cleaning.valid_events(stream).withColumn("batch_time", F.current_timestamp())
+        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
         winner = F.min(ranked_copy()).alias("winner")
-        ids = cleaning.valid_events(stream).groupBy("event_id").agg(winner, is_new)
-        return unpack_winner(ids.where("is_new"))
+        return unpack_winner(events.groupBy("event_id").agg(winner, is_new).where("is_new"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.events.write(rows, batch)
