@@ -7,7 +7,7 @@ slices as bytes.
 import os
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -25,16 +25,20 @@ from minutegauge.llm.runtime import prepare_workers
 ID = np.dtype("<u4")
 END_OF_DOCUMENT = 1
 
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_BYTES = 64 << 20
-_SLICE_BYTES = 9 << 20
-_WORDS_AT_ONCE = 8192
+# A worker remembers words of up to so many bytes and ids, in a table of about 64 MB.
+_MEMO_SLOTS = 1 << 21
+_MEMO_WORD_BYTES = 16
+_MEMO_IDS = 7
 
 # A plain word is Latin letters and perhaps some closing marks, such as "Word,".
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = string.punctuation.replace("'", "").replace("<", "")
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]{{0,8}})")
 
+# Byte-level BPE writes each byte that is not a printable character as one from U+0100 on.
+_UNPRINTABLE = [code for code in range(256) if code == words.SPACE or not chr(code).isprintable()]
+_BYTE_SYMBOLS = {code: 256 + number for number, code in enumerate(_UNPRINTABLE)}
+
 # A tokenizer that sees white space, or merges across it, gives this text other ids word by word.
 _PROBE = "It's  the\tfirst line,\n and of the 2nd:\r\n\x0b\x0cÉté \u0301a 3.14 ... "
 
@@ -71,7 +75,7 @@ def token_pieces(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
         for batch in batches:
-            for part in words.slices(batch["text"], _SLICE_BYTES):
+            for part in words.slices(batch["text"]):
                 ids, offsets = encoder.encode(batch["text"][part])
                 ids = np.insert(ids, offsets[1:], end_id).astype(id_type, copy=False)
                 yield _pieces(batch["doc_id"][part], ids, np.diff(offsets) + 1, max_length)
@@ -85,17 +89,47 @@ def token_pieces(
     )
 
 
-def binary_rows(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Consecutive runs of `values` as a binary column, without copying them."""
-    offsets = (words.offsets_of(lengths) * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+class WordMemo:
+    """The ids of recent words. A word has one slot, which holds its bytes, so no hit is false."""
+
+    def __init__(self, slots: int, largest_id: int):
+        self._words = np.zeros((slots, _MEMO_WORD_BYTES // 8), np.uint64)
+        # The first number of an entry is one more than its count of ids, and 0 if it is unused.
+        self._entries = np.zeros((slots, 1 + _MEMO_IDS), np.min_scalar_type(largest_id))
+
+    def ids_of(self, distinct_words: pa.Array, encode: Callable[[str], list[int]]) -> pa.Array:
+        """Each word's list of ids. Those not remembered are encoded, and then remembered."""
+        padded = pc.ascii_rpad(distinct_words, _MEMO_WORD_BYTES).cast(pa.binary())
+        heads = pc.binary_slice(padded, 0, _MEMO_WORD_BYTES).buffers()[2]
+        keys = np.frombuffer(heads, np.uint64, 2 * len(padded)).reshape(-1, 2)
+        slots = words.scramble(words.scramble(keys[:, 0]) + keys[:, 1]) % len(self._words)
+        slots = slots.astype(np.int64)
+        fits = pc.binary_length(padded).to_numpy() == _MEMO_WORD_BYTES
+        held, entries = self._words.take(slots, axis=0), self._entries.take(slots, axis=0)
+        hit = fits & (held[:, 0] == keys[:, 0]) & (held[:, 1] == keys[:, 1]) & (entries[:, 0] > 0)
+
+        known, counts = entries[hit], entries[hit, 0] - 1
+        known_ids = known[:, 1:][np.arange(_MEMO_IDS) < counts[:, None]].astype(ID)
+        remembered = pa.ListArray.from_arrays(words.offsets_of(counts), known_ids)
+        encoded = pa.array(map(encode, distinct_words.filter(~hit).to_pylist()), remembered.type)
+        self._store(slots[~hit], keys[~hit], fits[~hit], encoded)
+        places = np.where(hit, np.cumsum(hit), len(remembered) + np.cumsum(~hit)) - 1
+        return pa.concat_arrays([remembered, encoded]).take(places)
+
+    def _store(self, slots: np.ndarray, keys: np.ndarray, fits: np.ndarray, ids: pa.Array) -> None:
+        counts = ids.value_lengths().to_numpy()
+        chosen = np.flatnonzero(fits & (counts <= _MEMO_IDS))
+        chosen = chosen[np.unique(slots[chosen], return_index=True)[1]]
+        entries = np.zeros((len(chosen), 1 + _MEMO_IDS), self._entries.dtype)
+        entries[:, 0] = counts[chosen] + 1
+        entries[:, 1:][np.arange(_MEMO_IDS) < counts[chosen, None]] = ids.take(chosen).flatten()
+        self._words[slots[chosen]], self._entries[slots[chosen]] = keys[chosen], entries
 
 
 class Encoder:
-    """A tokenizer that, if it ignores white space, encodes each distinct word only once."""
+    """A tokenizer that, if it ignores white space, need not encode a word again and again."""
 
-    def __init__(self, definition: str, remembered_words: int = _REMEMBERED_WORDS):
+    def __init__(self, definition: str, memo_slots: int = _MEMO_SLOTS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -104,10 +138,7 @@ class Encoder:
         self._merge = self._tokenizer.model.tokenize
         self._ids_of_marks = lru_cache(maxsize=4096)(self._ids_of)
         self._has_plain_words = self._ignores_white_space and self._agrees_on_plain_words()
-        self._capacity = remembered_words
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-        self._uses = np.zeros(0, np.int64)
+        self._memo = WordMemo(memo_slots, max(self._tokenizer.get_vocab().values()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, none of them null, and the offsets between the texts."""
@@ -116,39 +147,24 @@ class Encoder:
             return np.concatenate(encoded), words.offsets_of([len(ids) for ids in encoded])
 
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        numbers = self._number(split.flatten())
-        encoded = self._ids.take(numbers)
-        self._forget_rare_words()
+        coded = split.flatten().dictionary_encode()
+        ids_of = self._ids_of_word if self._has_plain_words else self._ids_of
+        encoded = self._memo.ids_of(coded.dictionary, ids_of).take(coded.indices)
         offsets = encoded.offsets.to_numpy()[split.offsets.to_numpy()]
         return encoded.flatten().to_numpy(), offsets.astype(np.int64)
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _number(self, text_words: pa.Array) -> np.ndarray:
-        """The place of each word among the remembered ones, which learn the new words."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, text_words]).dictionary_encode()
-        self._words = coded.dictionary
-        starts = range(known, len(self._words), _WORDS_AT_ONCE)
-        learnt = [self._encode_words(self._words.slice(start, _WORDS_AT_ONCE)) for start in starts]
-        self._ids = pa.concat_arrays([self._ids, *learnt])
-        numbers = coded.indices.to_numpy()[known:]
-        uses = np.bincount(numbers, minlength=len(self._words))
-        uses[:known] += self._uses
-        self._uses = uses
-        return numbers
-
-    def _encode_words(self, new_words: pa.Array) -> pa.Array:
-        ids_of = self._ids_of_word if self._has_plain_words else self._ids_of
-        return pa.array(list(map(ids_of, new_words.to_pylist())), self._ids.type)
-
     def _ids_of_word(self, word: str) -> list[int]:
         """A plain word goes straight to the merges, which are a quarter of the tokenizer's work."""
         plain = _PLAIN_WORD.fullmatch(word)
         if not plain:
             return self._ids_of(word)
-        return [token.id for token in self._merge(plain[1].lower())] + self._ids_of_marks(plain[2])
+        symbols = plain[1].lower()
+        if not symbols.isascii():
+            symbols = symbols.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        return [token.id for token in self._merge(symbols)] + self._ids_of_marks(plain[2])
 
     def _agrees_on_plain_words(self) -> bool:
         """Whether all that the tokenizer does to one is to lower it and split off its marks."""
@@ -156,15 +172,6 @@ class Encoder:
         probes = [f"{letter}n{letter}{mark}" for letter in _LETTERS for mark in ("", *_MARKS)]
         return all(self._ids_of_word(word) == self._ids_of(word) for word in added + probes)
 
-    def _forget_rare_words(self) -> None:
-        while (
-            len(self._words) > self._capacity
-            or self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES
-        ):
-            kept = np.sort(np.argsort(-self._uses)[: len(self._words) * 3 // 4])
-            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
-            self._uses = self._uses[kept]
-
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
@@ -183,6 +190,6 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, longest: int)
             "start": starts,
             "length": lengths,
             "doc_tokens": sizes[owners],
-            "ids": binary_rows(ids, lengths),
+            "ids": words.binary_rows(ids, lengths),
         }
     )

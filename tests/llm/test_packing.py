@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import accumulate, product
 from pathlib import Path
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from tests.comparing import records_of
 from tests.llm.corpus import documents, odd_rows, prose
 
 FRAGMENTS = [
-    *(" ", " ", "\n", "\x1c", " ", "́", "'", "'s", "'LL", ".", ",", "!?", "7", "Word", "the"),
-    *("É", "ß", "µ", "İ", "ΟΔΟΣ", "漢字", "𝄞", "<|endoftext|>", "<", "|>", "\x00"),
+    *(" ", " ", "\n", "\x1c", "\xa0", "\u0301", "'", "'s", "'LL", ".", ",", "!?", "7"),
+    *("Word", "the", "É", "ß", "µ", "İ", "ΟΔΟΣ", "漢字", "𝄞", "<|endoftext|>", "<", "|>", "\x00"),
 ]
 
 
@@ -36,6 +37,13 @@ def test_remembering_words_gives_the_ids_of_the_whole_text(name):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_plain_words_of_the_default_tokenizer_bypass_its_slow_steps():
+    encoder = Encoder(Path(default_tokenizer()).read_text(encoding="utf-8"))
+    encoder.encode(pa.array(["first words,"]))
+    with mock.patch.object(encoder, "_ids_of", side_effect=AssertionError):
+        encoder.encode(pa.array(["Größere, été"]))
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 10**11), max_size=25))
 def test_a_plan_has_exactly_one_place_for_each_piece(histogram):
@@ -73,7 +81,8 @@ def test_every_id_lies_in_one_piece_of_a_nearly_full_sequence(spark, is_awkward)
     rows = [(n, prose(random, int(random.expovariate(0.02)))) for n in range(400)] + odd_rows(500)
     if is_awkward:
         rows = [(number, "a " * 140) for number in range(60)]
-    expected = {i: tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for i, text in rows}
+    encoded = tokenizer.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    expected = {doc_id: [*each.ids, 1] for (doc_id, _), each in zip(rows, encoded)}
 
     packed = pack_documents(failing_once(documents(spark, rows)), sequence_length=256)
 
