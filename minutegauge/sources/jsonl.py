@@ -67,11 +67,13 @@ def read_events_inferred(
     found = reader.json(path).drop(private)
     if malformed != "keep":
         return found
-    records = reader.schema(columns(found.schema, text_columns(private))).json(path)
+    # Spark refuses to read that column alone, as it would have to if no field was found.
+    absent = f"absent_{private}"
+    records = reader.schema(columns(found.schema, text_columns(private, absent))).json(path)
     # Spark also flags a sound record that has empty text in a field of another inferred type.
-    flagged = F.col(private)
+    flagged = F.coalesce(private, absent)
     broken = F.when(~is_json_object(F.try_parse_json(without_byte_order_mark(flagged))), flagged)
-    records = _without_partial_records(records.withColumn(private, broken), private)
+    records = _without_partial_records(records.withColumn(private, broken).drop(absent), private)
     clashing = re.compile(f"(sender_)*{re.escape(malformed_column)}", re.IGNORECASE)
     names = [f"sender_{name}" if clashing.fullmatch(name) else name for name in found.columns]
     return records.toDF(*names, malformed_column)

@@ -141,3 +141,8 @@ def test_inference_keeps_apart_a_field_named_like_the_column_of_malformed_lines(
         ("a", None, '{"sender_error_records":3}'),
         (None, lines[1], "{}"),
     ]
+
+
+def test_inference_keeps_the_lines_of_a_file_without_any_record(spark, tmp_path):
+    inferred = jsonl.read_events_inferred(spark, write_file(tmp_path / "in.jsonl", [BROKEN]))
+    assert records_of(inferred) == [{"error_records": BROKEN}]
