@@ -51,10 +51,11 @@ class BatchTable:
         return sorted(map(int, files.entry_names(self.spark, self.path, "batch=")))
 
     def days(self, batch: int) -> list[str]:
-        """The dates that have a folder in this batch."""
-        if not self.dated_by:
+        """The dates that have a folder in this batch, which a reader need not know to be dated."""
+        names = files.entry_names(self.spark, self.folder(batch))
+        if any(name.startswith("part-") for name in names):
             return [_UNDATED]
-        return files.entry_names(self.spark, self.folder(batch), "day=")
+        return [name.removeprefix("day=") for name in names if name.startswith("day=")]
 
     def folder(self, batch: int, day: str = _UNDATED) -> str:
         """The path of a batch, or of one of its dates."""

@@ -6,7 +6,7 @@ from minutegauge.schemas import LOOKUP_REQUESTS
 from tests.building import at, frame, stored_frame
 from tests.comparing import assert_same_rows, rows_of
 
-# Each row is told by its request count.
+# Each row is told by its request count. Answers come in order of time, then service.
 STORED = [
     ("2024-03-01 10:00:00", "api", "1", "5", "1", "0"),
     ("2024-03-01T12:01:00+02:00", "API", "2", "5", "1", "0"),
@@ -15,15 +15,15 @@ STORED = [
     ("2024-03-01 10:01:00", None, "5", "5", "1", "0"),
 ]
 ANSWERS = {
-    (None, None, None): [1, 2, 3, 4, 5],
-    ("", "", ""): [1, 2, 3, 4, 5],
+    (None, None, None): [1, 2, 5, 3, 4],
+    ("", "", ""): [1, 2, 5, 3, 4],
     ("Api", None, None): [1, 2, 4],
     (" api", None, None): [3],
     ("nobody", None, None): [],
     ("api", "2024-03-01T10:00:00Z", "2024-03-01T10:00:00Z"): [1],
     ("api", "2024-03-01T10:00:01", None): [2],
     ("api", None, "20240301T1101+0100"): [1, 2],
-    (None, "2024-03-01 10:01", "2024-03-02"): [2, 3, 5],
+    (None, "2024-03-01 10:01", "2024-03-02"): [2, 5, 3],
 }
 REFUSALS = {
     ("api", "soon", None): "invalid_datetime",
@@ -53,7 +53,7 @@ def test_measures_are_displayed_rounded_in_percent_and_with_zero_for_unknown(spa
         ("-1", "-inf", "x", "1.5"): (-1, float("-inf"), 0, 150.0),
     }
     stored = stored_frame(spark, [("noon", "", *measures) for measures in displayed])
-    assert rows_of(lookup(stored)) == [("noon", None, *shown) for shown in displayed.values()]
+    assert rows_of(lookup(stored)) == sorted(("noon", None, *shown) for shown in displayed.values())
 
 
 def test_a_log_of_lookups_is_answered_like_each_lookup_alone(spark):

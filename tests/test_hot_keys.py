@@ -1,9 +1,12 @@
 """Joins on a key that holds a third of the rows, when the other side is too large to broadcast.
 
 Spark splits such a key only if both sides come straight from a shuffle, which a small change to a
-job can spoil. The sizes at which it does so are scaled down here to fit the made-up rows.
+job can spoil. The sizes at which it does so are scaled down here to fit the made-up rows. Jobs that
+store their result are unwrapped, to show the plan that computes it.
 """
 
+from inspect import unwrap
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +67,7 @@ def estimates(model: type, raw: DataFrame) -> DataFrame:
 
 
 def recoveries_of_one_user_per_service(raw: DataFrame) -> DataFrame:
-    return recovery_times(valid_events(raw.withColumn("user_id", F.col("service"))))
+    return unwrap(recovery_times)(valid_events(raw.withColumn("user_id", F.col("service"))))
 
 
 def quarantined_metrics(raw: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ def outcomes_of_lookups(raw: DataFrame) -> DataFrame:
 JOBS = {
     "recovery times": recoveries_of_one_user_per_service,
     "ingest lag": ingest_lag,
-    "outage episodes": lambda raw: outage_episodes(valid_events(raw)),
+    "outage episodes": lambda raw: unwrap(outage_episodes)(valid_events(raw)),
     "event types": lambda raw: statuses_by_event_type(valid_events(raw)),
     "latency estimates": lambda raw: estimates(LatencyModel, raw),
     "failure estimates": lambda raw: estimates(FailureModel, raw),
