@@ -127,7 +127,7 @@ def read_training_shards(spark: SparkSession, folder: str) -> DataFrame:
     layout = Layout.load(address)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+        for shard in (shard for batch in batches for shard in batch["shard"].to_pylist()):
             slot = shard * layout.shard_sequences
             for ids in read_in_order(address, slot, slot + layout.shard_sequences):
                 rows = words.binary_rows(ids, np.full(len(ids), layout.sequence_length))
@@ -135,7 +135,9 @@ def read_training_shards(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.record_batch({"slot": slots, "shard": shards, "ids": rows})
                 slot += len(ids)
 
-    shards = spark.range(0, layout.shards, numPartitions=max(layout.shards, 1))
+    # Starting from the files tells Spark how large the rows are, or a join might broadcast them.
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="shard-*.bin")
+    shards = files.select(F.regexp_extract("path", r"(\d+)\.bin$", 1).cast("long").alias("shard"))
     return shards.mapInArrow(read, "slot long, shard long, ids binary")
 
 
