@@ -71,9 +71,10 @@ def write_training_shards(
     """Tokenize the rows of (`doc_id`, `text`) and store them in the order that `key` decides.
 
     Documents are as in `token_pieces`, which also defines nulls and repeated rows. They are dealt
-    by id into blocks of a few megabytes, laid end to end there, and cut into sequences; only a
-    block's last sequence is padded. Ids take two bytes if the vocabulary allows, else four. The
-    files do not depend on the partitioning. No documents give a layout without sequences.
+    by id and length into blocks of a few megabytes, laid end to end there, and cut into sequences;
+    only a block's last sequence is padded. Rows that agree in both take turns, piece by piece.
+    Ids take two bytes if the vocabulary allows, else four. The files do not depend on the
+    partitioning. No documents give a layout without sequences.
 
     `folder` must be empty. The shards are written in `waves` ranges of slots, one after another,
     so that the shuffle holds only that share of the corpus at a time.
@@ -152,7 +153,8 @@ def _shard_file(address: str, shard: int) -> str:
 
 def _sequences(pieces: DataFrame, blocks: int, length: int, id_type: np.dtype) -> DataFrame:
     def concatenate(block: pa.Table) -> pa.Table:
-        block = block.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
+        order = ("doc_id", "doc_tokens", "start", "ids")
+        block = block.sort_by([(name, "ascending") for name in order])
         ids = words.joined_rows(block["ids"], id_type)
         starts = np.arange(0, len(ids), length)
         piece_starts = words.offsets_of(block["length"].to_numpy())[:-1]
@@ -172,7 +174,7 @@ def _sequences(pieces: DataFrame, blocks: int, length: int, id_type: np.dtype) -
         )
 
     columns = "block long, number long, n_tokens long, doc_ids array<long>, ids binary"
-    blocked = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+    blocked = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "doc_tokens"), blocks))
     sequences = blocked.groupBy("block").applyInArrow(concatenate, columns)
     return sequences.withColumn("doc_ids", F.array_distinct("doc_ids"))
 
