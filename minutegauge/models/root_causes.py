@@ -135,16 +135,16 @@ def _with_spells(tickets: DataFrame, departures: DataFrame) -> DataFrame:
 def _with_onsets(members: DataFrame, tickets: DataFrame, departures: DataFrame) -> DataFrame:
     """Add each member's `onset` in minutes since 1970: the mean of the candidates by weight.
 
-    The candidates are the minutes between and around the starts of its first ticket and of that
-    one's spell. They weigh the more, the nearer they are to the reported start and the more the
+    The candidates are the minutes around the start of its first ticket, and back to that of the
+    ticket's spell. They weigh the more, the nearer they are to the reported start and the more the
     minutes from them on look like a failure. A minute without events says nothing.
     """
     first_spells = tickets.groupBy("service", F.col("started_at").alias("reported_start")).agg(
         F.min("spell_start").alias("spell_start")
     )
-    starts = minute_number("reported_start"), minute_number("spell_start")
+    reported, spell = minute_number("reported_start"), minute_number("spell_start")
     margin = _USUAL_ERRORS * _REPORTING_ERROR_MINUTES
-    candidates = F.sequence(F.least(*starts) - margin, F.greatest(*starts) + margin)
+    candidates = F.sequence(F.least(reported, spell) - margin, reported + margin)
 
     middle, member = F.col("minute") + 0.5, Window.partitionBy("incident_start", "service")
     miss = (middle - F.unix_seconds("reported_start") / 60) / _REPORTING_ERROR_MINUTES
