@@ -5,6 +5,7 @@ scored inside its document's row and no text has to be joined to its spans again
 """
 
 import json
+import re
 from dataclasses import asdict, dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -22,6 +23,9 @@ from minutegauge.sources.workspace import materialized
 
 _NEVER = 2.0
 
+# A split or a leaf in the description of a tree, which lists each node ahead of its two branches.
+_TREE_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<bound>\S+)\)|Predict: (?P<leaf>\S+)")
+
 
 @dataclass(frozen=True)
 class SpanModel:
@@ -78,7 +82,7 @@ def fit_span_model(
         vectors = training.select("label", array_to_vector(span["features"]).alias("features"))
         fitted = booster.setSeed(0).fit(vectors)
         weighted = zip(fitted.treeWeights, fitted.trees)
-        terms = [f"{weight!r}D * {_as_sql(tree._java_obj.rootNode())}" for weight, tree in weighted]
+        terms = [f"{weight!r}D * {tree_as_sql(tree.toDebugString)}" for weight, tree in weighted]
         margin = " + ".join(terms)
         held_back = sample.where("held_back")
         outcomes = held_back.select("span.kind", F.expr(_probability(margin)), "label").collect()
@@ -133,10 +137,18 @@ def _probability(margin: str) -> str:
     return f"1 / (1 + exp(-2 * ({margin})))"
 
 
-def _as_sql(node) -> str:
-    """A tree of Spark ML, which only its JVM objects expose, as nested conditions."""
-    if node.getClass().getSimpleName() == "LeafNode":
-        return f"{node.prediction()!r}D"
-    split = node.split()
-    condition = f"span.features[{split.featureIndex()}] <= {split.threshold()!r}D"
-    return f"IF({condition}, {_as_sql(node.leftChild())}, {_as_sql(node.rightChild())})"
+def tree_as_sql(description: str) -> str:
+    """A tree over continuous features, from its `toDebugString`, as SQL over `span.features`."""
+    nodes = _TREE_NODE.finditer(description)
+
+    def next_branch() -> str:
+        node = next(nodes)
+        if node["leaf"]:
+            return f"{node['leaf']}D"
+        condition = f"span.features[{node['feature']}] <= {node['bound']}D"
+        return f"IF({condition}, {next_branch()}, {next_branch()})"
+
+    tree = next_branch()
+    if next(nodes, None):
+        raise ValueError("the tree has a split that is not a bound on a continuous feature")
+    return tree

@@ -4,6 +4,8 @@ from operator import itemgetter
 from random import Random
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from minutegauge.llm.pii import find_personal_data, redact_personal_data
@@ -14,6 +16,7 @@ from minutegauge.llm.pii_model import (
     calibrated_threshold,
     fit_span_model,
     starter_model,
+    tree_as_sql,
 )
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm import brute_force
@@ -103,6 +106,20 @@ def test_the_threshold_is_the_lowest_that_keeps_the_precision(precision, thresho
     assert calibrated_threshold([(0.9, 0)], precision) > 1
 
 
+def test_a_tree_written_as_sql_predicts_exactly_what_spark_ml_does(spark):
+    values = F.array(F.rand(1) * 1e-7, F.randn(2) * 1e9)
+    label = (values[0] * F.signum(values[1])).alias("label")
+    span = F.struct(values.alias("features")).alias("span")
+    examples = spark.range(300).select(span, label)
+    examples = examples.withColumn("features", array_to_vector(F.col("span.features")))
+    tree = DecisionTreeRegressor(maxDepth=4).fit(examples)
+
+    both = tree.transform(examples).select("prediction", F.expr(tree_as_sql(tree.toDebugString)))
+
+    assert tree.numNodes > 3
+    assert all(by_spark == by_sql for by_spark, by_sql in rows_of(both))
+
+
 def test_a_model_can_be_saved_and_one_without_examples_adds_nothing(spark):
     assert SpanModel.from_json(starter_model().to_json()) == starter_model()
     assert fit_span_model(starter_examples(spark, 0)) == RULES_ONLY
