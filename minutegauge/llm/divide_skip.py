@@ -88,21 +88,53 @@ def merge_similar(
     its label already are skipped, which makes a group of near copies cost one match per member.
     """
     labels = labels.copy()
-    part, whole = threshold.as_integer_ratio()
+    for query in range(1, len(sizes)):
+        wanted = _candidates(query, sizes, labels, threshold)
+        for found in _similar(lists, query, wanted, sizes, threshold):
+            labels[labels == labels[query]] = labels[found]
+            wanted[:] = np.compress(labels[wanted] != labels[query], wanted).tolist()
+    return labels
+
 
-    def required_overlap(one: int, other: int) -> int:
-        return -(-part * (sizes[one] + sizes[other]) // (part + whole))
+def count_similar(
+    lists: InvertedLists,
+    sizes: list[int],
+    labels: np.ndarray,
+    copies: np.ndarray,
+    threshold: Fraction,
+) -> np.ndarray:
+    """For each set, the `copies` of the sets with another label that resemble it at `threshold`.
 
+    The sets are numbered by ascending size, as for `merge_similar`.
+    """
+    links = np.zeros(len(sizes), np.int64)
     for query in range(1, len(sizes)):
-        smallest = bisect_left(sizes, -(-part * sizes[query] // whole))
-        wanted = (np.flatnonzero(labels[smallest:query] != labels[query]) + smallest).tolist()
-        if not wanted:
-            continue
-        for found, overlap in lists.search(query, required_overlap(query, wanted[0]), wanted):
-            if overlap >= required_overlap(query, found):
-                labels[labels == labels[query]] = labels[found]
-                wanted[:] = np.compress(labels[wanted] != labels[query], wanted).tolist()
-    return labels
+        wanted = _candidates(query, sizes, labels, threshold)
+        found = list(_similar(lists, query, wanted, sizes, threshold))
+        links[query] += copies[found].sum()
+        links[found] += copies[query]
+    return links
+
+
+def _candidates(query: int, sizes: list[int], labels: np.ndarray, threshold: Fraction) -> list[int]:
+    """The earlier sets that have another label than the query, and are large enough to match it."""
+    part, whole = threshold.as_integer_ratio()
+    smallest = bisect_left(sizes, -(-part * sizes[query] // whole))
+    return (np.flatnonzero(labels[smallest:query] != labels[query]) + smallest).tolist()
+
+
+def _similar(
+    lists: InvertedLists, query: int, wanted: list[int], sizes: list[int], threshold: Fraction
+) -> Iterator[int]:
+    part, whole = threshold.as_integer_ratio()
+
+    def required_overlap(other: int) -> int:
+        return -(-part * (sizes[query] + sizes[other]) // (part + whole))
+
+    if wanted:
+        for found, overlap in lists.search(query, required_overlap(wanted[0]), wanted):
+            if overlap >= required_overlap(found):
+                yield found
 
 
 def _next_wanted(wanted: list[int], lowest: int) -> int | None:

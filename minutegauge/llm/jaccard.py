@@ -6,15 +6,18 @@
 3. Regions are cut into tiles of bounded size, and each tile is searched with DivideSkip.
 4. Where a region filled several tiles, whatever stayed outside its largest group then meets all
    the rest of it. A huge group of near copies is thus never compared with itself in full.
+5. If links are to be counted, the sets near a group's consensus are known to link with each other.
+   Only the remaining ones are searched again, against their whole group.
 """
 
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutegauge.llm.divide_skip import InvertedLists, merge_similar
+from minutegauge.llm.divide_skip import InvertedLists, count_similar, merge_similar
 from minutegauge.llm.frames import quotient, totals_by, with_component, with_first_of_component
 from minutegauge.llm.runtime import stored
 from minutegauge.llm.shingles import shingle_sets
@@ -43,6 +46,20 @@ def near_duplicate_groups(
     return grouped.select("key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
+def near_duplicate_links(
+    documents: DataFrame, *, shingle_words: int = 5, threshold: float = 0.75, tile_sets: int = 128
+) -> DataFrame:
+    """The rows of `near_duplicate_groups` with `n_links`, the other rows that each links directly.
+
+    The count is exact, and no pair is ever a row. Copies of a text with words link with each other,
+    as a repeated row does. Close copies of one text cost no comparison however many they are; a
+    loose group costs the square of its size, spread over tiles.
+    """
+    grouped = _grouped(documents, shingle_words, threshold, tile_sets, count_links=True)
+    component_id = F.col("first.doc_id").alias("component_id")
+    return grouped.select("key.doc_id", "n_shingles", component_id, "n_links")
+
+
 def drop_near_duplicates(
     documents: DataFrame, *, shingle_words: int = 5, threshold: float = 0.75, tile_sets: int = 128
 ) -> DataFrame:
@@ -69,28 +86,38 @@ def _row_key() -> Column:
 
 
 @leaving_only_its_result
-def _grouped(documents: DataFrame, width: int, threshold: float, tile_sets: int) -> DataFrame:
+def _grouped(
+    documents: DataFrame, width: int, threshold: float, tile_sets: int, count_links: bool = False
+) -> DataFrame:
     if width < 1 or tile_sets < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words and tile_sets must be positive, and threshold in (0, 1]")
     similarity = Fraction(threshold).limit_denominator(10**6)
     texts = documents.select(_row_key().alias("key"), F.col("text").alias("text"))
     rows = stored(shingle_sets(texts, width, similarity))
     sets = stored(rows.where(F.isnotnull("shared")).drop("key").dropDuplicates(["set_id"]))
+    rows = _with_components(rows.drop("shared"), sets, similarity, tile_sets)
+    if count_links:
+        rows = _with_link_counts(stored(rows), sets, similarity, tile_sets)
+    return with_first_of_component(rows.drop("set_id"), "key")
 
+
+def _with_components(
+    rows: DataFrame, sets: DataFrame, similarity: Fraction, tile_sets: int
+) -> DataFrame:
     members = stored(_region_members(sets, similarity))
     parts = F.ceil(F.sum("places") / tile_sets).alias("parts")
     regions = stored(members.groupBy("region").agg(parts, F.count("*").alias("sets")))
     members = members.join(regions.where(F.col("sets") > 1), "region")
 
     components = _linked(_first_tiles(members), sets, similarity)
-    rows = with_component(rows.drop("shared"), "set_id", components)
+    rows = with_component(rows, "set_id", components)
     if not regions.where(F.col("parts") > 1).isEmpty():
         split = with_component(members.where(F.col("parts") > 1), "set_id", components)
         unsettled = stored(_unsettled(stored(split)))
         if not unsettled.isEmpty():
             merged = _linked(_remaining_tiles(unsettled, tile_sets), sets, similarity)
             rows = with_component(rows, "component", merged)
-    return with_first_of_component(rows.drop("set_id"), "key")
+    return rows
 
 
 def _region_members(sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -147,32 +174,42 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 def _remaining_tiles(members: DataFrame, tile_sets: int) -> DataFrame:
     """A tile for every two parts of a region, unless both are parts of its largest group."""
-    inside = F.col("component") == F.col("region")
+    paired = _paired_parts(members, F.col("component") == F.col("region"), tile_sets)
+    distinct_parts = paired.where(F.col("part") != F.col("partner"))
+    return distinct_parts.select("region", "tile", "set_id", "component")
+
+
+def _paired_parts(members: DataFrame, inside: Column, tile_sets: int) -> DataFrame:
+    """Each member in the `tile` of its `part` and every `partner`, unless both are `inside`."""
     shape = totals_by(
         members,
         "region",
         F.ceil(F.sum(F.when(~inside, F.col("places"))) / tile_sets).alias("outer"),
         F.ceil(F.sum(F.when(inside, F.col("places"))) / tile_sets).alias("inner"),
     )
-    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("set_id")
+    outer, inner, draw = F.col("outer"), F.zeroifnull("inner"), F.xxhash64("set_id")
     own = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
     tile = F.least(own, "partner") * (outer + inner) + F.greatest(own, "partner")
     return (
-        members.join(shape, "region")
+        members.join(shape.where(outer > 0), "region")
         .withColumn("partner", F.explode(partners))
-        .where(own != F.col("partner"))
-        .select("region", tile.alias("tile"), "set_id", "component")
+        .withColumns({"part": own, "tile": tile})
     )
 
 
+def _indexed(tile: pa.Table) -> tuple[pa.Table, InvertedLists]:
+    """A tile's sets from small to large, and their inverted lists."""
+    tile = tile.sort_by([("n_shingles", "ascending"), ("set_id", "ascending")])
+    shared = tile["shared"].combine_chunks()
+    return tile, InvertedLists(shared.flatten().to_numpy(), shared.offsets.to_numpy())
+
+
 def _linked(tiles: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Search every tile, and join up the components that any of them links."""
 
     def spanning_links(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("n_shingles", "ascending"), ("set_id", "ascending")])
-        shared = tile["shared"].combine_chunks()
-        lists = InvertedLists(shared.flatten().to_numpy(), shared.offsets.to_numpy())
+        tile, lists = _indexed(tile)
         components = tile["component"].combine_chunks().dictionary_encode()
         before, names = components.indices.to_numpy(), components.dictionary
         after = merge_similar(lists, tile["n_shingles"].to_pylist(), before, similarity)
@@ -181,3 +218,64 @@ def _linked(tiles: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFram
 
     filled = tiles.join(sets, "set_id").groupBy("region", "tile")
     return connected_components(filled.applyInArrow(spanning_links, "a binary, b binary"))
+
+
+def _with_link_counts(
+    rows: DataFrame, sets: DataFrame, similarity: Fraction, tile_sets: int
+) -> DataFrame:
+    """Add `n_links`. No link leaves a component, so here each component is one region."""
+    copies, inside = F.col("copies"), F.col("inside")
+    by_set = rows.dropna(subset="set_id").groupBy(F.col("component").alias("region"), "set_id")
+    nodes = stored(by_set.agg(F.count("*").alias("copies")))
+    members = stored(_around_consensus(nodes, sets, similarity))
+    close = members.where(inside)
+    close = close.join(totals_by(close, "region", F.sum(copies).alias("close_copies")), "region")
+    links = (
+        _counted(_paired_parts(members, inside, tile_sets), sets, similarity)
+        .union(close.select("set_id", F.col("close_copies") - copies))
+        .union(nodes.where(copies > 1).select("set_id", copies - 1))
+    )
+    degrees = totals_by(links, "set_id", F.sum("links").alias("n_links"))
+    return rows.join(degrees, "set_id", "left").fillna({"n_links": 0})
+
+
+def _around_consensus(nodes: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """The members of regions with several sets. Any two that are `inside` are sure to link.
+
+    Two sets link at similarity t if they differ in at most (1 - t) / (1 + t) of their summed sizes.
+    By the triangle inequality they do if each differs from a third set in at most that share of its
+    own size. The third is the region's *consensus*: the shingles that most of its sets hold.
+    """
+    part, whole = similarity.as_integer_ratio()
+    regions = totals_by(nodes, "region", F.count("*").alias("sets"))
+    members = stored(nodes.join(regions.where(F.col("sets") > 1), "region").join(sets, "set_id"))
+    postings = members.select("region", "sets", "set_id", F.explode("shared").alias("shingle"))
+    holders = postings.groupBy("region", "sets", "shingle").count()
+    consensus = stored(holders.where(F.col("count") * 2 > F.col("sets")).drop("sets", "count"))
+    agreeing = postings.join(consensus, ["region", "shingle"], "left_semi")
+
+    size = F.col("n_shingles")
+    differing = size + F.zeroifnull("common") - 2 * F.zeroifnull("agreed")
+    places = F.ceil(F.size("shared") / _SHINGLES_PER_PLACE).alias("places")
+    return (
+        members.select("region", "set_id", "copies", size, places)
+        .join(agreeing.groupBy("set_id").agg(F.count("*").alias("agreed")), "set_id", "left")
+        .join(totals_by(consensus, "region", F.count("*").alias("common")), "region", "left")
+        .withColumn("inside", differing * (whole + part) <= size * (whole - part))
+    )
+
+
+def _counted(tiles: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """For each tile and each `set_id` linked in it, its `links` to the tile's other part."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        tile, lists = _indexed(tile)
+        meets_itself = tile["part"][0] == tile["partner"][0]
+        sides = np.arange(len(tile)) if meets_itself else tile["part"].to_numpy()
+        sizes, copies = tile["n_shingles"].to_pylist(), tile["copies"].to_numpy()
+        links = count_similar(lists, sizes, sides, copies, similarity)
+        return pa.table({"set_id": tile["set_id"], "links": links}).filter(links > 0)
+
+    seats = tiles.select("region", "tile", "part", "partner", "set_id", "copies")
+    filled = seats.join(sets, "set_id").groupBy("region", "tile")
+    return filled.applyInArrow(count, "set_id binary, links long")

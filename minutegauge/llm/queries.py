@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from minutegauge.llm.decontamination import find_contamination
 from minutegauge.llm.embedding_dedup import near_duplicate_vectors
-from minutegauge.llm.jaccard import near_duplicate_groups
+from minutegauge.llm.jaccard import near_duplicate_groups, near_duplicate_links
 from minutegauge.llm.language import fit_languages
 from minutegauge.llm.packing import pack_documents
 from minutegauge.llm.pii import find_personal_data
@@ -38,6 +38,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(corpus_table(spark, folder))
 
 
+def near_duplicate_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `near_duplicates`, with the number of documents that each one resembles directly."""
+    return near_duplicate_links(corpus_table(spark, folder))
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, learnt from two thirds of them; the rest are `held_out`."""
     documents, held_out = corpus_table(spark, folder), _in_fold(1, folds=3)
@@ -139,6 +144,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 REPORTS = (
     near_duplicates,
+    near_duplicate_degrees,
     languages,
     balanced_shards,
     personal_data,

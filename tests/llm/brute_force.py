@@ -1,6 +1,7 @@
 """What the corpus operators must return, stated as plainly as possible."""
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from fractions import Fraction
 from itertools import combinations
@@ -35,6 +36,10 @@ def first_ids(ids: list[int | None], links: Iterable[tuple[int, int]]) -> list[i
 
 
 def near_duplicate_groups(rows: list[tuple], width=5, threshold="0.75") -> list[tuple]:
+    return [row[:-1] for row in near_duplicate_links(rows, width, threshold)]
+
+
+def near_duplicate_links(rows: list[tuple], width=5, threshold="0.75") -> list[tuple]:
     ids, sets = [doc_id for doc_id, _ in rows], [shingles(text, width) for _, text in rows]
     part, whole = Fraction(threshold).as_integer_ratio()
     links = [
@@ -42,7 +47,9 @@ def near_duplicate_groups(rows: list[tuple], width=5, threshold="0.75") -> list[
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
         if (common := len(a & b)) and common * whole >= part * (len(a) + len(b) - common)
     ]
-    return list(zip(ids, map(len, sets), first_ids(ids, links)))
+    ends = Counter(row for link in links for row in link)
+    degrees = [ends[row] for row in range(len(rows))]
+    return list(zip(ids, map(len, sets), first_ids(ids, links), degrees))
 
 
 def contamination(text: str | None, items: list[tuple], width: int = 10) -> tuple:

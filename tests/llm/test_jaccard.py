@@ -7,9 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from minutegauge.llm import queries
-from minutegauge.llm.divide_skip import InvertedLists, merge_similar
-from minutegauge.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from minutegauge.llm import jaccard, queries
+from minutegauge.llm.divide_skip import InvertedLists, count_similar, merge_similar
+from minutegauge.llm.jaccard import (
+    drop_near_duplicates,
+    near_duplicate_groups,
+    near_duplicate_links,
+)
 from minutegauge.llm.words import offsets_of
 from tests.building import failing_once
 from tests.comparing import assert_same_rows, rows_of
@@ -47,8 +51,18 @@ def test_skipping_what_is_linked_already_loses_no_component(sets, threshold):
     assert list(map(labels.tolist().index, labels)) == brute_force.first_ids(numbers, links)
 
 
+@settings(deadline=None)
+@given(SETS, st.sampled_from([Fraction(1, 2), Fraction(3, 4), Fraction(1)]))
+def test_a_count_weighs_the_similar_sets_of_the_other_side_by_their_copies(sets, threshold):
+    sets, numbers = sorted(sets, key=len), np.arange(len(sets))
+    sides, copies = numbers % 2, numbers + 1
+    similar = np.array([[len(a & b) >= threshold * len(a | b) for b in sets] for a in sets])
+    links = count_similar(lists_of(sets), list(map(len, sets)), sides, copies, threshold)
+    assert links.tolist() == ((similar & (sides[:, None] != sides)) @ copies).tolist()
+
+
 @pytest.mark.parametrize("width, threshold, tile_sets", [(5, "0.75", 128), (3, "0.8", 3)])
-def test_groups_are_those_of_comparing_all_pairs(spark, width, threshold, tile_sets):
+def test_groups_and_links_are_those_of_comparing_all_pairs(spark, width, threshold, tile_sets):
     random = Random(1)
     hot, passage, chain = prose(random, 120), prose(random, 60), [prose(random, 90)]
     for _ in range(25):
@@ -67,8 +81,28 @@ def test_groups_are_those_of_comparing_all_pairs(spark, width, threshold, tile_s
     retried = failing_once(documents(spark, rows).repartition(3, "doc_id"))
     options = {"shingle_words": width, "threshold": float(threshold), "tile_sets": tile_sets}
 
-    expected = brute_force.near_duplicate_groups(rows, width, threshold)
-    assert_same_rows(near_duplicate_groups(retried, **options), expected)
+    expected = brute_force.near_duplicate_links(rows, width, threshold)
+    assert_same_rows(near_duplicate_groups(retried, **options), [row[:-1] for row in expected])
+    assert_same_rows(near_duplicate_links(retried, **options), expected)
+
+
+def test_links_among_close_copies_are_counted_without_a_search(spark, monkeypatch):
+    random, searched, counted = Random(4), [], jaccard._counted
+    text = prose(random, 200)
+    rows = [(number, edited(random, text, 2)) for number in range(400)]
+
+    def watched(tiles, *others):
+        searched.append(tiles.count())
+        return counted(tiles, *others)
+
+    monkeypatch.setattr(jaccard, "_counted", watched)
+    found = near_duplicate_links(documents(spark, rows))
+    assert_same_rows(found.select("component_id", "n_links"), [(0, 399)] * 400)
+    assert searched == [0]
+
+
+def test_no_documents_have_no_links(spark):
+    assert near_duplicate_links(documents(spark, [])).isEmpty()
 
 
 def test_the_report_on_a_corpus_is_that_of_comparing_all_pairs(spark, small_archive):

@@ -19,6 +19,9 @@ from tests.llm import brute_force
 
 COLUMNS = {
     queries.near_duplicates: "doc_id:bigint,n_shingles:bigint,component_id:bigint",
+    queries.near_duplicate_degrees: (
+        "doc_id:bigint,n_shingles:bigint,component_id:bigint,n_links:bigint"
+    ),
     queries.languages: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
     queries.balanced_shards: (
         "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,"
