@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from minutegauge.archive import (
     archived,
     archived_events,
-    export_lines,
     export_metrics_csv,
     exported_lines,
+    write_lines,
 )
 from minutegauge.functions.times import instant_literal
 from minutegauge.operators import field_types, lookup, records, versions
@@ -29,7 +29,7 @@ from minutegauge.sources.batch_tables import BatchTable
 from minutegauge.sources.jsonl import MalformedPolicy, is_malformed_input, read_events
 from minutegauge.sources.stored_metrics import read_stored_metrics
 from minutegauge.sources.tables import TableFormat
-from minutegauge.sources.workspace import materialize, new_folder
+from minutegauge.sources.workspace import materialize, materialized, new_folder
 
 # Default parameters.
 LOOKUP_FROM = "2024-02-28T12:00:00"
@@ -140,17 +140,19 @@ def bronze_ingest(spark: SparkSession, archive: str) -> DataFrame:
 
 def jsonl_parse_modes(spark: SparkSession, archive: str) -> DataFrame:
     """The records read under each malformed-line policy; the strict one gets the sound files."""
-    lines = _lines(spark, archive)
-    all_files = export_lines(lines)
-    failed = records.file_verdicts(lines).where(~F.col("accepted"))
-    sound_files = export_lines(lines.join(failed, "file_name", "left_anti"))
+    lines, folder = _lines(spark, archive), new_folder(spark, "lines")
+    rejected = records.file_verdicts(lines).where(~F.col("accepted")).select("file_name")
+    with materialized(rejected) as faulty:
+        write_lines(lines.join(faulty, "file_name", "left_semi"), f"{folder}/faulty")
+        sound_files = write_lines(lines.join(faulty, "file_name", "left_anti"), f"{folder}/sound")
+    all_files = f"{folder}/*"
     counts = [
         read_events(spark, files, policy).agg(
             F.lit(policy).alias("policy"), F.count("*").alias("records")
         )
         for policy, files in (("keep", all_files), ("skip", all_files), ("fail", sound_files))
     ]
-    return reduce(lambda first, second: first.unionByName(second), counts)
+    return reduce(DataFrame.union, counts)
 
 
 def jsonl_inferred_scan(spark: SparkSession, archive: str) -> DataFrame:
