@@ -51,6 +51,8 @@ def pack_documents(
     The layout is made from lengths alone, and one join adds the ids to it. `carried` turns them
     into what the column `ids` holds, so a caller that needs only a digest does not shuffle them.
     """
+    if sequence_length < 1 or not 0 <= max_padding <= 1:
+        raise ValueError("sequence_length must be positive, and max_padding in [0, 1]")
     tokenizer_file = tokenizer_file or default_tokenizer()
     pieces = _numbered(token_pieces(documents, tokenizer_file, sequence_length, end_id=end_id))
     plan = _plan(dict(pieces.groupBy("length").count().collect()), sequence_length, max_padding)

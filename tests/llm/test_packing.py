@@ -103,3 +103,8 @@ def test_every_id_lies_in_one_piece_of_a_nearly_full_sequence(spark, is_awkward)
         assert [piece["offset"] for piece in own] + [row["n_tokens"]] == [0, *ends]
         assert row["ids"] == b"".join(p["ids"] for p in own) + b"\7\0\0\0" * (256 - ends[-1])
     assert not sequences
+
+
+def test_sequences_without_room_are_refused(spark):
+    with pytest.raises(ValueError, match="sequence_length"):
+        pack_documents(documents(spark, []), sequence_length=0)
