@@ -32,13 +32,19 @@ def open_file(address: str) -> pa.NativeFile:
 def published_file(address: str) -> Iterator[pa.NativeFile]:
     """Write a file that takes its name only once it is complete.
 
-    A task that is lost leaves at most a hidden draft, and one that runs twice publishes twice.
+    A write that fails takes its hidden draft away again, and only a lost executor leaves one. A
+    task that runs twice publishes twice.
     """
     file_system, path = _locate(address)
     folder, name = posixpath.split(path)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
+    stream = file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        file_system.delete_file(draft)
+        raise
     file_system.move(draft, path)
 
 

@@ -13,12 +13,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutegauge.llm import words
 from minutegauge.llm.feistel import Permutation
-from minutegauge.llm.frames import quotient, text_bytes
+from minutegauge.llm.frames import quotient, text_bytes, with_running_offset
 from minutegauge.llm.runtime import WHILE_STORING, prepare_workers
 from minutegauge.llm.shared_files import claim_folder, open_file, published_file
 from minutegauge.llm.tokens import default_tokenizer, token_pieces, vocabulary_size
@@ -57,6 +57,12 @@ class Layout:
         """The bytes from one sequence to the next."""
         return self.sequence_length * np.dtype(self.id_type).itemsize
 
+    def require_whole(self, shard: int, size: int) -> None:
+        """Refuse a shard of `size` bytes unless every one of its slots is there."""
+        slots = min(self.shard_sequences, self.sequences - shard * self.shard_sequences)
+        if size != slots * self.stride:
+            raise ValueError(f"shard {shard} has {size} bytes instead of {slots * self.stride}")
+
 
 def write_training_shards(
     documents: DataFrame,
@@ -79,6 +85,8 @@ def write_training_shards(
     `folder` must be empty. The shards are written in `waves` ranges of slots, one after another,
     so that the shuffle holds only that share of the corpus at a time.
     """
+    if min(sequence_length, shard_sequences, waves) < 1:
+        raise ValueError("sequence_length, shard_sequences and waves must be positive")
     spark = documents.sparkSession
     address = claim_folder(spark, folder)
     tokenizer_file = tokenizer_file or default_tokenizer()
@@ -89,7 +97,7 @@ def write_training_shards(
     with (
         unless_chosen(spark, WHILE_STORING),
         materialized(_sequences(pieces, blocks, sequence_length, id_type)) as sequences,
-        materialized(_bases(sequences)) as bases,
+        materialized(_bases(sequences, blocks)) as bases,
     ):
         layout = Layout(sequences.count(), sequence_length, shard_sequences, id_type.str, key)
         slotted = _with_slots(sequences, bases, Permutation(layout.sequences, key))
@@ -105,7 +113,8 @@ def write_training_shards(
 def read_in_order(address: str, start: int = 0, end: int | None = None) -> Iterator[np.ndarray]:
     """The sequences from slot `start` on, as the rows of matrices. This needs no Spark session.
 
-    `address` is the folder with its scheme, such as file:/data/shards.
+    `address` is the folder with its scheme, such as file:/data/shards. A shard of the wrong size is
+    an error before any of it is read.
     """
     layout = Layout.load(address)
     end = layout.sequences if end is None else min(end, layout.sequences)
@@ -113,6 +122,7 @@ def read_in_order(address: str, start: int = 0, end: int | None = None) -> Itera
         shard, position = divmod(start, layout.shard_sequences)
         shard_end = min(end, (shard + 1) * layout.shard_sequences)
         with open_file(_shard_file(address, shard)) as file:
+            layout.require_whole(shard, file.size())
             file.seek(position * layout.stride)
             while start < shard_end:
                 count = min(shard_end - start, _READ_BYTES // layout.stride + 1)
@@ -179,10 +189,11 @@ def _sequences(pieces: DataFrame, blocks: int, length: int, id_type: np.dtype) -
     return sequences.withColumn("doc_ids", F.array_distinct("doc_ids"))
 
 
-def _bases(sequences: DataFrame) -> DataFrame:
+def _bases(sequences: DataFrame, blocks: int) -> DataFrame:
     """The number of sequences ahead of each block; stored, Spark knows whether to broadcast it."""
-    ahead = F.sum("count").over(Window.orderBy("block")) - F.col("count")
-    return sequences.groupBy("block").count().select("block", ahead.alias("base"))
+    counts = sequences.groupBy("block").count()
+    lined_up = with_running_offset(counts, F.col("count"), [], ["block"], blocks)
+    return lined_up.select("block", F.col("running_offset").alias("base"))
 
 
 def _with_slots(sequences: DataFrame, bases: DataFrame, permutation: Permutation) -> DataFrame:
@@ -203,6 +214,7 @@ def _written(slotted: DataFrame, address: str, layout: Layout, shards: range) ->
             for batch in batches:
                 file.write(b"".join(batch["ids"].to_pylist()))
                 yield batch.drop_columns("ids")
+            layout.require_whole(shard, file.tell())
 
     partition = (quotient(F.col("slot"), layout.shard_sequences) - shards.start).cast("int")
     return (

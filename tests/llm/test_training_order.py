@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from random import Random
 from unittest import mock
@@ -10,6 +11,7 @@ from tokenizers import Tokenizer
 
 from minutegauge.llm import training_order
 from minutegauge.llm.feistel import Permutation
+from minutegauge.llm.shared_files import published_file
 from minutegauge.llm.tokens import default_tokenizer
 from tests.building import failing_once
 from tests.comparing import records_of, rows_of
@@ -75,6 +77,26 @@ def test_reading_resumes_at_any_slot(folder, start):
     assert read == b"".join(shard_bytes(folder))[start * 256 :]
 
 
+def test_a_shard_that_was_cut_off_is_refused_before_it_is_read(folder, tmp_path):
+    copy = shutil.copytree(folder, tmp_path / "copy")
+    first = min(copy.glob("shard-*.bin"))
+    first.write_bytes(first.read_bytes()[:-256])  # Damaged on purpose for this test.
+    with pytest.raises(ValueError, match="shard 0 has 50944 bytes instead of 51200"):
+        next(training_order.read_in_order(f"file:{copy}", 0, 1))
+
+
+def test_a_write_that_fails_leaves_no_file(tmp_path):
+    with pytest.raises(OSError, match="full"), published_file(f"file:{tmp_path}/a.bin") as file:
+        file.write(b"half")
+        raise OSError("the disk is full")
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_layout_that_would_store_nothing_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="must be positive"):
+        write(documents(spark, ROWS), tmp_path, waves=-1)
+
+
 def test_spark_reads_the_same_sequences(spark, folder):
     found = rows_of(training_order.read_training_shards(spark, str(folder)).orderBy("slot"))
     assert [row[:2] for row in found] == [(slot, slot // 200) for slot in range(len(found))]
