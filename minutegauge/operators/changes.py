@@ -11,9 +11,14 @@ from minutegauge.schemas import METRIC_KEY, TOTALS
 
 
 def with_stored_row(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the struct `old`: the other columns of the stored row with the same key, if any."""
+    """Add the struct `old`: the other columns of the stored row with the same key, if any.
+
+    The stored rows are never broadcast. Spark would judge them by their compressed files, which
+    hold a small fraction of the memory that they take.
+    """
     others = [name for name in stored.columns if name not in key]
-    return rows.join(stored.select(*key, F.struct(*others).alias("old")), list(key), "left")
+    old = stored.select(*key, F.struct(*others).alias("old"))
+    return rows.join(old.hint("merge"), list(key), "left")
 
 
 def event_changes(corrections: DataFrame, stored: DataFrame) -> DataFrame:

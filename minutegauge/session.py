@@ -28,6 +28,8 @@ _DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A megabyte of compressed events takes long enough to parse to deserve a task of its own.
     "spark.sql.files.openCostInBytes": "1MB",
+    # Spark would list each path in a task of its own, whose report far outweighs what it found.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

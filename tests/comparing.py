@@ -49,6 +49,14 @@ def plan_of(result: DataFrame) -> str:
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+def tasks_per_stage(spark: SparkSession, job_group: str) -> list[int]:
+    """How many tasks each stage of a job group had, in order. A stream's group is its run id."""
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = map(tracker.getStageInfo, sorted({stage for job in jobs for stage in job.stageIds}))
+    return [stage.numTasks for stage in stages if stage]
+
+
 def run_statement(name: str, archive: str) -> pa.Table:
     """What DuckDB returns for a named statement."""
     with duckdb.connect() as database:

@@ -1,4 +1,5 @@
 from minutegauge import Outputs, refresh
+from minutegauge.plans.incremental import revised_metrics
 from minutegauge.sources.jsonl import watch_events
 from minutegauge.streaming.layers import ContinuousRefresh, Deduplication, Validation
 from tests.building import (
@@ -9,7 +10,7 @@ from tests.building import (
     stopping_before,
     write_file,
 )
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of, tasks_per_stage
 
 
 def test_a_continuous_refresh_that_stops_twice_ends_like_a_full_one(spark, root, tmp_path):
@@ -35,6 +36,30 @@ def test_a_continuous_refresh_that_stops_twice_ends_like_a_full_one(spark, root,
     assert job.cleaned_events.read().count() == summary.clean_count
 
 
+def test_many_arriving_files_are_listed_by_few_tasks(spark, root, tmp_path):
+    inbox, job = tmp_path / "inbox", ContinuousRefresh(spark, root)
+    for number in range(200):
+        write_file(inbox / f"{number}.jsonl", [event_line(0)])
+
+    stream = job.start(watch_events(spark, str(inbox)))
+    stream.awaitTermination()
+
+    assert tasks_per_stage(spark, stream.runId)[0] <= 64
+    assert rows_of(job.result().select("request_count")) == [(200,)]
+
+
+def test_revising_minutes_does_not_broadcast_the_stored_metrics(spark, root, tmp_path):
+    inbox, job = tmp_path / "inbox", ContinuousRefresh(spark, root)
+    write_file(inbox / "1.jsonl", [event_line(0), event_line(0), event_line(5)])
+    job.start(watch_events(spark, str(inbox))).awaitTermination()
+
+    revised = revised_metrics(job.metrics, job.cleaned_events.read(), batch=1)
+    counts = revised.select("event_ts", "request_count")
+
+    assert_same_rows(counts, [(at(0), 4), (at(5), 2)])
+    assert "BroadcastExchange" not in plan_of(counts)
+
+
 def test_validation_routes_each_row_once_across_a_stop(spark, root, feed):
     with stopping_before("quarantine"):
         feed(Validation(spark, root), event(event_id="Good"), event(event_id="Bad", service=None))
