@@ -32,6 +32,9 @@ _DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
+# In a sort, events take about fifteen times the bytes that they do in a compressed file.
+_SORTABLE_SPLITS = {"spark.sql.files.maxPartitionBytes": "16MB"}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and tune what the owner has not. Every reader calls this."""
@@ -40,6 +43,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def keep_splits_sortable(spark: SparkSession) -> None:
+    """Give a task no more of the files than it can sort in memory, unless the owner has chosen.
+
+    Spark splits files only when a lazy result runs, so this stays in force for the session.
+    """
+    for key, value in _not_yet_set(spark, _SORTABLE_SPLITS).items():
+        spark.conf.set(key, value)
+
+
 def require_utc(spark: SparkSession) -> None:
     """Refuse a session in which zoneless times and dates would silently mean local time."""
     zone = spark.conf.get(_TIME_ZONE)

@@ -7,6 +7,7 @@ from minutegauge import schemas
 from minutegauge.operators import cleaning
 from minutegauge.operators.dedup import ranked_copy, unpack_winner
 from minutegauge.plans.incremental import revised_metrics
+from minutegauge.session import keep_splits_sortable
 from minutegauge.sources.workspace import cached
 from minutegauge.streaming.job import StreamJob
 
@@ -74,6 +75,7 @@ class Deduplication(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
+        keep_splits_sortable(spark)
         self.events = self._batch_table("events", schemas.INGESTED_EVENTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ it has caught up, as under a scheduler, so it resumes from its saved progress ev
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutegauge.archive import write_files
-from minutegauge.session import reading_in_slices, unless_chosen
+from minutegauge.session import overridden, reading_in_slices
 from minutegauge.sources.jsonl import watch_events
 from minutegauge.sources.tables import append_table
 from minutegauge.sources.workspace import scratch_folder
@@ -19,6 +21,11 @@ from minutegauge.streaming.job import StreamJob, watch_raw_events
 
 INSTALMENTS = 3
 
+# A task may hold three sorted copies of its share of a batch, at about 250 bytes a row.
+_ROWS_PER_PARTITION = 250_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def replay_raw_events(raw: DataFrame, job: StreamJob, instalments: int = INSTALMENTS) -> None:
     """Stream raw events through `job` in order of `extracted_ts`."""
@@ -52,10 +59,18 @@ def _replay(
     job: StreamJob,
 ) -> None:
     spark = job.spark
-    # Spark never coalesces the partitions of a stream's state, so fit them to the cores at hand.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with scratch_folder(spark) as inbox, unless_chosen(spark, one_per_core):
+    with scratch_folder(spark) as inbox, _partitioned_for(spark, instalments):
         for instalment in instalments:
             with reading_in_slices(spark, len(instalments)):
                 deliver(instalment, inbox)
             job.start(watch(spark, inbox)).awaitTermination()
+
+
+def _partitioned_for(spark: SparkSession, batches: Sequence[DataFrame]) -> AbstractContextManager:
+    """Size the partitions of a stream's state, which Spark neither merges nor splits later on.
+
+    There is one per core, or as many as the session has chosen, unless a batch needs more.
+    """
+    least = int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    needed = [ceil(batch.count() / _ROWS_PER_PARTITION) for batch in batches]
+    return overridden(spark, {_PARTITIONS: str(max([least, *needed]))})

@@ -103,6 +103,14 @@ def write_file(path: Path, lines: Iterable[str]) -> str:
     return str(path)
 
 
+def write_raw_files(folder: Path, rows: Iterable[Mapping]) -> str:
+    """A Parquet file per raw event. In a split, each counts for a megabyte however small it is."""
+    folder.mkdir(parents=True)
+    for number, row in enumerate(rows):
+        pq.write_table(_arrow([row], RAW_EVENTS), folder / f"{number}.parquet")
+    return str(folder)
+
+
 def write_archive(folder: Path, tables: Mapping[str, list[dict]], base: str | None = None) -> str:
     """An archive that holds the given rows, after those of the archive `base` if there is one."""
     for name, schema in TABLES.items():

@@ -34,6 +34,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def short_of_cores(spark) -> SparkSession:
+    """A new session that splits files only for their size, as when input far exceeds the cores."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    return configure(session)
+
+
 @pytest.fixture(scope="session")
 def small_archive() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

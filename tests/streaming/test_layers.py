@@ -1,14 +1,23 @@
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
 from minutegauge import Outputs, refresh
 from minutegauge.plans.incremental import revised_metrics
+from minutegauge.session import overridden
 from minutegauge.sources.jsonl import watch_events
+from minutegauge.streaming.job import watch_raw_events
 from minutegauge.streaming.layers import ContinuousRefresh, Deduplication, Validation
+from minutegauge.streaming.replay import replay_raw_events
 from tests.building import (
     at,
     event,
     event_line,
+    raw_frame,
     stopping_after_storing,
     stopping_before,
     write_file,
+    write_raw_files,
 )
 from tests.comparing import assert_same_rows, plan_of, rows_of, tasks_per_stage
 
@@ -83,3 +92,27 @@ def test_an_id_is_passed_on_once_and_never_revised(spark, root, feed):
     feed(Deduplication(spark, root))
 
     assert_same_rows(job.result().select("event_id", "latency_ms"), [("a", 5), ("b", 7)])
+
+
+def test_a_large_replay_spreads_its_ids_over_more_partitions_of_state(spark, root):
+    copies = spark.range(300_000).crossJoin(raw_frame(spark, [event()]))
+    raw = copies.withColumn("event_id", (F.col("id") % 100).cast("string")).drop("id")
+    job = Deduplication(spark, root)
+
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1"}):
+        replay_raw_events(raw, job)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+    assert len(list(Path(root).glob("progress/state/0/[0-9]*"))) == 2
+    assert_same_rows(job.result().select("event_id"), [(str(n),) for n in range(100)])
+
+
+def test_no_task_sorts_all_of_a_large_batch(short_of_cores, root, tmp_path):
+    inbox = write_raw_files(tmp_path / "inbox", [event(n, event_id="a") for n in range(30)])
+    job = Deduplication(short_of_cores, root)
+
+    stream = job.start(watch_raw_events(short_of_cores, inbox))
+    stream.awaitTermination()
+
+    assert tasks_per_stage(short_of_cores, stream.runId)[0] == 2
+    assert rows_of(job.result().select("event_id", "event_ts")) == [("a", at(0))]
