@@ -11,6 +11,7 @@ from minutegauge.functions.measures import measures
 from minutegauge.functions.times import floor_time
 from minutegauge.operators.metrics import minute_totals
 from minutegauge.schemas import INGESTED_EVENTS, METRIC_KEY, OPTIONAL_FIELDS
+from minutegauge.session import keep_splits_sortable
 
 
 def ranked_copy(latest_wins: bool = False) -> Column:
@@ -33,7 +34,11 @@ def unpack_winner(rows: DataFrame) -> DataFrame:
 
 
 def deduplicate(events: DataFrame, latest_wins: bool = False) -> DataFrame:
-    """One whole copy per event id: the first one ingested, or for corrections the last one."""
+    """One whole copy per event id: the first one ingested, or for corrections the last one.
+
+    Each task sorts all that it reads by id, so the session is set to read in small splits.
+    """
+    keep_splits_sortable(events.sparkSession)
     winner = F.min(ranked_copy(latest_wins)).alias("winner")
     return unpack_winner(events.groupBy("event_id").agg(winner))
 

@@ -1,7 +1,9 @@
 """Comparing results as bags of rows, and running the SQL statements on an archive."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -49,6 +51,17 @@ def plan_of(result: DataFrame) -> str:
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def new_job_group(spark: SparkSession) -> Iterator[str]:
+    """The name of a group that holds the Spark jobs of a block."""
+    name = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        yield name
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def tasks_per_stage(spark: SparkSession, job_group: str) -> list[int]:
     """How many tasks each stage of a job group had, in order. A stream's group is its run id."""
     tracker = spark.sparkContext.statusTracker()

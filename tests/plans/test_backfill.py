@@ -1,10 +1,11 @@
 import pytest
 
 from minutegauge import minute_metrics
-from minutegauge.plans.backfill import CorrectableMetrics
-from minutegauge.schemas import MINUTE_METRICS
-from tests.building import at, event, raw_frame, stopping_before
-from tests.comparing import assert_same_rows, rows_of
+from minutegauge.plans.backfill import CorrectableEvents, CorrectableMetrics
+from minutegauge.schemas import MINUTE_METRICS, RAW_EVENTS
+from minutegauge.sources.tables import read_table
+from tests.building import at, event, raw_frame, stopping_before, write_raw_files
+from tests.comparing import assert_same_rows, new_job_group, rows_of, tasks_per_stage
 
 STORED = [event(0, event_id="fixed"), event(1, event_id="moved"), event(2, event_id="resent")]
 BACKFILL = [
@@ -64,3 +65,15 @@ def test_a_change_that_no_measure_shows_still_weighs_in_the_next_merge(spark, ro
 
     assert rows_of(tables.restatements.read([unseen])) == []
     assert rows_of(tables.metrics.read().select("avg_latency_ms")) == [(200.0,)]
+
+
+@pytest.mark.parametrize("step, winner", [("load", at(0)), ("merge", at(29))])
+def test_no_task_sorts_all_of_a_large_input(short_of_cores, root, tmp_path, step, winner):
+    files = write_raw_files(tmp_path / "raw", [event(n, event_id="a") for n in range(30)])
+    table = CorrectableEvents(short_of_cores, root)
+
+    with new_job_group(short_of_cores) as jobs:
+        getattr(table, step)(read_table(short_of_cores, files, RAW_EVENTS))
+
+    assert tasks_per_stage(short_of_cores, jobs)[0] == 2
+    assert rows_of(table.events.read().select("event_id", "event_ts")) == [("a", winner)]
