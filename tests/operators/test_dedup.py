@@ -1,8 +1,9 @@
 import pytest
 
 from minutegauge.operators.dedup import deduplicate, deduplicated_metrics, repeated_ids
-from tests.building import at, event, events_frame
-from tests.comparing import assert_same_rows, rows_of
+from minutegauge.operators.queries import dedup_events
+from tests.building import at, event, events_frame, write_raw_files
+from tests.comparing import assert_same_rows, new_job_group, rows_of, tasks_per_stage
 
 
 @pytest.mark.parametrize("latest_wins, winner", [(False, "first"), (True, "last")])
@@ -42,3 +43,20 @@ def test_a_minute_whose_copies_all_lose_keeps_its_row(spark):
         deduplicated_metrics(events),
         [(at(0), "api", 1, 100.0, 1, 0.0, 0), (at(1), "api", 0, None, 0, None, 1)],
     )
+
+
+@pytest.mark.parametrize("files, tasks", [(15, 1), (30, 2), (60, 4)])
+def test_more_input_makes_more_sorts_and_not_larger_ones(short_of_cores, tmp_path, files, tasks):
+    write_raw_files(tmp_path / "raw_events.parquet", [event(n, event_id="a") for n in range(files)])
+
+    with new_job_group(short_of_cores) as jobs:
+        kept = rows_of(dedup_events(short_of_cores, str(tmp_path)).select("event_id", "event_ts"))
+
+    assert tasks_per_stage(short_of_cores, jobs)[0] == tasks
+    assert kept == [("a", at(0))]
+
+
+def test_a_split_size_that_the_session_has_chosen_is_kept(short_of_cores):
+    short_of_cores.conf.set("spark.sql.files.maxPartitionBytes", "64MB")
+    deduplicate(events_frame(short_of_cores, [event()]))
+    assert short_of_cores.conf.get("spark.sql.files.maxPartitionBytes") == "64MB"
