@@ -4,6 +4,12 @@ All of these take cleaned events, so an invalid row never hides a valid copy. Th
 by an aggregate: a placeholder id shared by very many events is reduced before the shuffle.
 """
 
+from collections.abc import Iterable, Iterator
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +17,8 @@ from minutegauge.functions.measures import measures
 from minutegauge.functions.times import floor_time
 from minutegauge.operators.metrics import minute_totals
 from minutegauge.schemas import INGESTED_EVENTS, METRIC_KEY, OPTIONAL_FIELDS
-from minutegauge.session import keep_splits_sortable
+from minutegauge.session import SORTABLE_BYTES, keep_splits_sortable
+from minutegauge.sources.files import input_bytes
 
 
 def ranked_copy(latest_wins: bool = False) -> Column:
@@ -36,11 +43,41 @@ def unpack_winner(rows: DataFrame) -> DataFrame:
 def deduplicate(events: DataFrame, latest_wins: bool = False) -> DataFrame:
     """One whole copy per event id: the first one ingested, or for corrections the last one.
 
-    Each task sorts all that it reads by id, so the session is set to read in small splits.
+    The aggregate sorts all that a task is given. Files too large for one sort are therefore
+    thinned out and shuffled first, so that no sort grows with the splits or the row groups.
     """
     keep_splits_sortable(events.sparkSession)
-    winner = F.min(ranked_copy(latest_wins)).alias("winner")
-    return unpack_winner(events.groupBy("event_id").agg(winner))
+    copies = events.select("event_id", ranked_copy(latest_wins).alias("copy"))
+    sorts = ceil(input_bytes(events) / SORTABLE_BYTES)
+    if sorts > 1:
+        copies = _dealt_by_id(thin_out(copies), sorts)
+    return unpack_winner(copies.groupBy("event_id").agg(F.min("copy").alias("winner")))
+
+
+def thin_out(copies: DataFrame) -> DataFrame:
+    """Drop each `copy` that loses to a nearby one of its `event_id`, an Arrow batch at a time.
+
+    The best copy of a repeated id is held back for the next batch, so an id that keeps coming
+    leaves its task once. That is never more rows than the batch itself had.
+    """
+
+    def thin_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*held, batch]).combine_chunks()
+            fields = rows.flatten()
+            # Spark compares structs in the same way: field by field, nulls first.
+            ranking = [(name, "ascending") for name in fields.column_names]
+            order = pc.sort_indices(fields, ranking, null_placement="at_start").to_numpy()
+            ids = rows["event_id"].take(order).combine_chunks()
+            ends = pc.run_end_encode(ids).run_ends.to_numpy()
+            counts = np.diff(ends, prepend=0)
+            best = order[ends - counts]
+            yield from rows.take(best[counts == 1]).to_batches()
+            held = rows.take(best[counts > 1]).to_batches()
+        yield from held
+
+    return copies.mapInArrow(thin_partition, copies.schema)
 
 
 def repeated_ids(events: DataFrame) -> DataFrame:
@@ -73,3 +110,10 @@ def deduplicated_metrics(events: DataFrame) -> DataFrame:
         .fillna(0, ["request_count", "status_count"])
         .select(*METRIC_KEY, *measures(), removed.alias("removed_copies"))
     )
+
+
+def _dealt_by_id(copies: DataFrame, sorts: int) -> DataFrame:
+    """Shuffle to the session's partitions, which Spark merges if small, or else to `sorts`."""
+    if sorts <= int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return copies.repartition("event_id")
+    return copies.repartition(sorts, "event_id")

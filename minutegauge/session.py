@@ -33,7 +33,8 @@ _DEFAULTS = {
 }
 
 # In a sort, events take about fifteen times the bytes that they do in a compressed file.
-_SORTABLE_SPLITS = {"spark.sql.files.maxPartitionBytes": "16MB"}
+SORTABLE_BYTES = 16 * 2**20
+_SORTABLE_SPLITS = {"spark.sql.files.maxPartitionBytes": str(SORTABLE_BYTES)}
 
 
 def configure(spark: SparkSession) -> SparkSession:

@@ -1,9 +1,14 @@
 """Looking at and moving paths on any file system that Spark can reach."""
 
 import uuid
+from math import ceil
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Asking for a file's size is a request to the store.
+_FILES_TO_MEASURE = 200
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -24,6 +29,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` come from, or an estimate if there are very many."""
+    files = [] if rows.isStreaming else sorted(rows.inputFiles())
+    if not files:
+        return 0
+    measured = files[:: ceil(len(files) / _FILES_TO_MEASURE)]
+    total = sum(_size(rows.sparkSession, unquote(uri)) for uri in measured)
+    return total * len(files) // len(measured)
+
+
 def entry_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """What follows `prefix` in the names directly in `folder`; nothing if that does not exist."""
     file_system, location = hadoop_path(spark, folder)
@@ -66,3 +81,11 @@ def read_small_file(spark: SparkSession, path: str) -> bytes:
         return stream.readAllBytes()
     finally:
         stream.close()
+
+
+def _size(spark: SparkSession, path: str) -> int:
+    """Whether a missing file is an error is for the scan to say."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return 0
+    return file_system.getContentSummary(location).getLength()

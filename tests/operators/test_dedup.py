@@ -1,9 +1,30 @@
+import re
+from itertools import product
+
 import pytest
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from minutegauge.catalog import named_queries
+from minutegauge.operators import dedup
 from minutegauge.operators.dedup import deduplicate, deduplicated_metrics, repeated_ids
 from minutegauge.operators.queries import dedup_events
-from tests.building import at, event, events_frame, write_raw_files
-from tests.comparing import assert_same_rows, new_job_group, rows_of, tasks_per_stage
+from tests.building import at, event, events_frame, raw_frame, write_raw_files
+from tests.comparing import (
+    assert_same_rows,
+    new_job_group,
+    plan_of,
+    rows_of,
+    run_statement,
+    tasks_per_stage,
+)
+
+
+@pytest.fixture
+def small_batches(short_of_cores) -> SparkSession:
+    """A session in which even a few rows reach Python in many batches."""
+    short_of_cores.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    return short_of_cores
 
 
 @pytest.mark.parametrize("latest_wins, winner", [(False, "first"), (True, "last")])
@@ -60,3 +81,63 @@ def test_a_split_size_that_the_session_has_chosen_is_kept(short_of_cores):
     short_of_cores.conf.set("spark.sql.files.maxPartitionBytes", "64MB")
     deduplicate(events_frame(short_of_cores, [event()]))
     assert short_of_cores.conf.get("spark.sql.files.maxPartitionBytes") == "64MB"
+
+
+def test_sorts_stay_small_with_large_splits_and_few_shuffle_partitions(short_of_cores, tmp_path):
+    short_of_cores.conf.set("spark.sql.files.maxPartitionBytes", "128MB")
+    short_of_cores.conf.set("spark.sql.shuffle.partitions", "1")
+    # One row group of 40 MB, whose made-up users take a kilobyte each.
+    numbered = short_of_cores.range(40_000, numPartitions=1).selectExpr(
+        "string(id % 30000) AS event_id", "lpad(id, 1000, '0') AS user_id"
+    )
+    raw = numbered.crossJoin(raw_frame(short_of_cores, [event()]).drop(*numbered.columns))
+    raw.coalesce(1).write.parquet(str(tmp_path / "raw_events.parquet"), compression="none")
+
+    kept = dedup_events(short_of_cores, str(tmp_path))
+
+    assert re.findall(r"^\(\d+\) (Exchange|Sort)\b", plan_of(kept), re.M) == ["Exchange", "Sort"]
+    tasks, users = zip(*rows_of(kept.select(F.spark_partition_id(), F.col("user_id").cast("int"))))
+    assert [round(tasks.count(task), -3) for task in set(tasks)] == [10_000] * 3
+    assert sorted(users) == list(range(30_000))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["dedup_events", "dedup_minute_metrics", "backfill_upsert_events", "backfill_refresh_metrics"],
+)
+def test_input_that_needs_many_sorts_gives_the_same_rows(
+    small_batches, awkward_archive, monkeypatch, name
+):
+    monkeypatch.setattr(dedup, "SORTABLE_BYTES", 4096)
+    result = named_queries()[name](small_batches, awkward_archive)
+    assert_same_rows(result, run_statement(name, awkward_archive))
+
+
+def test_an_id_that_keeps_coming_leaves_a_task_only_once(small_batches):
+    rows = [event(-n, event_id="hot") if n % 3 == 0 else event(n) for n in range(300)]
+    events = events_frame(small_batches, rows).coalesce(1)
+
+    thinned = dedup.thin_out(events.select("event_id", dedup.ranked_copy().alias("copy")))
+
+    assert rows_of(thinned.where("event_id = 'hot'").select("copy.event_time")) == [(at(-297),)]
+    assert thinned.count() == 201
+
+
+@pytest.mark.parametrize("latest_wins", [False, True])
+def test_thinning_ranks_any_two_copies_as_spark_does(small_batches, latest_wins):
+    differences = {
+        "extracted_ts": [None, at(-9), at(9)],
+        "latency_ms": [None, 9, 10],
+        "status_code": [None, 500],
+        "user_id": [None, "Z", "a", "\uff5e", "\U0001f600"],
+    }
+    variants = [{name: value} for name, values in differences.items() for value in values]
+    pairs = enumerate(product(variants, repeat=2))
+    rows = [event(event_id=number, **fields) for number, pair in pairs for fields in pair]
+    events = events_frame(small_batches, rows).coalesce(1)
+    events = events.withColumn("event_id", F.nullif("event_id", F.lit("1")))
+    copies = events.select("event_id", dedup.ranked_copy(latest_wins).alias("copy"))
+
+    winners = dedup.thin_out(copies).withColumnRenamed("copy", "winner")
+
+    assert_same_rows(dedup.unpack_winner(winners), deduplicate(events, latest_wins))
