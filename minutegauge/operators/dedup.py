@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 from minutegauge.functions.measures import measures
 from minutegauge.functions.times import floor_time
 from minutegauge.operators.metrics import minute_totals
-from minutegauge.schemas import INGESTED_EVENTS, METRIC_KEY, OPTIONAL_FIELDS
+from minutegauge.schemas import EVENT_FIELDS, INGESTED_EVENTS, METRIC_KEY, OPTIONAL_FIELDS, TEXT
 from minutegauge.session import SORTABLE_BYTES, keep_splits_sortable
 from minutegauge.sources.files import input_bytes
 
+# What a `ranked_copy` is made from. Its struct and its flags would only add bytes to a shuffle.
+_SHUFFLED = (*EVENT_FIELDS, "extracted_ts", "event_time")
+
+# A quarter of the largest sort is about the 64 MB that Spark aims to give a task.
+_PARTITIONS_PER_SORT = 4
+
 
 def ranked_copy(latest_wins: bool = False) -> Column:
     """An event as a struct whose minimum is the first copy ingested, or else the last one.
@@ -47,11 +53,12 @@ def deduplicate(events: DataFrame, latest_wins: bool = False) -> DataFrame:
     thinned out and shuffled first, so that no sort grows with the splits or the row groups.
     """
     keep_splits_sortable(events.sparkSession)
-    copies = events.select("event_id", ranked_copy(latest_wins).alias("copy"))
+    copy = ranked_copy(latest_wins)
     sorts = ceil(input_bytes(events) / SORTABLE_BYTES)
     if sorts > 1:
-        copies = _dealt_by_id(thin_out(copies), sorts)
-    return unpack_winner(copies.groupBy("event_id").agg(F.min("copy").alias("winner")))
+        thinned = thin_out(events.select("event_id", copy.alias("copy")))
+        events = _dealt_by_id(thinned.select("event_id", "copy.*").select(*_SHUFFLED), sorts)
+    return unpack_winner(events.groupBy("event_id").agg(F.min(copy).alias("winner")))
 
 
 def thin_out(copies: DataFrame) -> DataFrame:
@@ -105,15 +112,21 @@ def deduplicated_metrics(events: DataFrame) -> DataFrame:
     """Minute metrics that count each id once, with the `removed_copies` that had inflated them."""
     delivered = events.groupBy(*METRIC_KEY).agg(F.count("*").alias("delivered"))
     removed = F.col("delivered") - F.col("request_count")
+    # The user and the exact time rank last and change no measure, so they need not be shuffled.
+    slim = events.withColumns({"user_id": F.lit(None).cast(TEXT), "event_time": F.col("event_ts")})
     return (
-        delivered.join(minute_totals(deduplicate(events)), list(METRIC_KEY), "left")
+        delivered.join(minute_totals(deduplicate(slim)), list(METRIC_KEY), "left")
         .fillna(0, ["request_count", "status_count"])
         .select(*METRIC_KEY, *measures(), removed.alias("removed_copies"))
     )
 
 
 def _dealt_by_id(copies: DataFrame, sorts: int) -> DataFrame:
-    """Shuffle to the session's partitions, which Spark merges if small, or else to `sorts`."""
-    if sorts <= int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return copies.repartition("event_id")
-    return copies.repartition(sorts, "event_id")
+    """Shuffle to a few partitions per sort if the session allows so many, and to one at least.
+
+    Spark would merge partitions by their compressed size, and so crowd narrow rows into a task.
+    """
+    spark = copies.sparkSession
+    wanted = max(sorts * _PARTITIONS_PER_SORT, spark.sparkContext.defaultParallelism)
+    allowed = max(sorts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return copies.repartition(min(wanted, allowed), "event_id")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from minutegauge.catalog import named_queries
 from minutegauge.operators import dedup
 from minutegauge.operators.dedup import deduplicate, deduplicated_metrics, repeated_ids
-from minutegauge.operators.queries import dedup_events
-from tests.building import at, event, events_frame, raw_frame, write_raw_files
+from minutegauge.operators.queries import dedup_events, dedup_minute_metrics
+from tests.building import at, event, events_frame, raw_frame, write_archive, write_raw_files
 from tests.comparing import (
     assert_same_rows,
     new_job_group,
@@ -141,3 +141,51 @@ def test_thinning_ranks_any_two_copies_as_spark_does(small_batches, latest_wins)
     winners = dedup.thin_out(copies).withColumnRenamed("copy", "winner")
 
     assert_same_rows(dedup.unpack_winner(winners), deduplicate(events, latest_wins))
+
+
+def test_metrics_shuffle_bare_fields_and_read_no_users(short_of_cores, small_archive, monkeypatch):
+    monkeypatch.setattr(dedup, "SORTABLE_BYTES", 4096)
+    plan = plan_of(dedup_minute_metrics(short_of_cores, small_archive))
+
+    (shuffled,) = re.findall(r"Exchange\n(Input .*)\nArguments: hashpartitioning\(event_id", plan)
+    assert not re.search(r"\b(copy|no_\w+)#", shuffled)
+    assert ["user_id" in read for read in re.findall(r"ReadSchema: .*", plan)] == [False, False]
+
+
+@pytest.mark.parametrize("sortable_bytes", [1024, dedup.SORTABLE_BYTES])
+def test_metrics_count_the_same_copy_among_tied_and_odd_ones(
+    short_of_cores, tmp_path, monkeypatch, sortable_bytes
+):
+    monkeypatch.setattr(dedup, "SORTABLE_BYTES", sortable_bytes)
+    rows = [
+        *[event(0, event_id="users", user_id=user) for user in ("Zoe", "Ann", "Ann", "", None)],
+        event(1, event_id="measures", latency_ms=None, user_id="Ann"),
+        event(1, event_id="measures", latency_ms=7, status_code=None, user_id="Bo"),
+        event(1, event_id="measures", latency_ms=7, status_code=500, user_id=None),
+        event(2.5, event_id="seconds", latency_ms=1, extracted_ts=at(9)),
+        event(2.25, event_id="seconds", latency_ms=2, extracted_ts=at(9)),
+        event(3, event_id="spelling", extracted_ts=at(9)),
+        event(event_id="spelling", timestamp="2024-02-28 13:04:00+01:00", extracted_ts=at(9)),
+        *[event(5, event_id=blank) for blank in (None, "", " ")],
+        event(event_id="users", timestamp=None, extracted_ts=at(-9)),
+    ]
+    assert_same_rows(
+        dedup_minute_metrics(short_of_cores, write_archive(tmp_path, {"raw_events": rows})),
+        [
+            (at(0), "api", 1, 100.0, 1, 0.0, 4),
+            (at(1), "api", 1, 7.0, 1, 1.0, 2),
+            (at(2), "api", 1, 2.0, 1, 0.0, 1),
+            (at(3), "api", 0, None, 0, None, 1),
+            (at(4), "api", 1, 100.0, 1, 0.0, 0),
+        ],
+    )
+
+
+@pytest.mark.parametrize("sorts, partitions", [(30, 120), (40, 150), (160, 160)])
+def test_the_files_and_not_the_shuffled_bytes_decide_the_partitions(
+    short_of_cores, monkeypatch, sorts, partitions
+):
+    short_of_cores.conf.set("spark.sql.shuffle.partitions", "150")
+    monkeypatch.setattr(dedup, "input_bytes", lambda rows: sorts * dedup.SORTABLE_BYTES)
+    kept = deduplicate(events_frame(short_of_cores, [event()]))
+    assert kept.rdd.getNumPartitions() == partitions
