@@ -80,7 +80,8 @@ def thin_out(copies: DataFrame) -> DataFrame:
             ends = pc.run_end_encode(ids).run_ends.to_numpy()
             counts = np.diff(ends, prepend=0)
             best = order[ends - counts]
-            yield from rows.take(best[counts == 1]).to_batches()
+            # Neighbours in the input have similar times, which a shuffle compresses well.
+            yield from rows.take(np.sort(best[counts == 1])).to_batches()
             held = rows.take(best[counts > 1]).to_batches()
         yield from held
 

@@ -123,6 +123,15 @@ def test_an_id_that_keeps_coming_leaves_a_task_only_once(small_batches):
     assert thinned.count() == 201
 
 
+def test_thinning_leaves_single_copies_in_their_order(small_batches):
+    ids = [str(n * 7 % 25) for n in range(25)]
+    events = events_frame(small_batches, [event(event_id=name) for name in ids]).coalesce(1)
+
+    thinned = dedup.thin_out(events.select("event_id", dedup.ranked_copy().alias("copy")))
+
+    assert rows_of(thinned.select("event_id")) == list(zip(ids))
+
+
 @pytest.mark.parametrize("latest_wins", [False, True])
 def test_thinning_ranks_any_two_copies_as_spark_does(small_batches, latest_wins):
     differences = {
