stream_on_time_metrics: clean each batch and find its clock in one pass

Symptom: stream_on_time_metrics ran 42 stages, with 9 scans of its cached batches, for 4 M events in three batches.
Evidence: Each batch was cached raw, scanned for the ingestion clock, then scanned and cleaned once for the late events and again for the totals; the clock was read back just after it was written.
Fix: OnTimeMetrics cleans a batch before caching it, keeps only what its tables need, and observes the clock while it writes the late events. Stored tables and saved progress keep their form.
Effect: at 1 GB of input CPU 930 -> 878 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 2.44 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 2806 -> 3251 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 43.45 -> 14.96 GB, longest task 33 -> 49 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 935 -> 906 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 2.40 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -1,6 +1,6 @@
 """Streaming metrics whose state stays small: final minutes, and each service's newest minute."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,9 +11,13 @@ from minutegauge.operators.changes import with_stored_row
 from minutegauge.operators.cleaning import normalize, only_valid, tag_events, valid_events
 from minutegauge.operators.metrics import as_minute_metrics, as_revisable_metrics, minute_totals
 from minutegauge.sources.batch_tables import Ledger
+from minutegauge.sources.tables import one_row
 from minutegauge.sources.workspace import cached
 from minutegauge.streaming.job import StreamJob
 
+# The fields of an event that no total depends on.
+_UNCOUNTED = ("event_id", "timestamp", "event_type", "user_id")
+
 
 class OnTimeMetrics(StreamJob):
     """Publishes each minute once, `grace_minutes` after it ends, and sets later events aside.
@@ -37,24 +41,21 @@ class OnTimeMetrics(StreamJob):
             raise ValueError(f"the metrics under {self.root} are closed and cannot be revised")
         return super().start(stream, every)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        # Spark reads every column that `store` is given, whether it is used there or not.
+        return stream.drop(schemas.MALFORMED_COLUMN)
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(tag_events(rows)) as tagged:
-            self._store_tagged(tagged, batch)
-
-    def _store_tagged(self, tagged: DataFrame, batch: int) -> None:
-        times = tagged.select("extracted_ts").union(self._clock.read(_existing(batch - 1)))
-        self._clock.append(times.agg(F.max("extracted_ts").alias("extracted_ts")), batch)
-        clock_before, clock = self._clock_after(batch - 1), self._clock_after(batch)
-
-        events = normalize(only_valid(tagged))
-        is_late = self._is_closed(F.greatest("extracted_ts", clock_before))
-        self.late_events.append(events.where(is_late).select(*self.late_events.schema.names), batch)
-
-        totals = minute_totals(events.where(~is_late))
-        totals = totals.unionByName(self._still_open(batch - 1, clock_before))
-        pending = self._pending.append(
-            totals.groupBy(*schemas.METRIC_KEY).agg(*summed_totals()), batch
-        )
+        clock_before = self._clock_after(batch - 1)
+        with cached(self._tag_late(rows, clock_before)) as tagged:
+            clock = F.greatest(self._set_late_aside(tagged, batch), clock_before)
+            self._clock.append(one_row(self.spark, clock.alias("extracted_ts")), batch)
+
+            totals = minute_totals(only_valid(tagged).where(~F.col("is_late")))
+            totals = totals.unionByName(self._still_open(batch - 1, clock_before))
+            pending = self._pending.append(
+                totals.groupBy(*schemas.METRIC_KEY).agg(*summed_totals()), batch
+            )
         self.published.append(as_minute_metrics(pending.where(self._is_closed(clock))), batch)
 
     def close(self) -> None:
@@ -69,6 +70,30 @@ class OnTimeMetrics(StreamJob):
     def result(self) -> DataFrame:
         return self.published.read()
 
+    def _tag_late(self, rows: DataFrame, clock_before: Column) -> DataFrame:
+        """The rows tagged and cleaned, with `is_late`. Only late ones keep all of their texts.
+
+        The rest get empty texts, which take less room in a cache than nulls do.
+        """
+        is_late = self._is_closed(F.greatest("extracted_ts", clock_before)).alias("is_late")
+        texts = {name: F.when(F.col("is_late"), F.col(name)).otherwise("") for name in _UNCOUNTED}
+        return (
+            normalize(tag_events(rows))
+            .select(*schemas.INGESTED_EVENTS.names, "event_time", "drop_reason", is_late)
+            .withColumns(texts)
+        )
+
+    def _set_late_aside(self, tagged: DataFrame, batch: int) -> Column:
+        """Store the late events, and return the last `extracted_ts` of any row, valid or not."""
+        last = F.unix_micros(F.max("extracted_ts")).alias("last")
+        if self.late_events.has(batch):
+            # An earlier attempt has stored them, so there will be no write to observe.
+            return _instant(tagged.agg(last).first()["last"])
+        ingestion = Observation()
+        late = only_valid(tagged.observe(ingestion, last)).where("is_late")
+        self.late_events.append(late.select(*self.late_events.schema.names), batch)
+        return _instant(ingestion.get["last"])
+
     def _is_closed(self, clock: Column) -> Column:
         return add_minutes("event_ts", 1 + self.grace_minutes) <= clock
 
@@ -77,7 +102,7 @@ class OnTimeMetrics(StreamJob):
 
     def _clock_after(self, batch: int) -> Column:
         stored = self._clock.read(_existing(batch)).select(F.unix_micros("extracted_ts")).first()
-        return F.timestamp_micros(F.lit(stored[0] if stored else None).cast("bigint"))
+        return _instant(stored[0] if stored else None)
 
 
 class LatestMetrics(StreamJob):
@@ -121,3 +146,7 @@ class LatestMetrics(StreamJob):
 def _existing(batch: int) -> list[int]:
     """A batch as a list to read; empty for the one before the first."""
     return [batch] if batch >= 0 else []
+
+
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))

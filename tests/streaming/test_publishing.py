@@ -1,9 +1,28 @@
+import re
+from collections.abc import Iterator
+from unittest import mock
+
 import pytest
+from pyspark.sql import DataFrame
 
 from minutegauge.functions.times import WEEK
+from minutegauge.sources.batch_tables import BatchTable
 from minutegauge.streaming.publishing import LatestMetrics, OnTimeMetrics
-from tests.building import at, data_files, event, stopping_after_storing, stopping_before
-from tests.comparing import assert_same_rows, rows_of
+from tests.building import at, data_files, event, raw_frame, stopping_after_storing, stopping_before
+from tests.comparing import assert_same_rows, plan_of, rows_of
+
+
+@pytest.fixture
+def plans() -> Iterator[dict[str, str]]:
+    """By the name of each table, the plan of the last batch that was written to it."""
+    noted, write = {}, BatchTable.write
+
+    def noting_plan(table: BatchTable, rows: DataFrame, batch: int) -> None:
+        noted[table.path.rpartition("/")[2]] = plan_of(rows)
+        write(table, rows, batch)
+
+    with mock.patch.object(BatchTable, "write", noting_plan):
+        yield noted
 
 
 def test_a_minute_is_published_once_when_the_ingestion_clock_passes_its_grace(spark, root, feed):
@@ -30,6 +49,47 @@ def test_a_minute_is_published_once_when_the_ingestion_clock_passes_its_grace(sp
     assert_same_rows(job.late_events.read().select("event_id"), [("late",), ("out of order",)])
 
 
+def test_a_batch_is_cleaned_once_and_its_clock_takes_no_scan(spark, root, feed, plans):
+    feed(OnTimeMetrics(spark, root), event())
+
+    assert "InMemoryTableScan" not in plans["clock"]
+    for name in ("late_events", "pending_minutes"):
+        assert re.search(r"InMemoryTableScan\nOutput .*\bevent_ts#", plans[name])
+        assert "error_records" not in plans[name]
+
+
+@pytest.mark.parametrize("table", ["late_events", "clock", "pending_minutes"])
+def test_invalid_rows_move_the_clock_and_late_ones_stay_whole_across_a_stop(
+    spark, root, feed, table
+):
+    job = OnTimeMetrics(spark, root)
+    repeated, unmeasured = event(0), event(0, latency_ms=None, status_code="", user_id=None)
+    late = event(-20, event_id=" Late", status_code=None, user_id=" ", extracted_ts=at(0))
+    invalid = [event(service=None, extracted_ts=at(11)), event(event_id=""), event(timestamp=None)]
+    with stopping_before(table):
+        feed(job, repeated, repeated, unmeasured, event(1), late, late, *invalid)
+    late_files = data_files(job.late_events.path)
+
+    feed(OnTimeMetrics(spark, root))
+
+    assert rows_of(job.result()) == [(at(0), "api", 3, 100.0, 2, 0.0)]
+    cleaned = ("late", late["timestamp"], "api", "call", 100, None, None, at(-20), at(0))
+    assert rows_of(job.late_events.read()) == [cleaned, cleaned]
+    assert late_files.items() <= data_files(job.late_events.path).items()
+
+
+def test_empty_batches_and_rows_without_an_ingestion_time_leave_the_clock(spark, root, inbox, feed):
+    job = OnTimeMetrics(spark, root)
+    unstamped = [event(0, event_id="late", extracted_ts=None), event(11, extracted_ts=None)]
+    for rows in ([], [event(0), event(11)], [], unstamped):
+        raw_frame(spark, rows).write.mode("append").parquet(inbox)
+        feed(job)
+    job.close()
+
+    assert_same_rows(job.result().select("event_ts", "request_count"), [(at(0), 1), (at(11), 2)])
+    assert rows_of(job.late_events.read().select("event_id")) == [("late",)]
+
+
 def test_closed_metrics_take_no_more_events(spark, root, feed):
     job = OnTimeMetrics(spark, root)
     job.close()
